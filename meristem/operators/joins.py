@@ -1,0 +1,46 @@
+"""A lookup join for fact rows that cannot be aggregated first."""
+
+import math
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from meristem.operators.frequent import frequent_values
+
+HOT_KEY_ROWS = 50_000
+_MAX_SLICES = 1_024
+_SALT = "_salt"
+_FACT_SIDE_JOINS = ("inner", "left", "left_semi", "left_anti")
+
+
+def spread_join(
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    hot_key_rows: int = HOT_KEY_ROWS,
+) -> DataFrame:
+    """The rows of ``facts.join(lookup, keys, how)``, with hot keys split over many tasks.
+
+    Calling it scans the fact keys once to find those with more than ``hot_key_rows`` rows, null
+    included. Only their facts are salted and only their lookup rows are copied. Adaptive skew
+    handling is no substitute, as it does not apply when the lookup comes out of an aggregate.
+
+    The salt is the number of the input partition. Unlike a random one it is the same when a lost
+    task runs again, and unlike a row hash it also separates identical rows.
+    """
+    if how not in _FACT_SIDE_JOINS:
+        raise ValueError(f"how must be one of {_FACT_SIDE_JOINS}, not {how!r}")
+    # The cast gives equal keys equal hashes where one side is INT and the other BIGINT.
+    key_hash = F.xxhash64(*(F.col(key).try_cast(facts.schema[key].dataType) for key in keys))
+    hot = frequent_values(facts, key_hash).where(F.col("rows_estimate") > hot_key_rows).collect()
+    if not hot:
+        return facts.join(lookup, list(keys), how)
+
+    needed = math.ceil(max(row.rows_estimate for row in hot) / hot_key_rows)
+    is_hot = key_hash.isin([row.value for row in hot])
+    slices = F.when(is_hot, min(needed, _MAX_SLICES)).otherwise(1)
+    salted = facts.withColumn(_SALT, F.spark_partition_id() % slices)
+    copies = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), slices - 1)))
+    return salted.join(copies, [*keys, _SALT], how).drop(_SALT)
