@@ -1,22 +1,41 @@
-"""A channel's worth as its removal effect in a first-order Markov chain of customer paths."""
+"""A channel's worth as its removal effect in a first-order Markov chain of customer paths.
+
+Spark builds the paths and counts their steps. What remains is a matrix with one row per channel,
+whatever the number of customers, and one inversion of it answers the removal of every channel.
+"""
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from meristem.actions import persisted
 from meristem.analytics.attribution import timelines
 from meristem.functions.measures import ratio
 
-_CHANCES = "channel STRING, touches BIGINT, conversion_probability DOUBLE, probability_without DOUBLE"
+# More channels than this are refused: the column then holds ids or free text, not a category.
+MAX_CHANNELS = 2_000
+
+_CHANCES = pa.schema(
+    {
+        "channel": pa.string(),
+        "touches": pa.int64(),
+        "conversion_probability": pa.float64(),
+        "probability_without": pa.float64(),
+    }
+)
 
 
 def removal_effects(orders: DataFrame, events: DataFrame) -> DataFrame:
     """Per channel, how far the chance of a first purchase falls if entering it means loss."""
-    steps = count_steps(orders, events).collect()
-    chances = orders.sparkSession.createDataFrame(_solve(steps), _CHANCES)
-    return chances.withColumn(
-        "removal_effect", 1 - ratio("probability_without", "conversion_probability")
-    )
+    with persisted(count_steps(orders, events)) as steps:
+        channels = steps.select("channel").distinct().count()
+        if channels > MAX_CHANNELS:
+            raise ValueError(f"group the {channels} channels into {MAX_CHANNELS} or fewer first")
+        chances = _solve(steps.collect()) if channels else []
+    table = orders.sparkSession.createDataFrame(pa.Table.from_pylist(chances, _CHANCES))
+    remaining = ratio("probability_without", "conversion_probability")
+    return table.withColumn("removal_effect", 1 - remaining)
 
 
 def count_steps(orders: DataFrame, events: DataFrame) -> DataFrame:
@@ -34,15 +53,13 @@ def count_steps(orders: DataFrame, events: DataFrame) -> DataFrame:
         .withColumn("converted_on", converted_on)
         .where("converted_on IS NULL OR day <= converted_on")
         .withColumn("channel", F.explode("channels"))
-        .select(F.lag("channel").over(path).alias("previous"), "channel", converts.alias("converts"))
+        .withColumns({"previous": F.lag("channel").over(path), "converts": converts})
         .groupBy("previous", "channel")
         .agg(F.count("*").alias("steps"), F.count_if("converts").alias("conversions"))
     )
 
 
-def _solve(steps) -> list[tuple]:
-    if not steps:
-        return []
+def _solve(steps: list[Row]) -> list[dict]:
     channels = sorted({step.channel for step in steps})
     at = {channel: position for position, channel in enumerate(channels)}
     moves = np.zeros((len(channels), len(channels)))
@@ -53,10 +70,13 @@ def _solve(steps) -> list[tuple]:
         touches[at[step.channel]] += step.steps
         conversions[at[step.channel]] += step.conversions
 
+    # visits[i, j] is the expected number of visits to j on a path that starts in i.
     visits = np.linalg.inv(np.eye(len(channels)) - moves / touches[:, None])
     converts_from = visits @ (conversions / touches)
-    starts /= starts.sum()
-    overall = float(starts @ converts_from)
-    ever_entered = starts @ visits / np.diag(visits)
+    ever_entered = starts / starts.sum() @ visits / np.diag(visits)
+    overall = conversions.sum() / starts.sum()
     without = np.maximum(overall - ever_entered * converts_from, 0.0)
-    return [(c, int(touches[i]), overall, float(without[i])) for c, i in at.items()]
+    return [
+        dict(zip(_CHANCES.names, (channel, int(touches[i]), overall, without[i])))
+        for channel, i in at.items()
+    ]

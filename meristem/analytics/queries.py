@@ -132,12 +132,12 @@ def markov_channel_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_active_customers(
-    spark: SparkSession, data_dir: str, sketch_dir: str | None = None
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
     """Store a sketch per day, and estimate daily, weekly and monthly actives from those."""
     data = Warehouse(spark, data_dir)
     daily = sketches.daily_activity_sketches(data.orders, data.events)
-    folder = sketch_dir or scratch_folder(spark, "activity_sketches")
+    folder = store_dir or scratch_folder(spark, "activity_sketches")
     return sketches.active_estimates(publish(daily, folder, "parquet"))
 
 

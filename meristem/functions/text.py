@@ -23,3 +23,8 @@ def lower_category(text: Column) -> Column:
 def upper_category(text: Column) -> Column:
     """Strip and upper-case, whatever the JVM's locale."""
     return F.upper(F.collate(strip(text), "UNICODE")).cast("string")
+
+
+def fold_case(text: Column) -> Column:
+    """One spelling for all texts that differ only in case, such as "Straße" and "STRASSE"."""
+    return F.lower(F.upper(F.collate(text, "UNICODE"))).cast("string")

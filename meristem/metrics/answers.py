@@ -65,8 +65,10 @@ class MetricLayer:
         Adds ``status`` and one row per figure of the answer: ``group_value, measure,
         measure_value``. A rejected request, or an empty answer, keeps one row with those null.
         """
-        checked = requests.fillna({"channel": ALL_CHANNELS}).withColumn("status", request_status())
-        return spread_join(checked, self._figures(), ["metric", "group_by", "channel"], "left")
+        scope = F.coalesce("channel", F.lit(ALL_CHANNELS))
+        checked = requests.withColumns({"status": request_status(), "scope": scope})
+        figures = self._figures().withColumnRenamed("channel", "scope")
+        return spread_join(checked, figures, ["metric", "group_by", "scope"], "left").drop("scope")
 
     def _figures(self) -> DataFrame:
         figures = [

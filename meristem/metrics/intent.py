@@ -1,7 +1,7 @@
-"""Mapping plain-language questions onto approved requests, with models learned from labels.
+"""Mapping plain-language questions onto approved requests, with models learned from examples.
 
-Three small classifiers choose the metric, whether to break it down, and the channel. They can
-only pick from the approved lists, so no wording can lead to anything but an approved request.
+Three small classifiers choose the metric, whether to break it down, and the channel. Their choice
+is validated like any other request, so no wording can lead to anything that is not approved.
 """
 
 from dataclasses import dataclass
@@ -13,14 +13,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meristem.actions import concurrently, persisted
-from meristem.functions.text import lower_category, strip, upper_category
-from meristem.metrics.requests import CHANNELS, METRICS, OK, OVERALL, breakdown_of, request_status
-
-LABELS = {"label_metric": "metric", "label_group_by": "group_by", "label_channel": "channel"}
-
-_CHOICES = {"metric": list(METRICS), "is_overall": [False, True], "channel": list(CHANNELS)}
+from meristem.functions.text import fold_case, strip
+from meristem.metrics.glossary import NO_METRIC
+from meristem.metrics.requests import (
+    CHANNELS,
+    METRICS,
+    OK,
+    OVERALL,
+    REQUEST_COLUMNS,
+    breakdown_of,
+    request_status,
+)
+
+_CHOICES = {
+    "metric": [*METRICS, NO_METRIC],
+    "is_overall": [False, True],
+    "channel": list(CHANNELS),
+}
 _FEATURES = 2**15
-_GRAM = 4
 
 
 def is_usable(question: Column) -> Column:
@@ -30,7 +40,14 @@ def is_usable(question: Column) -> Column:
 
 def is_labelled() -> Column:
     """Whether a row is a usable question with all three labels."""
-    return F.least(is_usable(F.col("question")), *map(F.isnotnull, LABELS))
+    labels = (F.isnotnull(f"label_{name}") for name in REQUEST_COLUMNS)
+    return F.least(is_usable(F.col("question")), *labels)
+
+
+def labelled_examples(questions: DataFrame) -> DataFrame:
+    """``question, metric, group_by, channel`` of the rows labelled with an approved request."""
+    labels = (F.col(f"label_{name}").alias(name) for name in REQUEST_COLUMNS)
+    return questions.where(is_labelled()).select("question", *labels).where(request_status() == OK)
 
 
 @dataclass(frozen=True)
@@ -40,13 +57,10 @@ class IntentClassifier:
     models: dict[str, LogisticRegressionModel]
 
     @classmethod
-    def learn(cls, questions: DataFrame) -> "IntentClassifier":
-        """Fit on the labelled questions whose labels form an approved request."""
-        examples = (
-            questions.where(is_labelled())
-            .withColumnsRenamed(LABELS)
-            .where(request_status() == OK)
-            .groupBy(_wording(F.col("question")).alias("wording"), *LABELS.values())
+    def learn(cls, examples: DataFrame) -> "IntentClassifier":
+        """Fit on rows of ``question, metric, group_by, channel``. Repeats become weights."""
+        distinct = (
+            examples.groupBy(_wording(F.col("question")).alias("wording"), *REQUEST_COLUMNS)
             .agg(F.count("*").alias("weight"))
             .withColumn("is_overall", F.col("group_by") == OVERALL)
         )
@@ -54,7 +68,7 @@ class IntentClassifier:
             (F.array_position(F.lit(choices), F.col(name)) - 1).alias(name)
             for name, choices in _CHOICES.items()
         ]
-        with persisted(_with_features(examples).select("features", "weight", *positions)) as rows:
+        with persisted(_with_features(distinct).select("features", "weight", *positions)) as rows:
             if not rows.count():
                 return cls({})
             models = concurrently(rows.sparkSession, lambda name: _fit(rows, name), _CHOICES)
@@ -63,39 +77,37 @@ class IntentClassifier:
     def classify(self, questions: DataFrame) -> DataFrame:
         """Add ``metric, group_by, channel`` and the ``confidence`` in the metric.
 
-        All four are null for an unusable question, or if nothing was learned.
+        All four are null if the question is unusable or names no metric, or nothing was learned.
         """
         if not self.models:
-            nothing = {name: F.lit(None).cast("string") for name in LABELS.values()}
+            nothing = {name: F.lit(None).cast("string") for name in REQUEST_COLUMNS}
             return questions.withColumns(nothing | {"confidence": F.lit(None).cast("double")})
         scored = _with_features(questions.withColumn("wording", _wording(F.col("question"))))
         for name, model in self.models.items():
-            chances = vector_to_array(F.col(f"{name}_chances"))
             chosen = F.get(F.lit(_CHOICES[name]), F.col(f"{name}_position").cast("int"))
-            scored = model.transform(scored).withColumns(
-                {name: chosen, f"{name}_confidence": F.array_max(chances)}
-            )
+            scored = model.transform(scored).withColumn(name, chosen)
         group_by = F.when(F.col("is_overall"), OVERALL).otherwise(breakdown_of(F.col("metric")))
+        confidence = F.array_max(vector_to_array(F.col("metric_chances")))
         is_valid = is_usable(F.col("question")) & (request_status() == OK)
         return scored.withColumn("group_by", group_by).select(
             *questions.columns,
-            *(F.when(is_valid, F.col(name)).alias(name) for name in LABELS.values()),
-            F.when(is_valid, F.col("metric_confidence")).alias("confidence"),
+            *(F.when(is_valid, F.col(name)).alias(name) for name in REQUEST_COLUMNS),
+            F.when(is_valid, confidence).alias("confidence"),
         )
 
 
 def _wording(question: Column) -> Column:
     """The whole text, case-folded, as words with single spaces around them."""
-    folded = lower_category(upper_category(F.coalesce(question, F.lit(""))))
-    return F.regexp_replace(F.concat(F.lit(" "), folded, F.lit(" ")), r"[^\p{L}\p{N}]+", " ")
+    folded = fold_case(F.concat(F.lit(" "), F.coalesce(question, F.lit("")), F.lit(" ")))
+    return F.regexp_replace(folded, r"[^\p{L}\p{N}]+", " ")
 
 
 def _with_features(rows: DataFrame) -> DataFrame:
-    """Hash overlapping runs of characters, which survive typos, and pairs of words."""
-    grams = F.regexp_extract_all("wording", F.lit(rf"(?=(.{{{_GRAM}}}))"), 1)
-    word_pairs = F.regexp_extract_all("wording", F.lit(r" (?=([^ ]+ [^ ]+))"), 1)
+    """Hash overlapping runs of four characters, which survive typos, and pairs of words."""
+    runs = F.regexp_extract_all("wording", F.lit("(?=(.{4}))"), 1)
+    word_pairs = F.regexp_extract_all("wording", F.lit(" (?=([^ ]+ [^ ]+))"), 1)
     hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=_FEATURES, binary=True)
-    return hashing.transform(rows.withColumn("terms", F.concat(grams, word_pairs)))
+    return hashing.transform(rows.withColumn("terms", F.concat(runs, word_pairs)))
 
 
 def _fit(examples: DataFrame, decision: str) -> LogisticRegressionModel:
@@ -108,6 +120,6 @@ def _fit(examples: DataFrame, decision: str) -> LogisticRegressionModel:
         family="multinomial",
         regParam=1e-3,
         standardization=False,
-        maxIter=40,
+        maxIter=20,
     )
     return estimator.fit(examples)

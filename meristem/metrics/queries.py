@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from meristem.metrics import requests
 from meristem.metrics.answers import MetricLayer
-from meristem.metrics.intent import IntentClassifier, is_labelled
-from meristem.metrics.requests import MetricRequest
+from meristem.metrics.intent import IntentClassifier, is_labelled, labelled_examples
+from meristem.metrics.questions import answer_questions, learn_wording
+from meristem.metrics.requests import REQUEST_COLUMNS, MetricRequest
 from meristem.models.warehouse import Warehouse
 from meristem.sources.tables import read_table
 
-_REQUEST = ("metric", "group_by", "channel")
 _FIGURE = ("group_value", "measure", "measure_value")
 
 
@@ -57,8 +57,18 @@ def question_intent_classifier(
     """The request that each of ``metric_questions`` asks for, learned from the earlier labels."""
     questions = read_table(spark, data_dir, "metric_questions")
     is_training = is_labelled() & (F.col("asked_at").cast("date") < learn_before)
-    classified = IntentClassifier.learn(questions.where(is_training)).classify(questions)
-    return classified.select("question_id", is_training.alias("is_training"), *_REQUEST)
+    classifier = IntentClassifier.learn(labelled_examples(questions.where(is_training)))
+    return classifier.classify(questions).select(
+        "question_id", is_training.alias("is_training"), *REQUEST_COLUMNS
+    )
+
+
+def question_answering(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each of ``metric_questions`` turned into a request and answered, or declined."""
+    questions = read_table(spark, data_dir, "metric_questions")
+    asked = questions.select("question_id", "question")
+    answers = answer_questions(asked, learn_wording(spark, questions), _layer(spark, data_dir))
+    return answers.select("question_id", "status", *REQUEST_COLUMNS, *_FIGURE)
 
 
 def _layer(spark: SparkSession, data_dir: str) -> MetricLayer:

@@ -10,6 +10,7 @@ from meristem.functions.columns import first_label
 
 OK = "ok"
 OVERALL = "overall"
+REQUEST_COLUMNS = ("metric", "group_by", "channel")
 CHANNELS = (ALL_CHANNELS, *APPROVED_CHANNELS)
 
 

@@ -1,6 +1,6 @@
 """Bring a streaming job up to date with the raw tables of a data folder, and return its result.
 
-With a ``job_dir``, the next call resumes from its checkpoint and reads only the files added
+With a ``store_dir``, the next call resumes from its checkpoint and reads only the files added
 since. Without one, the job starts afresh in scratch space.
 """
 
@@ -15,79 +15,79 @@ from meristem.streaming.job import StreamJob
 
 
 def stream_daily_growth(
-    spark: SparkSession, data_dir: str, job_dir: str | None = None
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
     """The daily growth measures, for the dates that have rows."""
-    job = growth.DailyGrowth(spark, _folder(spark, job_dir))
+    job = growth.DailyGrowth(spark, _folder(spark, store_dir))
     return _catch_up(job, data_dir, *DATASETS)
 
 
 def stream_daily_activations(
-    spark: SparkSession, data_dir: str, job_dir: str | None = None
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
     """Daily activation counts that are final after three days, and the rows that came later."""
-    job = growth.DailyActivations(spark, _folder(spark, job_dir))
+    job = growth.DailyActivations(spark, _folder(spark, store_dir))
     return _catch_up(job, data_dir, EVENTS)
 
 
-def stream_event_dedup(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
+def stream_event_dedup(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Each marketing event once, although the source redelivers events."""
-    job = events.EventDeduplication(spark, _folder(spark, job_dir))
+    job = events.EventDeduplication(spark, _folder(spark, store_dir))
     return _catch_up(job, data_dir, EVENTS)
 
 
 def stream_weekly_reach(
-    spark: SparkSession, data_dir: str, job_dir: str | None = None
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
     """A sliding seven-day count of the customers that each marketing channel reaches."""
-    job = events.ChannelReach(spark, _folder(spark, job_dir))
+    job = events.ChannelReach(spark, _folder(spark, store_dir))
     return _catch_up(job, data_dir, EVENTS)
 
 
 def stream_engagement_spells(
-    spark: SparkSession, data_dir: str, job_dir: str | None = None
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
     """Each customer's spells of engagement, which end after two quiet weeks."""
-    job = events.EngagementSpells(spark, _folder(spark, job_dir))
+    job = events.EngagementSpells(spark, _folder(spark, store_dir))
     return _catch_up(job, data_dir, EVENTS)
 
 
 def stream_channel_revenue(
-    spark: SparkSession, data_dir: str, job_dir: str | None = None
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
     """Daily revenue per acquisition channel."""
     dimension = Warehouse(spark, data_dir).dimension
-    job = orders.ChannelRevenue(spark, _folder(spark, job_dir), dimension)
+    job = orders.ChannelRevenue(spark, _folder(spark, store_dir), dimension)
     return _catch_up(job, data_dir, ORDERS)
 
 
 def stream_customer_purchases(
-    spark: SparkSession, data_dir: str, job_dir: str | None = None
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
     """Each buyer's purchase state, including when they became a repeat purchaser."""
-    job = orders.CustomerPurchases(spark, _folder(spark, job_dir))
+    job = orders.CustomerPurchases(spark, _folder(spark, store_dir))
     return _catch_up(job, data_dir, ORDERS)
 
 
 def stream_orders_after_activation(
-    spark: SparkSession, data_dir: str, job_dir: str | None = None
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
     """The purchases made within a week of an activation."""
-    job = orders.OrdersAfterActivation(spark, _folder(spark, job_dir))
+    job = orders.OrdersAfterActivation(spark, _folder(spark, store_dir))
     return _catch_up(job, data_dir, ORDERS, EVENTS)
 
 
 def stream_quality_monitor(
-    spark: SparkSession, data_dir: str, job_dir: str | None = None
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
     """How many order rows were accepted or quarantined for which reason, per day of arrival."""
     customers = Warehouse(spark, data_dir).customers
-    job = orders.OrderQualityMonitor(spark, _folder(spark, job_dir), customers)
+    job = orders.OrderQualityMonitor(spark, _folder(spark, store_dir), customers)
     return _catch_up(job, data_dir, ORDERS)
 
 
-def _folder(spark: SparkSession, job_dir: str | None) -> str:
-    return job_dir or scratch_folder(spark, "stream")
+def _folder(spark: SparkSession, store_dir: str | None) -> str:
+    return store_dir or scratch_folder(spark, "stream")
 
 
 def _catch_up(job: StreamJob, data_dir: str, *datasets: Dataset) -> DataFrame:
