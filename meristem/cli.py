@@ -28,7 +28,7 @@ from meristem.sources.datasets import (
     ORDERS,
     MissingColumnsError,
 )
-from meristem.sources.tables import MAX_BATCH_BYTES, read_table
+from meristem.sources.tables import read_table
 from meristem.streaming.events import EventFactLoad
 
 _SHOWN_ROWS = 200
@@ -90,7 +90,7 @@ def _load(arguments) -> None:
 def _load_events(arguments) -> None:
     """Add the CSV files that have arrived in a folder to the stored event fact."""
     spark = _session()
-    arriving = stream_csv_source(spark, arguments.inbox_dir, EVENTS, MAX_BATCH_BYTES)
+    arriving = stream_csv_source(spark, arguments.inbox_dir, EVENTS)
     job = EventFactLoad(spark, arguments.store_dir)
     job.start(arriving, every=arguments.every).awaitTermination()
 

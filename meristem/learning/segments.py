@@ -49,8 +49,11 @@ def _find_centres(buyers: DataFrame, point: list[Column], segments: int) -> list
         )
         with persisted(cells):
             filled = cells.count()
-            if filled >= segments * _MIN_CELLS_PER_SEGMENT or resolution == _RESOLUTIONS[-1]:
-                return _cluster(cells, filled, segments) if filled > 1 else [[0.0] * len(point)]
+            is_finest = resolution == _RESOLUTIONS[-1]
+            if is_finest and filled <= segments:
+                return [cell.features.tolist() for cell in cells.collect()] or [[0.0] * len(point)]
+            if is_finest or filled >= segments * _MIN_CELLS_PER_SEGMENT:
+                return _cluster(cells, filled, segments)
 
 
 def _cluster(cells: DataFrame, filled: int, segments: int) -> list[list[float]]:

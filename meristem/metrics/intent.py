@@ -24,6 +24,7 @@ from meristem.metrics.requests import (
     breakdown_of,
     request_status,
 )
+from meristem.sources.folders import scratch_folder
 
 _CHOICES = {
     "metric": [*METRICS, NO_METRIC],
@@ -122,4 +123,8 @@ def _fit(examples: DataFrame, decision: str) -> LogisticRegressionModel:
         standardization=False,
         maxIter=20,
     )
-    return estimator.fit(examples)
+    # A fresh model drags its training summary, and with it the session, into every task. That
+    # fails in a session that has used an Observation. A reloaded model is only its coefficients.
+    folder = scratch_folder(examples.sparkSession, f"{decision}_model")
+    estimator.fit(examples).save(folder)
+    return LogisticRegressionModel.load(folder)

@@ -12,6 +12,7 @@ from pyspark.sql.types import StringType
 
 from meristem.functions.parsing import is_readable_date
 from meristem.models.staging import stage
+from meristem.sources.csv_files import FILE_POSITION
 from meristem.sources.datasets import Dataset
 from meristem.sources.stored import AppendTable
 
@@ -46,9 +47,8 @@ def undecidable(rows: DataFrame, column: str) -> DataFrame:
 class WatermarkLoad:
     """A staged table in ``folder`` that each run extends, and the watermark it has reached."""
 
-    def __init__(self, spark: SparkSession, folder: str, dataset: Dataset, row_id: str = "row_no"):
+    def __init__(self, spark: SparkSession, folder: str, dataset: Dataset):
         self.dataset = dataset
-        self.row_id = row_id
         self.target = AppendTable(spark, f"{folder}/{dataset.name}")
         self.runs = AppendTable(spark, f"{folder}/{dataset.name}_watermarks")
 
@@ -61,10 +61,10 @@ class WatermarkLoad:
         run = last_run + 1
         label = f"run_{run}"
         fresh = newer_than(raw, self.dataset.date, watermark)
-        if last_run and watermark is None:
-            fresh = fresh.join(self.target.read(), self.row_id, "left_anti")
         moment = F.col(self.dataset.date).try_cast("timestamp_ntz")
-        staged = stage(fresh.withColumn(_MOMENT, moment), self.dataset)
+        staged = stage(fresh.withColumn(_MOMENT, moment), self.dataset).drop(FILE_POSITION)
+        if last_run and watermark is None:
+            staged = staged.exceptAll(self.target.before(label, staged))
         self.target.append(staged.withColumn("load_run", F.lit(run)), label)
 
         reached = F.coalesce(F.max(_MOMENT), F.lit(watermark).cast("timestamp_ntz"))

@@ -18,6 +18,8 @@ _RAGGED_RECORD = "_ragged_record"
 
 # Quotes are escaped by doubling, and a file whose header differs from the others is refused.
 _DIALECT = {"header": True, "escape": '"', "enforceSchema": False}
+# Surplus fields are only noticed if the parser looks at all fields, whichever a query uses.
+_SOURCE = {**_DIALECT, "columnPruning": False}
 _PUBLISHED = {
     **_DIALECT,
     "lineSep": "\n",
@@ -48,7 +50,7 @@ def read_csv_source(
     Fails if a required column is missing; extra columns stay. Short records are filled with
     nulls. Records with surplus fields are flagged, so that staging sets them aside.
     """
-    reader = spark.read.options(**_DIALECT, multiLine=options.quoted_line_breaks)
+    reader = spark.read.options(**_SOURCE, multiLine=options.quoted_line_breaks)
     header = reader.csv(path).columns
     dataset.require_columns(map(_column_name, header))
     position = F.struct(
@@ -64,15 +66,15 @@ def stream_csv_source(
     spark: SparkSession,
     folder: str,
     dataset: Dataset,
-    max_batch_bytes: int,
+    max_batch_bytes: int = folders.MAX_BATCH_BYTES,
     options: CsvOptions = CsvOptions(),
 ) -> DataFrame:
     """Stream the files that arrive in a folder. Their header is that of the raw schema."""
     header = StructType.fromDDL(dataset.raw_schema).names
     rows = (
-        spark.readStream.schema(_text_schema(header))
-        .options(**_DIALECT, multiLine=options.quoted_line_breaks)
-        .option("maxBytesPerTrigger", max_batch_bytes)
+        folders.arriving_files(spark, max_batch_bytes)
+        .schema(_text_schema(header))
+        .options(**_SOURCE, multiLine=options.quoted_line_breaks)
         .csv(folder, columnNameOfCorruptRecord=_RAGGED_RECORD)
     )
     return rows.select(*_source_columns(header, options))

@@ -7,6 +7,10 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
+
+# A stream that has fallen behind catches up in steps of this size, each with its own checkpoint.
+MAX_BATCH_BYTES = 256 * 2**30
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -23,6 +27,14 @@ def entries(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def arriving_files(spark: SparkSession, max_batch_bytes: int) -> DataStreamReader:
+    """A reader that takes every new file, in batches of bounded size.
+
+    By default Spark skips a file that is a week older than the newest, such as a restored one.
+    """
+    return spark.readStream.options(maxBytesPerTrigger=max_batch_bytes, maxFileAge="36500d")
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new path under ``spark.checkpoint.dir``, which every executor can reach.
 

@@ -2,8 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from meristem.sources.csv_files import publish
 from meristem.sources.folders import scratch_folder
@@ -17,9 +16,7 @@ def set_aside(rejected: DataFrame, name: str, quarantine_dir: str | None = None)
     Without a ``quarantine_dir`` they go to a new scratch folder.
     """
     folder = f"{quarantine_dir or scratch_folder(rejected.sparkSession, 'quarantine')}/{name}"
-    written = Observation()
-    publish(rejected.observe(written, F.count("*").alias("rows")), folder, "parquet")
-    rows = written.get["rows"]
+    rows = publish(rejected, folder, "parquet").count()
     if rows:
         log.warning("%s: %d rows set aside in %s", name, rows, folder)
     return rows

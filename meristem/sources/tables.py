@@ -6,9 +6,6 @@ from meristem.sources import folders
 from meristem.sources.csv_files import read_csv_source
 from meristem.sources.datasets import Dataset
 
-# A stream that has fallen behind catches up in steps of this size, each with its own checkpoint.
-MAX_BATCH_BYTES = 256 * 2**30
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<name>.parquet``, which may be a file or a folder."""
@@ -28,10 +25,13 @@ def read_source(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFra
 
 
 def stream_source(
-    spark: SparkSession, data_dir: str, dataset: Dataset, max_batch_bytes: int = MAX_BATCH_BYTES
+    spark: SparkSession,
+    data_dir: str,
+    dataset: Dataset,
+    max_batch_bytes: int = folders.MAX_BATCH_BYTES,
 ) -> DataFrame:
     """Stream the files of ``raw_<name>.parquet`` with the dataset's declared schema."""
     # A file stream wants a folder or a pattern; the braces let it take a single file as well.
     pattern = f"{data_dir}/{{{dataset.raw_table}.parquet}}"
-    reader = spark.readStream.schema(dataset.raw_schema)
-    return reader.option("maxBytesPerTrigger", max_batch_bytes).parquet(pattern)
+    reader = folders.arriving_files(spark, max_batch_bytes)
+    return reader.schema(dataset.raw_schema).parquet(pattern)
