@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from meristem.functions.dates import month_label
 from meristem.functions.measures import money_total, ratio
 from meristem.models.activity import dated_purchases, purchases, touches
-from meristem.operators.joins import spread_join
+from meristem.operators.skew import spread_join
 from meristem.operators.rows import union_all
 
 LOOKBACK_DAYS = 30

@@ -14,7 +14,6 @@ from meristem.analytics import (
 )
 from meristem.marts.growth import daily_growth
 from meristem.models.warehouse import Warehouse
-from meristem.sources.csv_files import publish
 from meristem.sources.folders import scratch_folder
 
 
@@ -137,8 +136,8 @@ def approx_active_customers(
     """Store a sketch per day, and estimate daily, weekly and monthly actives from those."""
     data = Warehouse(spark, data_dir)
     daily = sketches.daily_activity_sketches(data.orders, data.events)
-    folder = store_dir or scratch_folder(spark, "activity_sketches")
-    return sketches.active_estimates(publish(daily, folder, "parquet"))
+    stored = sketches.store_sketches(daily, store_dir or scratch_folder(spark, "sketches"))
+    return sketches.active_estimates(stored)
 
 
 def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

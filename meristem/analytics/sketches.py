@@ -1,5 +1,6 @@
 """Estimates from mergeable sketches: only summaries of bounded size are shuffled, never ids."""
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -10,7 +11,8 @@ from meristem.functions.measures import MONEY
 from meristem.models.activity import activity, identified, purchases
 from meristem.operators.calendar import fill_gaps, over_all
 from meristem.operators.frequent import frequent_values, merge_group
-from meristem.operators.joins import spread_join
+from meristem.operators.skew import spread_join
+from meristem.sources.stored import KeyedTable
 
 # 2**14 registers or entries give distinct counts a standard error of about 0.8%.
 _DISTINCT_PRECISION = 14
@@ -25,6 +27,17 @@ def daily_activity_sketches(orders: DataFrame, events: DataFrame) -> DataFrame:
     return activity(orders, events).groupBy("date").agg(sketch.alias("sketch"))
 
 
+def store_sketches(sketches: DataFrame, folder: str) -> DataFrame:
+    """Unite daily sketches with the stored ones of their days, and return all that are stored.
+
+    A union adds nobody twice, so deliveries may overlap or be repeated.
+    """
+    table = KeyedTable(sketches.sparkSession, f"{folder}/activity_sketches", ["date"])
+    united = F.hll_union_agg("sketch").alias("sketch")
+    table.merge(sketches, uuid.uuid4().hex, lambda rows: rows.groupBy("date").agg(united))
+    return table.read()
+
+
 def active_estimates(sketches: DataFrame, windows: Sequence[int] = (1, 7, 30)) -> DataFrame:
     """From daily sketches alone, the customers active in each window that ends on each date."""
     last_covered = F.least(F.date_add("date", F.col("window_days") - 1), "last_date")
@@ -57,8 +70,9 @@ def order_value_quantiles(
         )
         for percent in percents
     ]
+    channels = dimension.select("customer_id", "acquisition_channel")
     return (
-        spread_join(priced, dimension.select("customer_id", "acquisition_channel"), ["customer_id"], "left")
+        spread_join(priced, channels, ["customer_id"], "left")
         .groupBy("acquisition_channel", F.trunc("order_date", "month").alias("month"))
         .agg(
             F.count("*").alias("purchases"),

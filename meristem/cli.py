@@ -58,7 +58,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _batch(arguments) -> None:
     """Build, check and publish the six tables from a folder of CSV sources."""
     job = batch.run_strict_batch if arguments.strict else batch.run_batch
-    csv = CsvOptions(quoted_line_breaks=not arguments.split_files)
+    csv = CsvOptions(not arguments.split_files, date_format=arguments.date_format)
     published = job(_session(), arguments.source_dir, arguments.output_dir, arguments.format, csv)
     _show(batch.control_totals(published))
 
@@ -138,6 +138,7 @@ def _parser() -> argparse.ArgumentParser:
     options = add("batch", _batch, "source_dir", "output_dir")
     options.add_argument("--strict", action="store_true", help="stop at the first bad row")
     options.add_argument("--format", **formats)
+    options.add_argument("--date-format", help="a Spark pattern such as MM/dd/yyyy; default ISO")
     options.add_argument(
         "--split-files",
         action="store_true",

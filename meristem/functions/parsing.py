@@ -5,6 +5,7 @@ and the cast is only trusted with values that have passed it.
 """
 
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 _ISO_MOMENT = r"\A(?!0000)\d{4}-\d\d-\d\d(?:[ T](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d)?\z"
 _PLAIN_AMOUNT = r"\A-?\d{1,16}(?:\.\d\d?)?\z"
@@ -20,3 +21,9 @@ def is_readable_amount(value: Column) -> Column:
     """True for null and for a plain number of up to 16 digits and two decimals."""
     text = value.cast("string")
     return text.isNull() | text.rlike(_PLAIN_AMOUNT)
+
+
+def as_iso_text(text: Column, date_format: str) -> Column:
+    """Respell dates of another format as ISO. Text that does not fit stays, and so is not lost."""
+    moment = F.try_to_timestamp(text, F.lit(date_format))
+    return F.coalesce(F.date_format(moment, "yyyy-MM-dd HH:mm:ss"), text)

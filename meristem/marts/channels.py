@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from meristem.functions.measures import money_total, or_zero, ratio
 from meristem.models.activity import buyer_totals, identified, purchases
-from meristem.operators.joins import spread_join
+from meristem.operators.skew import spread_join
 
 SEGMENTS = ("acquisition_channel", "country", "plan")
 

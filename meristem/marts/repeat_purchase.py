@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from meristem.functions.dates import month_label
 from meristem.functions.measures import or_zero, ratio
 from meristem.models.activity import buyer_totals
-from meristem.operators.joins import spread_join
+from meristem.operators.skew import spread_join
 
 
 def purchase_behavior(customers: DataFrame, orders: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from meristem.metrics.requests import (
 )
 from meristem.models.activity import activations, buyer_totals
 from meristem.models.channels import channel_customers
-from meristem.operators.joins import spread_join
+from meristem.operators.skew import spread_join
 
 _ROW_KEY = ("channel", "group_by", "group_value")
 _TOTALS = ("customers", "signups", "revenue", "activations", "purchasers", "repeat_purchasers")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from meristem.definitions import ALL_CHANNELS
 from meristem.models.warehouse import Staged
-from meristem.operators.joins import spread_join
+from meristem.operators.skew import spread_join
 from meristem.quality.checks import require_unique
 
 

@@ -4,7 +4,8 @@ Ids and extra columns pass through unchanged and repeated rows stay. A bad value
 null: its row is either quarantined or stops the job. All functions accept streams.
 """
 
-from functools import reduce
+from collections.abc import Mapping
+from functools import cache, reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
@@ -40,7 +41,8 @@ def unreadable_rows(raw: DataFrame, dataset: Dataset) -> DataFrame:
     return judged.dropna(subset="reason").drop(OVERLONG, FILE_POSITION)
 
 
-def readability(dataset: Dataset) -> dict[str, Column]:
+@cache
+def readability(dataset: Dataset) -> Mapping[str, Column]:
     """For each date and amount column, whether its value is null or readable."""
     dates = {dataset.date: is_readable_date(F.col(dataset.date))}
     return dates | {name: is_readable_amount(F.col(name)) for name in dataset.amounts}
@@ -52,7 +54,8 @@ def faults(raw: DataFrame, dataset: Dataset) -> dict[str, Column]:
     return overlong | {f"unreadable_{name}": ~ok for name, ok in readability(dataset).items()}
 
 
-def conversions(dataset: Dataset) -> dict[str, Column]:
+@cache
+def conversions(dataset: Dataset) -> Mapping[str, Column]:
     """The staged value of each column that staging changes. Valid for readable rows only."""
     return {
         dataset.date: F.col(dataset.date).try_cast("date"),

@@ -1,11 +1,8 @@
 """Deciding which source rows a batch run keeps, and why it sets the others aside.
 
-Rows first get a number of their own. Aggregates then pick the numbers that win their key, and
-the verdict is joined back on that number. No join or window is keyed on a business id, so an id
-that fills a third of a source, null included, makes no task larger than the others.
+A row is first judged on its own values, and then against the remaining rows with the same id.
 """
 
-from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -14,13 +11,14 @@ from pyspark.sql import functions as F
 from meristem.functions.columns import as_column, first_label
 from meristem.models import staging
 from meristem.models.star import source_order
+from meristem.operators.skew import Grouping, with_group_values
 from meristem.sources.csv_files import FILE_POSITION, OVERLONG
-from meristem.sources.datasets import CUSTOMERS, EVENTS, ORDERS, Dataset
+from meristem.sources.datasets import CUSTOMERS, DELIVERY_COLUMNS, EVENTS, ORDERS, Dataset
 from meristem.sources.folders import save
 
+REASON = "quarantine_reason"
 _ROW = "_row"
-_REASON = "_reason"
-_BOOKKEEPING = (_ROW, _REASON, FILE_POSITION, OVERLONG)
+_DELIVERED = "_delivered"
 
 
 class Screened(NamedTuple):
@@ -31,25 +29,28 @@ class Screened(NamedTuple):
 
 
 def screen(raw: DataFrame, dataset: Dataset, work_dir: str) -> Screened:
-    """Split a source so that the kept rows pass the publishing gate.
+    """Split a source so that the kept rows pass the publishing gate. Null ids count as one id.
 
-    Both parts read from ``work_dir``, which has to outlive them.
+    The source is parsed once and shuffled once. Both parts read from ``work_dir``, which has to
+    outlive them.
     """
     dataset.require_columns(raw.columns)
-    reason = first_label(staging.faults(raw, dataset) | _invalid_values(dataset))
-    numbered = raw.withColumns({_ROW: F.monotonically_increasing_id(), _REASON: reason})
-    rows = save(numbered, f"{work_dir}/numbered")
+    columns = [as_column(name) for name in raw.columns if name not in (FILE_POSITION, OVERLONG)]
+    conversions = staging.conversions(dataset)
+    own_fault = first_label(staging.faults(raw, dataset) | _invalid_values(dataset))
+    # Writing the row numbers down fixes them for every later reader and every retry.
+    bookkeeping = {_ROW: F.monotonically_increasing_id(), REASON: own_fault}
+    rows = save(raw.withColumns(bookkeeping), f"{work_dir}/numbered")
 
-    candidates = staging.convert(rows.where(F.isnull(_REASON)), dataset)
-    for lost_because, winners in _CONTESTS[dataset.name](candidates).items():
-        won = winners.select(_ROW, F.lit(True).alias("_won"))
-        verdict = F.coalesce(_REASON, F.when(F.isnull("_won"), lost_because))
-        rows = rows.join(won, _ROW, "left").withColumn(_REASON, verdict).drop("_won")
-    rows = save(rows, f"{work_dir}/judged")
+    sound = rows.where(F.isnull(REASON)).withColumn(_DELIVERED, F.struct(*conversions))
+    compared = _COMPARISONS[dataset.name](staging.convert(sound, dataset))
+    if_rejected = F.when(F.isnotnull(REASON), F.col(_DELIVERED)).alias(_DELIVERED)
+    judged = save(compared.select(*columns, REASON, if_rejected), f"{work_dir}/judged")
 
-    kept = staging.convert(rows.where(F.isnull(_REASON)), dataset)
-    quarantined = rows.where(F.isnotnull(_REASON)).withColumn("quarantine_reason", F.col(_REASON))
-    return Screened(kept.drop(*_BOOKKEEPING), quarantined.drop(*_BOOKKEEPING))
+    as_delivered = judged.withColumns({name: F.col(_DELIVERED)[name] for name in conversions})
+    rejected = rows.select(*columns, REASON).union(as_delivered.select(*columns, REASON))
+    kept = judged.where(F.isnull(REASON)).select(*columns)
+    return Screened(kept, rejected.where(F.isnotnull(REASON)))
 
 
 def _invalid_values(dataset: Dataset) -> dict[str, Column]:
@@ -61,26 +62,37 @@ def _invalid_values(dataset: Dataset) -> dict[str, Column]:
     }
 
 
-def _first_customer_wins(customers: DataFrame) -> dict[str, DataFrame]:
-    first = F.min_by(_ROW, source_order(customers, CUSTOMERS))
-    return {"repeated_customer": customers.groupBy("customer_id").agg(first.alias(_ROW))}
+def _first_customer_wins(customers: DataFrame) -> DataFrame:
+    return _one_row_wins(customers, CUSTOMERS, F.min_by, "repeated_customer")
 
 
-def _last_order_wins(orders: DataFrame) -> dict[str, DataFrame]:
-    last = F.max_by(_ROW, source_order(orders, ORDERS))
-    return {"superseded_order": orders.groupBy("order_id").agg(last.alias(_ROW))}
+def _last_order_wins(orders: DataFrame) -> DataFrame:
+    return _one_row_wins(orders, ORDERS, F.max_by, "superseded_order")
 
 
-def _only_unambiguous_events_win(events: DataFrame) -> dict[str, DataFrame]:
-    delivery = ("received_at", "row_no", *_BOOKKEEPING)
-    content = [as_column(name) for name in events.columns if name not in delivery]
-    originals = events.groupBy(*content).agg(F.min(_ROW).alias(_ROW))
-    per_id = originals.groupBy("event_id").agg(F.min(_ROW).alias(_ROW), F.count("*").alias("events"))
-    return {"surplus_copy": originals, "shared_event_id": per_id.where("events = 1")}
+def _one_row_wins(rows: DataFrame, dataset: Dataset, pick, reason: str) -> DataFrame:
+    winner = pick(_ROW, source_order(rows, dataset))
+    compared = with_group_values(rows, dataset.key, Grouping({"_winner": winner}))
+    return compared.withColumn(REASON, F.when(F.col(_ROW) != F.col("_winner"), reason))
 
 
-# For each source, in order: the reason given to rows that are not among a contest's winners.
-_CONTESTS: dict[str, Callable[[DataFrame], dict[str, DataFrame]]] = {
+def _only_unambiguous_events_win(events: DataFrame) -> DataFrame:
+    beside_the_point = (*DELIVERY_COLUMNS, "event_id", FILE_POSITION, REASON, _ROW, _DELIVERED)
+    described_by = [name for name in events.columns if name not in beside_the_point]
+    compared = with_group_values(
+        events,
+        "event_id",
+        Grouping({"_rows_of_id": F.count("*")}),
+        Grouping({"_copies": F.count("*"), "_original": F.min(_ROW)}, also_by=described_by),
+    )
+    reasons = {
+        "surplus_copy": F.col(_ROW) != F.col("_original"),
+        "shared_event_id": F.col("_copies") < F.col("_rows_of_id"),
+    }
+    return compared.withColumn(REASON, first_label(reasons))
+
+
+_COMPARISONS = {
     CUSTOMERS.name: _first_customer_wins,
     ORDERS.name: _last_order_wins,
     EVENTS.name: _only_unambiguous_events_win,

@@ -1,13 +1,15 @@
 """Headed CSV files as sources and as published tables."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from meristem.functions import csv_text
 from meristem.functions.columns import as_column
+from meristem.functions.parsing import as_iso_text
 from meristem.sources import folders
 from meristem.sources.datasets import DELIVERY_COLUMNS, Dataset
 
@@ -36,10 +38,13 @@ class CsvOptions:
 
     A file whose fields may hold line breaks has to be read by one task. Deliver such a source as
     a folder of files, or turn ``quoted_line_breaks`` off to let Spark split large files.
+
+    ``date_format`` is a Spark pattern such as ``MM/dd/yyyy``, for sources without ISO dates.
     """
 
     quoted_line_breaks: bool = True
     null_words: tuple[str, ...] = csv_text.NULL_WORDS
+    date_format: str | None = None
 
 
 def read_csv_source(
@@ -54,12 +59,12 @@ def read_csv_source(
     header = reader.csv(path).columns
     dataset.require_columns(map(_column_name, header))
     position = F.struct(
-        "_metadata.file_path",
+        "_metadata.file_name",
         "_metadata.file_block_start",
         F.monotonically_increasing_id().alias("record"),
     )
     rows = reader.schema(_text_schema(header)).csv(path, columnNameOfCorruptRecord=_RAGGED_RECORD)
-    return rows.select(*_source_columns(header, options), position.alias(FILE_POSITION))
+    return rows.select(*_source_columns(header, dataset, options), position.alias(FILE_POSITION))
 
 
 def stream_csv_source(
@@ -77,7 +82,7 @@ def stream_csv_source(
         .options(**_SOURCE, multiLine=options.quoted_line_breaks)
         .csv(folder, columnNameOfCorruptRecord=_RAGGED_RECORD)
     )
-    return rows.select(*_source_columns(header, options))
+    return rows.select(*_source_columns(header, dataset, options))
 
 
 def publish(table: DataFrame, folder: str, file_format: str = "csv") -> DataFrame:
@@ -97,7 +102,7 @@ def publish(table: DataFrame, folder: str, file_format: str = "csv") -> DataFram
 def require_replaceable(spark: SparkSession, folder: str) -> None:
     """Fail unless the folder is missing, empty or holds only files that Spark writes."""
     for name in folders.entries(spark, folder):
-        if not name.startswith(("part-", ".part-", "_", "._")):
+        if not name.lstrip(".").startswith(("part-", "_SUCCESS", "_temporary")):
             raise FileExistsError(f"{folder} holds {name}, which is not part of a published table")
 
 
@@ -110,10 +115,12 @@ def _column_name(header_field: str) -> str:
     return header_field[1:].strip('"') if header_field.startswith("\ufeff") else header_field
 
 
-def _source_columns(header: list[str], options: CsvOptions):
+def _source_columns(header: list[str], dataset: Dataset, options: CsvOptions) -> Iterator[Column]:
     for field in header:
         name = _column_name(field)
         value = csv_text.without_null_words(as_column(field), options.null_words)
+        if name == dataset.date and options.date_format:
+            value = as_iso_text(value, options.date_format)
         yield value.try_cast(DELIVERY_COLUMNS.get(name, "string")).alias(name)
     field_count = F.array_size(csv_text.fields(F.btrim(_RAGGED_RECORD, F.lit("\r\n"))))
     yield F.coalesce(field_count > len(header), F.lit(False)).alias(OVERLONG)

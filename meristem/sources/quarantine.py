@@ -1,22 +1,23 @@
 """Where rejected rows go, so that the owners of a source can repair them."""
 
 import logging
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
 
-from meristem.sources.csv_files import publish
-from meristem.sources.folders import scratch_folder
+from meristem.sources.folders import save, scratch_folder
 
 log = logging.getLogger(__name__)
 
 
 def set_aside(rejected: DataFrame, name: str, quarantine_dir: str | None = None) -> int:
-    """Write rejected rows as the Parquet table ``name``, log where, and return their number.
+    """Add rejected rows to the Parquet table ``name``, log where, and return their number.
 
-    Without a ``quarantine_dir`` they go to a new scratch folder.
+    Each call writes its own ``run`` partition. Without a folder, the rows go to scratch space.
     """
-    folder = f"{quarantine_dir or scratch_folder(rejected.sparkSession, 'quarantine')}/{name}"
-    rows = publish(rejected, folder, "parquet").count()
+    root = quarantine_dir or scratch_folder(rejected.sparkSession, "quarantine")
+    folder = f"{root}/{name}/run={datetime.now(timezone.utc):%Y%m%dT%H%M%S_%f}"
+    rows = save(rejected, folder).count()
     if rows:
         log.warning("%s: %d rows set aside in %s", name, rows, folder)
     return rows

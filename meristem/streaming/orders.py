@@ -16,7 +16,7 @@ from meristem.models.activity import (
     purchases,
 )
 from meristem.operators.calendar import on_days
-from meristem.operators.joins import spread_join
+from meristem.operators.skew import spread_join
 from meristem.operators.rows import union_all
 from meristem.sources.datasets import EVENTS, ORDERS
 from meristem.sources.stored import AppendTable, KeyedTable

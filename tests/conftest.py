@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from meristem.operators import skew
 from tests.building import awkward_tables, write_folder
 
 pytest.register_assert_rewrite("tests.comparing")
@@ -43,6 +44,12 @@ def configure(spark):
             spark.conf.set(key, value)
 
 
+@pytest.fixture
+def small_keys_are_hot(monkeypatch):
+    """Send keys with more than a few rows down the paths that are meant for huge ones."""
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 3)
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Two years of a small business."""

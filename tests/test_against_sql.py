@@ -17,6 +17,23 @@ def test_query_equals_its_statement(spark, request, tables, name):
     assert_matches_sql(QUERIES[name](spark, data_dir), name, data_dir)
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "channel_attribution",
+        "channel_scope",
+        "customer_purchase_behavior",
+        "last_touch_attribution",
+        "mart_channel_performance",
+        "metric_request_answers",
+        "stream_orders_after_activation",
+        "stream_quality_monitor",
+    ],
+)
+def test_salting_hot_keys_changes_no_result(spark, awkward_dir, small_keys_are_hot, name):
+    assert_matches_sql(QUERIES[name](spark, awkward_dir), name, awkward_dir)
+
+
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - EXACT))
 def test_estimates_of_empty_tables_are_empty(spark, empty_dir, name):
     expected_rows = 4 * 28 if name == "daily_revenue_forecast" else 0

@@ -7,8 +7,10 @@ import pytest
 
 from meristem import cli
 from meristem.plans import batch
+from meristem.plans.screening import screen
 from meristem.quality.gate import GateFailure
-from meristem.sources.datasets import MissingColumnsError
+from meristem.sources.datasets import DATASETS, MissingColumnsError
+from meristem.sources.tables import read_source
 from tests.comparing import rows, sorted_rows
 
 CLEAN = {
@@ -120,6 +122,17 @@ def test_a_strict_run_stops_at_the_first_failure(spark, tmp_path, more_lines, ch
     assert not (tmp_path / "out").exists()
 
 
+@pytest.mark.parametrize("dataset", DATASETS, ids=lambda dataset: dataset.name)
+def test_hot_ids_are_screened_like_ordinary_ones(spark, request, awkward_dir, tmp_path, dataset):
+    source = read_source(spark, awkward_dir, dataset)
+    ordinary = screen(source, dataset, str(tmp_path / "ordinary"))
+    request.getfixturevalue("small_keys_are_hot")
+    hot = screen(source, dataset, str(tmp_path / "hot"))
+    assert list(map(sorted_rows, hot)) == list(map(sorted_rows, ordinary))
+    assert hot.kept.count() + hot.quarantined.count() == source.count()
+    assert hot.quarantined.drop("quarantine_reason").exceptAll(source).isEmpty()
+
+
 def test_a_missing_column_stops_the_run(spark, tmp_path):
     source_dir = sources(tmp_path / "in")
     Path(source_dir, "orders.csv").write_text("order_id,customer_id,order_date,order_status\n")

@@ -2,7 +2,7 @@
 
 import csv
 import io
-from datetime import datetime
+from datetime import date, datetime
 from decimal import Decimal
 
 import pyarrow as pa
@@ -113,6 +113,13 @@ def test_null_words_can_be_narrowed(spark, tmp_path):
     assert source.first().country == "NA"
 
 
+def test_dates_of_a_declared_format_are_read_and_misfits_quarantined(spark, tmp_path):
+    (tmp_path / "customers.csv").write_text(f"{HEADER}\na,03/02/2024\nb,02/30/2024\nc,3 Feb\nd,\n")
+    source = read_csv_source(spark, str(tmp_path), CUSTOMERS, CsvOptions(date_format="MM/dd/yyyy"))
+    assert rows(stage(source, CUSTOMERS), "signup_date") == [(date(2024, 3, 2),), (None,)]
+    assert rows(unreadable_rows(source, CUSTOMERS), "signup_date") == [("02/30/2024",), ("3 Feb",)]
+
+
 @pytest.mark.parametrize("content", ["", "customer_id,Plan,signup_date,acquisition_channel\n"])
 def test_a_source_without_its_columns_is_refused(spark, tmp_path, content):
     (tmp_path / "customers.csv").write_text(content)

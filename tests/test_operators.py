@@ -5,11 +5,13 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from meristem.operators.calendar import fill_gaps, interval
-from meristem.operators.joins import spread_join
+from meristem.operators.frequent import frequent_values
 from meristem.operators.ranking import count_below
+from meristem.operators.skew import Grouping, spread_join, with_group_values
 from meristem.operators.spells import merge_spells
 from tests.comparing import sorted_rows
 
@@ -20,7 +22,7 @@ SHUFFLED_JOINS = {
 
 
 @pytest.fixture
-def lopsided_facts(spark):
+def lopsided_facts(spark, small_keys_are_hot):
     """A third of the rows have key 7, a third have no key."""
     key = F.expr("CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END")
     return spark.range(3_000, numPartitions=16).select(key.alias("key"), F.lit("same").alias("row"))
@@ -29,14 +31,14 @@ def lopsided_facts(spark):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_spread_join_gives_the_rows_of_a_plain_join(spark, lopsided_facts, how):
     lookup = spark.createDataFrame([(7, "a"), (7, "b"), (4, "c"), (None, "d")], "key INT, v STRING")
-    spread = spread_join(lopsided_facts, lookup, ["key"], how, hot_key_rows=50)
+    spread = spread_join(lopsided_facts, lookup, ["key"], how)
     assert sorted_rows(spread) == sorted_rows(lopsided_facts.join(lookup, ["key"], how))
 
 
 def test_spread_join_splits_identical_rows_and_null_keys(spark, configure, lopsided_facts):
     configure(SHUFFLED_JOINS)
     lookup = spark.range(500).groupBy(F.col("id").alias("key")).count()
-    joined = spread_join(lopsided_facts, lookup, ["key"], "left", hot_key_rows=50)
+    joined = spread_join(lopsided_facts, lookup, ["key"], "left")
     shares = joined.withColumn("task", F.spark_partition_id()).groupBy("key", "task").count()
     assert shares.agg(F.max("count")).first()[0] < 400
 
@@ -46,6 +48,24 @@ def test_spread_join_refuses_joins_that_would_repeat_lookup_rows(spark):
         spread_join(spark.range(1), spark.range(1), ["id"], "full")
 
 
+def test_group_values_equal_a_window_without_holding_a_hot_key(spark, configure, lopsided_facts):
+    configure(SHUFFLED_JOINS)
+    facts = lopsided_facts.withColumn("kind", F.when(F.col("key") > 100, "large"))
+    counted = with_group_values(facts, "key", Grouping({"n": F.count("*")}, also_by=["kind"]))
+    windowed = facts.withColumn("n", F.count("*").over(Window.partitionBy("key", "kind")))
+    assert sorted_rows(counted) == sorted_rows(windowed)
+    shares = counted.withColumn("task", F.spark_partition_id()).groupBy("key", "n", "task").count()
+    assert shares.agg(F.max("count")).first()[0] < 400
+
+
+def test_frequent_values_are_merged_over_many_partitions(spark):
+    numbers = spark.range(200_000, numPartitions=600)
+    found = frequent_values(numbers, F.expr("IF(id % 100 = 0, -1, id)")).where("rows_estimate > 99")
+    [(value, estimate, total)] = found.collect()
+    assert (value, total) == (-1, 200_000)
+    assert 2_000 <= estimate <= 2_044
+
+
 def test_count_below_ranks_exactly_across_signs_and_magnitudes(spark):
     dice = random.Random(5)
     values = [Decimal(dice.randint(-(10**n), 10**n)) / 100 for n in (1, 4, 25) for _ in range(150)]

@@ -6,6 +6,7 @@ from itertools import combinations
 import pytest
 
 from meristem.analytics import queries, sketches
+from meristem.sources.stored import KeyedTable
 from tests.building import staged
 from tests.comparing import rows, select
 
@@ -30,11 +31,19 @@ def test_active_customers_are_within_five_percent(spark, data_dir, tmp_path):
     for day, days, estimate in estimates:
         truth = exact.get((day, days), 0)
         assert abs(estimate - truth) <= 0.05 * truth
-    stored = spark.read.parquet(str(tmp_path)).collect()
+    stored = KeyedTable(spark, f"{tmp_path}/activity_sketches", ["date"]).read().collect()
     assert len(stored) == len(active_days)
     assert max(len(row.sketch) for row in stored) < 17_000
 
 
+def test_overlapping_deliveries_unite_in_the_stored_sketches(spark, tmp_path):
+    for customers in ("ab", "bc", "bc"):
+        data = staged(spark, events=[("e", who, "2024-01-01") for who in customers])
+        daily = sketches.daily_activity_sketches(data.orders, data.events)
+        stored = sketches.store_sketches(daily, str(tmp_path))
+    assert rows(sketches.active_estimates(stored, [1]), "active_estimate") == [(3,)]
+
+
 def test_order_value_quantiles_are_within_one_point_of_rank(spark, data_dir):
     sql = """
         SELECT acquisition_channel, order_month, list(amount) AS amounts

@@ -91,7 +91,7 @@ def test_every_row_is_staged_or_quarantined(spark, awkward_dir, tmp_path):
     quarantined = spark.read.parquet(str(tmp_path / "orders"))
     source = read_source(spark, awkward_dir, ORDERS)
     assert sorted_rows(kept.union(quarantined.select("row_no"))) == sorted_rows(source, "row_no")
-    assert quarantined.drop("reason").exceptAll(source).isEmpty()
+    assert quarantined.drop("reason", "run").exceptAll(source).isEmpty()
     assert not quarantined.isEmpty()
 
 
