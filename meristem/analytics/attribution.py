@@ -4,19 +4,21 @@ Orders are never joined to events. Both are reduced to one timeline with a row p
 day, and a window looks back along it.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meristem.functions.dates import month_label
 from meristem.functions.measures import money_total, ratio
 from meristem.models.activity import dated_purchases, purchases, touches
-from meristem.operators.skew import spread_join
 from meristem.operators.rows import union_all
+from meristem.operators.skew import spread_join
 
 LOOKBACK_DAYS = 30
 
 
-def last_touch(orders: DataFrame, events: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
+def last_touch(
+    orders: DataFrame, events: DataFrame, lookback_days: int = LOOKBACK_DAYS
+) -> DataFrame:
     """Each purchase row with the date and channel of its buyer's latest touch in the lookback.
 
     Among touches of one day the latest to arrive wins, then the least channel.
@@ -51,30 +53,43 @@ def last_touch(orders: DataFrame, events: DataFrame, lookback_days: int = LOOKBA
     )
 
 
-def linear_touch(
-    orders: DataFrame, events: DataFrame, lookback_days: int = LOOKBACK_DAYS
+def shared_touch(
+    orders: DataFrame,
+    events: DataFrame,
+    half_life_days: float | None = None,
+    lookback_days: int = LOOKBACK_DAYS,
 ) -> DataFrame:
-    """Share each purchase equally among the touches in its lookback; total by month and channel.
+    """Share each purchase among the touches in its lookback, and total by month and channel.
 
-    A touch is a distinct day and channel. A purchase without any goes to the null channel.
+    A touch is a distinct day and channel. Shares are equal, or halve with every ``half_life_days``
+    that a touch is older. A purchase without any touch goes to the null channel.
     """
-    lookback = (
-        Window.partitionBy("customer_id").orderBy(F.unix_date("day")).rangeBetween(-lookback_days, 0)
+    timeline = Window.partitionBy("customer_id").orderBy(F.unix_date("day"))
+    touch_day = F.when(F.array_size("channels") > 0, F.struct("day", "channels"))
+    recent = F.collect_list(touch_day).over(timeline.rangeBetween(-lookback_days, 0))
+
+    def weight(touched: Column) -> Column:
+        if half_life_days is None:
+            return F.lit(1.0)
+        return F.pow(0.5, F.datediff("day", touched["day"]) / half_life_days)
+
+    total_weight = F.aggregate(
+        "recent", F.lit(0.0), lambda total, t: total + weight(t) * F.array_size(t["channels"])
     )
+    share = F.coalesce(ratio(weight(F.col("touched")), "total_weight"), F.lit(1.0))
     return (
         timelines(orders, events)
-        .withColumn("touched", F.flatten(F.collect_list("channels").over(lookback)))
+        .withColumn("recent", recent)
         .where("purchases > 0")
-        .withColumn("shares", F.greatest(F.array_size("touched"), F.lit(1)))
-        .select(
-            month_label("day").alias("order_month"),
-            "touched",
-            ratio("purchases", "shares").alias("orders"),
-            ratio("revenue", "shares").alias("revenue"),
+        .withColumns({"total_weight": total_weight, "revenue": F.col("revenue").cast("double")})
+        .withColumn("touched", F.explode_outer("recent"))
+        .withColumn("channel", F.explode_outer("touched.channels"))
+        .groupBy(F.trunc("day", "month").alias("order_month"), "channel")
+        .agg(
+            F.sum(share * F.col("purchases")).alias("attributed_orders"),
+            F.sum(share * F.col("revenue")).alias("attributed_revenue"),
         )
-        .withColumn("channel", F.explode_outer("touched"))
-        .groupBy("order_month", "channel")
-        .agg(F.sum("orders").alias("attributed_orders"), F.sum("revenue").alias("attributed_revenue"))
+        .withColumn("order_month", month_label("order_month"))
     )
 
 
@@ -83,8 +98,8 @@ def timelines(orders: DataFrame, events: DataFrame) -> DataFrame:
 
     Purchases without a buyer form a timeline of their own, which has no touches.
     """
-    touch_rows = touches(events).select("customer_id", F.col("event_date").alias("day"), "channel")
-    purchase_rows = purchases(orders).select("customer_id", F.col("order_date").alias("day"), "amount")
+    touch_rows = touches(events).selectExpr("customer_id", "event_date AS day", "channel")
+    purchase_rows = purchases(orders).selectExpr("customer_id", "order_date AS day", "amount")
     return (
         union_all([touch_rows, purchase_rows.where("day IS NOT NULL")])
         .groupBy("customer_id", "day")

@@ -21,7 +21,8 @@ def plan_history(customers: DataFrame) -> DataFrame:
     """
     rows = identified(customers).select("customer_id", "plan", *_ARRIVAL_ORDER)
     ordered = rows.repartitionByRange("customer_id", *_ARRIVAL_ORDER)
-    runs = _runs_per_slice(materialize(ordered.withColumn("slice", F.spark_partition_id()), "plans"))
+    sliced = materialize(ordered.withColumn("slice", F.spark_partition_id()), "plan_rows")
+    runs = _runs_per_slice(sliced)
     valid_to = F.coalesce("next_run_from", "next_slice_from")
     # At most two customers cross the borders of a slice, which bounds the broadcast.
     return (
@@ -38,6 +39,20 @@ def plan_history(customers: DataFrame) -> DataFrame:
     )
 
 
+def plan_moves(history: DataFrame) -> DataFrame:
+    """From a :func:`plan_history`: the changes from one plan to another, per month."""
+    replaced = history.where("NOT is_current").selectExpr(
+        "customer_id", "version_no + 1 AS version_no", "plan AS from_plan"
+    )
+    return (
+        history.where("version_no > 1")
+        .join(replaced, ["customer_id", "version_no"])
+        .withColumnRenamed("plan", "to_plan")
+        .groupBy(month_label("valid_from").alias("change_month"), "from_plan", "to_plan")
+        .agg(F.count("*").alias("changes"), F.count_distinct("customer_id").alias("customers"))
+    )
+
+
 def revenue_by_plan(customers: DataFrame, orders: DataFrame) -> DataFrame:
     """Monthly revenue by the plan that each buyer had at the end of the day of the order.
 

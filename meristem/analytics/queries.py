@@ -52,6 +52,12 @@ def revenue_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     return retention.revenue_bridge(Warehouse(spark, data_dir).orders)
 
 
+def net_revenue_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of their revenue of a year before the same customers still bring, by channel."""
+    data = Warehouse(spark, data_dir)
+    return retention.revenue_retention(data.dimension, data.orders)
+
+
 def repurchase_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many buyers go on from each purchase to the next, and how long they take."""
     return retention.repurchase_steps(Warehouse(spark, data_dir).orders)
@@ -95,6 +101,11 @@ def customer_plan_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan_changes.plan_history(Warehouse(spark, data_dir).customers)
 
 
+def plan_migrations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upgrades, downgrades and other changes between plans, per month."""
+    return plan_changes.plan_moves(customer_plan_history(spark, data_dir))
+
+
 def revenue_by_plan_at_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly revenue by the plan that each customer had on the day of the order."""
     data = Warehouse(spark, data_dir)
@@ -107,6 +118,12 @@ def channel_revenue_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.revenue_trends(data.dimension, data.orders)
 
 
+def revenue_change_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether a channel's monthly revenue moved through buyers, frequency or order value."""
+    data = Warehouse(spark, data_dir)
+    return trends.revenue_change_causes(data.dimension, data.orders)
+
+
 def daily_metric_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days on which a growth measure departs sharply from the four weeks before."""
     return trends.anomalies(daily_growth(Warehouse(spark, data_dir).staged))
@@ -121,7 +138,15 @@ def last_touch_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
 def linear_touch_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders and revenue shared equally among earlier touches, by month and channel."""
     data = Warehouse(spark, data_dir)
-    return attribution.linear_touch(data.orders, data.events)
+    return attribution.shared_touch(data.orders, data.events)
+
+
+def time_decay_attribution(
+    spark: SparkSession, data_dir: str, half_life_days: float = 7
+) -> DataFrame:
+    """Orders and revenue shared among earlier touches, with more credit for recent ones."""
+    data = Warehouse(spark, data_dir)
+    return attribution.shared_touch(data.orders, data.events, half_life_days)
 
 
 def markov_channel_attribution(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ so the calendar bounds every per-customer partition.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meristem.functions.dates import month_label
+from meristem.functions.dates import month_label, month_number
 from meristem.functions.measures import money, money_total, percentile_days, ratio
 from meristem.models.activity import (
     activity,
@@ -16,13 +16,14 @@ from meristem.models.activity import (
     dated_purchases,
     monthly_spend,
 )
-from meristem.operators.calendar import fill_gaps, interval
+from meristem.operators.calendar import fill_gaps, interval, over_all
 from meristem.operators.spells import merge_spells
 
 
 def weekly_growth_accounting(orders: DataFrame, events: DataFrame) -> DataFrame:
     """Split each week's active customers into new, retained and resurrected; count the lapsed."""
-    previous_week = F.lag("week_start").over(Window.partitionBy("customer_id").orderBy("week_start"))
+    history = Window.partitionBy("customer_id").orderBy("week_start")
+    previous_week = F.lag("week_start").over(history)
     away = F.col("days_away")
     weeks = (
         activity(orders, events)
@@ -86,6 +87,42 @@ def revenue_bridge(orders: DataFrame) -> DataFrame:
     )
 
 
+def revenue_retention(dimension: DataFrame, orders: DataFrame, months: int = 12) -> DataFrame:
+    """Per channel and month, what those who paid ``months`` earlier pay now, as a share of then.
+
+    ``net_retention`` lets expansion make up for losses; ``gross_retention`` credits nobody with
+    more than they paid before. Unknown buyers share the null channel.
+    """
+    history = Window.partitionBy("customer_id").orderBy(month_number("month"))
+    spend = F.greatest("revenue", F.lit(0))
+    paid = F.col("spend") > 0
+    return (
+        monthly_spend(orders)
+        .withColumn("spend", spend)
+        .withColumn("later", money(F.sum("spend").over(history.rangeBetween(months, months))))
+        .join(dimension, "customer_id", "left")
+        .groupBy("acquisition_channel", "month")
+        .agg(
+            F.count_if(paid).alias("customers"),
+            F.count_if(paid & (F.col("later") > 0)).alias("retained_customers"),
+            money_total("spend").alias("starting_revenue"),
+            F.sum(F.when(paid, F.col("later"))).alias("net"),
+            F.sum(F.least("spend", "later")).alias("gross"),
+        )
+        .withColumn("is_due", F.add_months("month", months) <= over_all(F.max("month")))
+        .where("is_due AND customers > 0")
+        .select(
+            "acquisition_channel",
+            month_label(F.add_months("month", months)).alias("order_month"),
+            "customers",
+            "retained_customers",
+            "starting_revenue",
+            ratio("net", "starting_revenue").alias("net_retention"),
+            ratio("gross", "starting_revenue").alias("gross_retention"),
+        )
+    )
+
+
 def repurchase_steps(orders: DataFrame) -> DataFrame:
     """For each n, how many buyers go on from their nth purchase day, and after how many days."""
     history = Window.partitionBy("customer_id").orderBy("order_date")
@@ -138,7 +175,8 @@ def survival_curves(dimension: DataFrame, orders: DataFrame, quiet_days: int = 6
         )
     )
     channel = Window.partitionBy("acquisition_channel")
-    at_risk = F.sum(F.col("churned") + F.col("censored")).over(channel.orderBy(F.desc("tenure_days")))
+    longest_first = channel.orderBy(F.desc("tenure_days"))
+    at_risk = F.sum(F.col("churned") + F.col("censored")).over(longest_first)
     survival = F.product(1 - ratio("churned", "at_risk")).over(channel.orderBy("tenure_days"))
     return exits.select(
         "acquisition_channel", "tenure_days", at_risk.alias("at_risk"), "churned", "censored"

@@ -1,12 +1,13 @@
-"""Trailing totals and outliers of daily series."""
+"""How revenue and the growth measures move over time, and why."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meristem.functions.measures import money, money_total, ratio
+from meristem.functions.dates import month_label
+from meristem.functions.measures import money, money_total, or_zero, ratio
 from meristem.marts.growth import MEASURES
-from meristem.models.activity import purchases
-from meristem.operators.calendar import fill_gaps, over_all
+from meristem.models.activity import monthly_spend, purchases
+from meristem.operators.calendar import fill_gaps, interval, over_all
 
 # Small counts can lie exactly on the limit, and floating-point error must not push them over.
 _LIMIT_SLACK = 1 + 1e-12
@@ -55,6 +56,41 @@ def revenue_trends(dimension: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
+def revenue_change_causes(dimension: DataFrame, orders: DataFrame) -> DataFrame:
+    """Split each channel's change in monthly revenue into three effects that add up to it.
+
+    Revenue is buyers times purchases per buyer times value per purchase. The factors move to the
+    new month in that order, and each step is one effect. Unknown buyers share the null channel.
+    """
+    months = (
+        monthly_spend(orders)
+        .join(dimension, "customer_id", "left")
+        .groupBy("acquisition_channel", "month")
+        .agg(
+            F.count("*").alias("buyers"),
+            F.sum("purchases").alias("purchases"),
+            F.sum("revenue").alias("revenue"),
+        )
+    )
+    series = Window.partitionBy("acquisition_channel").orderBy("month")
+    before, now = money(F.lag("revenue").over(series)), money("revenue")
+
+    def scaled_by(count: str) -> Column:
+        """Last month's revenue at this month's count. After an empty month, buyers explain all."""
+        return F.coalesce(before * ratio(or_zero(count), F.lag(count).over(series)), now)
+
+    span = (F.col("month"), over_all(F.max("month")))
+    return fill_gaps(months, "month", interval(months=1), ["acquisition_channel"], span).select(
+        "acquisition_channel",
+        month_label("month").alias("order_month"),
+        now.alias("revenue"),
+        money(now - before).alias("change"),
+        (scaled_by("buyers") - before).alias("buyer_effect"),
+        (scaled_by("purchases") - scaled_by("buyers")).alias("frequency_effect"),
+        (now - scaled_by("purchases")).alias("order_value_effect"),
+    )
+
+
 def anomalies(daily_mart: DataFrame, baseline_days: int = 28, deviations: float = 3.0) -> DataFrame:
     """The days and measures that lie more than ``deviations`` from the days just before them."""
     baseline = Window.partitionBy("measure").orderBy("date").rowsBetween(-baseline_days, -1)

@@ -9,7 +9,14 @@ SIGNUP = "signup"
 ACTIVATION = "activation"
 
 # Marketing event types that show interest.
-ENGAGEMENT_TYPES = ("ad_view", "ad_click", "site_visit", "pricing_view", "email_open", "email_click")
+ENGAGEMENT_TYPES = (
+    "ad_view",
+    "ad_click",
+    "site_visit",
+    "pricing_view",
+    "email_open",
+    "email_click",
+)
 
 PRO_PLAN = "pro"
 

@@ -28,7 +28,8 @@ def forecast_revenue(
     """
     grid = (
         orders.sparkSession.range(-history_days, days, numPartitions=1)
-        .select(F.explode(F.lit(list(channels))).alias("acquisition_channel"), F.col("id").alias("t"))
+        .toDF("t")
+        .withColumn("acquisition_channel", F.explode(F.lit(list(channels))))
         .withColumn("order_date", F.date_add(F.lit(start), F.col("t").cast("int")))
     )
     in_reach = F.datediff("order_date", F.lit(start)).between(-history_days, days - 1)

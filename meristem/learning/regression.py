@@ -43,7 +43,8 @@ def fit_amount(
 def _fit(training, outcome, terms, categories, family) -> Column:
     label = outcome.cast("double")
     varies = [F.min(value) < F.max(value) for value in (label, *terms.values())]
-    rows, mean, label_varies, *term_varies = training.agg(F.count("*"), F.avg(label), *varies).first()
+    summary = training.agg(F.count("*"), F.avg(label), *varies).first()
+    rows, mean, label_varies, *term_varies = summary
     features = [term.cast("double") for term, keep in zip(terms.values(), term_varies) if keep]
     features += _level_indicators(training, categories, rows)
     if not label_varies or not features:
@@ -57,7 +58,7 @@ def _fit(training, outcome, terms, categories, family) -> Column:
     estimator = GeneralizedLinearRegression(family=family, regParam=_PRIOR_ROWS / rows)
     with persisted(examples):
         model = estimator.fit(examples)
-    score = sum((x * float(b) for x, b in zip(features, model.coefficients)), F.lit(model.intercept))
+    score = sum(x * float(b) for x, b in zip(features, model.coefficients)) + model.intercept
     return F.exp(score) * unit if family == "poisson" else 1 / (1 + F.exp(-score))
 
 

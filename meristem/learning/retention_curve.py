@@ -43,7 +43,8 @@ def first_runs(dimension: DataFrame, orders: DataFrame) -> DataFrame:
         .groupBy("customer_id")
         .agg(F.sort_array(F.collect_set(month_number("order_date"))).alias("months"))
         .join(known, "customer_id", "left")
-        .groupBy("is_known", "acquisition_channel", months[0].alias("first"), length.alias("length"))
+        .withColumns({"first": months[0], "length": length})
+        .groupBy("is_known", "acquisition_channel", "first", "length")
         .agg(F.count("*").alias("buyers"), F.max(F.array_max(months)).alias("last"))
         .withColumn("ended", F.col("first") + F.col("length") <= over_all(F.max("last")))
         .where("is_known")

@@ -38,7 +38,9 @@ def segment_buyers(orders: DataFrame, segments: int = 5) -> DataFrame:
 def _standardized_logs(buyers: DataFrame) -> list[Column]:
     logs = [F.log1p(F.greatest(name, F.lit(0))) for name in _MEASURES]
     moments = buyers.agg(*(F.struct(F.avg(x), F.stddev_pop(x)) for x in logs)).first()
-    return [(x - mean) / spread if spread else F.lit(0.0) for x, (mean, spread) in zip(logs, moments)]
+    return [
+        (x - mean) / spread if spread else F.lit(0.0) for x, (mean, spread) in zip(logs, moments)
+    ]
 
 
 def _find_centres(buyers: DataFrame, point: list[Column], segments: int) -> list[list[float]]:

@@ -52,10 +52,11 @@ class MetricLayer:
     def all_answers(self, metric: Metric) -> DataFrame:
         """The answers to all of a metric's requests, keyed by channel, grouping and group."""
         is_breakdown = F.col("group_by") == metric.breakdown
+        null_overall = {name: F.when(is_breakdown, F.col(name)) for name in metric.breakdown_only}
         return (
             self._measures(self.dimension)
             .where(F.col("group_by").isin(*metric.groupings))
-            .withColumns({name: F.when(is_breakdown, F.col(name)) for name in metric.breakdown_only})
+            .withColumns(null_overall)
             .select(*_ROW_KEY, *metric.measures)
         )
 

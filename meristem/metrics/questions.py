@@ -49,9 +49,10 @@ def answer_questions(
         "empty_question": ~is_usable(F.col("question")),
         "not_understood": F.col("metric").isNull(),
     }
-    requests = _confident_requests(classifier, questions).withColumn("declined", first_label(declined))
+    classified = _confident_requests(classifier, questions)
+    requests = classified.withColumn("declined", first_label(declined)).drop("question")
     # Stored, because the lookup reads the requests twice and classifying is the costly part.
-    answers = layer.answer_each(materialize(requests.drop("question"), "question_requests"))
+    answers = layer.answer_each(materialize(requests, "question_requests"))
     return answers.withColumn("status", F.coalesce("declined", "status")).drop("declined")
 
 

@@ -77,9 +77,9 @@ def daily_spend(orders: DataFrame) -> DataFrame:
 
 
 def monthly_spend(orders: DataFrame) -> DataFrame:
-    """Per buyer and ``month`` (its first day): ``revenue``."""
+    """Per buyer and ``month`` (its first day): ``purchases`` (rows) and ``revenue``."""
     return (
         dated_purchases(orders)
         .groupBy("customer_id", F.trunc("order_date", "month").alias("month"))
-        .agg(money_total("amount").alias("revenue"))
+        .agg(F.count("*").alias("purchases"), money_total("amount").alias("revenue"))
     )

@@ -38,8 +38,8 @@ class DailyMartRefresh:
             return distinct_days(self.staged[dataset].added(label), dataset.date)
 
         touched = sorted(set().union(*concurrently(self.spark, store, DATASETS)))
-        affected = Staged(*(self.staged[d].read().where(on_days(d.date, touched)) for d in DATASETS))
-        totals = growth.totals_by(growth.contributions(affected), ["date"])
+        affected = [self.staged[d].read().where(on_days(d.date, touched)) for d in DATASETS]
+        totals = growth.totals_by(growth.contributions(Staged(*affected)), ["date"])
         days = growth.with_rates(union_all([totals, self._new_empty_days(touched)]))
         last_delivery = F.when(on_days("date", touched), delivery)
         self.mart.upsert(days.withColumn("last_delivery", last_delivery), label)

@@ -68,8 +68,8 @@ class WatermarkLoad:
         self.target.append(staged.withColumn("load_run", F.lit(run)), label)
 
         reached = F.coalesce(F.max(_MOMENT), F.lit(watermark).cast("timestamp_ntz"))
-        loaded = self.target.added(label)
-        self.runs.append(loaded.agg(F.lit(run).alias("load_run"), reached.alias("watermark")), label)
+        position = self.target.added(label).agg(reached.alias("watermark"))
+        self.runs.append(position.withColumn("load_run", F.lit(run)), label)
 
     def position(self) -> tuple[int, str | None]:
         """The number of successful runs, and the watermark that the next one starts from."""

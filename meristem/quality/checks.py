@@ -1,11 +1,13 @@
 """Reusable checks. Each returns its violations as a table, and has a form that raises."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meristem.functions.columns import as_column
+from meristem.functions.measures import or_zero, ratio
 from meristem.models.staging import readability
 from meristem.sources.datasets import Dataset
 
@@ -22,18 +24,35 @@ def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
 
 def null_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``column_name, row_count, null_rows, passed`` per column, in the order given; one scan."""
-    counts = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.count("*").alias("row_count"),
-            F.count_if(_is_missing(rows, name)).alias("null_rows"),
-        )
-        for name in columns
-    ]
-    listed = rows.agg(F.array(*counts).alias("counts")).select(F.inline("counts"))
+    listed = rows.agg(_null_tallies(rows, columns)).select(F.inline("tallies"))
     return listed.withColumn("passed", F.col("null_rows") == 0)
 
 
+def null_bursts(
+    rows: DataFrame, day: str, columns: Sequence[str], false_alarm_chance: float = 1e-6
+) -> DataFrame:
+    """The days on which a column is null far more often than its ``usual_share`` over all days.
+
+    Some nulls are normal, so a fixed rule misses a feed that breaks for one day. A day is listed
+    if the Chernoff bound makes that many nulls less likely than ``false_alarm_chance``.
+    """
+    column = Window.partitionBy("column_name")
+    usual_share = ratio(F.sum("null_rows").over(column), F.sum("row_count").over(column))
+    share, usual = ratio("null_rows", "row_count"), F.col("usual_share")
+    divergence = sum(
+        or_zero(seen * F.log(ratio(seen, expected)))
+        for seen, expected in ((share, usual), (1 - share, 1 - usual))
+    )
+    return (
+        rows.where(as_column(day).isNotNull())
+        .groupBy(as_column(day).alias("date"))
+        .agg(_null_tallies(rows, columns))
+        .select("date", F.inline("tallies"))
+        .withColumn("usual_share", usual_share)
+        .where((share > usual) & (F.col("row_count") * divergence > -math.log(false_alarm_chance)))
+    )
+
+
 def negative_rows(rows: DataFrame, column: str) -> DataFrame:
     """The rows with a value below zero. Zero and null pass."""
     return rows.where(as_column(column) < 0)
@@ -47,13 +66,12 @@ def orphan_keys(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
 
 def unreadable_values(raw: DataFrame, dataset: Dataset) -> DataFrame:
     """``column_name, raw_value, row_count`` of the dates and amounts that staging cannot read."""
-    findings = [
-        F.when(
-            ~readable,
-            F.struct(F.lit(name).alias("column_name"), F.col(name).cast("string").alias("raw_value")),
-        )
-        for name, readable in readability(dataset).items()
-    ]
+
+    def finding(name: str) -> Column:
+        raw_value = F.col(name).cast("string").alias("raw_value")
+        return F.struct(F.lit(name).alias("column_name"), raw_value)
+
+    findings = [F.when(~readable, finding(name)) for name, readable in readability(dataset).items()]
     return (
         raw.select(F.inline(F.array(*findings)))
         .where("column_name IS NOT NULL")
@@ -92,6 +110,18 @@ def _require_none(violations: DataFrame, problem: str) -> None:
         raise DataQualityError(f"{problem}, for example {example.asDict()}")
 
 
+def _null_tallies(rows: DataFrame, columns: Sequence[str]) -> Column:
+    tallies = [
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.count("*").alias("row_count"),
+            F.count_if(_is_missing(rows, name)).alias("null_rows"),
+        )
+        for name in columns
+    ]
+    return F.array(*tallies).alias("tallies")
+
+
 def _is_missing(rows: DataFrame, name: str) -> Column:
     value = as_column(name)
     is_floating = dict(rows.dtypes)[name] in ("float", "double")

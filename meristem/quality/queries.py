@@ -30,6 +30,17 @@ def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     return _by_dataset({d: checks.null_counts(rows, d.required) for d, rows in tables.items()})
 
 
+def check_null_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which a required column is null far more often than usual."""
+    bursts = {
+        dataset: checks.null_bursts(
+            rows, dataset.date, [name for name in dataset.required if name != dataset.date]
+        )
+        for dataset, rows in Warehouse(spark, data_dir).staged.by_dataset().items()
+    }
+    return _by_dataset(bursts)
+
+
 def check_non_negative(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders whose amount is below zero."""
     negative = checks.negative_rows(Warehouse(spark, data_dir).orders, "amount")
@@ -63,6 +74,18 @@ def signup_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciliation.reconcile_signups(data.dimension, data.orders, data.events)
 
 
+def order_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How resent and corrected orders end up, and by how much they overstate the marts."""
+    return reconciliation.reconcile_order_versions(Warehouse(spark, data_dir).orders)
+
+
+def orphan_id_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For orphan ids that differ from one customer's only in case or padding: that customer."""
+    data = Warehouse(spark, data_dir)
+    facts = data.events.select("customer_id").union(data.orders.select("customer_id"))
+    return reconciliation.suggest_customer_ids(facts, data.customers)
+
+
 def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late each source delivers, and so what a date watermark would miss."""
     return reconciliation.arrival_lags(Warehouse(spark, data_dir).staged)

@@ -5,10 +5,13 @@ from pyspark.sql import functions as F
 
 from meristem.definitions import SIGNUP
 from meristem.functions.dates import month_label
-from meristem.functions.measures import money_total, ratio
+from meristem.functions.measures import money_total, or_zero, ratio
+from meristem.functions.text import fold_case, strip
 from meristem.models.activity import identified, purchases
+from meristem.models.star import order_fact
 from meristem.models.warehouse import Staged
 from meristem.operators.rows import union_all
+from meristem.quality.checks import orphan_keys
 
 
 def reconcile_revenue(dimension: DataFrame, orders: DataFrame) -> DataFrame:
@@ -66,6 +69,57 @@ def reconcile_signups(dimension: DataFrame, orders: DataFrame, events: DataFrame
     )
 
 
+def reconcile_order_versions(orders: DataFrame) -> DataFrame:
+    """What the orders that were sent more than once do to revenue, by first and final status.
+
+    The marts add up every completed row. ``overstated_revenue`` is what they show beyond the
+    final version of each order, which is all that the upserted fact keeps.
+    """
+    delay = F.datediff(F.max("received_at").cast("date"), F.min("received_at").cast("date"))
+    revenue = F.col("recognized_revenue")
+    overstated = money_total(revenue) - or_zero(F.max_by(revenue, "row_no"))
+    return (
+        order_fact(orders.where("order_id IS NOT NULL"))
+        .groupBy("order_id")
+        .agg(
+            F.min_by("order_status", "row_no").alias("first_status"),
+            F.max_by("order_status", "row_no").alias("final_status"),
+            (F.count("*") - 1).alias("later_rows"),
+            delay.alias("delay"),
+            overstated.alias("overstated"),
+        )
+        .where("later_rows > 0")
+        .groupBy("first_status", "final_status")
+        .agg(
+            F.count("*").alias("orders"),
+            F.sum("later_rows").alias("later_rows"),
+            F.avg("delay").alias("mean_days_to_final"),
+            money_total("overstated").alias("overstated_revenue"),
+        )
+    )
+
+
+def suggest_customer_ids(facts: DataFrame, customers: DataFrame) -> DataFrame:
+    """The orphan ids that match exactly one customer once case and padding are ignored.
+
+    Ids are opaque, so nothing is changed: the list is for the owner of the source to confirm.
+    """
+    loose_id = fold_case(strip(F.col("customer_id"))).alias("loose_id")
+    candidates = (
+        identified(customers)
+        .select("customer_id", loose_id)
+        .groupBy("loose_id")
+        .agg(_extremes("customer_id").alias("ids"))
+        .where("ids.least = ids.greatest")
+    )
+    return (
+        orphan_keys(facts, customers, "customer_id")
+        .select("*", loose_id)
+        .join(candidates, "loose_id")
+        .select("customer_id", F.col("ids.least").alias("suggested_customer_id"), "row_count")
+    )
+
+
 def arrival_lags(staged: Staged) -> DataFrame:
     """Per source, how many rows arrived how many days after their date, with a running share."""
     lags = union_all(

@@ -1,7 +1,7 @@
 """Delivered CSV files that wait in a table, one row per file: ``file_id, dataset, csv_text``.
 
 Each file is bound by its own header, so senders may reorder and add columns freely. Files are
-independent of each other, and nothing here shuffles.
+independent of each other, so validating and loading need no shuffle.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from meristem.functions import csv_text
 from meristem.functions.columns import first_label
 from meristem.operators.rows import union_all
+from meristem.operators.skew import Grouping, with_group_values
 from meristem.sources.datasets import DATASETS
+from meristem.sources.folders import materialize
 
 OK = "ok"
 SOURCE_COLUMNS = tuple(dict.fromkeys(name for dataset in DATASETS for name in dataset.required))
@@ -63,6 +65,18 @@ def rejections(files: DataFrame) -> DataFrame:
     return union_all([overlong_records, invalid_files])
 
 
+def find_resent(files: DataFrame) -> DataFrame:
+    """The files whose dataset and whole text had arrived before, with the ``original_file_id``.
+
+    Loading keeps such files, so their records count again. Only digests are shuffled.
+    """
+    digest = F.struct("dataset", F.sha2("csv_text", 256)).alias("digest")
+    original = F.min_by("file_id", F.struct("received_at", "file_id"))
+    digests = materialize(files.select("file_id", "dataset", "received_at", digest), "digests")
+    traced = with_group_values(digests, "digest", Grouping({"original_file_id": original}))
+    return traced.where("file_id != original_file_id").drop("digest")
+
+
 def _required_columns() -> Column:
     per_dataset = [F.when(F.col("dataset") == d.name, F.lit(sorted(d.required))) for d in DATASETS]
     return F.coalesce(*per_dataset)

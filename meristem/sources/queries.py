@@ -19,3 +19,8 @@ def csv_source_load(
     files = read_table(spark, data_dir, "landing_files")
     set_aside(landing.rejections(files), "landing_files", quarantine_dir)
     return landing.load_records(files)
+
+
+def resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered files that repeat an earlier one exactly."""
+    return landing.find_resent(read_table(spark, data_dir, "landing_files"))

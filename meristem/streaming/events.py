@@ -67,7 +67,8 @@ class ChannelReach(StreamJob):
         self.reach = KeyedTable(spark, f"{folder}/channel_reach", ["last_day", "channel"])
 
     def prepare(self, raw_events: DataFrame) -> DataFrame:
-        return dated_events(stage(raw_events, EVENTS)).select("customer_id", "channel", "event_date")
+        events = dated_events(stage(raw_events, EVENTS))
+        return events.select("customer_id", "channel", "event_date")
 
     def store(self, batch: DataFrame, label: str) -> None:
         self.visits.append(batch.distinct().sortWithinPartitions("event_date"), label)
@@ -115,9 +116,9 @@ class EngagementSpells(StreamJob):
         return dated_events(stage(raw_events, EVENTS)).select("customer_id", "event_date")
 
     def store(self, batch: DataFrame, label: str) -> None:
-        days = batch.groupBy("customer_id", "event_date").count()
+        days = batch.groupBy("customer_id", "event_date").agg(F.count("*").alias("event_rows"))
         spans = days.selectExpr(
-            "customer_id", "event_date AS first_day", "event_date AS last_day", "count AS event_rows"
+            "customer_id", "event_date AS first_day", "event_date AS last_day", "event_rows"
         )
         self.spells.merge(spans, label, self._merge)
 

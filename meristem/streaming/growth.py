@@ -41,7 +41,8 @@ class DailyGrowth(AggregatingJob):
             F.count_if(growth.counts_for(name) & F.col("is_new")).alias(name)
             for name in growth.COUNTS
         ]
-        days = batch.groupBy("date").agg(*new_ids, money_total("day_revenue").alias("gross_revenue"))
+        revenue = money_total("day_revenue").alias("gross_revenue")
+        days = batch.groupBy("date").agg(*new_ids, revenue)
         if self.table.steps():
             stored = self.table.read().select("date", F.struct(*growth.COUNTS).alias("stored"))
             added = {n: F.col(n) + F.coalesce(f"stored.{n}", F.lit(0)) for n in growth.COUNTS}

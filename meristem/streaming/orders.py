@@ -16,8 +16,8 @@ from meristem.models.activity import (
     purchases,
 )
 from meristem.operators.calendar import on_days
-from meristem.operators.skew import spread_join
 from meristem.operators.rows import union_all
+from meristem.operators.skew import spread_join
 from meristem.sources.datasets import EVENTS, ORDERS
 from meristem.sources.stored import AppendTable, KeyedTable
 from meristem.streaming.history import append_unseen, days_around
@@ -124,7 +124,7 @@ class OrdersAfterActivation(StreamJob):
         leading_up = days_around(new_purchases, "order_date", before=self.within_days)
         following = days_around(new_days, "activation_date", after=self.within_days)
         all_days = self.activations.read().where(on_days("activation_date", leading_up))
-        earlier = self.purchases.before(label, new_purchases).where(on_days("order_date", following))
+        earlier = self.purchases.before(label, bought).where(on_days("order_date", following))
         matches = self._match(new_purchases, all_days).union(self._match(earlier, new_days))
         self.matches.append(matches, label)
 

@@ -30,7 +30,9 @@ def stream_daily_activations(
     return _catch_up(job, data_dir, EVENTS)
 
 
-def stream_event_dedup(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def stream_event_dedup(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """Each marketing event once, although the source redelivers events."""
     job = events.EventDeduplication(spark, _folder(spark, store_dir))
     return _catch_up(job, data_dir, EVENTS)

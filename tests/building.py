@@ -109,7 +109,7 @@ def awkward_tables(seed: int, size: int = 1) -> dict[str, list[dict]]:
     def with_copies(make, count):
         records = [make() for _ in range(count * size)]
         copies = dice.choices(records, k=len(records) // 8)
-        records += [(*copy[:-1], copy[-1] + timedelta(days=dice.choice([0, 45]))) for copy in copies]
+        records += [(*values, at + timedelta(days=dice.choice([0, 45]))) for *values, at in copies]
         dice.shuffle(records)
         return records
 
@@ -129,7 +129,7 @@ def awkward_tables(seed: int, size: int = 1) -> dict[str, list[dict]]:
     ]
     files = [
         {"dataset": dataset, "csv_text": text, "received_at": ARRIVAL}
-        for dataset in ("orders", "customers", "Orders")
+        for dataset in ("orders", "customers", "Orders", "orders")
         for text in headers
     ]
     return {

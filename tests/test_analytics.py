@@ -95,7 +95,7 @@ def test_a_touch_counts_for_30_days_and_ties_go_to_the_last_arrival(spark):
     )
     last = attribution.last_touch(data.orders, data.events)
     assert sorted_rows(last, "row_no", "touch_channel") == [(1, "b"), (2, None)]
-    assert sorted_rows(attribution.linear_touch(data.orders, data.events)) == [
+    assert sorted_rows(attribution.shared_touch(data.orders, data.events)) == [
         *(("2024-01", name, 1 / 3, 1.0) for name in "abc"),
         ("2024-02", None, 1.0, 3.0),
     ]

@@ -73,7 +73,7 @@ def test_clean_sources_give_the_same_six_tables_in_both_modes(spark, tmp_path):
 def test_each_offending_row_is_quarantined_for_its_first_fault(spark, tmp_path):
     source_dir = sources(
         tmp_path / "in",
-        customers=["x,ann,2023-01-01,,", "x,,never,,", "x,,2024-01-01,,", "x,cy,,,", "y,cy,2024-01-02"],
+        customers=["x,ann,2023-01-01,,", "x,,never", "x,,2024-01-01", "x,cy,,,", "y,cy,2024-01-02"],
         orders=["o1,ann,2024-01-02,refunded,10.50,", "o2,ann,2024-01-04,completed,-1,", "o4,,,,,,"],
         marketing_events=[
             "e1,ann,2024-01-01,ACTIVATION,email,2024-02-01T10:00:00",

@@ -2,6 +2,7 @@
 
 import csv
 import io
+from collections import Counter
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -52,7 +53,8 @@ def test_delivered_files_load_as_with_the_standard_csv_reader(spark, sample_dir,
     loaded = queries.csv_source_load(spark, sample_dir, str(tmp_path))
     assert sorted_rows(loaded) == load_with_python(read_table(spark, sample_dir, "landing_files"))
     reasons = spark.read.parquet(str(tmp_path / "landing_files")).select("reason").distinct()
-    assert sorted_rows(reasons) == [("missing_columns",), ("overlong_record",), ("unknown_dataset",)]
+    found = {row.reason for row in reasons.collect()}
+    assert found == {"missing_columns", "overlong_record", "unknown_dataset"}
 
 
 @few_examples
@@ -104,7 +106,8 @@ def test_a_source_binds_by_name(spark, tmp_path, line_end, quoted_line_breaks):
         ("o2", None, None, None, 2, None),
     ]
     assert rows(stage(source, ORDERS), "order_id") == [(" o1 ",), ("o2",)]
-    assert rows(unreadable_rows(source, ORDERS), "order_id", "reason") == [("o3", "overlong_record")]
+    rejected = unreadable_rows(source, ORDERS)
+    assert rows(rejected, "order_id", "reason") == [("o3", "overlong_record")]
 
 
 def test_null_words_can_be_narrowed(spark, tmp_path):
@@ -150,13 +153,14 @@ def test_published_text_reads_back_unchanged(spark, tmp_path_factory, pairs):
     pairs = [*pairs, ("NA", '""'), (None, None), ("x" * 100_000, " ")]
     table = spark.createDataFrame(pa.table(list(map(list, zip(*pairs))), names=["a", "b"]))
     back = publish(table, str(tmp_path_factory.mktemp("sink")))
-    assert sorted(rows(back), key=repr) == sorted(((a or None, b or None) for a, b in pairs), key=repr)
+    assert Counter(rows(back)) == Counter((a or None, b or None) for a, b in pairs)
 
 
 def test_publishing_replaces_the_earlier_version_and_heads_every_file(spark, tmp_path):
     folder = tmp_path / "new" / "table"
     moment = datetime(2024, 3, 31, 2, 30, 0, 123456)
-    table = spark.createDataFrame([(Decimal("0.10"), moment)] * 6, "a DECIMAL(18,2), b TIMESTAMP_NTZ")
+    values = [(Decimal("0.10"), moment)] * 6
+    table = spark.createDataFrame(values, "a DECIMAL(18,2), b TIMESTAMP_NTZ")
     publish(spark.range(100), str(folder))
     assert rows(publish(table.repartition(3), str(folder))) == rows(table)
     assert {file.read_text().splitlines()[0] for file in folder.glob("part-*")} == {"a,b"}

@@ -99,11 +99,13 @@ def test_upserts_do_not_depend_on_order_repeats_or_stops(spark, awkward_dir, tmp
 
 
 def test_a_refresh_restates_only_touched_and_added_days(spark, tmp_path):
-    first = [("o1", "c", "2024-01-03", "completed", "5"), ("o2", "c", "2024-01-05", "completed", "1")]
-    late = [("o1", "c", "2024-01-03", "completed", "5"), ("o0", "c", "2024-01-01", "failed", "9")]
+    resent = ("o1", "c", "2024-01-03", "completed", "5")
+    first = [resent, ("o2", "c", "2024-01-05", "completed", "1")]
+    late = [resent, ("o0", "c", "2024-01-01", "failed", "9")]
     refresh = DailyMartRefresh(spark, str(tmp_path))
     refresh.apply(staged(spark, orders=first), 1)
-    assert rows(refresh.read().drop("last_delivery")) == rows(daily_growth(staged(spark, (), first)))
+    so_far = daily_growth(staged(spark, orders=first))
+    assert rows(refresh.read().drop("last_delivery")) == rows(so_far)
 
     with stopping(refresh.mart):
         refresh.apply(staged(spark, orders=late), 2)

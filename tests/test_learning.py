@@ -113,7 +113,8 @@ def test_the_forecast_is_close_and_blind_to_its_own_period(spark, large_dir):
 
 def test_the_forecast_continues_a_trend_and_is_zero_without_sales(spark):
     start = date(2024, 3, 1)
-    orders = [("o", "c", f"{start + timedelta(t)}", "completed", f"{100 + t}") for t in range(-40, 1)]
+    sales = {start + timedelta(days=t): 100 + t for t in range(-40, 1)}
+    orders = [("o", "c", f"{day}", "completed", f"{amount}") for day, amount in sales.items()]
     data = staged(spark, [("c", None, "organic")], orders)
     result = forecast.forecast_revenue(*data[:2], start, days=2, channels=["organic", "referral"])
     assert [row[2:] for row in sorted_rows(result)] == [
@@ -184,7 +185,8 @@ def test_no_grid_point_beats_the_fitted_retention_curve(spark, request, tables):
         assert 0.01 <= alpha <= 1000 and 0.01 <= beta <= 1000
         assert likelihood == pytest.approx(log_likelihood(own, alpha, beta))
         assert likelihood >= max(log_likelihood(own, a, b) for a in grid for b in grid) - 1e-6
-        assert retained == pytest.approx(math.exp(log_beta(alpha, beta + 12) - log_beta(alpha, beta)))
+        after_a_year = math.exp(log_beta(alpha, beta + 12) - log_beta(alpha, beta))
+        assert retained == pytest.approx(after_a_year)
 
 
 def test_uplift_recovers_a_planted_effect_under_confounding(spark):

@@ -40,14 +40,20 @@ def glossary_classifier(spark):
 @pytest.mark.parametrize(
     ("asked", "answer"),
     [
-        (("revenue_by_channel", "acquisition_channel"), [("referral", 20, 10), ("organic", 10, 10)]),
+        (
+            ("revenue_by_channel", "acquisition_channel"),
+            [("referral", 20, 10), ("organic", 10, 10)],
+        ),
         (("revenue_by_channel", "overall"), [(30, 10)]),
         (("revenue_by_channel", "overall", "paid_social"), [(0, None)]),
         (("revenue_by_channel", "acquisition_channel", "paid_social"), []),
         (("customers_by_channel", "acquisition_channel"), [("referral", 2), ("organic", 1)]),
         (("customers_by_channel", "overall"), [(4,)]),
         (("customers_by_channel", "overall", "referral"), [(2,)]),
-        (("activation_rate", "acquisition_channel"), [("organic", 1, 0, 0), ("referral", 2, 1, 0.5)]),
+        (
+            ("activation_rate", "acquisition_channel"),
+            [("organic", 1, 0, 0), ("referral", 2, 1, 0.5)],
+        ),
         (("activation_rate", "overall"), [(3, 1, 1 / 3)]),
         (("repeat_purchase_rate", "overall"), [(3, 1, 1 / 3)]),
         (
@@ -107,7 +113,8 @@ def test_later_questions_are_classified_well_and_their_labels_unused(spark, samp
         for row in asked.toArrow().to_pylist()
     ]
     other_dir = write_folder(tmp_path, {"metric_questions": relabelled})
-    assert sorted_rows(queries.question_intent_classifier(spark, other_dir)) == sorted_rows(predicted)
+    again = queries.question_intent_classifier(spark, other_dir)
+    assert sorted_rows(again) == sorted_rows(predicted)
 
 
 @pytest.mark.parametrize("metric", ["revenue_by_channel", "repeat_purchase_rate"])
@@ -121,7 +128,8 @@ def test_a_single_example_is_enough_for_valid_predictions(spark, tmp_path, metri
         {"question": "\xa0", **labels},
         {"question": None},
     ]
-    numbered = [q | {"question_id": n, "asked_at": datetime(2025, 1, 1)} for n, q in enumerate(asked)]
+    early = datetime(2025, 1, 1)
+    numbered = [row | {"question_id": n, "asked_at": early} for n, row in enumerate(asked)]
     data_dir = write_folder(tmp_path, {"metric_questions": numbered})
     assert sorted_rows(queries.question_intent_classifier(spark, data_dir)) == [
         (0, True, *request),
@@ -146,6 +154,7 @@ def test_every_question_is_answered_with_true_figures_or_declined(spark, sample_
         expected = figures[tuple(row[name] for name in key)] if row.status == "ok" else None
         assert row.measure_value == pytest.approx(expected)
         assert (row.status == "empty_question") == (not (row.question or "").strip())
-    assert {row.status for row in answers if "offsite" in (row.question or "")} == {"not_understood"}
-    labelled = {row.question_id: row.metric == row.label_metric for row in answers if row.label_metric}
+    off_topic = [row for row in answers if "offsite" in (row.question or "")]
+    assert {row.status for row in off_topic} == {"not_understood"}
+    labelled = {a.question_id: a.metric == a.label_metric for a in answers if a.label_metric}
     assert sum(labelled.values()) / len(labelled) > 0.95

@@ -92,7 +92,8 @@ def test_fill_gaps_steps_by_month_within_each_group(spark):
 
 
 def test_a_span_inside_another_does_not_end_the_spell(spark):
-    spans = [("k", date(2024, 1, a), date(2024, 1, b)) for a, b in [(1, 20), (2, 3), (22, 22), (25, 26)]]
+    days = [(1, 20), (2, 3), (22, 22), (25, 26)]
+    spans = [("k", date(2024, 1, first), date(2024, 1, last)) for first, last in days]
     merged = merge_spells(spark.createDataFrame(spans, ["key", "first_day", "last_day"]), "key", 2)
     assert sorted_rows(merged) == [
         ("k", 1, date(2024, 1, 1), date(2024, 1, 22)),

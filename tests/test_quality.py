@@ -1,8 +1,10 @@
-"""The raising forms of the checks, and the gate."""
+"""The checks, their raising forms and the gate."""
+
+from datetime import date
 
 import pytest
 
-from meristem.quality import checks, gate
+from meristem.quality import checks, gate, reconciliation
 from meristem.quality.checks import DataQualityError
 from tests.building import staged
 from tests.comparing import rows
@@ -56,3 +58,24 @@ def test_the_gate_reports_all_failures_and_stops_at_the_first(spark):
 
 def test_the_gate_lets_orphans_through(spark):
     gate.enforce(gate.publishing_report(*staged(spark, orders=[("o1", "stranger")])))
+
+
+def test_a_broken_day_stands_out_from_the_usual_nulls(spark):
+    orders = [
+        ("o", "c", f"2024-01-{day:02}", "completed", None if day == 9 or n == 0 else "1")
+        for day in range(1, 29)
+        for n in range(20)
+    ]
+    data = staged(spark, orders=orders)
+    bursts = checks.null_bursts(data.orders, "order_date", ["order_id", "amount"])
+    assert rows(bursts, "date", "column_name", "null_rows") == [(date(2024, 1, 9), "amount", 20)]
+
+
+def test_a_repair_is_suggested_only_if_one_customer_fits(spark):
+    data = staged(
+        spark,
+        customers=[("ann",), ("ann",), ("bo",), ("Bo",)],
+        orders=[("o", who) for who in (" ANN", " ANN", "ann", "BO", "cy", None)],
+    )
+    repairs = reconciliation.suggest_customer_ids(data.orders, data.customers)
+    assert rows(repairs) == [(" ANN", "ann", 2)]

@@ -10,7 +10,9 @@ from meristem.catalog import all_queries
 
 QUERIES = all_queries()
 BATCH_PACKAGES = ("models", "marts", "quality", "analytics")
-BATCH_QUERIES = [n for n, query in QUERIES.items() if query.__module__.split(".")[1] in BATCH_PACKAGES]
+BATCH_QUERIES = [
+    name for name, query in QUERIES.items() if query.__module__.split(".")[1] in BATCH_PACKAGES
+]
 
 
 @pytest.fixture
@@ -40,7 +42,7 @@ def scanned_tables(plan: str) -> list[str]:
 def test_no_python_no_nested_loops_and_only_bounded_broadcasts(plan_of, name):
     plan = plan_of(name)
     assert not re.search("EvalPython|InPandas|CartesianProduct|NestedLoop", plan)
-    has_bounded_side = name in ("revenue_concentration", "customer_plan_history")
+    has_bounded_side = name in ("revenue_concentration", "customer_plan_history", "plan_migrations")
     assert has_bounded_side or "BroadcastExchange" not in plan
 
 

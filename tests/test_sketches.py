@@ -51,7 +51,8 @@ def test_order_value_quantiles_are_within_one_point_of_rank(spark, data_dir):
         WHERE order_date IS NOT NULL AND amount IS NOT NULL
         GROUP BY ALL
     """
-    groups = {(g["acquisition_channel"], g["order_month"]): g["amounts"] for g in select(sql, data_dir)}
+    exact = select(sql, data_dir)
+    groups = {(row["acquisition_channel"], row["order_month"]): row["amounts"] for row in exact}
     estimates = rows(queries.approx_order_value_quantiles(spark, data_dir))
     assert len(estimates) == 3 * len(groups)
     for channel, month, percent, purchases, estimate in estimates:

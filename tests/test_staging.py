@@ -97,8 +97,9 @@ def test_every_row_is_staged_or_quarantined(spark, awkward_dir, tmp_path):
 
 def test_the_first_customer_row_wins_as_a_whole(spark):
     records = [("a", None, None, "us", None), ("a", "2024-01-01", "organic", "de", "pro")]
-    customers = staged(spark, customers=[*records, (None, "2024-03-09", None, None, "PRO"), (None,)])
-    assert sorted_rows(star.customer_dimension(customers.customers.repartition(4))) == [
+    records += [(None, "2024-03-09", None, None, "PRO"), (None,)]
+    customers = staged(spark, customers=records).customers
+    assert sorted_rows(star.customer_dimension(customers.repartition(4))) == [
         (None, date(2024, 3, 9), None, None, "pro", "2024-03", True),
         ("a", None, None, "US", None, None, False),
     ]
@@ -113,7 +114,8 @@ def test_customers_without_any_order_column_are_still_chosen_repeatably(spark):
 def test_only_completed_orders_carry_revenue(spark):
     cases = [(" Completed", "5"), ("completed", None), ("refunded", "5"), (None, "5")]
     orders = staged(spark, orders=[("o", "c", None, *case) for case in cases]).orders
-    assert rows(star.order_fact(orders).orderBy("row_no"), "recognized_revenue", "is_completed") == [
+    fact = star.order_fact(orders).orderBy("row_no")
+    assert rows(fact, "recognized_revenue", "is_completed") == [
         (5, True),
         (None, True),
         (0, False),

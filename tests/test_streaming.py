@@ -47,7 +47,10 @@ class Replay:
 
     def new_job(self):
         data = Warehouse(self.spark, self.data_dir)
-        static = {orders.ChannelRevenue: [data.dimension], orders.OrderQualityMonitor: [data.customers]}
+        static = {
+            orders.ChannelRevenue: [data.dimension],
+            orders.OrderQualityMonitor: [data.customers],
+        }
         return self.kind(self.spark, str(self.folder / "job"), *static.get(self.kind, []))
 
     def run(self, job=None, **options):
@@ -115,7 +118,10 @@ def test_each_arriving_csv_file_is_loaded_once(spark, tmp_path):
     inbox.mkdir()
     header = ",".join([*EVENTS.required, "received_at"])
     # The unreadable date is made up for the test.
-    lines = ["e1,NA,2024-01-01, Signup,,2024-03-01 10:00:00", "e2,c,01/02/2024,,,2024-03-01T10:00:00"]
+    lines = [
+        "e1,NA,2024-01-01, Signup,,2024-03-01 10:00:00",
+        "e2,c,01/02/2024,,,2024-03-01T10:00:00",
+    ]
     for name in ("a.csv", "b.csv", None):
         if name:
             (inbox / name).write_text("\n".join([header, *lines]))
