@@ -20,7 +20,8 @@ def plan_history(customers: DataFrame) -> DataFrame:
     border. The slices are written out first, which fixes the borders for both steps.
     """
     rows = identified(customers).select("customer_id", "plan", *_ARRIVAL_ORDER)
-    ordered = rows.repartitionByRange("customer_id", *_ARRIVAL_ORDER)
+    slices = int(customers.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = rows.repartitionByRange(slices, "customer_id", *_ARRIVAL_ORDER)
     sliced = materialize(ordered.withColumn("slice", F.spark_partition_id()), "plan_rows")
     runs = _runs_per_slice(sliced)
     valid_to = F.coalesce("next_run_from", "next_slice_from")

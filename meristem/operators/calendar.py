@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -55,7 +55,15 @@ def distinct_days(rows: DataFrame, column: str) -> list[date]:
 
 def on_days(column: str, days: Sequence[date]) -> Column:
     """A filter on listed days that reaches the Parquet reader and skips other row groups."""
-    if not days:
-        return F.lit(False)
-    literals = ", ".join(f"DATE '{day.isoformat()}'" for day in days)
-    return F.expr(f"`{column}` IN ({literals})")
+    return F.expr(f"`{column}` IN ({_literals(days)})") if days else F.lit(False)
+
+
+def list_days(spark: SparkSession, days: Sequence[date]) -> DataFrame:
+    """The days as a table with the column ``date``."""
+    listed = F.expr(f"CAST(array({_literals(days)}) AS ARRAY<DATE>)")
+    return spark.range(1, numPartitions=1).select(F.explode(listed).alias("date"))
+
+
+def _literals(days: Sequence[date]) -> str:
+    """As SQL text, which reaches the JVM in one call and not in one per day."""
+    return ", ".join(f"DATE '{day.isoformat()}'" for day in days)

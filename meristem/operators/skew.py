@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 
 from meristem.functions.columns import as_column
 from meristem.operators.frequent import frequent_values
+from meristem.sources.folders import materialize
 
 # A key with more rows than this is hot, and is cut into slices of about this size.
 HOT_KEY_ROWS = 50_000
+MAX_BROADCAST_ROWS = 10_000
 
 _MAX_SLICES = 4_096
 _FACT_SIDE_JOINS = ("inner", "left", "left_semi", "left_anti")
@@ -53,7 +55,8 @@ def with_group_values(rows: DataFrame, key: str, *groupings: Grouping) -> DataFr
     """Put aggregates of each row's group beside it, as a window over ``key`` would.
 
     Ordinary keys share one shuffle for all values. A window would hold a hot key in one task, so
-    its rows are aggregated instead and get the result by :func:`spread_join`.
+    its rows are aggregated instead. They get the result by broadcast if it is small, and
+    otherwise by :func:`spread_join`.
     """
     windows = {
         name: aggregate.over(Window.partitionBy(key, *map(as_column, also_by)))
@@ -69,11 +72,17 @@ def with_group_values(rows: DataFrame, key: str, *groupings: Grouping) -> DataFr
         # Structs are equal when their fields are, null fields included.
         group = F.struct(key, *map(as_column, also_by))
         named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-        totals = hot.groupBy(group.alias("_group")).agg(*named)
-        joined = spread_join(joined.withColumn("_group", group), totals, ["_group"]).drop("_group")
+        totals = materialize(hot.groupBy(group.alias("_group")).agg(*named), "hot_groups")
+        joined = _look_up(joined.withColumn("_group", group), totals, "_group").drop("_group")
     return rows.where(slices == 1).repartition(key).withColumns(windows).unionByName(joined)
 
 
+def _look_up(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    if stored.count() <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(stored), key)
+    return spread_join(rows, stored, [key])
+
+
 def _slices_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """Into how many slices a row's key has to be cut; None if that is 1 for every key."""
     # The cast gives equal keys equal hashes where one table has INT and the other BIGINT.

@@ -1,14 +1,16 @@
 """Keeping the stored daily mart correct as deliveries arrive, late rows included."""
 
 from datetime import date, timedelta
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meristem.actions import concurrently
 from meristem.marts import growth
+from meristem.models.activity import activations, purchases
 from meristem.models.warehouse import Staged
-from meristem.operators.calendar import distinct_days, on_days
+from meristem.operators.calendar import distinct_days, list_days, on_days
 from meristem.operators.rows import union_all
 from meristem.sources.datasets import DATASETS, Dataset
 from meristem.sources.stored import AppendTable, KeyedTable
@@ -38,9 +40,12 @@ class DailyMartRefresh:
             return distinct_days(self.staged[dataset].added(label), dataset.date)
 
         touched = sorted(set().union(*concurrently(self.spark, store, DATASETS)))
-        affected = [self.staged[d].read().where(on_days(d.date, touched)) for d in DATASETS]
-        totals = growth.totals_by(growth.contributions(Staged(*affected)), ["date"])
-        days = growth.with_rates(union_all([totals, self._new_empty_days(touched)]))
+        customers, orders, events = (
+            self.staged[d].read().where(on_days(d.date, touched)) for d in DATASETS
+        )
+        counted = growth.contributions(Staged(customers, purchases(orders), activations(events)))
+        restated = list_days(self.spark, touched + self._new_gaps(touched))
+        days = growth.with_rates(growth.totals_by(union_all([counted, restated]), ["date"]))
         last_delivery = F.when(on_days("date", touched), delivery)
         self.mart.upsert(days.withColumn("last_delivery", last_delivery), label)
 
@@ -48,16 +53,11 @@ class DailyMartRefresh:
         """The daily mart, with the ``last_delivery`` that held a row of each day."""
         return self.mart.read().orderBy("date")
 
-    def _new_empty_days(self, touched: list[date]) -> DataFrame:
+    def _new_gaps(self, touched: list[date]) -> list[date]:
         """The days without any row that the calendar gains by reaching the touched days."""
-        present = set(touched)
-        if self.mart.steps():
-            present.update(distinct_days(self.mart.read(), "date"))
-        ordered = sorted(present)
-        gaps = [
-            (before + timedelta(days=offset)).isoformat()
-            for before, after in zip(ordered, ordered[1:])
+        stored = distinct_days(self.mart.read(), "date") if self.mart.steps() else []
+        return [
+            before + timedelta(days=offset)
+            for before, after in pairwise(sorted({*stored, *touched}))
             for offset in range(1, (after - before).days)
         ]
-        days = F.split(F.nullif(F.lit(",".join(gaps)), F.lit("")), ",").cast("array<date>")
-        return self.spark.range(1, numPartitions=1).select(F.explode(days).alias("date"))

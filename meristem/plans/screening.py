@@ -79,11 +79,13 @@ def _one_row_wins(rows: DataFrame, dataset: Dataset, pick, reason: str) -> DataF
 def _only_unambiguous_events_win(events: DataFrame) -> DataFrame:
     beside_the_point = (*DELIVERY_COLUMNS, "event_id", FILE_POSITION, REASON, _ROW, _DELIVERED)
     described_by = [name for name in events.columns if name not in beside_the_point]
+    arrival = [name for name in ("received_at", "row_no", _ROW) if name in events.columns]
+    original = F.min_by(_ROW, F.struct(*arrival))
     compared = with_group_values(
         events,
         "event_id",
         Grouping({"_rows_of_id": F.count("*")}),
-        Grouping({"_copies": F.count("*"), "_original": F.min(_ROW)}, also_by=described_by),
+        Grouping({"_copies": F.count("*"), "_original": original}, also_by=described_by),
     )
     reasons = {
         "surplus_copy": F.col(_ROW) != F.col("_original"),

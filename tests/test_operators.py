@@ -48,7 +48,11 @@ def test_spread_join_refuses_joins_that_would_repeat_lookup_rows(spark):
         spread_join(spark.range(1), spark.range(1), ["id"], "full")
 
 
-def test_group_values_equal_a_window_without_holding_a_hot_key(spark, configure, lopsided_facts):
+@pytest.mark.parametrize("broadcast_rows", [0, 100])
+def test_group_values_equal_a_window_without_holding_a_hot_key(
+    configure, monkeypatch, lopsided_facts, broadcast_rows
+):
+    monkeypatch.setattr("meristem.operators.skew.MAX_BROADCAST_ROWS", broadcast_rows)
     configure(SHUFFLED_JOINS)
     facts = lopsided_facts.withColumn("kind", F.when(F.col("key") > 100, "large"))
     counted = with_group_values(facts, "key", Grouping({"n": F.count("*")}, also_by=["kind"]))
