@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from meristem.functions.dates import month_label
 from meristem.functions.measures import money_total, ratio
-from meristem.models.activity import dated_purchases, purchases, touches
-from meristem.operators.rows import union_all
+from meristem.models.activity import dated_purchases, identified, purchases, touches
+from meristem.operators.rows import optional_columns, union_all
 from meristem.operators.skew import spread_join
+from meristem.sources.datasets import require_delivery_columns
 
 LOOKBACK_DAYS = 30
 
@@ -23,6 +24,7 @@ def last_touch(
 
     Among touches of one day the latest to arrive wins, then the least channel.
     """
+    require_delivery_columns(events.columns, "received_at")
     # Intervals from a fixed moment grow as the arrival gets earlier, so the least struct wins.
     earliness = F.expr("TIMESTAMP_NTZ '2000-01-01 00:00:00' - received_at")
     touch_rows = touches(events).select(
@@ -48,9 +50,8 @@ def last_touch(
         )
     )
     credited = spread_join(purchases(orders), credited_days, ["customer_id", "order_date"], "left")
-    return credited.select(
-        "row_no", "order_id", "order_date", "amount", "touch_date", "touch_channel"
-    )
+    purchase = (*optional_columns(orders, "row_no"), "order_id", "order_date", "amount")
+    return credited.select(*purchase, "touch_date", "touch_channel")
 
 
 def shared_touch(
@@ -93,6 +94,38 @@ def shared_touch(
     )
 
 
+def first_purchase_paths(
+    orders: DataFrame, events: DataFrame, lookback_days: int = LOOKBACK_DAYS
+) -> DataFrame:
+    """Each ``path`` of channels that led to a first purchase, with its buyers and their revenue.
+
+    A path lists the touches in the lookback by day and channel, as in ``organic > email``. A
+    channel that follows itself is listed once, and buyers without touches have the empty path.
+    """
+    touch_days = F.sort_array(F.collect_list(F.struct("day", "channels")))
+    steps = F.col("steps")
+    changes = F.filter(steps, lambda channel, place: ~channel.eqNullSafe(F.get(steps, place - 1)))
+    return (
+        identified(timelines(orders, events))
+        .withColumn("days_before", F.datediff(first_purchase_day(), "day"))
+        .where(F.col("days_before").between(0, lookback_days))
+        .groupBy("customer_id")
+        .agg(F.flatten(touch_days["channels"]).alias("steps"), F.sum("revenue").alias("revenue"))
+        .groupBy(F.array_join(changes, " > ").alias("path"))
+        .agg(
+            F.count("*").alias("buyers"),
+            F.avg(F.array_size(steps)).alias("mean_touches"),
+            money_total("revenue").alias("first_day_revenue"),
+        )
+    )
+
+
+def first_purchase_day() -> Column:
+    """On each row of :func:`timelines`: the day of that customer's first purchase, if any."""
+    purchase_day = F.when(F.col("purchases") > 0, F.col("day"))
+    return F.min(purchase_day).over(Window.partitionBy("customer_id"))
+
+
 def timelines(orders: DataFrame, events: DataFrame) -> DataFrame:
     """Per customer and ``day``: the sorted ``channels`` that touched, ``purchases``, ``revenue``.
 

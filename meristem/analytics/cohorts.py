@@ -28,8 +28,9 @@ def retention_triangle(dimension: DataFrame, orders: DataFrame) -> DataFrame:
     )
     buying_months = (
         dated_purchases(orders)
-        .select("customer_id", month_number("order_date").alias("month"))
-        .distinct()
+        .groupBy("customer_id")
+        .agg(F.collect_set(month_number("order_date")).alias("months"))
+        .select("customer_id", F.explode("months").alias("month"))
     )
     # Unknown buyers stay under a null cohort until they have had their say on the last month.
     # Rows without a month count the members of a cohort.

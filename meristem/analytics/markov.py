@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from meristem.actions import persisted
-from meristem.analytics.attribution import timelines
+from meristem.analytics.attribution import first_purchase_day, timelines
 from meristem.functions.measures import ratio
 
 # More channels than this are refused: the column then holds ids or free text, not a category.
@@ -44,13 +44,11 @@ def count_steps(orders: DataFrame, events: DataFrame) -> DataFrame:
     ``previous`` is null at the start of a path. ``conversions`` counts the steps that were the
     last one before a purchase.
     """
-    customer = Window.partitionBy("customer_id")
-    converted_on = F.min(F.when(F.col("purchases") > 0, F.col("day"))).over(customer)
-    path = customer.orderBy("day", "channel")
+    path = Window.partitionBy("customer_id").orderBy("day", "channel")
     converts = F.lead("channel").over(path).isNull() & F.col("converted_on").isNotNull()
     return (
         timelines(orders, events)
-        .withColumn("converted_on", converted_on)
+        .withColumn("converted_on", first_purchase_day())
         .where("converted_on IS NULL OR day <= converted_on")
         .withColumn("channel", F.explode("channels"))
         .withColumns({"previous": F.lag("channel").over(path), "converts": converts})

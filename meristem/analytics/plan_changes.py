@@ -7,6 +7,7 @@ from meristem.functions.dates import month_label
 from meristem.functions.measures import money_total, or_zero
 from meristem.models.activity import daily_spend, identified
 from meristem.operators.rows import union_all
+from meristem.sources.datasets import require_delivery_columns
 from meristem.sources.folders import materialize
 
 _ARRIVAL_ORDER = ("received_at", "row_no")
@@ -19,9 +20,8 @@ def plan_history(customers: DataFrame) -> DataFrame:
     slices of equal size; runs are found per slice, and then mended where a customer crosses a
     border. The slices are written out first, which fixes the borders for both steps.
     """
-    rows = identified(customers).select("customer_id", "plan", *_ARRIVAL_ORDER)
     slices = int(customers.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = rows.repartitionByRange(slices, "customer_id", *_ARRIVAL_ORDER)
+    ordered = _plan_rows(customers).repartitionByRange(slices, "customer_id", *_ARRIVAL_ORDER)
     sliced = materialize(ordered.withColumn("slice", F.spark_partition_id()), "plan_rows")
     runs = _runs_per_slice(sliced)
     valid_to = F.coalesce("next_run_from", "next_slice_from")
@@ -63,7 +63,7 @@ def revenue_by_plan(customers: DataFrame, orders: DataFrame) -> DataFrame:
     # The struct tells a null plan from a day on which no customer row arrived.
     plan, arrival = F.struct("plan"), F.struct(*_ARRIVAL_ORDER)
     plan_days = (
-        identified(customers)
+        _plan_rows(customers)
         .groupBy("customer_id", F.col("received_at").cast("date").alias("day"))
         .agg(F.min_by(plan, arrival).alias("opening"), F.max_by(plan, arrival).alias("closing"))
     )
@@ -87,6 +87,11 @@ def revenue_by_plan(customers: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
+def _plan_rows(customers: DataFrame) -> DataFrame:
+    require_delivery_columns(customers.columns, *_ARRIVAL_ORDER)
+    return identified(customers).select("customer_id", "plan", *_ARRIVAL_ORDER)
+
+
 def _runs_per_slice(sliced: DataFrame) -> DataFrame:
     in_slice = Window.partitionBy("customer_id", "slice").orderBy(*_ARRIVAL_ORDER)
     same_plan = F.struct("plan").eqNullSafe(F.lag(F.struct("plan")).over(in_slice))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meristem.analytics import (
     attribution,
+    billing,
     cohorts,
     customers,
     markov,
@@ -18,125 +19,238 @@ from meristem.sources.folders import scratch_folder
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The retention triangle: the share of each signup cohort that buys in each later month."""
+    """The retention triangle: the share of each signup cohort that buys in each later month.
+
+    One row per signup month and ``month_offset``, up to the month of the latest purchase, with 0
+    where nobody bought. Reading down one offset shows whether newer cohorts stay better.
+    """
     data = Warehouse(spark, data_dir)
     return cohorts.retention_triangle(data.dimension, data.orders)
 
 
 def cohort_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue per customer in the first 30, 90, 180 and 365 days, by channel and cohort."""
+    """Revenue per customer in the first 30, 90, 180 and 365 days, by channel and cohort.
+
+    Says how much a channel's customer is worth paying for. Non-buyers count too, and a customer
+    counts for a horizon only once it has passed.
+    """
     data = Warehouse(spark, data_dir)
     return cohorts.lifetime_value(data.dimension, data.orders)
 
 
 def activation_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customers at each step from signup to repeat purchase, by channel and cohort."""
+    """Customers at each step from signup to repeat purchase, by channel and cohort.
+
+    The steps must come in order: an activation from the signup day on, a purchase from that day on,
+    and another on a later day. So the counts never rise, and each drop belongs to one step.
+    """
     data = Warehouse(spark, data_dir)
     return cohorts.funnel(data.dimension, data.orders, data.events)
 
 
 def time_to_convert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Days from signup to activation and to the first purchase, by channel."""
+    """Days from signup to activation and to the first purchase, by channel.
+
+    The mean, the exact median and the exact 90th percentile over those who got there, for timing
+    onboarding messages. Rows dated before the signup are ignored.
+    """
     data = Warehouse(spark, data_dir)
     return cohorts.conversion_waits(data.dimension, data.orders, data.events)
 
 
 def growth_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weekly active customers as new, retained and resurrected, and those who lapsed."""
+    """Weekly active customers as new, retained and resurrected, and those who lapsed.
+
+    Tells growth from a leaky bucket: each week's active customers are the previous week's, plus the
+    new and the resurrected, less the churned.
+    """
     data = Warehouse(spark, data_dir)
     return retention.weekly_growth_accounting(data.orders, data.events)
 
 
+def engagement_stickiness(spark: SparkSession, data_dir: str, regular_days: int = 4) -> DataFrame:
+    """Per month, how often its active customers come back.
+
+    Monthly active counts treat one visit like daily use. This splits off the customers active on
+    one day only and on ``regular_days`` or more, and gives the ratio of daily to monthly actives.
+    """
+    data = Warehouse(spark, data_dir)
+    return retention.monthly_stickiness(data.orders, data.events, regular_days)
+
+
 def revenue_movements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bridge from each month's revenue to the next month's."""
+    """The bridge from each month's revenue to the next month's.
+
+    Each customer's change in monthly spend is new, reactivated, expanded, contracted or churned
+    revenue. All five are positive amounts that lead exactly from ``opening`` to ``closing``.
+    """
     return retention.revenue_bridge(Warehouse(spark, data_dir).orders)
 
 
 def net_revenue_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of their revenue of a year before the same customers still bring, by channel."""
+    """How much of their revenue of a year before the same customers still bring, by channel.
+
+    A net retention above 1 means that the channel's revenue would grow without new customers.
+    """
     data = Warehouse(spark, data_dir)
     return retention.revenue_retention(data.dimension, data.orders)
 
 
 def repurchase_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many buyers go on from each purchase to the next, and how long they take."""
+    """How many buyers go on from each purchase to the next, and how long they take.
+
+    One row per ``purchase_no``, where the orders of one day are one purchase. The step with the
+    lowest ``continuation_rate`` is where subscribers are lost.
+    """
     return retention.repurchase_steps(Warehouse(spark, data_dir).orders)
 
 
-def paying_spells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's unbroken subscription periods."""
-    return retention.subscription_spells(Warehouse(spark, data_dir).orders)
+def paying_spells(spark: SparkSession, data_dir: str, max_gap_days: int = 45) -> DataFrame:
+    """Each customer's unbroken subscription periods.
+
+    The orders do not record starts and cancellations, so a gap of more than ``max_gap_days``
+    between two purchases is taken to end one spell and begin the next.
+    """
+    return retention.subscription_spells(Warehouse(spark, data_dir).orders, max_gap_days)
+
 
+def churn_survival(spark: SparkSession, data_dir: str, quiet_days: int = 60) -> DataFrame:
+    """How long buyers stay, by channel, allowing for those who have not left yet.
 
-def churn_survival(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long buyers stay, by channel, allowing for those who have not left yet."""
+    A Kaplan-Meier curve over the days since the first purchase. A plain average over those who left
+    would make tenure look shorter than it is.
+    """
     data = Warehouse(spark, data_dir)
-    return retention.survival_curves(data.dimension, data.orders)
+    return retention.survival_curves(data.dimension, data.orders, quiet_days)
+
+
+def deferred_revenue_schedule(
+    spark: SparkSession, data_dir: str, service_days: int = 30
+) -> DataFrame:
+    """Revenue billed, earned and still deferred, month by month.
+
+    The marts book an order on its date. Accounting earns it over the ``service_days`` that it pays
+    for, and carries the rest as a liability.
+    """
+    return billing.revenue_schedule(Warehouse(spark, data_dir).orders, service_days)
+
+
+def failed_payment_recovery(spark: SparkSession, data_dir: str, within_days: int = 45) -> DataFrame:
+    """How many of each month's failed payments were followed by a purchase, and how soon.
+
+    The failures that are not recovered are customers lost without having chosen to leave.
+    """
+    return billing.payment_recovery(Warehouse(spark, data_dir).orders, within_days)
 
 
 def customer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One wide row per customer, with order and marketing activity."""
+    """One wide row per customer, with order and marketing activity.
+
+    A starting table for ad hoc analysis. Orders and events are distinct ids, and ``main_channel``
+    is the channel with the most event rows. Customers without any activity have zeros.
+    """
     data = Warehouse(spark, data_dir)
     return customers.profiles(data.dimension, data.orders, data.events)
 
 
-def top_customers_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten customers with the most revenue in each acquisition channel and month."""
+def top_customers_by_channel(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame:
+    """The ten customers with the most revenue in each acquisition channel and month.
+
+    ``revenue_share`` shows how much a channel's month depends on each of them. Ties go to the
+    lesser customer id.
+    """
     data = Warehouse(spark, data_dir)
-    return customers.top_customers(data.dimension, data.orders)
+    return customers.top_customers(data.dimension, data.orders, places)
 
 
 def revenue_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of the revenue comes from the top 1%, 2% and so on of buyers."""
+    """How much of the revenue comes from the top 1%, 2% and so on of buyers.
+
+    One row per hundredth of the buyers, best first, with the running share of revenue.
+    """
     return customers.concentration(Warehouse(spark, data_dir).orders)
 
 
 def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every buyer's scores from 1 to 5 on recency, frequency and revenue."""
+    """Every buyer's scores from 1 to 5 on recency, frequency and revenue.
+
+    For choosing the audience of a retention campaign. A score of 5 means that at least four fifths
+    of the buyers are strictly worse, so equal values always score alike.
+    """
     return customers.score_buyers(Warehouse(spark, data_dir).orders)
 
 
 def customer_plan_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's plans with their validity periods."""
+    """Each customer's plans with their validity periods.
+
+    A slowly changing dimension in the order of arrival. A version starts only when the plan
+    changes, and is valid up to, but not including, the start of the next.
+    """
     return plan_changes.plan_history(Warehouse(spark, data_dir).customers)
 
 
 def plan_migrations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upgrades, downgrades and other changes between plans, per month."""
+    """Upgrades, downgrades and other changes between plans, per month.
+
+    One row per month, old plan and new plan, dated by the arrival of the change.
+    """
     return plan_changes.plan_moves(customer_plan_history(spark, data_dir))
 
 
 def revenue_by_plan_at_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly revenue by the plan that each customer had on the day of the order."""
+    """Monthly revenue by the plan that each customer had on the day of the order.
+
+    The dimension keeps a customer's first plan, so it would credit that plan with everything bought
+    after an upgrade. Unknown buyers are left out.
+    """
     data = Warehouse(spark, data_dir)
     return plan_changes.revenue_by_plan(data.customers, data.orders)
 
 
 def channel_revenue_trends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily revenue per acquisition channel with trailing totals and week-on-week growth."""
+    """Daily revenue per acquisition channel with trailing totals and week-on-week growth.
+
+    Every channel has every day, so the 7-day, 28-day, month-to-date and running totals can be
+    charted as they are. ``weekly_growth`` compares two consecutive 7-day totals.
+    """
     data = Warehouse(spark, data_dir)
     return trends.revenue_trends(data.dimension, data.orders)
 
 
 def revenue_change_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether a channel's monthly revenue moved through buyers, frequency or order value."""
+    """Whether a channel's monthly revenue moved through buyers, frequency or order value.
+
+    The three effects add up to the ``change`` from the month before.
+    """
     data = Warehouse(spark, data_dir)
     return trends.revenue_change_causes(data.dimension, data.orders)
 
 
 def daily_metric_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Days on which a growth measure departs sharply from the four weeks before."""
+    """Days on which a growth measure departs sharply from the four weeks before.
+
+    A day is listed as ``high`` or ``low`` if it lies more than three standard deviations from the
+    mean of the 28 days before it, as after a campaign or an outage.
+    """
     return trends.anomalies(daily_growth(Warehouse(spark, data_dir).staged))
 
 
 def last_touch_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each purchase with the latest marketing touch in the 30 days before it."""
+    """Each purchase with the latest marketing touch in the 30 days before it.
+
+    Credits the channel that closed the sale, where the channel mart credits the one that won the
+    customer. A purchase without a touch stays, with nulls.
+    """
     data = Warehouse(spark, data_dir)
     return attribution.last_touch(data.orders, data.events)
 
 
 def linear_touch_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders and revenue shared equally among earlier touches, by month and channel."""
+    """Orders and revenue shared equally among earlier touches, by month and channel.
+
+    Gives assisting channels the credit that the last touch denies them. Purchases without a touch
+    in the 30 days before go to the null channel, so each month adds up to its sales.
+    """
     data = Warehouse(spark, data_dir)
     return attribution.shared_touch(data.orders, data.events)
 
@@ -144,13 +258,33 @@ def linear_touch_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
 def time_decay_attribution(
     spark: SparkSession, data_dir: str, half_life_days: float = 7
 ) -> DataFrame:
-    """Orders and revenue shared among earlier touches, with more credit for recent ones."""
+    """Orders and revenue shared among earlier touches, with more credit for recent ones.
+
+    Lies between the equal shares and the last touch: a touch's weight halves with every
+    ``half_life_days`` between it and the purchase.
+    """
     data = Warehouse(spark, data_dir)
     return attribution.shared_touch(data.orders, data.events, half_life_days)
 
 
+def conversion_paths(
+    spark: SparkSession, data_dir: str, lookback_days: int = attribution.LOOKBACK_DAYS
+) -> DataFrame:
+    """The sequences of marketing channels that lead to a first purchase.
+
+    One row per path, such as ``paid_search > email``. It shows which channels open and which close,
+    which the attribution totals cannot.
+    """
+    data = Warehouse(spark, data_dir)
+    return attribution.first_purchase_paths(data.orders, data.events, lookback_days)
+
+
 def markov_channel_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far the chance of a first purchase falls without each marketing channel."""
+    """How far the chance of a first purchase falls without each marketing channel.
+
+    Attribution from the observed paths and not from a fixed rule. It also learns from the customers
+    who never bought.
+    """
     data = Warehouse(spark, data_dir)
     return markov.removal_effects(data.orders, data.events)
 
@@ -158,7 +292,11 @@ def markov_channel_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_active_customers(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """Store a sketch per day, and estimate daily, weekly and monthly actives from those."""
+    """Store a sketch per day, and estimate daily, weekly and monthly actives from those.
+
+    Sketches can be united over any period without reading the sources again. The standard error is
+    about 1%; ``rolling_active_customers`` is the exact form.
+    """
     data = Warehouse(spark, data_dir)
     daily = sketches.daily_activity_sketches(data.orders, data.events)
     stored = sketches.store_sketches(daily, store_dir or scratch_folder(spark, "sketches"))
@@ -166,16 +304,28 @@ def approx_active_customers(
 
 
 def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimated median and upper percentiles of order value, by channel and month."""
+    """The estimated median and upper percentiles of order value, by channel and month.
+
+    The 50th, 90th and 99th percentile, each within one percentage point of its rank. Unlike the
+    average order value, they are not moved by a few large orders.
+    """
     data = Warehouse(spark, data_dir)
     return sketches.order_value_quantiles(data.dimension, data.orders)
 
 
 def approx_heavy_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The few accounts that produce an outsized share of the marketing events."""
+    """The few accounts that produce an outsized share of the marketing events.
+
+    Accounts with 0.2% of the event rows or more are usually bots or test accounts, and distort
+    every count of events.
+    """
     return sketches.heavy_customers(Warehouse(spark, data_dir).events)
 
 
 def approx_channel_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimated joint and common reach of each pair of marketing channels."""
+    """The estimated joint and common reach of each pair of marketing channels.
+
+    A large common audience means that two budgets are spent on the same people. Each pair comes
+    once, in alphabetical order.
+    """
     return sketches.channel_overlap(Warehouse(spark, data_dir).events)

@@ -18,18 +18,15 @@ from meristem.models.activity import (
 )
 from meristem.operators.calendar import fill_gaps, interval, over_all
 from meristem.operators.spells import merge_spells
+from meristem.operators.timelines import ordered_days
 
 
 def weekly_growth_accounting(orders: DataFrame, events: DataFrame) -> DataFrame:
     """Split each week's active customers into new, retained and resurrected; count the lapsed."""
-    history = Window.partitionBy("customer_id").orderBy("week_start")
-    previous_week = F.lag("week_start").over(history)
-    away = F.col("days_away")
+    active = activity(orders, events).withColumn("week_start", F.trunc("date", "week"))
+    away = F.datediff("week_start", "previous_day")
     weeks = (
-        activity(orders, events)
-        .select("customer_id", F.trunc("date", "week").alias("week_start"))
-        .distinct()
-        .withColumn("days_away", F.datediff("week_start", previous_week))
+        ordered_days(active, "customer_id", "week_start")
         .groupBy("week_start")
         .agg(
             F.count("*").alias("active"),
@@ -46,6 +43,31 @@ def weekly_growth_accounting(orders: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
+def monthly_stickiness(orders: DataFrame, events: DataFrame, regular_days: int = 4) -> DataFrame:
+    """Per month, on how many days its active customers were active.
+
+    ``stickiness`` is the mean number of daily active customers over the monthly number. A
+    customer's days of a month are the bits of one integer, so no distinct count is needed.
+    """
+    active_days = F.col("active_days")
+    days_in_month = F.day(F.last_day("month"))
+    return (
+        activity(orders, events)
+        .groupBy("customer_id", F.trunc("date", "month").alias("month"))
+        .agg(F.bit_count(F.bit_or(F.expr("shiftleft(1L, day(date))"))).alias("active_days"))
+        .groupBy("month")
+        .agg(
+            month_label("month").alias("activity_month"),
+            F.count("*").alias("active_customers"),
+            F.count_if(active_days == 1).alias("one_day_customers"),
+            F.count_if(active_days >= regular_days).alias("regular_customers"),
+            F.avg(active_days).alias("mean_active_days"),
+            ratio(F.avg(active_days), days_in_month).alias("stickiness"),
+        )
+        .drop("month")
+    )
+
+
 def revenue_bridge(orders: DataFrame) -> DataFrame:
     """Lead from each month's ``opening`` to its ``closing`` revenue through five movements.
 
@@ -125,14 +147,10 @@ def revenue_retention(dimension: DataFrame, orders: DataFrame, months: int = 12)
 
 def repurchase_steps(orders: DataFrame) -> DataFrame:
     """For each n, how many buyers go on from their nth purchase day, and after how many days."""
-    history = Window.partitionBy("customer_id").orderBy("order_date")
     return (
-        daily_spend(orders)
-        .select(
-            F.row_number().over(history).alias("purchase_no"),
-            F.datediff(F.lead("order_date").over(history), "order_date").alias("gap"),
-        )
-        .groupBy("purchase_no")
+        ordered_days(dated_purchases(orders), "customer_id", "order_date")
+        .withColumn("gap", F.datediff("next_day", "order_date"))
+        .groupBy(F.col("day_no").alias("purchase_no"))
         .agg(
             F.count("*").alias("customers"),
             F.count("gap").alias("continued"),

@@ -41,14 +41,14 @@ def store_sketches(sketches: DataFrame, folder: str) -> DataFrame:
 def active_estimates(sketches: DataFrame, windows: Sequence[int] = (1, 7, 30)) -> DataFrame:
     """From daily sketches alone, the customers active in each window that ends on each date."""
     last_covered = F.least(F.date_add("date", F.col("window_days") - 1), "last_date")
-    return (
-        fill_gaps(sketches, "date")
-        .withColumn("last_date", over_all(F.max("date")))
+    estimates = (
+        sketches.withColumn("last_date", over_all(F.max("date")))
         .withColumn("window_days", F.explode(F.lit(list(windows))))
         .withColumn("date", F.explode(F.sequence("date", last_covered)))
         .groupBy("date", "window_days")
         .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("active_estimate"))
     )
+    return fill_gaps(estimates, "date", by=["window_days"]).fillna(0).select(*estimates.columns)
 
 
 def order_value_quantiles(

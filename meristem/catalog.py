@@ -1,7 +1,8 @@
 """Every ready-made query by name. A query is a function of a session and a data folder."""
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Sequence
+from datetime import date
 from importlib import import_module
 
 from pyspark.sql import DataFrame
@@ -17,6 +18,20 @@ _PACKAGES = (
     "plans",
     "streaming",
 )
+# How an option of each type is read from text. Several values are separated by commas.
+_OPTION_READERS = {
+    int: int,
+    float: float,
+    str: str,
+    str | None: str,
+    date: date.fromisoformat,
+    Sequence[str]: lambda text: text.split(","),
+    tuple[date, date]: lambda text: tuple(map(date.fromisoformat, text.partition(",")[::2])),
+}
+
+
+class UnsupportedOption(ValueError):
+    """A setting that a query does not have, or a value that does not fit it."""
 
 
 def all_queries() -> dict[str, Callable[..., DataFrame]]:
@@ -28,3 +43,24 @@ def all_queries() -> dict[str, Callable[..., DataFrame]]:
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }
+
+
+def options_of(query: Callable[..., DataFrame]) -> dict[str, inspect.Parameter]:
+    """The parameters of a query, after session and data folder, that can be given as text."""
+    _, _, *parameters = inspect.signature(query).parameters.values()
+    return {option.name: option for option in parameters if option.annotation in _OPTION_READERS}
+
+
+def read_options(query: Callable[..., DataFrame], settings: Iterable[str]) -> dict[str, object]:
+    """Turn settings such as ``as_of=2025-12-31`` into keyword arguments for a query."""
+    options, arguments = options_of(query), {}
+    for setting in settings:
+        name, _, text = setting.partition("=")
+        if name not in options:
+            known = ", ".join(options) or "none"
+            raise UnsupportedOption(f"{query.__name__} has no option {name}; it has {known}")
+        try:
+            arguments[name] = _OPTION_READERS[options[name].annotation](text)
+        except ValueError as misfit:
+            raise UnsupportedOption(f"{text!r} is no value for {name}: {misfit}") from misfit
+    return arguments

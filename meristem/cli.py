@@ -8,17 +8,22 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meristem.catalog import all_queries
+from meristem.catalog import UnsupportedOption, all_queries, options_of, read_options
 from meristem.definitions import ALL_CHANNELS
+from meristem.marts.views import register_views
+from meristem.metrics.intent import IntentClassifier
 from meristem.metrics.queries import metric_for_channel
 from meristem.metrics.questions import QuestionNotUnderstood, interpret, learn_wording
 from meristem.metrics.requests import MetricRequest, UnsupportedRequest
 from meristem.models.warehouse import Warehouse
 from meristem.plans import batch
 from meristem.plans.merges import CustomerDimensionMerge, OrderFactUpsert
+from meristem.plans.queries import staged_layer_build
 from meristem.plans.refresh import DailyMartRefresh
 from meristem.plans.watermark import WatermarkLoad
 from meristem.quality.checks import DataQualityError
+from meristem.quality.gate import enforce
+from meristem.quality.queries import quality_gate
 from meristem.sources import folders
 from meristem.sources.csv_files import CsvOptions, publish, stream_csv_source
 from meristem.sources.datasets import (
@@ -28,7 +33,7 @@ from meristem.sources.datasets import (
     ORDERS,
     MissingColumnsError,
 )
-from meristem.sources.tables import read_table
+from meristem.sources.tables import read_table, table_path
 from meristem.streaming.events import EventFactLoad
 
 _SHOWN_ROWS = 200
@@ -38,6 +43,7 @@ _REFUSALS = (
     FileNotFoundError,
     MissingColumnsError,
     QuestionNotUnderstood,
+    UnsupportedOption,
     UnsupportedRequest,
 )
 
@@ -58,11 +64,29 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _batch(arguments) -> None:
     """Build, check and publish the six tables from a folder of CSV sources."""
     job = batch.run_strict_batch if arguments.strict else batch.run_batch
-    csv = CsvOptions(not arguments.split_files, date_format=arguments.date_format)
+    csv = CsvOptions(arguments.quoted_line_breaks, date_format=arguments.date_format)
     published = job(_session(), arguments.source_dir, arguments.output_dir, arguments.format, csv)
     _show(batch.control_totals(published))
 
 
+def _stage(arguments) -> None:
+    """Stage the sources once, into a new data folder on which reports run faster."""
+    _show(staged_layer_build(_session(), arguments.data_dir, arguments.layer_dir))
+
+
+def _check(arguments) -> None:
+    """Run the publishing gate without writing anything."""
+    enforce(quality_gate(_session(), arguments.data_dir))
+    print("All checks passed")
+
+
+def _sql(arguments) -> None:
+    """Run Spark SQL over the views stg_customers, stg_orders and stg_marketing_events."""
+    spark = _session()
+    register_views(Warehouse(spark, arguments.data_dir).staged)
+    _show(spark.sql(arguments.statement))
+
+
 def _metric(arguments) -> None:
     """Answer one approved metric request."""
     request = MetricRequest(arguments.metric, arguments.group_by, arguments.channel)
@@ -71,10 +95,14 @@ def _metric(arguments) -> None:
 
 def _ask(arguments) -> None:
     """Answer a business question in plain language."""
-    spark, data_dir = _session(), arguments.data_dir
-    has_labels = folders.exists(spark, f"{data_dir}/metric_questions.parquet")
-    labelled = read_table(spark, data_dir, "metric_questions") if has_labels else None
-    request = interpret(spark, learn_wording(spark, labelled), arguments.question)
+    spark, data_dir, model_dir = _session(), arguments.data_dir, arguments.model_dir
+    if model_dir and folders.entries(spark, model_dir):
+        classifier = IntentClassifier.load(spark, model_dir)
+    else:
+        has_labels = folders.exists(spark, table_path(data_dir, "metric_questions"))
+        labelled = read_table(spark, data_dir, "metric_questions") if has_labels else None
+        classifier = learn_wording(spark, labelled, model_dir)
+    request = interpret(spark, classifier, arguments.question)
     print(f"Taken as {request.metric}, grouped by {request.group_by}, for {request.channel}")
     _show(metric_for_channel(spark, data_dir, request))
 
@@ -107,9 +135,7 @@ def _deliver(arguments) -> None:
 def _query(arguments) -> None:
     """Show or publish one of the ready-made queries."""
     query = all_queries()[arguments.name]
-    options = {"store_dir": arguments.store_dir} if arguments.store_dir else {}
-    if not options.keys() <= inspect.signature(query).parameters.keys():
-        sys.exit(f"meristem: {arguments.name} stores no tables, so it takes no --store-dir")
+    options = read_options(query, arguments.settings)
     result = query(_session(), arguments.data_dir, **options)
     if arguments.output_dir:
         publish(result, f"{arguments.output_dir}/{arguments.name}", arguments.format)
@@ -123,6 +149,14 @@ def _list(arguments) -> None:
         print(f"{name:32}{inspect.getdoc(query).splitlines()[0]}")
 
 
+def _describe(arguments) -> None:
+    """Say what a ready-made query returns, and list its options."""
+    query = all_queries()[arguments.name]
+    print(inspect.getdoc(query), end="\n\n")
+    for option in options_of(query).values():
+        print(f"--set {option.name}=...  (default: {option.default})")
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="meristem", description="Growth analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -140,13 +174,17 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--format", **formats)
     options.add_argument("--date-format", help="a Spark pattern such as MM/dd/yyyy; default ISO")
     options.add_argument(
-        "--split-files",
-        action="store_true",
-        help="read each file in parallel; only for sources without line breaks inside fields",
+        "--quoted-line-breaks",
+        action=argparse.BooleanOptionalAction,
+        help="whether fields may hold line breaks; by default large files are scanned to find out",
     )
+    add("stage", _stage, "data_dir", "layer_dir")
+    add("check", _check, "data_dir")
+    add("sql", _sql, "data_dir", "statement")
     options = add("metric", _metric, "data_dir", "metric", "group_by")
     options.add_argument("--channel", default=ALL_CHANNELS)
-    add("ask", _ask, "data_dir", "question")
+    options = add("ask", _ask, "data_dir", "question")
+    options.add_argument("--model-dir", help="where to keep the classifier for later questions")
     options = add("load", _load, "data_dir", "store_dir")
     options.add_argument("--dataset", choices=DATASET_BY_NAME, default=ORDERS.name)
     options = add("load-events", _load_events, "inbox_dir", "store_dir")
@@ -157,9 +195,17 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("name", choices=all_queries(), metavar="name")
     options.add_argument("data_dir")
     options.add_argument("--output-dir", help="write the result to a subfolder of this one")
-    options.add_argument("--store-dir", help="where a stream or backfill keeps its tables")
     options.add_argument("--format", **formats)
+    options.add_argument(
+        "--set",
+        dest="settings",
+        action="append",
+        default=[],
+        metavar="OPTION=VALUE",
+        help="an option of the query; the describe command lists them",
+    )
     add("list", _list)
+    add("describe", _describe).add_argument("name", choices=all_queries(), metavar="name")
     return parser
 
 

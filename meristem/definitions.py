@@ -3,6 +3,8 @@
 # Order statuses. Only completed orders carry revenue.
 COMPLETED = "completed"
 REFUNDED = "refunded"
+FAILED = "failed"
+ORDER_STATUSES = (COMPLETED, "cancelled", REFUNDED, "pending", FAILED)
 
 # Marketing event types that mark a step in a customer's life.
 SIGNUP = "signup"
@@ -18,8 +20,13 @@ ENGAGEMENT_TYPES = (
     "email_click",
 )
 
+EVENT_TYPES = (SIGNUP, ACTIVATION, *ENGAGEMENT_TYPES)
+
 PRO_PLAN = "pro"
 
 # Acquisition channels that a metric request may filter on.
 APPROVED_CHANNELS = ("organic", "paid_search", "paid_social", "referral")
 ALL_CHANNELS = "all"
+
+# Channels that a marketing event may come from. Email reaches only existing contacts.
+MARKETING_CHANNELS = (*APPROVED_CHANNELS, "email")

@@ -14,6 +14,7 @@ NULL_WORDS = ("", "NA", "N/A", "n/a", "#N/A", "NULL", "null", "NaN", "nan", "Non
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
 _NEXT_RECORD = rf"\G(?:\A\ufeff)?+(?:\r?\n)*+({_RECORD})"
+_CLOSED_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+'
 
 
 def records(text: Column) -> Column:
@@ -28,7 +29,13 @@ def first_line(text: Column) -> Column:
 
 def fields(record: Column) -> Column:
     """The fields of a record, still in their quotes."""
-    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
+    by_pattern = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
+    return F.when(record.contains('"'), by_pattern).otherwise(F.split(record, ","))
+
+
+def leaves_quote_open(line: Column) -> Column:
+    """Whether a line that starts a record ends inside a quoted field."""
+    return line.contains('"') & ~line.rlike(rf"\A{_CLOSED_FIELD}(?:,{_CLOSED_FIELD})*+\z")
 
 
 def unquote(field: Column) -> Column:

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 
 def month_label(day: Column | str) -> Column:
-    """The month of a date as YYYY-MM."""
-    return F.date_format(day, "yyyy-MM")
+    """The month of a date as YYYY-MM, without the time zone and formatter of ``date_format``."""
+    year, month = F.year(day).cast("string"), F.month(day).cast("string")
+    return F.concat(F.lpad(year, 4, "0"), F.lit("-"), F.lpad(month, 2, "0"))
 
 
 def month_number(day: Column | str) -> Column:

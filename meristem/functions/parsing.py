@@ -4,6 +4,8 @@ Spark's casts accept padding, trailing junk and exponents, so a pattern decides
 and the cast is only trusted with values that have passed it.
 """
 
+from string import digits
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,7 +16,8 @@ _PLAIN_AMOUNT = r"\A-?\d{1,16}(?:\.\d\d?)?\z"
 def is_readable_date(value: Column) -> Column:
     """True for null and for a real day as YYYY-MM-DD, with or without a time as HH:MM:SS."""
     text = value.cast("string")
-    return text.isNull() | (text.rlike(_ISO_MOMENT) & text.try_cast("date").isNotNull())
+    is_iso = _is_plain_day(text) | text.rlike(_ISO_MOMENT)
+    return text.isNull() | (text.try_cast("date").isNotNull() & is_iso)
 
 
 def is_readable_amount(value: Column) -> Column:
@@ -27,3 +30,10 @@ def as_iso_text(text: Column, date_format: str) -> Column:
     """Respell dates of another format as ISO. Text that does not fit stays, and so is not lost."""
     moment = F.try_to_timestamp(text, F.lit(date_format))
     return F.coalesce(F.date_format(moment, "yyyy-MM-dd HH:mm:ss"), text)
+
+
+def _is_plain_day(text: Column) -> Column:
+    """Whether text that casts to a date is just YYYY-MM-DD, which spares most rows the pattern."""
+    has_dashes = (text.substr(5, 1) == "-") & (text.substr(8, 1) == "-")
+    ends_after_day = text.substr(10, 2).isin(*digits)
+    return has_dashes & ends_after_day & (text >= "0001")

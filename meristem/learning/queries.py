@@ -4,17 +4,25 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meristem.learning import forecast, predictions, retention_curve, segments, uplift
+from meristem.learning import forecast, nowcast, predictions, retention_curve, segments, uplift
 from meristem.models.warehouse import Warehouse
 
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Buyers in five behavioural segments by recency, frequency and revenue."""
+    """Buyers in five behavioural segments by recency, frequency and revenue.
+
+    Unlike the fixed cuts of ``rfm_scores``, the segments follow the data. They are numbered by
+    rising revenue, and the same orders always give the same segments.
+    """
     return segments.segment_buyers(Warehouse(spark, data_dir).orders)
 
 
 def retention_curve_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A retention curve per channel, which projects beyond the months observed."""
+    """A retention curve per channel, which projects beyond the months observed.
+
+    Fits the shifted beta-geometric model to each buyer's first run of consecutive buying months.
+    ``retained_12`` is the share of buyers expected to renew twelve times.
+    """
     data = Warehouse(spark, data_dir)
     return retention_curve.fit_retention_curves(data.dimension, data.orders)
 
@@ -25,7 +33,11 @@ def conversion_propensity(
     learn_until: date = date(2025, 4, 30),
     signed_up: tuple[date, date] = (date(2025, 7, 1), date(2025, 10, 31)),
 ) -> DataFrame:
-    """From a customer's first week, the chance of a first purchase within 60 days of signup."""
+    """From a customer's first week, the chance of a first purchase within 60 days of signup.
+
+    For deciding whom onboarding should follow up. Only customers who have not bought in that week
+    are scored, and ``converted`` says what they then did.
+    """
     data = Warehouse(spark, data_dir)
     return predictions.conversion_chances(
         data.dimension, data.orders, data.events, learn_until, signed_up
@@ -35,7 +47,11 @@ def conversion_propensity(
 def churn_prediction(
     spark: SparkSession, data_dir: str, as_of: date = date(2025, 9, 30)
 ) -> DataFrame:
-    """Each paying customer's risk of not buying again in the next 60 days."""
+    """Each paying customer's risk of not buying again in the next 60 days.
+
+    Scores those who bought in the 30 days up to ``as_of``, from what was dated by then. ``churned``
+    says what they then did.
+    """
     data = Warehouse(spark, data_dir)
     return predictions.churn_risks(data.dimension, data.orders, data.events, as_of)
 
@@ -43,7 +59,11 @@ def churn_prediction(
 def customer_value_prediction(
     spark: SparkSession, data_dir: str, as_of: date = date(2025, 9, 30)
 ) -> DataFrame:
-    """Each customer's expected revenue over the next 90 days."""
+    """Each customer's expected revenue over the next 90 days.
+
+    Covers everyone who had signed up by ``as_of``, buyers or not, from what was dated by then.
+    ``actual_revenue`` is what they then spent.
+    """
     data = Warehouse(spark, data_dir)
     return predictions.expected_values(data.dimension, data.orders, data.events, as_of)
 
@@ -51,12 +71,31 @@ def customer_value_prediction(
 def daily_revenue_forecast(
     spark: SparkSession, data_dir: str, start: date = date(2025, 11, 1)
 ) -> DataFrame:
-    """Four weeks of forecast and actual daily revenue for each approved acquisition channel."""
+    """Four weeks of forecast and actual daily revenue for each approved acquisition channel.
+
+    A baseline for planning and for judging campaigns. Only orders dated before ``start`` enter the
+    forecast.
+    """
     data = Warehouse(spark, data_dir)
     return forecast.forecast_revenue(data.dimension, data.orders, start)
 
 
-def activation_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The adjusted effect of activating in the first week on later conversion and revenue."""
+def daily_revenue_nowcast(
+    spark: SparkSession, data_dir: str, as_of: date = date(2025, 9, 30)
+) -> DataFrame:
+    """The revenue of the last 60 days, corrected for the rows that have yet to arrive.
+
+    Tells a real dip from one that late rows will fill. Each day has its revenue as known on
+    ``as_of``, the estimate, and the revenue that it finally reached.
+    """
+    return nowcast.nowcast_revenue(Warehouse(spark, data_dir).orders, as_of)
+
+
+def activation_uplift(spark: SparkSession, data_dir: str, horizon_days: int = 90) -> DataFrame:
+    """The adjusted effect of activating in the first week on later conversion and revenue.
+
+    Says what raising the activation rate may be worth. One row per outcome, overall and per
+    acquisition channel, with the unadjusted difference beside the estimate and its 95% interval.
+    """
     data = Warehouse(spark, data_dir)
-    return uplift.activation_effects(data.dimension, data.orders, data.events)
+    return uplift.activation_effects(data.dimension, data.orders, data.events, horizon_days)

@@ -7,6 +7,7 @@ from meristem.definitions import COMPLETED
 from meristem.models.warehouse import Staged
 from meristem.operators.calendar import fill_gaps, over_all
 from meristem.operators.rows import union_all
+from meristem.operators.timelines import ordered_days
 
 
 def trailing_active_customers(staged: Staged, days: int = 30) -> DataFrame:
@@ -27,16 +28,14 @@ def trailing_active_customers(staged: Staged, days: int = 30) -> DataFrame:
             staged.customers.select(F.col("signup_date").alias("date")),
         ]
     )
-    next_day = F.lead("date").over(Window.partitionBy("customer_id").orderBy("date"))
     weight = F.isnotnull("customer_id").cast("int")
     enters = F.struct("date", weight.alias("change"), F.lit(True).alias("observed"))
     leaves = F.struct(
         F.col("until").alias("date"), (-weight).alias("change"), F.lit(False).alias("observed")
     )
     changes = (
-        dated.where("date IS NOT NULL")
-        .distinct()
-        .withColumn("until", F.least(F.date_add("date", days), next_day))
+        ordered_days(dated, "customer_id", "date")
+        .withColumn("until", F.least(F.date_add("date", days), "next_day"))
         .select(F.inline(F.array(enters, leaves)))
         .groupBy("date")
         .agg(F.sum("change").alias("change"), F.bool_or("observed").alias("observed"))

@@ -1,42 +1,35 @@
 """Customers, conversion and revenue by acquisition channel and other customer segments."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meristem.functions.measures import money_total, or_zero, ratio
+from meristem.functions.measures import money, money_total, or_zero, ratio
 from meristem.models.activity import buyer_totals, identified, purchases
 from meristem.operators.skew import spread_join
 
 SEGMENTS = ("acquisition_channel", "country", "plan")
 
 
-def channel_performance(dimension: DataFrame, orders: DataFrame) -> DataFrame:
+def channel_performance(
+    dimension: DataFrame, orders: DataFrame, unique_order_ids: bool = False
+) -> DataFrame:
     """One row per acquisition channel, highest revenue first.
 
     ``dimension`` has one row per customer. Channels without sales stay, with zeros; orders of
     unknown or channel-less customers appear nowhere.
+
+    Pass ``unique_order_ids`` for orders that have passed the publishing gate. Their counts add up
+    over customers, so only one row per buyer is shuffled, and not one per order.
     """
     customers = dimension.select("customer_id", "acquisition_channel").where(
         "acquisition_channel IS NOT NULL"
     )
-    # An order id can turn up under several customers, so per-customer counts do not add up.
-    order_ids = purchases(orders).select("customer_id", "order_id").dropna()
-    order_counts = (
-        spread_join(order_ids, customers, ["customer_id"])
-        .groupBy("acquisition_channel")
-        .agg(F.count_distinct("order_id").alias("completed_orders"))
-    )
-    channels = (
-        _segment_totals(customers, orders, ["acquisition_channel"])
-        .join(order_counts, "acquisition_channel", "left")
-        .select(
-            "acquisition_channel",
-            "customers",
-            or_zero("completed_orders").alias("completed_orders"),
-            "revenue",
-            "purchasing_customers",
-        )
-    )
+    if unique_order_ids:
+        channels = _segment_totals(customers, orders, ["acquisition_channel"])
+    else:
+        channels = _totals_of_distinct_orders(customers, orders)
     return _with_rates(channels).orderBy(F.desc("revenue"), "acquisition_channel")
 
 
@@ -61,18 +54,41 @@ def segment_subtotals(dimension: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
-def _segment_totals(customers: DataFrame, orders: DataFrame, segments) -> DataFrame:
+def _segment_totals(customers: DataFrame, orders: DataFrame, segments: Sequence[str]) -> DataFrame:
     return (
         customers.join(buyer_totals(orders), "customer_id", "left")
         .groupBy(*segments)
         .agg(
             F.count("customer_id").alias("customers"),
-            F.count("purchases").alias("purchasing_customers"),
+            or_zero(F.sum("purchases_with_id")).alias("completed_orders"),
             money_total("revenue").alias("revenue"),
+            F.count("purchases").alias("purchasing_customers"),
         )
     )
 
 
+def _totals_of_distinct_orders(customers: DataFrame, orders: DataFrame) -> DataFrame:
+    """An order id can turn up under several customers, so each row has to learn its channel."""
+    bought = identified(purchases(orders)).select("customer_id", "order_id", "amount")
+    sales = (
+        spread_join(bought, customers, ["customer_id"])
+        .groupBy("acquisition_channel")
+        .agg(
+            F.count_distinct("order_id").alias("orders"),
+            F.sum("amount").alias("amount"),
+            F.count_distinct("customer_id").alias("buyers"),
+        )
+    )
+    sizes = customers.groupBy("acquisition_channel").agg(F.count("customer_id").alias("customers"))
+    return sizes.join(sales, "acquisition_channel", "left").select(
+        "acquisition_channel",
+        "customers",
+        or_zero("orders").alias("completed_orders"),
+        money("amount").alias("revenue"),
+        or_zero("buyers").alias("purchasing_customers"),
+    )
+
+
 def _with_rates(segments: DataFrame) -> DataFrame:
     return segments.withColumns(
         {

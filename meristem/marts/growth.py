@@ -16,6 +16,7 @@ from meristem.functions.measures import money, money_total, or_zero, ratio
 from meristem.models.warehouse import Staged
 from meristem.operators.calendar import fill_gaps, interval
 from meristem.operators.rows import union_all
+from meristem.sources.datasets import require_delivery_columns
 
 COUNTS = ("new_customers", "activated_customers", "completed_orders")
 MEASURES = (*COUNTS, "gross_revenue")
@@ -50,6 +51,8 @@ def restatements(staged: Staged, published_on: date) -> DataFrame:
     One row per date and measure, with ``earlier_value``, ``current_value`` and ``difference``.
     Both editions come from one scan.
     """
+    for rows in staged:
+        require_delivery_columns(rows.columns, "received_at")
     was_known = F.col("received_at").cast("date") < published_on
     per_id = (
         contributions(staged, "received_at")

@@ -9,86 +9,147 @@ from meristem.models.warehouse import Warehouse
 
 
 def mart_daily_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Signups, activations, orders and revenue for every day, without gaps."""
+    """Signups, activations, orders and revenue for every day, without gaps.
+
+    The headline report. It runs from the first to the last dated row of any source, and a quiet day
+    has zeros. Customers and orders count once per day, whether or not the customer is known;
+    revenue adds up the completed rows.
+    """
     return growth.daily_growth(Warehouse(spark, data_dir).staged)
 
 
 def mart_daily_growth_sql(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The SQL edition of the daily mart: observed dates only, ratios before filling with 0."""
+    """The SQL edition of the daily mart: observed dates only, ratios before filling with 0.
+
+    It leaves the three staged tables registered as views for further SQL. Undated source rows show
+    up as one empty row with a null date.
+    """
     return views.observed_daily_growth(Warehouse(spark, data_dir).staged)
 
 
 def growth_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The growth measures by week, month and quarter."""
+    """The growth measures by week, month and quarter.
+
+    Daily counts cannot be added up, because one id may occur on several days. Here it counts once
+    per period. Weeks start on Monday, and periods without rows have zeros.
+    """
     return growth.periodic_growth(Warehouse(spark, data_dir).staged)
 
 
 def daily_mart_restatements(
     spark: SparkSession, data_dir: str, published_on: date = date(2025, 10, 1)
 ) -> DataFrame:
-    """The daily figures that late rows have changed since they were published."""
+    """The daily figures that late rows have changed since they were published.
+
+    One row per earlier date and measure on which the mart of the start of ``published_on`` differs
+    from today's. It explains why a report no longer shows the number that somebody noted down.
+    """
     return growth.restatements(Warehouse(spark, data_dir).staged, published_on)
 
 
 def mart_channel_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customers, conversion and revenue per acquisition channel, highest revenue first."""
+    """Customers, conversion and revenue per acquisition channel, highest revenue first.
+
+    Compares channels by what their customers go on to buy. Both rates are over all customers of the
+    channel, buyers or not. Orders of unknown or channel-less customers are left out.
+    """
     data = Warehouse(spark, data_dir)
     return channels.channel_performance(data.dimension, data.orders)
 
 
 def segment_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Conversion and revenue by channel, country and plan, with all subtotals."""
+    """Conversion and revenue by channel, country and plan, with all subtotals.
+
+    Precomputed, so that a dashboard can look up any combination of filters. ``rolled_up`` is 0 for
+    the finest segments and 7 for the grand total.
+    """
     data = Warehouse(spark, data_dir)
     return channels.segment_subtotals(data.dimension, data.orders)
 
 
 def customer_purchase_behavior(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each staged customer row with its first purchase, purchase count and purchaser flags."""
+    """Each staged customer row with its first purchase, purchase count and purchaser flags.
+
+    The detail behind the repeat-purchase mart. Purchases are completed order rows, dated or not, so
+    a resent order counts again.
+    """
     data = Warehouse(spark, data_dir)
     return repeat_purchase.purchase_behavior(data.customers, data.orders)
 
 
 def mart_repeat_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Purchase and repeat-purchase rates per signup month."""
+    """Purchase and repeat-purchase rates per signup month.
+
+    ``purchase_rate`` is over a cohort's customers, and ``repeat_purchase_rate`` over its
+    purchasers. There is no time limit, so older cohorts have had longer to buy.
+    """
     data = Warehouse(spark, data_dir)
     return repeat_purchase.repeat_purchase_rates(data.customers, data.orders)
 
 
 def rolling_active_customers(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:
-    """For every day, the exact number of customers active in the days ending on it."""
+    """For every day, the exact number of customers active in the days ending on it.
+
+    A purchase or any marketing event makes an id active; a customer record alone does not. The
+    dates are those of the daily mart.
+    """
     return active_customers.trailing_active_customers(Warehouse(spark, data_dir).staged, days)
 
 
 def events_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Marketing events per type."""
+    """Marketing events per type.
+
+    Counts distinct event ids, so redeliveries do not inflate a type. A null and a blank type each
+    have their own row.
+    """
     return summaries.event_counts(Warehouse(spark, data_dir).events)
 
 
 def orders_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Order count and amount per status, cancelled and refunded orders included."""
+    """Order count and amount per status, cancelled and refunded orders included.
+
+    Shows the business that the revenue marts leave out. An order whose status was corrected counts
+    under both statuses.
+    """
     return summaries.order_totals(Warehouse(spark, data_dir).orders)
 
 
 def daily_new_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Signups per day, reading only the customers."""
+    """Signups per day, reading only the customers.
+
+    Only days with a signup have a row.
+    """
     return summaries.signups_per_day(Warehouse(spark, data_dir).customers)
 
 
 def daily_activations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Activated customers per day, reading only the events."""
+    """Activated customers per day, reading only the events.
+
+    Only days with an activation have a row. A customer who activates on two days counts on both.
+    """
     return summaries.activations_per_day(Warehouse(spark, data_dir).events)
 
 
 def daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Completed orders and revenue per day, reading only the orders."""
+    """Completed orders and revenue per day, reading only the orders.
+
+    Only days with a completed order have a row.
+    """
     return summaries.revenue_per_day(Warehouse(spark, data_dir).orders)
 
 
 def calendar_dense(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every day that the sources span."""
+    """Every day that the sources span.
+
+    A date spine for reports that must show quiet days.
+    """
     return summaries.spanned_dates(Warehouse(spark, data_dir).staged)
 
 
 def calendar_observed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every date that occurs in a source."""
+    """Every date that occurs in a source.
+
+    Null is among them if any row is undated. Days of the dense calendar that are missing here point
+    to an outage.
+    """
     return summaries.observed_dates(Warehouse(spark, data_dir).staged)

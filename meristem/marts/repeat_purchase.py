@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from meristem.functions.dates import month_label
 from meristem.functions.measures import or_zero, ratio
 from meristem.models.activity import buyer_totals
+from meristem.operators.rows import optional_columns
 from meristem.operators.skew import spread_join
 
 
@@ -13,7 +14,7 @@ def purchase_behavior(customers: DataFrame, orders: DataFrame) -> DataFrame:
     """Each customer row with its first purchase, number of purchases and purchaser flags."""
     bought = or_zero("purchases")
     return spread_join(customers, buyer_totals(orders), ["customer_id"], "left").select(
-        *(["row_no"] if "row_no" in customers.columns else []),
+        *optional_columns(customers, "row_no"),
         "customer_id",
         "signup_date",
         "first_order_date",

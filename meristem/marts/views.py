@@ -45,7 +45,7 @@ ORDER BY date NULLS LAST
 def register_views(staged: Staged) -> None:
     """Offer ``stg_customers``, ``stg_orders`` and ``stg_marketing_events`` to ``spark.sql``."""
     for dataset, rows in staged.by_dataset().items():
-        rows.createOrReplaceTempView(f"stg_{dataset.name}")
+        rows.createOrReplaceTempView(dataset.staged_table)
 
 
 def observed_daily_growth(staged: Staged) -> DataFrame:

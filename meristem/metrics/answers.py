@@ -4,6 +4,8 @@ Every approved answer is a sum over customers. So the data is reduced once, to a
 acquisition channel and signup month, and all requests are answered from that small table.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,30 +21,26 @@ from meristem.metrics.requests import (
 )
 from meristem.models.activity import activations, buyer_totals
 from meristem.models.channels import channel_customers
-from meristem.operators.skew import spread_join
+from meristem.models.warehouse import Staged, Warehouse
+from meristem.operators.skew import look_up
 
 _ROW_KEY = ("channel", "group_by", "group_value")
-_TOTALS = ("customers", "signups", "revenue", "activations", "purchasers", "repeat_purchasers")
+_SEGMENT = ("acquisition_channel", "signup_month")
 
 
 class MetricLayer:
-    """The approved metrics over a customer dimension and staged orders and events.
-
-    Spark drops the join to a source that the chosen metric does not use, and never scans it.
-    """
+    """The approved metrics of a data folder or of staged tables. Each reads only its sources."""
 
-    def __init__(self, dimension: DataFrame, orders: DataFrame, events: DataFrame):
-        self.dimension = dimension
-        self.orders = orders
-        self.events = events
+    def __init__(self, data: Warehouse | Staged):
+        self.data = data
 
     def answer(self, request: MetricRequest) -> DataFrame:
         """One request's answer: a single row for ``overall``, else an ordered row per group."""
         metric = METRICS[request.metric]
-        rows = self._measures(channel_customers(self.dimension, request.channel)).where(
+        measures = metric.measures_for(request.group_by)
+        rows = self._answer_rows(measures, request.channel).where(
             (F.col("channel") == request.channel) & (F.col("group_by") == request.group_by)
         )
-        measures = metric.measures_for(request.group_by)
         if request.group_by == OVERALL:
             return rows.select(*measures)
         ranking = [F.desc(metric.ranked_by)] if metric.ranked_by else []
@@ -54,24 +52,13 @@ class MetricLayer:
         is_breakdown = F.col("group_by") == metric.breakdown
         null_overall = {name: F.when(is_breakdown, F.col(name)) for name in metric.breakdown_only}
         return (
-            self._measures(self.dimension)
+            self._answer_rows(metric.measures)
             .where(F.col("group_by").isin(*metric.groupings))
             .withColumns(null_overall)
-            .select(*_ROW_KEY, *metric.measures)
         )
 
-    def answer_each(self, requests: DataFrame) -> DataFrame:
-        """Validate and answer a table of ``metric, group_by, channel``; a null channel means all.
-
-        Adds ``status`` and one row per figure of the answer: ``group_value, measure,
-        measure_value``. A rejected request, or an empty answer, keeps one row with those null.
-        """
-        scope = F.coalesce("channel", F.lit(ALL_CHANNELS))
-        checked = requests.withColumns({"status": request_status(), "scope": scope})
-        figures = self._figures().withColumnRenamed("channel", "scope")
-        return spread_join(checked, figures, ["metric", "group_by", "scope"], "left").drop("scope")
-
-    def _figures(self) -> DataFrame:
+    def all_figures(self) -> DataFrame:
+        """Every non-null figure of every approved answer, as ``measure`` and ``measure_value``."""
         figures = [
             F.struct(
                 F.lit(metric.name).alias("metric"),
@@ -84,41 +71,57 @@ class MetricLayer:
             for group_by in metric.groupings
             for name in metric.measures_for(group_by)
         ]
-        listed = self._measures(self.dimension).select(*_ROW_KEY, F.inline(F.array(*figures)))
+        measures = dict.fromkeys(name for metric in METRICS.values() for name in metric.measures)
+        listed = self._answer_rows(measures).select(*_ROW_KEY, F.inline(F.array(*figures)))
         return listed.where("measure_value IS NOT NULL")
 
-    def _measures(self, customers: DataFrame) -> DataFrame:
-        return _roll_up(self._segment_totals(customers)).withColumns(
-            {
-                "revenue": money("revenue"),
-                "revenue_per_customer": ratio("revenue", "signups"),
-                "activation_rate": ratio("activations", "signups"),
-                "purchase_rate": ratio("purchasers", "customers"),
-                "repeat_purchase_rate": ratio("repeat_purchasers", "purchasers"),
-            }
-        )
+    def answer_each(self, requests: DataFrame) -> DataFrame:
+        """Validate and answer a table of ``metric, group_by, channel``; a null channel means all.
 
-    def _segment_totals(self, customers: DataFrame) -> DataFrame:
-        activated = activations(self.events).groupBy("customer_id").count()
+        Adds ``status`` and one row per figure of the answer: ``group_value, measure,
+        measure_value``. A rejected request, or an empty answer, keeps one row with those null.
+        """
+        scope = F.coalesce("channel", F.lit(ALL_CHANNELS))
+        checked = requests.withColumns({"status": request_status(), "scope": scope})
+        figures = self.all_figures().withColumnRenamed("channel", "scope")
+        return look_up(checked, figures, ["metric", "group_by", "scope"], "left").drop("scope")
+
+    def _answer_rows(self, measures: Collection[str], channel: str = ALL_CHANNELS) -> DataFrame:
+        derived = {
+            "revenue": money("revenue"),
+            "revenue_per_customer": ratio("revenue", "signups"),
+            "activation_rate": ratio("activations", "signups"),
+            "purchase_rate": ratio("purchasers", "customers"),
+            "repeat_purchase_rate": ratio("repeat_purchasers", "purchasers"),
+        }
+        values = (derived.get(name, F.col(name)).alias(name) for name in measures)
+        return _roll_up(self._segment_totals(measures, channel)).select(*_ROW_KEY, *values)
+
+    def _segment_totals(self, measures: Collection[str], channel: str) -> DataFrame:
+        customers = channel_customers(self.data.dimension, channel)
         # Revenue and activation are channel metrics: they leave out customers without a channel.
         has_channel = F.col("acquisition_channel").isNotNull()
-        return (
-            customers.join(buyer_totals(self.orders), "customer_id", "left")
-            .join(activated, "customer_id", "left")
-            .groupBy("acquisition_channel", "signup_month")
-            .agg(
-                F.count("customer_id").alias("customers"),
-                F.when(has_channel, F.count("customer_id")).alias("signups"),
-                F.when(has_channel, F.sum("revenue")).alias("revenue"),
-                F.when(has_channel, F.count("count")).alias("activations"),
-                F.count("purchases").alias("purchasers"),
-                F.count_if(F.col("purchases") > 1).alias("repeat_purchasers"),
-            )
-        )
+        totals = {
+            "customers": F.count("customer_id"),
+            "signups": F.when(has_channel, F.count("customer_id")),
+        }
+        if "revenue" in measures or "purchasers" in measures:
+            customers = customers.join(buyer_totals(self.data.orders), "customer_id", "left")
+            totals["revenue"] = F.when(has_channel, F.sum("revenue"))
+            totals["purchasers"] = F.count("purchases")
+            totals["repeat_purchasers"] = F.count_if(F.col("purchases") > 1)
+        if "activations" in measures:
+            activated = activations(self.data.events).select("customer_id").distinct()
+            flagged = activated.withColumn("is_activated", F.lit(True))
+            customers = customers.join(flagged, "customer_id", "left")
+            totals["activations"] = F.when(has_channel, F.count("is_activated"))
+        named = (total.alias(name) for name, total in totals.items())
+        return customers.groupBy(*_SEGMENT).agg(*named)
 
 
 def _roll_up(segments: DataFrame) -> DataFrame:
     """Add each segment to every answer row that covers it."""
+    totals = [name for name in segments.columns if name not in _SEGMENT]
     own = F.col("acquisition_channel")
     channels = F.array(F.lit(ALL_CHANNELS), F.when(own.isin(*APPROVED_CHANNELS), own))
     groups = F.create_map(
@@ -128,7 +131,7 @@ def _roll_up(segments: DataFrame) -> DataFrame:
     )
     covering = (
         segments.withColumn("channel", F.explode(F.array_compact(channels)))
-        .select("channel", F.explode(groups).alias("group_by", "group_value"), *_TOTALS)
+        .select("channel", F.explode(groups).alias("group_by", "group_value"), *totals)
         .where("group_by != 'acquisition_channel' OR group_value IS NOT NULL")
     )
     # A channel without customers still has its overall row.
@@ -138,5 +141,5 @@ def _roll_up(segments: DataFrame) -> DataFrame:
     return (
         covering.unionByName(overall_rows, allowMissingColumns=True)
         .groupBy(*_ROW_KEY)
-        .agg(*(or_zero(F.sum(name)).alias(name) for name in _TOTALS))
+        .agg(*(or_zero(F.sum(name)).alias(name) for name in totals))
     )

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meristem.actions import concurrently, persisted
@@ -32,6 +32,8 @@ _CHOICES = {
     "channel": list(CHANNELS),
 }
 _FEATURES = 2**15
+# Each task ships a whole gradient in every iteration, so a few full tasks beat many small ones.
+_EXAMPLES_PER_TASK = 50_000
 
 
 def is_usable(question: Column) -> Column:
@@ -58,8 +60,13 @@ class IntentClassifier:
     models: dict[str, LogisticRegressionModel]
 
     @classmethod
-    def learn(cls, examples: DataFrame) -> "IntentClassifier":
-        """Fit on rows of ``question, metric, group_by, channel``. Repeats become weights."""
+    def learn(cls, examples: DataFrame, model_dir: str | None = None) -> "IntentClassifier":
+        """Fit on rows of ``question, metric, group_by, channel``. Repeats become weights.
+
+        The models are stored in ``model_dir`` for :meth:`load`, or else in scratch space.
+        """
+        spark = examples.sparkSession
+        model_dir = model_dir or scratch_folder(spark, "intent_models")
         distinct = (
             examples.groupBy(_wording(F.col("question")).alias("wording"), *REQUEST_COLUMNS)
             .agg(F.count("*").alias("weight"))
@@ -70,10 +77,20 @@ class IntentClassifier:
             for name, choices in _CHOICES.items()
         ]
         with persisted(_with_features(distinct).select("features", "weight", *positions)) as rows:
-            if not rows.count():
+            wordings = rows.count()
+            if not wordings:
                 return cls({})
-            models = concurrently(rows.sparkSession, lambda name: _fit(rows, name), _CHOICES)
-        return cls(dict(zip(_CHOICES, models)))
+            packed = rows.coalesce(wordings // _EXAMPLES_PER_TASK + 1)
+            concurrently(spark, lambda name: _fit(packed, name, model_dir), _CHOICES)
+        # A fresh model drags its training summary, and with it the session, into every task. That
+        # fails in a session that has used an Observation. A loaded model is only its coefficients.
+        return cls.load(spark, model_dir)
+
+    @classmethod
+    def load(cls, spark: SparkSession, model_dir: str) -> "IntentClassifier":
+        """The classifier that :meth:`learn` has stored in a folder."""
+        paths = [f"{model_dir}/{decision}" for decision in _CHOICES]
+        return cls(dict(zip(_CHOICES, concurrently(spark, LogisticRegressionModel.load, paths))))
 
     def classify(self, questions: DataFrame) -> DataFrame:
         """Add ``metric, group_by, channel`` and the ``confidence`` in the metric.
@@ -111,7 +128,7 @@ def _with_features(rows: DataFrame) -> DataFrame:
     return hashing.transform(rows.withColumn("terms", F.concat(runs, word_pairs)))
 
 
-def _fit(examples: DataFrame, decision: str) -> LogisticRegressionModel:
+def _fit(examples: DataFrame, decision: str, model_dir: str) -> None:
     estimator = LogisticRegression(
         labelCol=decision,
         weightCol="weight",
@@ -123,8 +140,4 @@ def _fit(examples: DataFrame, decision: str) -> LogisticRegressionModel:
         standardization=False,
         maxIter=20,
     )
-    # A fresh model drags its training summary, and with it the session, into every task. That
-    # fails in a session that has used an Observation. A reloaded model is only its coefficients.
-    folder = scratch_folder(examples.sparkSession, f"{decision}_model")
-    estimator.fit(examples).save(folder)
-    return LogisticRegressionModel.load(folder)
+    estimator.fit(examples).save(f"{model_dir}/{decision}")

@@ -21,32 +21,56 @@ def metric_for_channel(
     data_dir: str,
     request: MetricRequest = MetricRequest("repeat_purchase_rate", "signup_month", "referral"),
 ) -> DataFrame:
-    """The answer to one request; by default, repeat purchasing of referred customers by cohort."""
+    """The answer to one request; by default, repeat purchasing of referred customers by cohort.
+
+    Revenue and customer counts come highest first, the rates in the order of their groups.
+    """
     return _layer(spark, data_dir).answer(request)
 
 
 def metric_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue per acquisition channel and overall, for everyone and for each approved channel."""
+    """Revenue per acquisition channel and overall, for everyone and for each approved channel.
+
+    The answers to all ten revenue requests, keyed by ``channel``, ``group_by`` and ``group_value``.
+    The overall figure adds up the channels, so it leaves out unknown and channel-less customers and
+    can lie below that of the daily mart.
+    """
     return _layer(spark, data_dir).all_answers(requests.REVENUE)
 
 
 def metric_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customers per acquisition channel and overall, for everyone and for each approved channel."""
+    """Customers per acquisition channel and overall, for everyone and for each approved channel.
+
+    Unlike the revenue metric, the overall figure includes customers without a channel, so it can
+    exceed the sum of the channels.
+    """
     return _layer(spark, data_dir).all_answers(requests.CUSTOMER_COUNT)
 
 
 def metric_activation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of customers who ever activated, for every approved grouping and channel."""
+    """The share of customers who ever activated, for every approved grouping and channel.
+
+    A lifetime share between 0 and 1, unlike the same-day ratio in the daily mart. ``signups`` are
+    customers of the dimension that have a channel, not signup events.
+    """
     return _layer(spark, data_dir).all_answers(requests.ACTIVATION_RATE)
 
 
 def metric_repeat_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repeat purchasing per signup month and overall, for everyone and each approved channel."""
+    """Repeat purchasing per signup month and overall, for everyone and each approved channel.
+
+    Built on the dimension, so a repeated customer row counts once. Overall rows hold only the
+    purchasers, the repeat purchasers and their ratio.
+    """
     return _layer(spark, data_dir).all_answers(requests.REPEAT_PURCHASE_RATE)
 
 
 def metric_request_answers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each row of ``metric_requests``, answered or rejected with its reason."""
+    """Each row of ``metric_requests``, answered or rejected with its reason.
+
+    Answers differ in shape, so each figure is a row of ``group_value, measure, measure_value``. The
+    sources are read once however many requests there are.
+    """
     answers = _layer(spark, data_dir).answer_each(read_table(spark, data_dir, "metric_requests"))
     return answers.select("request_id", "status", *_FIGURE)
 
@@ -54,7 +78,11 @@ def metric_request_answers(spark: SparkSession, data_dir: str) -> DataFrame:
 def question_intent_classifier(
     spark: SparkSession, data_dir: str, learn_before: date = date(2025, 7, 1)
 ) -> DataFrame:
-    """The request that each of ``metric_questions`` asks for, learned from the earlier labels."""
+    """The request that each of ``metric_questions`` asks for, learned from the earlier labels.
+
+    Questions asked from ``learn_before`` on are not learned from, so their labels measure the
+    classifier. A prediction is always an approved request, or null for a blank question.
+    """
     questions = read_table(spark, data_dir, "metric_questions")
     is_training = is_labelled() & (F.col("asked_at").cast("date") < learn_before)
     classifier = IntentClassifier.learn(labelled_examples(questions.where(is_training)))
@@ -64,7 +92,11 @@ def question_intent_classifier(
 
 
 def question_answering(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each of ``metric_questions`` turned into a request and answered, or declined."""
+    """Each of ``metric_questions`` turned into a request and answered, or declined.
+
+    One row per question and figure, with the request that the question was taken for, so that the
+    asker can check it. A blank or unclear question keeps one row whose ``status`` says so.
+    """
     questions = read_table(spark, data_dir, "metric_questions")
     asked = questions.select("question_id", "question")
     answers = answer_questions(asked, learn_wording(spark, questions), _layer(spark, data_dir))
@@ -72,5 +104,4 @@ def question_answering(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _layer(spark: SparkSession, data_dir: str) -> MetricLayer:
-    data = Warehouse(spark, data_dir)
-    return MetricLayer(data.dimension, data.orders, data.events)
+    return MetricLayer(Warehouse(spark, data_dir))

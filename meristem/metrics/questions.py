@@ -8,7 +8,6 @@ from meristem.metrics.answers import MetricLayer
 from meristem.metrics.glossary import glossary_examples
 from meristem.metrics.intent import IntentClassifier, is_usable, labelled_examples
 from meristem.metrics.requests import REQUEST_COLUMNS, MetricRequest
-from meristem.sources.folders import materialize
 
 # Below this confidence in the metric, no answer is better than one to a different question.
 MIN_CONFIDENCE = 0.6
@@ -18,12 +17,14 @@ class QuestionNotUnderstood(ValueError):
     """A question that does not clearly ask for an approved metric."""
 
 
-def learn_wording(spark: SparkSession, questions: DataFrame | None = None) -> IntentClassifier:
+def learn_wording(
+    spark: SparkSession, questions: DataFrame | None = None, model_dir: str | None = None
+) -> IntentClassifier:
     """A classifier that knows the glossary and whichever of the questions are labelled."""
     examples = glossary_examples(spark)
     if questions is not None:
         examples = examples.unionByName(labelled_examples(questions))
-    return IntentClassifier.learn(examples)
+    return IntentClassifier.learn(examples, model_dir)
 
 
 def interpret(spark: SparkSession, classifier: IntentClassifier, question: str) -> MetricRequest:
@@ -51,8 +52,7 @@ def answer_questions(
     }
     classified = _confident_requests(classifier, questions)
     requests = classified.withColumn("declined", first_label(declined)).drop("question")
-    # Stored, because the lookup reads the requests twice and classifying is the costly part.
-    answers = layer.answer_each(materialize(requests, "question_requests"))
+    answers = layer.answer_each(requests)
     return answers.withColumn("status", F.coalesce("declined", "status")).drop("declined")
 
 

@@ -54,12 +54,13 @@ def activity(orders: DataFrame, events: DataFrame) -> DataFrame:
 
 
 def buyer_totals(orders: DataFrame) -> DataFrame:
-    """Per buyer: ``purchases`` (rows), ``revenue``, ``first_order_date``, ``last_order_date``."""
+    """Per buyer: purchase rows, those of them with an order id, revenue, first and last date."""
     return (
         identified(purchases(orders))
         .groupBy("customer_id")
         .agg(
             F.count("*").alias("purchases"),
+            F.count("order_id").alias("purchases_with_id"),
             money_total("amount").alias("revenue"),
             F.min("order_date").alias("first_order_date"),
             F.max("order_date").alias("last_order_date"),

@@ -15,45 +15,78 @@ from meristem.sources.quarantine import set_aside
 def stg_customers(
     spark: SparkSession, data_dir: str, quarantine_dir: str | None = None
 ) -> DataFrame:
-    """Customers with strict signup dates and normalized categories; the rest is quarantined."""
+    """Customers with strict signup dates and normalized categories; the rest is quarantined.
+
+    Every version of a customer stays. Channel and plan are lower case and the country upper case,
+    so that reports do not split one value by its spelling.
+    """
     return _stage_with_quarantine(Warehouse(spark, data_dir), CUSTOMERS, quarantine_dir)
 
 
 def stg_orders(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:
-    """Orders with strict dates and amounts and a normalized status; the rest is quarantined."""
+    """Orders with strict dates and amounts and a normalized status; the rest is quarantined.
+
+    Staging judges only whether a value can be read. Repeated orders, negative amounts and unknown
+    statuses stay, for the quality checks to report.
+    """
     return _stage_with_quarantine(Warehouse(spark, data_dir), ORDERS, quarantine_dir)
 
 
 def stg_marketing_events(
     spark: SparkSession, data_dir: str, quarantine_dir: str | None = None
 ) -> DataFrame:
-    """Events with strict dates and normalized type and channel; the rest is quarantined."""
+    """Events with strict dates and normalized type and channel; the rest is quarantined.
+
+    Redelivered events stay as often as they were sent, and so do events without a date.
+    """
     return _stage_with_quarantine(Warehouse(spark, data_dir), EVENTS, quarantine_dir)
 
 
 def dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customer dimension."""
+    """The customer dimension.
+
+    One row per customer id, taken whole from the first row that the source sent, so that a later
+    correction does not move a customer to another cohort or channel. Rows without an id count as
+    one customer.
+    """
     return Warehouse(spark, data_dir).dimension
 
 
 def fct_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The order fact."""
+    """The order fact.
+
+    Every staged order row with its extra columns. ``recognized_revenue`` is the amount of a
+    completed order and 0 for any other, so that lost orders can be analysed without inflating
+    sales.
+    """
     return star.order_fact(Warehouse(spark, data_dir).orders)
 
 
 def fct_marketing_event(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The marketing event fact."""
+    """The marketing event fact.
+
+    Every staged event row, with ``is_signup`` and ``is_activation`` for reports to sum.
+    """
     return star.event_fact(Warehouse(spark, data_dir).events)
 
 
 def channel_scope(spark: SparkSession, data_dir: str, channel: str = "referral") -> DataFrame:
-    """The customer, order and event records that belong to one acquisition channel."""
+    """The customer, order and event records that belong to one acquisition channel.
+
+    This is the population behind a metric for one channel. An order or event belongs to it through
+    its customer, whatever the event's own channel, and appears once even if that customer has
+    several rows.
+    """
     scope = channels.scope_to_channel(Warehouse(spark, data_dir).staged, channel)
     return union_all(as_records(rows, dataset) for dataset, rows in scope.by_dataset().items())
 
 
 def channel_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every order and activation with the acquisition channel of its customer."""
+    """Every order and activation with the acquisition channel of its customer.
+
+    No row is lost or multiplied: unknown customers get a null channel, and a dimension in which an
+    id repeats is refused.
+    """
     data = Warehouse(spark, data_dir)
     facts = as_records(data.orders, ORDERS).union(as_records(activations(data.events), EVENTS))
     attributed = channels.with_acquisition_channel(facts, data.dimension)

@@ -8,7 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from meristem.models.staging import stage
 from meristem.models.star import customer_dimension
 from meristem.sources.datasets import CUSTOMERS, DATASETS, EVENTS, ORDERS, Dataset
-from meristem.sources.tables import read_source
+from meristem.sources.folders import is_finished
+from meristem.sources.tables import read_source, read_table, table_path
+
+DIMENSION_TABLE = "dim_customer"
 
 
 class Staged(NamedTuple):
@@ -18,13 +21,22 @@ class Staged(NamedTuple):
     orders: DataFrame
     events: DataFrame
 
+    @property
+    def dimension(self) -> DataFrame:
+        """One row per customer."""
+        return customer_dimension(self.customers)
+
     def by_dataset(self) -> dict[Dataset, DataFrame]:
         """Each table under the description of its source."""
         return dict(zip(DATASETS, self))
 
 
 class Warehouse:
-    """Lazy DataFrames over a data folder. A source is opened only if it is used."""
+    """Lazy DataFrames over a data folder. A source is opened only if it is used.
+
+    Raw sources are staged within each query. A folder that :mod:`meristem.plans.staged_layer` has
+    written holds the same tables ready-made, and they are read as they are.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
@@ -37,24 +49,36 @@ class Warehouse:
     @cached_property
     def customers(self) -> DataFrame:
         """The staged customer rows, repeats included."""
-        return stage(self.raw(CUSTOMERS), CUSTOMERS)
+        return self._staged(CUSTOMERS)
 
     @cached_property
     def orders(self) -> DataFrame:
         """The staged order rows."""
-        return stage(self.raw(ORDERS), ORDERS)
+        return self._staged(ORDERS)
 
     @cached_property
     def events(self) -> DataFrame:
         """The staged marketing event rows."""
-        return stage(self.raw(EVENTS), EVENTS)
+        return self._staged(EVENTS)
 
     @cached_property
     def dimension(self) -> DataFrame:
         """One row per customer."""
+        if self._is_staged_layer:
+            return read_table(self.spark, self.data_dir, DIMENSION_TABLE)
         return customer_dimension(self.customers)
 
     @property
     def staged(self) -> Staged:
         """All three staged tables."""
         return Staged(self.customers, self.orders, self.events)
+
+    @cached_property
+    def _is_staged_layer(self) -> bool:
+        """The dimension is written last, so it is there only if the whole layer is."""
+        return is_finished(self.spark, table_path(self.data_dir, DIMENSION_TABLE))
+
+    def _staged(self, dataset: Dataset) -> DataFrame:
+        if self._is_staged_layer:
+            return read_table(self.spark, self.data_dir, dataset.staged_table)
+        return stage(self.raw(dataset), dataset)

@@ -55,15 +55,17 @@ def distinct_days(rows: DataFrame, column: str) -> list[date]:
 
 def on_days(column: str, days: Sequence[date]) -> Column:
     """A filter on listed days that reaches the Parquet reader and skips other row groups."""
-    return F.expr(f"`{column}` IN ({_literals(days)})") if days else F.lit(False)
+    # As SQL text, the list reaches the JVM in one call and not in one per day.
+    listed = ", ".join(f"DATE '{day.isoformat()}'" for day in days)
+    return F.expr(f"`{column}` IN ({listed})") if days else F.lit(False)
 
 
-def list_days(spark: SparkSession, days: Sequence[date]) -> DataFrame:
-    """The days as a table with the column ``date``."""
-    listed = F.expr(f"CAST(array({_literals(days)}) AS ARRAY<DATE>)")
-    return spark.range(1, numPartitions=1).select(F.explode(listed).alias("date"))
+def day_range(spark: SparkSession, first: date | None, last: date | None) -> DataFrame:
+    """Every ``date`` from the first to the last; none if they are None."""
+    days = F.sequence(day_literal(first), day_literal(last))
+    return spark.range(1, numPartitions=1).select(F.explode(days).alias("date"))
 
 
-def _literals(days: Sequence[date]) -> str:
-    """As SQL text, which reaches the JVM in one call and not in one per day."""
-    return ", ".join(f"DATE '{day.isoformat()}'" for day in days)
+def day_literal(day: date | None) -> Column:
+    """A day as a column. It goes as text, which unlike a Java date is right in any century."""
+    return F.lit(day and day.isoformat()).cast("date")

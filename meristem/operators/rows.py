@@ -12,6 +12,11 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
 
 
+def optional_columns(rows: DataFrame, *names: str) -> list[str]:
+    """Those of the names that the table has."""
+    return [name for name in names if name in rows.columns]
+
+
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Column | str) -> DataFrame:
     """The row with the least ``order`` of each key. Null keys count as one value.
 

@@ -1,7 +1,8 @@
-"""A join and a window for rows that cannot be aggregated first, but may crowd on a few keys.
+"""Joins and a window for rows that cannot be aggregated first, but may crowd on a few keys.
 
-Calling either scans the keys once to find the hot ones, null included. Only those get special
-treatment, so data without hot keys runs as a plain join or window. No row is ever left out.
+These operators run a job when they are called: they scan the keys once to find the hot ones, null
+included. Only those get special treatment, so data without hot keys runs as a plain join or
+window. No row is ever left out.
 """
 
 import math
@@ -17,6 +18,7 @@ from meristem.sources.folders import materialize
 
 # A key with more rows than this is hot, and is cut into slices of about this size.
 HOT_KEY_ROWS = 50_000
+# A table is broadcast only after it has been counted and found to have no more rows than this.
 MAX_BROADCAST_ROWS = 10_000
 
 _MAX_SLICES = 4_096
@@ -51,12 +53,25 @@ def spread_join(
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def look_up(
+    facts: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """As :func:`spread_join`, for a summary that is expected, but not certain, to be small.
+
+    The summary is stored and counted. If it is small it is broadcast, and the facts are read once
+    and never shuffled.
+    """
+    stored = materialize(summary, "lookup")
+    if stored.count() <= MAX_BROADCAST_ROWS:
+        return facts.join(F.broadcast(stored), list(keys), how)
+    return spread_join(facts, stored, keys, how)
+
+
 def with_group_values(rows: DataFrame, key: str, *groupings: Grouping) -> DataFrame:
     """Put aggregates of each row's group beside it, as a window over ``key`` would.
 
     Ordinary keys share one shuffle for all values. A window would hold a hot key in one task, so
-    its rows are aggregated instead. They get the result by broadcast if it is small, and
-    otherwise by :func:`spread_join`.
+    its rows are aggregated instead, and get the result through :func:`look_up`.
     """
     windows = {
         name: aggregate.over(Window.partitionBy(key, *map(as_column, also_by)))
@@ -72,20 +87,14 @@ def with_group_values(rows: DataFrame, key: str, *groupings: Grouping) -> DataFr
         # Structs are equal when their fields are, null fields included.
         group = F.struct(key, *map(as_column, also_by))
         named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-        totals = materialize(hot.groupBy(group.alias("_group")).agg(*named), "hot_groups")
-        joined = _look_up(joined.withColumn("_group", group), totals, "_group").drop("_group")
+        totals = hot.groupBy(group.alias("_group")).agg(*named)
+        joined = look_up(joined.withColumn("_group", group), totals, ["_group"]).drop("_group")
     return rows.where(slices == 1).repartition(key).withColumns(windows).unionByName(joined)
 
 
-def _look_up(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
-    if stored.count() <= MAX_BROADCAST_ROWS:
-        return rows.join(F.broadcast(stored), key)
-    return spread_join(rows, stored, [key])
-
-
 def _slices_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """Into how many slices a row's key has to be cut; None if that is 1 for every key."""
-    # The cast gives equal keys equal hashes where one table has INT and the other BIGINT.
+    # The lookup side uses this expression too. The cast makes its INT hash like a fact's BIGINT.
     key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
     hot = frequent_values(rows, key_hash).where(F.col("rows_estimate") > HOT_KEY_ROWS).collect()
     if not hot:

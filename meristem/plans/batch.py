@@ -89,22 +89,45 @@ def run_strict_batch(
         return _publish_all(spark, tables, output_dir, file_format)
 
 
+def strict_batch_outcome(spark: SparkSession, source_dir: str, output_dir: str) -> DataFrame:
+    """Run the strict batch and describe its end in one row, for a run log, without raising.
+
+    ``published`` is true with the ``daily_rows`` of the daily mart, or false with the
+    ``failed_check`` and its ``violations``.
+    """
+    failed_check, violations, daily_rows = None, 0, None
+    try:
+        daily_rows = run_strict_batch(spark, source_dir, output_dir)["mart_daily_growth"].count()
+    except gate.GateFailure as failure:
+        failed_check, violations = failure.check, failure.violations
+    return spark.range(1, numPartitions=1).select(
+        F.lit(failed_check is None).alias("published"),
+        F.lit(failed_check).cast("string").alias("failed_check"),
+        F.lit(violations).cast("bigint").alias("violations"),
+        F.lit(daily_rows).cast("bigint").alias("daily_rows"),
+    )
+
+
 def read_csv_sources(
     spark: SparkSession, source_dir: str, csv: CsvOptions = CsvOptions()
 ) -> dict[Dataset, DataFrame]:
     """Open the three sources of a folder, failing on any missing column."""
-    return {d: read_csv_source(spark, f"{source_dir}/{d.name}.csv", d, csv) for d in DATASETS}
+    sources = concurrently(
+        spark, lambda d: read_csv_source(spark, f"{source_dir}/{d.name}.csv", d, csv), DATASETS
+    )
+    return dict(zip(DATASETS, sources))
 
 
 def build_tables(staged: Staged) -> dict[str, DataFrame]:
-    """The six published tables, from staged rows in which no customer repeats."""
+    """The six published tables, from staged rows in which no id repeats."""
     dimension = star.with_customer_attributes(staged.customers.select(*CUSTOMERS.required))
+    channels = channel_performance(dimension, staged.orders, unique_order_ids=True)
     return {
         "dim_customer": dimension,
         "fct_order": star.order_fact(staged.orders),
         "fct_marketing_event": star.event_fact(staged.events),
         "mart_daily_growth": daily_growth(staged),
-        "mart_channel_performance": channel_performance(dimension, staged.orders),
+        "mart_channel_performance": channels,
         "mart_repeat_purchase": repeat_purchase_rates(dimension, staged.orders),
     }
 

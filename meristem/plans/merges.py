@@ -7,7 +7,7 @@ from meristem.functions.columns import first_label
 from meristem.models import staging
 from meristem.models.star import order_fact, with_customer_attributes
 from meristem.operators.rows import last_per_key
-from meristem.sources.datasets import CUSTOMERS, ORDERS
+from meristem.sources.datasets import CUSTOMERS, ORDERS, require_delivery_columns
 from meristem.sources.stored import AppendTable, KeyedTable
 
 
@@ -19,6 +19,7 @@ class CustomerDimensionMerge:
 
     def apply(self, raw_customers: DataFrame, delivery: int) -> None:
         """Merge a delivery with the stored rows of its customers. Repeating it changes nothing."""
+        require_delivery_columns(raw_customers.columns, "row_no")
         rows = staging.stage(raw_customers, CUSTOMERS).select(
             *CUSTOMERS.required, "row_no", F.lit(delivery).alias("first_delivery")
         )
@@ -38,6 +39,7 @@ class OrderFactUpsert:
 
     def apply(self, raw_orders: DataFrame, delivery: int) -> None:
         """Insert new orders and replace changed ones; quarantine rows unreadable or without id."""
+        require_delivery_columns(raw_orders.columns, "row_no")
         label = f"delivery_{delivery}"
         keyed = staging.stage(raw_orders, ORDERS).where("order_id IS NOT NULL")
         faults = staging.faults(raw_orders, ORDERS) | {"missing_order_id": F.isnull("order_id")}

@@ -1,7 +1,8 @@
-"""Backfills: a data folder's history goes through an incremental job in its order of arrival.
+"""Jobs that store the tables of a data folder, in ``store_dir`` or else in scratch space.
 
-``cutoffs`` are the moments of ``received_at`` at which one delivery ends and the next begins.
-The stored tables go to ``store_dir``, or to scratch space if none is given.
+The incremental ones run as backfills: the folder's history goes through them in its order of
+arrival. ``cutoffs`` are the moments of ``received_at`` at which one delivery ends and the next
+begins.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
@@ -13,8 +14,10 @@ from pyspark.sql import functions as F
 from meristem.models.records import as_records
 from meristem.models.warehouse import Staged, Warehouse
 from meristem.operators.rows import union_all
+from meristem.plans.batch import control_totals
 from meristem.plans.merges import CustomerDimensionMerge, OrderFactUpsert
 from meristem.plans.refresh import DailyMartRefresh
+from meristem.plans.staged_layer import build_staged_layer
 from meristem.plans.watermark import WatermarkLoad, newer_than, undecidable
 from meristem.sources.datasets import CUSTOMERS, DATASETS, ORDERS
 from meristem.sources.folders import scratch_folder
@@ -26,6 +29,17 @@ DEFAULT_WATERMARKS = MappingProxyType(
 )
 
 
+def staged_layer_build(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
+    """Store the staged tables and the dimension as a new data folder, and count their rows.
+
+    Reports that are given ``store_dir`` as their data folder then skip staging.
+    """
+    layer = build_staged_layer(spark, data_dir, store_dir or scratch_folder(spark, "staged_layer"))
+    return control_totals(layer).select("table_name", "row_count")
+
+
 def incremental_filter(
     spark: SparkSession,
     data_dir: str,
@@ -52,7 +66,11 @@ def watermark_incremental_load(
     cutoffs: Sequence[str] = DEFAULT_CUTOFFS,
     store_dir: str | None = None,
 ) -> DataFrame:
-    """The orders that a watermark load holds after running at each cutoff and once at the end."""
+    """The orders that a watermark load holds after running at each cutoff and once at the end.
+
+    The first run loads everything and each later one only what is dated after the stored watermark.
+    That is cheap, but misses late rows. ``load_run`` says which run took each row.
+    """
     raw = Warehouse(spark, data_dir).raw(ORDERS)
     load = WatermarkLoad(spark, store_dir or scratch_folder(spark, "watermark_load"), ORDERS)
     for arrived in [*map(_arrived_before, cutoffs), F.lit(True)]:
@@ -66,7 +84,11 @@ def dim_customer_merge(
     cutoffs: Sequence[str] = DEFAULT_CUTOFFS,
     store_dir: str | None = None,
 ) -> DataFrame:
-    """The customer dimension after each delivery has been merged into it."""
+    """The customer dimension after each delivery has been merged into it.
+
+    Equals ``dim_customer``, but each delivery rewrites only its own customers. ``first_delivery``
+    says which one introduced each of them.
+    """
     raw = Warehouse(spark, data_dir).raw(CUSTOMERS)
     dimension = CustomerDimensionMerge(spark, store_dir or scratch_folder(spark, "dimension"))
     for delivery, belongs in _deliveries(cutoffs):
@@ -80,7 +102,11 @@ def fct_order_upsert(
     cutoffs: Sequence[str] = DEFAULT_CUTOFFS,
     store_dir: str | None = None,
 ) -> DataFrame:
-    """The order fact, one row per order, after each delivery has been upserted into it."""
+    """The order fact, one row per order, after each delivery has been upserted into it.
+
+    The latest version of an order replaces the earlier ones, so a refund takes its revenue back and
+    a resent row adds none.
+    """
     raw = Warehouse(spark, data_dir).raw(ORDERS)
     fact = OrderFactUpsert(spark, store_dir or scratch_folder(spark, "order_fact"))
     for delivery, belongs in _deliveries(cutoffs):
@@ -94,7 +120,11 @@ def daily_mart_refresh(
     cutoffs: Sequence[str] = DEFAULT_CUTOFFS,
     store_dir: str | None = None,
 ) -> DataFrame:
-    """The daily mart after each delivery has restated the days it touches."""
+    """The daily mart after each delivery has restated the days it touches.
+
+    Equals ``mart_daily_growth`` after every delivery, without counting the untouched days again.
+    ``last_delivery`` says which one last held a row of each day.
+    """
     staged = Warehouse(spark, data_dir).staged
     mart = DailyMartRefresh(spark, store_dir or scratch_folder(spark, "daily_mart"))
     for delivery, belongs in _deliveries(cutoffs):

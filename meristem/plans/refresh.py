@@ -1,7 +1,6 @@
 """Keeping the stored daily mart correct as deliveries arrive, late rows included."""
 
-from datetime import date, timedelta
-from itertools import pairwise
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +9,7 @@ from meristem.actions import concurrently
 from meristem.marts import growth
 from meristem.models.activity import activations, purchases
 from meristem.models.warehouse import Staged
-from meristem.operators.calendar import distinct_days, list_days, on_days
+from meristem.operators.calendar import day_literal, day_range, distinct_days, on_days
 from meristem.operators.rows import union_all
 from meristem.sources.datasets import DATASETS, Dataset
 from meristem.sources.stored import AppendTable, KeyedTable
@@ -25,7 +24,7 @@ class DailyMartRefresh:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.staged = {d: AppendTable(spark, f"{folder}/stg_{d.name}") for d in DATASETS}
+        self.staged = {d: AppendTable(spark, f"{folder}/{d.staged_table}") for d in DATASETS}
         self.mart = KeyedTable(spark, f"{folder}/mart_daily_growth", ["date"])
 
     def apply(self, delivered: Staged, delivery: int) -> None:
@@ -44,20 +43,21 @@ class DailyMartRefresh:
             self.staged[d].read().where(on_days(d.date, touched)) for d in DATASETS
         )
         counted = growth.contributions(Staged(customers, purchases(orders), activations(events)))
-        restated = list_days(self.spark, touched + self._new_gaps(touched))
-        days = growth.with_rates(growth.totals_by(union_all([counted, restated]), ["date"]))
+        totals = growth.totals_by(union_all([counted, self._days_to_write(touched)]), ["date"])
         last_delivery = F.when(on_days("date", touched), delivery)
-        self.mart.upsert(days.withColumn("last_delivery", last_delivery), label)
+        days = growth.with_rates(totals).withColumn("last_delivery", last_delivery)
+        self.mart.upsert(days, label)
 
     def read(self) -> DataFrame:
         """The daily mart, with the ``last_delivery`` that held a row of each day."""
         return self.mart.read().orderBy("date")
 
-    def _new_gaps(self, touched: list[date]) -> list[date]:
-        """The days without any row that the calendar gains by reaching the touched days."""
-        stored = distinct_days(self.mart.read(), "date") if self.mart.steps() else []
-        return [
-            before + timedelta(days=offset)
-            for before, after in pairwise(sorted({*stored, *touched}))
-            for offset in range(1, (after - before).days)
-        ]
+    def _days_to_write(self, touched: list[date]) -> DataFrame:
+        """The touched days, and those that the gap-free calendar gains by reaching them."""
+        first, last = None, None
+        if self.mart.steps():
+            first, last = self.mart.stored_keys().agg(F.min("date"), F.max("date")).first()
+        ends = [day for day in (first, last, *touched) if day]
+        calendar = day_range(self.spark, min(ends, default=None), max(ends, default=None))
+        is_stored = F.col("date").between(day_literal(first), day_literal(last)).eqNullSafe(True)
+        return calendar.where(on_days("date", touched) | ~is_stored)

@@ -1,7 +1,7 @@
 """Reusable checks. Each returns its violations as a table, and has a form that raises."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -58,6 +58,21 @@ def negative_rows(rows: DataFrame, column: str) -> DataFrame:
     return rows.where(as_column(column) < 0)
 
 
+def unexpected_values(rows: DataFrame, accepted: Mapping[str, Sequence[str]]) -> DataFrame:
+    """``column_name, value, row_count`` of the values outside their column's list. Null passes."""
+    strays = [
+        F.when(~as_column(name).isin(*values), as_column(name)).alias(name)
+        for name, values in accepted.items()
+    ]
+    return (
+        rows.select(*strays)
+        .unpivot([], None, "column_name", "value")
+        .where("value IS NOT NULL")
+        .groupBy("column_name", "value")
+        .agg(F.count("*").alias("row_count"))
+    )
+
+
 def orphan_keys(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
     """The child keys that no parent has, with their ``row_count``. Null is always an orphan."""
     used = children.groupBy(key).agg(F.count("*").alias("row_count"))
@@ -99,6 +114,11 @@ def require_non_negative(rows: DataFrame, column: str) -> None:
     _require_none(negative, f"{column} is below zero")
 
 
+def require_accepted_values(rows: DataFrame, accepted: Mapping[str, Sequence[str]]) -> None:
+    """Raise if a column holds a value outside its list."""
+    _require_none(unexpected_values(rows, accepted), "a value is not among the accepted ones")
+
+
 def require_known_keys(children: DataFrame, parents: DataFrame, key: str) -> None:
     """Raise if a child row has no parent."""
     _require_none(orphan_keys(children, parents, key), f"{key} has no parent row")

@@ -5,33 +5,55 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meristem.definitions import APPROVED_CHANNELS, EVENT_TYPES, MARKETING_CHANNELS, ORDER_STATUSES
 from meristem.models.star import event_fact, order_fact
 from meristem.models.warehouse import Warehouse
-from meristem.operators.rows import union_all
-from meristem.quality import checks, gate, reconciliation
-from meristem.sources.datasets import DATASETS, EVENTS, ORDERS, Dataset
+from meristem.operators.rows import optional_columns, union_all
+from meristem.quality import checks, drift, gate, reconciliation
+from meristem.sources.datasets import CUSTOMERS, DATASETS, EVENTS, ORDERS, Dataset
+
+# Countries and plans come and go, so they have no list.
+ACCEPTED_VALUES = {
+    CUSTOMERS: {"acquisition_channel": APPROVED_CHANNELS},
+    ORDERS: {"order_status": ORDER_STATUSES},
+    EVENTS: {"event_type": EVENT_TYPES, "channel": MARKETING_CHANNELS},
+}
 
 
 def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The checks that guard publishing, and which of them would stop a run."""
+    """The checks that guard publishing, and which of them would stop a run.
+
+    The three ids must be unique, every customer needs an id and a signup date, and no amount may be
+    negative. All six are counted, so that one pass shows everything there is to repair.
+    """
     data = Warehouse(spark, data_dir)
     return gate.publishing_report(data.dimension, order_fact(data.orders), event_fact(data.events))
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The key values that occur more than once in a staged table."""
+    """The key values that occur more than once in a staged table.
+
+    Such a value breaks the table's grain and multiplies rows in a join. Two null keys count as a
+    repeat.
+    """
     tables = Warehouse(spark, data_dir).staged.by_dataset()
     return _by_dataset({d: checks.repeated_keys(rows, d.key) for d, rows in tables.items()})
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of nulls in every required column of the staged tables."""
+    """The number of nulls in every required column of the staged tables.
+
+    One row per column, also if it passes. Blank text is not null.
+    """
     tables = Warehouse(spark, data_dir).staged.by_dataset()
     return _by_dataset({d: checks.null_counts(rows, d.required) for d, rows in tables.items()})
 
 
 def check_null_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The days on which a required column is null far more often than usual."""
+    """The days on which a required column is null far more often than usual.
+
+    Finds a feed that broke for a day, which the totals of ``check_not_null`` would hide.
+    """
     bursts = {
         dataset: checks.null_bursts(
             rows, dataset.date, [name for name in dataset.required if name != dataset.date]
@@ -42,13 +64,46 @@ def check_null_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_non_negative(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The orders whose amount is below zero."""
+    """The orders whose amount is below zero.
+
+    A refund is a status and not a sign, so such an amount is an error under any status.
+    """
     negative = checks.negative_rows(Warehouse(spark, data_dir).orders, "amount")
-    return negative.select("row_no", "order_id", "customer_id", "order_status", "amount")
+    place = optional_columns(negative, "row_no")
+    return negative.select(*place, "order_id", "customer_id", "order_status", "amount")
+
+
+def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The channels, statuses and event types that the business rules do not know.
+
+    A new spelling such as ``complete`` would silently drop out of revenue. One row per column and
+    value, with the number of rows that hold it.
+    """
+    tables = Warehouse(spark, data_dir).staged.by_dataset()
+    return _by_dataset(
+        {d: checks.unexpected_values(rows, ACCEPTED_VALUES[d]) for d, rows in tables.items()}
+    )
+
+
+def check_category_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the mix of each category moves from one month to the next.
+
+    A jump shows a change in tracking or in the business, even if every single value is valid.
+    ``drift`` runs from 0 for the same mix to 1 for entirely different values.
+    """
+    shifts = {
+        dataset: drift.category_drift(rows, dataset.date, dataset.lower_case + dataset.upper_case)
+        for dataset, rows in Warehouse(spark, data_dir).staged.by_dataset().items()
+    }
+    return _by_dataset(shifts)
 
 
 def check_references(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customer ids that events or orders use but the customer source lacks."""
+    """The customer ids that events or orders use but the customer source lacks.
+
+    These orphans count in the daily mart but in no channel or cohort. Rows without a customer id
+    form one row per source.
+    """
     data = Warehouse(spark, data_dir)
     facts = {EVENTS: data.events, ORDERS: data.orders}
     return _by_dataset(
@@ -57,37 +112,69 @@ def check_references(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_readable(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw dates and amounts that staging cannot read, for repair at the source."""
+    """The raw dates and amounts that staging cannot read, for repair at the source.
+
+    One row per column and distinct value, exactly as it was sent, with the number of rows that hold
+    it.
+    """
     data = Warehouse(spark, data_dir)
     return _by_dataset({d: checks.unreadable_values(data.raw(d), d) for d in DATASETS})
 
 
 def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Why the daily mart and the channel mart report different revenue, month by month."""
+    """Why the daily mart and the channel mart report different revenue, month by month.
+
+    Recognized revenue is split into that of unknown customers, of customers without a channel, and
+    the rest, which is all that the channel mart sees.
+    """
     data = Warehouse(spark, data_dir)
     return reconciliation.reconcile_revenue(data.dimension, data.orders)
 
 
 def signup_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customers whose signup record disagrees with their events or follows their first order."""
+    """Customers whose signup record disagrees with their events or follows their first order.
+
+    One row per customer and ``issue``: ``no_signup_event``, ``date_differs``, ``channel_differs``
+    or ``order_before_signup``. Each puts the customer's cohort or channel in doubt.
+    """
     data = Warehouse(spark, data_dir)
     return reconciliation.reconcile_signups(data.dimension, data.orders, data.events)
 
 
+def channel_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the recorded acquisition channel is that of the first marketing touch.
+
+    Every channel report trusts the customer record. This shows which channels introduce the
+    customers that others are credited with.
+    """
+    data = Warehouse(spark, data_dir)
+    return reconciliation.reconcile_channels(data.dimension, data.events)
+
+
 def order_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How resent and corrected orders end up, and by how much they overstate the marts."""
+    """How resent and corrected orders end up, and by how much they overstate the marts.
+
+    One row per pair of first and final status, such as completed and then refunded.
+    """
     return reconciliation.reconcile_order_versions(Warehouse(spark, data_dir).orders)
 
 
 def orphan_id_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For orphan ids that differ from one customer's only in case or padding: that customer."""
+    """For orphan ids that differ from one customer's only in case or padding: that customer.
+
+    A list of suggestions for the owner of the source; no report applies them.
+    """
     data = Warehouse(spark, data_dir)
     facts = data.events.select("customer_id").union(data.orders.select("customer_id"))
     return reconciliation.suggest_customer_ids(facts, data.customers)
 
 
 def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How late each source delivers, and so what a date watermark would miss."""
+    """How late each source delivers, and so what a date watermark would miss.
+
+    One row per source and number of days between a row's date and its arrival. ``cumulative_share``
+    says how complete a day is after waiting that long.
+    """
     return reconciliation.arrival_lags(Warehouse(spark, data_dir).staged)
 
 

@@ -7,11 +7,12 @@ from meristem.definitions import SIGNUP
 from meristem.functions.dates import month_label
 from meristem.functions.measures import money_total, or_zero, ratio
 from meristem.functions.text import fold_case, strip
-from meristem.models.activity import identified, purchases
+from meristem.models.activity import cohort_members, identified, purchases, touches
 from meristem.models.star import order_fact
 from meristem.models.warehouse import Staged
 from meristem.operators.rows import union_all
 from meristem.quality.checks import orphan_keys
+from meristem.sources.datasets import require_delivery_columns
 
 
 def reconcile_revenue(dimension: DataFrame, orders: DataFrame) -> DataFrame:
@@ -69,12 +70,31 @@ def reconcile_signups(dimension: DataFrame, orders: DataFrame, events: DataFrame
     )
 
 
+def reconcile_channels(dimension: DataFrame, events: DataFrame) -> DataFrame:
+    """Count customers by their recorded acquisition channel and the channel of their first touch.
+
+    ``first_touch_channel`` is null if no touch is dated up to the signup; of several on the first
+    day, the least counts. ``share`` adds up to 1 within each recorded channel.
+    """
+    first = F.min(F.struct("event_date", "channel")).alias("touch")
+    introduced_by = F.when(F.expr("touch.event_date <= signup_date"), F.col("touch.channel"))
+    recorded = F.sum("customers").over(Window.partitionBy("acquisition_channel"))
+    return (
+        cohort_members(dimension)
+        .join(touches(events).groupBy("customer_id").agg(first), "customer_id", "left")
+        .groupBy("acquisition_channel", introduced_by.alias("first_touch_channel"))
+        .agg(F.count("*").alias("customers"))
+        .withColumn("share", ratio("customers", recorded))
+    )
+
+
 def reconcile_order_versions(orders: DataFrame) -> DataFrame:
     """What the orders that were sent more than once do to revenue, by first and final status.
 
     The marts add up every completed row. ``overstated_revenue`` is what they show beyond the
     final version of each order, which is all that the upserted fact keeps.
     """
+    require_delivery_columns(orders.columns, "row_no", "received_at")
     delay = F.datediff(F.max("received_at").cast("date"), F.min("received_at").cast("date"))
     revenue = F.col("recognized_revenue")
     overstated = money_total(revenue) - or_zero(F.max_by(revenue, "row_no"))
@@ -122,6 +142,8 @@ def suggest_customer_ids(facts: DataFrame, customers: DataFrame) -> DataFrame:
 
 def arrival_lags(staged: Staged) -> DataFrame:
     """Per source, how many rows arrived how many days after their date, with a running share."""
+    for rows in staged:
+        require_delivery_columns(rows.columns, "received_at")
     lags = union_all(
         rows.where(F.col(dataset.date).isNotNull()).select(
             F.lit(dataset.name).alias("dataset"),

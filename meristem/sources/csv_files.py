@@ -1,5 +1,6 @@
 """Headed CSV files as sources and as published tables."""
 
+import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -13,6 +14,11 @@ from meristem.functions.parsing import as_iso_text
 from meristem.sources import folders
 from meristem.sources.datasets import DELIVERY_COLUMNS, Dataset
 
+log = logging.getLogger(__name__)
+
+# A file above this size is worth splitting over several tasks.
+LARGE_FILE_BYTES = 256 * 2**20
+
 # Columns that the source reader adds: where a record stood, and whether it had surplus fields.
 FILE_POSITION = "_file_position"
 OVERLONG = "_overlong"
@@ -36,13 +42,13 @@ _PUBLISHED = {
 class CsvOptions:
     """How source files are written.
 
-    A file whose fields may hold line breaks has to be read by one task. Deliver such a source as
-    a folder of files, or turn ``quoted_line_breaks`` off to let Spark split large files.
+    Spark can split a file only if none of its fields holds a line break. ``quoted_line_breaks``
+    says whether any may. If it is None, a source with large files is scanned once to find out.
 
     ``date_format`` is a Spark pattern such as ``MM/dd/yyyy``, for sources without ISO dates.
     """
 
-    quoted_line_breaks: bool = True
+    quoted_line_breaks: bool | None = None
     null_words: tuple[str, ...] = csv_text.NULL_WORDS
     date_format: str | None = None
 
@@ -55,7 +61,10 @@ def read_csv_source(
     Fails if a required column is missing; extra columns stay. Short records are filled with
     nulls. Records with surplus fields are flagged, so that staging sets them aside.
     """
-    reader = spark.read.options(**_SOURCE, multiLine=options.quoted_line_breaks)
+    whole_files = options.quoted_line_breaks
+    if whole_files is None:
+        whole_files = not _is_worth_splitting(spark, path)
+    reader = spark.read.options(**_SOURCE, multiLine=whole_files)
     header = reader.csv(path).columns
     dataset.require_columns(map(_column_name, header))
     position = F.struct(
@@ -79,7 +88,7 @@ def stream_csv_source(
     rows = (
         folders.arriving_files(spark, max_batch_bytes)
         .schema(_text_schema(header))
-        .options(**_SOURCE, multiLine=options.quoted_line_breaks)
+        .options(**_SOURCE, multiLine=options.quoted_line_breaks is not False)
         .csv(folder, columnNameOfCorruptRecord=_RAGGED_RECORD)
     )
     return rows.select(*_source_columns(header, dataset, options))
@@ -106,6 +115,17 @@ def require_replaceable(spark: SparkSession, folder: str) -> None:
             raise FileExistsError(f"{folder} holds {name}, which is not part of a published table")
 
 
+def _is_worth_splitting(spark: SparkSession, path: str) -> bool:
+    """Whether the source has a large file, and every line of it is a whole record."""
+    lines = spark.read.text(path)
+    if lines.where(F.col("_metadata.file_size") > LARGE_FILE_BYTES).isEmpty():
+        return False
+    if lines.where(csv_text.leaves_quote_open(F.col("value"))).isEmpty():
+        return True
+    log.warning("%s has line breaks inside fields, so its large files cannot be split", path)
+    return False
+
+
 def _text_schema(header: list[str]) -> StructType:
     return StructType([StructField(name, StringType()) for name in [*header, _RAGGED_RECORD]])
 

@@ -11,6 +11,13 @@ class MissingColumnsError(ValueError):
     """A source lacks columns that its dataset requires."""
 
 
+def require_delivery_columns(present: Iterable[str], *needed: str) -> None:
+    """Fail if a job needs to know the order or arrival of rows, and its source does not say."""
+    absent = sorted(set(needed).difference(present))
+    if absent:
+        raise MissingColumnsError(f"this job needs sources with {' and '.join(absent)}")
+
+
 @dataclass(frozen=True)
 class Dataset:
     """A source: its required columns and the part that each plays in staging."""
@@ -29,6 +36,11 @@ class Dataset:
         """The name of the Parquet table that holds the source as delivered."""
         return f"raw_{self.name}"
 
+    @property
+    def staged_table(self) -> str:
+        """The name under which the staged rows are stored and offered to SQL."""
+        return f"stg_{self.name}"
+
     def require_columns(self, present: Iterable[str]) -> None:
         """Fail, naming every required column that is absent. Names compare exactly."""
         absent = sorted(set(self.required).difference(present))

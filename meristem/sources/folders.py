@@ -56,9 +56,19 @@ def working_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
         file_system.delete(location, True)
 
 
+def write_new(rows: DataFrame, path: str) -> None:
+    """Write rows as Parquet to a path that does not exist yet; see :func:`is_finished`."""
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
+
+
+def is_finished(spark: SparkSession, path: str) -> bool:
+    """Whether a write to the path has run to its end."""
+    return exists(spark, f"{path}/_SUCCESS")
+
+
 def save(rows: DataFrame, path: str) -> DataFrame:
-    """Write rows as Parquet to a path that does not exist yet, and return them as stored."""
-    rows.write.parquet(path)
+    """As :func:`write_new`, returning the rows as stored."""
+    write_new(rows, path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

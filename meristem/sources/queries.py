@@ -8,19 +8,32 @@ from meristem.sources.tables import read_table
 
 
 def csv_source_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each delivered file has the columns that its dataset requires."""
+    """Whether each delivered file has the columns that its dataset requires.
+
+    One row per file, so that a sender hears of a wrong layout before anything is loaded. ``status``
+    is ``ok``, ``unknown_dataset`` or ``missing_columns``, the last with the absent names. Names
+    must match exactly; their order and any extra columns do not matter.
+    """
     return landing.validate_files(read_table(spark, data_dir, "landing_files"))
 
 
 def csv_source_load(
     spark: SparkSession, data_dir: str, quarantine_dir: str | None = None
 ) -> DataFrame:
-    """The records of the delivered files. Invalid files and overlong records are quarantined."""
+    """The records of the delivered files. Invalid files and overlong records are quarantined.
+
+    Values stay text, and ``file_id`` and ``record_no`` lead from each record back to its place in a
+    file. Columns of the other datasets are null. Nothing is deduplicated, so a file that was sent
+    twice loads twice.
+    """
     files = read_table(spark, data_dir, "landing_files")
     set_aside(landing.rejections(files), "landing_files", quarantine_dir)
     return landing.load_records(files)
 
 
 def resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The delivered files that repeat an earlier one exactly."""
+    """The delivered files that repeat an earlier one exactly.
+
+    Each comes with the ``original_file_id``. Use it to hold back resends before they are loaded.
+    """
     return landing.find_resent(read_table(spark, data_dir, "landing_files"))

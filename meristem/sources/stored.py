@@ -15,6 +15,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from meristem.actions import persisted
 from meristem.sources import folders
@@ -37,13 +38,14 @@ class _SteppedTable:
         self.spark = spark
         self.path = path
         self._finished: dict[str, Step] = {}
+        self._last_written: dict[str, StructType] = {}
 
     def steps(self) -> list[Step]:
         """The finished writes, oldest first."""
         names = folders.entries(self.spark, self.path)
         for name in set(names).difference(self._finished):
             parts, path = _STEP_FOLDER.fullmatch(name), f"{self.path}/{name}"
-            if parts and folders.exists(self.spark, f"{path}/_SUCCESS"):
+            if parts and folders.is_finished(self.spark, path):
                 is_whole = parts["kind"] == "whole"
                 self._finished[name] = Step(int(parts["number"]), is_whole, parts["label"], path)
         return sorted(self._finished[name] for name in names if name in self._finished)
@@ -56,16 +58,20 @@ class _SteppedTable:
         return max((step.number for step in self.steps()), default=0) + 1
 
     def _write(self, rows: DataFrame, number: int, label: str, is_whole: bool = False) -> None:
-        name = f"{number:08d}-{'whole' if is_whole else 'part'}-{label}-{uuid.uuid4().hex[:12]}"
         if not re.fullmatch(r"\w+", label):
             raise ValueError(f"a label holds letters, digits and underscores only, not {label!r}")
-        marked = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        marked.parquet(f"{self.path}/{name}")
+        kind = "whole" if is_whole else "part"
+        path = f"{self.path}/{number:08d}-{kind}-{label}-{uuid.uuid4().hex[:12]}"
+        folders.write_new(rows, path)
+        self._last_written = {path: rows.schema}
 
     def _scan(self, steps: Sequence[Step]) -> DataFrame:
         if not steps:
             raise FileNotFoundError(f"nothing has been stored in {self.path}")
-        return self.spark.read.parquet(*(step.path for step in steps))
+        # Without a schema, Spark runs a job to find it.
+        schema = self._last_written.get(steps[-1].path)
+        reader = self.spark.read.schema(schema) if schema else self.spark.read
+        return reader.parquet(*(step.path for step in steps))
 
 
 class AppendTable(_SteppedTable):
@@ -120,6 +126,10 @@ class KeyedTable(_SteppedTable):
             changes = changes.withColumn("_age", F.rank().over(newest_first)).where("_age = 1")
         return unchanged.unionByName(changes.drop(_STEP_COLUMN, "_age"))
 
+    def stored_keys(self) -> DataFrame:
+        """Every key at least once. Keys never leave the table, so this needs no join."""
+        return self._scan(self._live_steps()).select(*self.keys)
+
     def upsert(self, changes: DataFrame, label: str) -> None:
         """Insert or replace the keys of ``changes``, unless this label has been applied."""
         if self.has(label):

@@ -7,14 +7,19 @@ from meristem.sources.csv_files import read_csv_source
 from meristem.sources.datasets import Dataset
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where a data folder keeps a Parquet table, as a file or as a folder of files."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<name>.parquet``, which may be a file or a folder."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    """Read a Parquet table of a data folder."""
+    return spark.read.parquet(table_path(data_dir, name))
 
 
 def read_source(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFrame:
     """Read a source as delivered: ``raw_<name>.parquet`` or, failing that, ``<name>.csv``."""
-    if folders.exists(spark, f"{data_dir}/{dataset.raw_table}.parquet"):
+    if folders.exists(spark, table_path(data_dir, dataset.raw_table)):
         return read_table(spark, data_dir, dataset.raw_table)
     csv_path = f"{data_dir}/{dataset.name}.csv"
     if folders.exists(spark, csv_path):

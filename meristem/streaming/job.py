@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from meristem.sources.stored import AppendTable, KeyedTable
+
 # No job drops late rows, so state has no watermark to expire by and belongs on disk.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -69,6 +71,7 @@ class AggregatingJob(StreamJob):
     """A job that keeps an aggregate in Spark's state store, and its output in one ``table``."""
 
     output_mode = "update"
+    table: AppendTable | KeyedTable
 
     def take(self, batch: DataFrame, label: str) -> None:
         if self.table.has(label):

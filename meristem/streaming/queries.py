@@ -17,7 +17,11 @@ from meristem.streaming.job import StreamJob
 def stream_daily_growth(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """The daily growth measures, for the dates that have rows."""
+    """The daily growth measures, for the dates that have rows.
+
+    Gives the figures of the daily mart. An id counts once per day even if its copies come in
+    different micro-batches, and a late row revises its day.
+    """
     job = growth.DailyGrowth(spark, _folder(spark, store_dir))
     return _catch_up(job, data_dir, *DATASETS)
 
@@ -25,7 +29,11 @@ def stream_daily_growth(
 def stream_daily_activations(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """Daily activation counts that are final after three days, and the rows that came later."""
+    """Daily activation counts that are final after three days, and the rows that came later.
+
+    For readers who need a number that stops changing. An activation that arrives more than three
+    days after its date goes to a side table and counts only in ``late_rows``.
+    """
     job = growth.DailyActivations(spark, _folder(spark, store_dir))
     return _catch_up(job, data_dir, EVENTS)
 
@@ -33,7 +41,11 @@ def stream_daily_activations(
 def stream_event_dedup(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """Each marketing event once, although the source redelivers events."""
+    """Each marketing event once, although the source redelivers events.
+
+    Copies agree in all five staged columns and may differ in arrival. Different events that share
+    an id all pass.
+    """
     job = events.EventDeduplication(spark, _folder(spark, store_dir))
     return _catch_up(job, data_dir, EVENTS)
 
@@ -41,7 +53,10 @@ def stream_event_dedup(
 def stream_weekly_reach(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """A sliding seven-day count of the customers that each marketing channel reaches."""
+    """A sliding seven-day count of the customers that each marketing channel reaches.
+
+    One row per channel and ``last_day`` of a window that holds an event. The counts are exact.
+    """
     job = events.ChannelReach(spark, _folder(spark, store_dir))
     return _catch_up(job, data_dir, EVENTS)
 
@@ -49,7 +64,10 @@ def stream_weekly_reach(
 def stream_engagement_spells(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """Each customer's spells of engagement, which end after two quiet weeks."""
+    """Each customer's spells of engagement, which end after two quiet weeks.
+
+    One row per spell, the open ones included. A late event can extend a spell or join two.
+    """
     job = events.EngagementSpells(spark, _folder(spark, store_dir))
     return _catch_up(job, data_dir, EVENTS)
 
@@ -57,7 +75,11 @@ def stream_engagement_spells(
 def stream_channel_revenue(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """Daily revenue per acquisition channel."""
+    """Daily revenue per acquisition channel.
+
+    Orders are looked up in the customer dimension as they arrive. Unknown buyers share the null
+    channel, so each day adds up to the revenue of the daily mart.
+    """
     dimension = Warehouse(spark, data_dir).dimension
     job = orders.ChannelRevenue(spark, _folder(spark, store_dir), dimension)
     return _catch_up(job, data_dir, ORDERS)
@@ -66,7 +88,11 @@ def stream_channel_revenue(
 def stream_customer_purchases(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """Each buyer's purchase state, including when they became a repeat purchaser."""
+    """Each buyer's purchase state, including when they became a repeat purchaser.
+
+    One row per buyer, for triggering lifecycle messages. A late order corrects the dates of the
+    first, second and last purchase.
+    """
     job = orders.CustomerPurchases(spark, _folder(spark, store_dir))
     return _catch_up(job, data_dir, ORDERS)
 
@@ -74,7 +100,11 @@ def stream_customer_purchases(
 def stream_orders_after_activation(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """The purchases made within a week of an activation."""
+    """The purchases made within a week of an activation.
+
+    One row per completed order row and activation day of its buyer, whichever of the two arrives
+    first.
+    """
     job = orders.OrdersAfterActivation(spark, _folder(spark, store_dir))
     return _catch_up(job, data_dir, ORDERS, EVENTS)
 
@@ -82,7 +112,11 @@ def stream_orders_after_activation(
 def stream_quality_monitor(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """How many order rows were accepted or quarantined for which reason, per day of arrival."""
+    """How many order rows were accepted or quarantined for which reason, per day of arrival.
+
+    A row gets the first outcome that applies: ``unreadable``, ``missing_value``,
+    ``negative_amount``, ``unknown_customer``, or else ``accepted``.
+    """
     customers = Warehouse(spark, data_dir).customers
     job = orders.OrderQualityMonitor(spark, _folder(spark, store_dir), customers)
     return _catch_up(job, data_dir, ORDERS)

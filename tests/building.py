@@ -95,7 +95,7 @@ def awkward_tables(seed: int, size: int = 1) -> dict[str, list[dict]]:
 
     def order_row():
         day, arrival = dated()
-        status = category(["completed"] * 5 + ["refunded", "cancelled"])
+        status = category(["completed"] * 5 + ["refunded", "failed"])
         amount = mostly(dice.choice(["10", "10.0", "19.99", "250.5"]), [None, "0", "-35.25"], 0.2)
         order_id = mostly(f"o{dice.randrange(900 * size)}")
         return order_id, customer(), day, status, mostly(amount, bad_amounts, 0.03), arrival

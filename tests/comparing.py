@@ -1,5 +1,7 @@
 """Comparing Spark results with DuckDB and with each other."""
 
+import contextlib
+import io
 import math
 from pathlib import Path
 
@@ -48,6 +50,13 @@ def sorted_rows(result: DataFrame, *columns: str) -> list[tuple]:
     return sorted(rows(result, *columns), key=lambda row: [(v is not None, v) for v in row])
 
 
+def explained(result: DataFrame) -> str:
+    """The physical plan as text."""
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        result.explain()
+    return printed.getvalue()
+
+
 def _layout(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).removeprefix("large_")) for field in table.schema]
 

@@ -16,6 +16,7 @@ pytest.register_assert_rewrite("tests.comparing")
 def spark(tmp_path_factory):
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.ui.retainedExecutions": "5",
         "spark.ui.enabled": "false",
@@ -70,3 +71,8 @@ def awkward_dir(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     return write_folder(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(scope="session")
+def data_dirs(sample_dir, large_dir, awkward_dir, empty_dir) -> dict[str, str]:
+    return {"sample": sample_dir, "large": large_dir, "awkward": awkward_dir, "empty": empty_dir}

@@ -1,20 +1,86 @@
 """Every exact query equals its independent DuckDB statement."""
 
+from datetime import datetime
+
 import pytest
 
 from meristem import crosscheck
 from meristem.catalog import all_queries
-from tests.comparing import assert_matches_sql
+from meristem.operators import skew
+from meristem.sources.datasets import CUSTOMERS, EVENTS, ORDERS
+from tests.building import raw_rows, write_folder
+from tests.comparing import assert_same_table, run_sql
+from tests.running import side_by_side
 
 QUERIES = all_queries()
 EXACT = sorted(QUERIES.keys() & crosscheck.load_statements().keys())
 
+# The awkward tables are also read as on a cluster that is far from UTC.
+AWKWARD_SETTINGS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.session.timeZone": "Pacific/Chatham",
+}
+
+
+@pytest.fixture(scope="module")
+def result(request, spark, data_dirs):
+    def run(session, name, tables):
+        if tables == "awkward":
+            for key, value in AWKWARD_SETTINGS.items():
+                session.conf.set(key, value)
+        return QUERIES[name](session, data_dirs[tables]).toArrow()
+
+    return side_by_side(request, spark, run)
+
+
+@pytest.fixture(scope="module")
+def salted_result(request, spark, awkward_dir):
+    def run(session, name):
+        return QUERIES[name](session, awkward_dir).toArrow()
+
+    with pytest.MonkeyPatch.context() as patched:
+        patched.setattr(skew, "HOT_KEY_ROWS", 3)
+        patched.setattr(skew, "MAX_BROADCAST_ROWS", 0)
+        return side_by_side(request, spark, run)
+
+
+@pytest.fixture(scope="module")
+def mistyped_dir(tmp_path_factory) -> str:
+    """Made-up rows in which two mistyped years stretch the calendar over three centuries."""
+    arrivals = {
+        "2025-06-01": datetime(2025, 6, 1),
+        "1925-06-01": datetime(2025, 10, 15),
+        "2205-06-01": datetime(2025, 12, 15),
+    }
+    tables = {
+        "raw_customers": raw_rows(CUSTOMERS, [("c", "2025-06-01", "organic")]),
+        "raw_orders": raw_rows(
+            ORDERS, [(day, "c", day, "completed", "5", at) for day, at in arrivals.items()]
+        ),
+        "raw_marketing_events": raw_rows(EVENTS, [("e", "c", "2025-06-02", "activation")]),
+    }
+    return write_folder(tmp_path_factory.mktemp("mistyped"), tables)
+
+
+@pytest.fixture(scope="module")
+def mistyped_result(request, spark, mistyped_dir):
+    def run(session, name):
+        return QUERIES[name](session, mistyped_dir).toArrow()
+
+    return side_by_side(request, spark, run)
+
 
 @pytest.mark.parametrize("name", EXACT)
-@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
-def test_query_equals_its_statement(spark, request, tables, name):
-    data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(QUERIES[name](spark, data_dir), name, data_dir)
+@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
+def test_query_equals_its_statement(result, data_dirs, tables, name):
+    assert_same_table(result(name, tables), run_sql(crosscheck.statement(name), data_dirs[tables]))
+
+
+@pytest.mark.parametrize("name", sorted(QUERIES.keys() - EXACT))
+@pytest.mark.parametrize("tables", ["empty"])
+def test_estimates_of_empty_tables_are_empty(result, tables, name):
+    expected_rows = 4 * 28 if name == "daily_revenue_forecast" else 0
+    assert result(name, tables).num_rows == expected_rows
 
 
 @pytest.mark.parametrize(
@@ -30,11 +96,20 @@ def test_query_equals_its_statement(spark, request, tables, name):
         "stream_quality_monitor",
     ],
 )
-def test_salting_hot_keys_changes_no_result(spark, awkward_dir, small_keys_are_hot, name):
-    assert_matches_sql(QUERIES[name](spark, awkward_dir), name, awkward_dir)
+def test_salting_hot_keys_changes_no_result(salted_result, awkward_dir, name):
+    assert_same_table(salted_result(name), run_sql(crosscheck.statement(name), awkward_dir))
 
 
-@pytest.mark.parametrize("name", sorted(QUERIES.keys() - EXACT))
-def test_estimates_of_empty_tables_are_empty(spark, empty_dir, name):
-    expected_rows = 4 * 28 if name == "daily_revenue_forecast" else 0
-    assert len(QUERIES[name](spark, empty_dir).collect()) == expected_rows
+@pytest.mark.parametrize(
+    "name",
+    [
+        "daily_mart_refresh",
+        "deferred_revenue_schedule",
+        "growth_accounting",
+        "mart_daily_growth",
+        "revenue_movements",
+        "rolling_active_customers",
+    ],
+)
+def test_a_mistyped_year_only_lengthens_the_calendar(mistyped_result, mistyped_dir, name):
+    assert_same_table(mistyped_result(name), run_sql(crosscheck.statement(name), mistyped_dir))

@@ -6,7 +6,15 @@ from datetime import date, datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from meristem.analytics import attribution, markov, plan_changes, queries, retention, trends
+from meristem.analytics import (
+    attribution,
+    billing,
+    markov,
+    plan_changes,
+    queries,
+    retention,
+    trends,
+)
 from tests.building import staged
 from tests.comparing import assert_matches_sql, rows, select, sorted_rows
 
@@ -101,6 +109,42 @@ def test_a_touch_counts_for_30_days_and_ties_go_to_the_last_arrival(spark):
     ]
 
 
+def test_a_path_ends_at_the_first_purchase_and_merges_repeats(spark):
+    touched = {"01-01": "old", "02-01": "ad", "02-02": "ad", "02-03": "mail", "02-04": "ad"}
+    touched |= {"02-05": "late"}
+    purchases = [("c", "2024-02-04"), ("c", "2024-02-09"), ("untouched", "2024-02-04")]
+    data = staged(
+        spark,
+        orders=[("o", who, day, "completed", "3") for who, day in purchases],
+        events=[("e", "c", f"2024-{day}", None, channel) for day, channel in touched.items()],
+    )
+    assert sorted_rows(attribution.first_purchase_paths(data.orders, data.events)) == [
+        ("", 1, 0, 3),
+        ("ad > mail > ad", 1, 4, 3),
+    ]
+
+
+def test_a_purchase_is_earned_day_by_day_until_nothing_is_deferred(spark):
+    data = staged(spark, orders=[("o", "c", "2024-01-22", "completed", "90")])
+    assert sorted_rows(billing.revenue_schedule(data.orders)) == [
+        ("2024-01", 90, 30, 60),
+        ("2024-02", 0, 60, 0),
+    ]
+
+
+def test_a_failed_payment_is_judged_only_once_its_period_is_over(spark):
+    history = [
+        *[("quick", "01", "failed")] * 2,
+        ("quick", "06", "completed"),
+        ("slow", "01", "failed"),
+        ("slow", "07", "completed"),
+        ("recent", "03", "failed"),
+    ]
+    orders = [("o", who, f"2024-01-{day}", status) for who, day, status in history]
+    recovery = billing.payment_recovery(staged(spark, orders=orders).orders, within_days=5)
+    assert rows(recovery) == [("2024-01", 2, 1, 0.5, 5)]
+
+
 def test_a_value_exactly_on_the_limit_is_no_anomaly(spark):
     # Mean 1 and standard deviation 2/3, so the limit is exactly 3.
     baseline = [0] * 6 + [2] * 6 + [1] * 16

@@ -174,8 +174,11 @@ def test_metrics_and_questions_run_on_plain_csv_sources(spark, tmp_path, capsys)
     data_dir = sources(tmp_path)
     assert cli.main(["metric", data_dir, "revenue_by_channel", "overall", "--channel=organic"]) == 0
     assert "|15.00  |15.0 " in capsys.readouterr().out
-    assert cli.main(["ask", data_dir, "What is our activation rate?"]) == 0
+    kept_model = f"--model-dir={tmp_path / 'model'}"
+    assert cli.main(["ask", data_dir, "What is our activation rate?", kept_model]) == 0
     assert "|2      |1          |0.5 " in capsys.readouterr().out
+    assert cli.main(["ask", data_dir, "How many customers came from referrals?", kept_model]) == 0
+    assert "customers_by_channel, grouped by overall, for referral" in capsys.readouterr().out
     assert cli.main(["metric", data_dir, "revenue_by_channel", "signup_month"]) == 1
     assert "unsupported_grouping" in capsys.readouterr().err
 
@@ -186,3 +189,31 @@ def test_queries_are_listed_and_published_by_name(spark, tmp_path, capsys):
     output = tmp_path / "out"
     assert cli.main(["query", "events_by_type", sources(tmp_path), f"--output-dir={output}"]) == 0
     assert len(contents(output)["events_by_type"]) == 2
+
+
+def test_query_options_are_described_read_and_checked(spark, tmp_path, capsys):
+    assert cli.main(["describe", "paying_spells"]) == 0
+    assert "max_gap_days" in capsys.readouterr().out
+    output = tmp_path / "out"
+    command = ["query", "paying_spells", sources(tmp_path), f"--output-dir={output}"]
+    assert cli.main([*command, "--set", "max_gap_days=1"]) == 0
+    assert len(contents(output)["paying_spells"]) == 3
+    for setting in ("max_gap_days=soon", "data_dir=elsewhere"):
+        assert cli.main([*command, "--set", setting]) == 1
+        assert "max_gap_days" in capsys.readouterr().err
+
+
+def test_checks_and_sql_run_on_plain_csv_sources(spark, tmp_path, capsys):
+    data_dir = sources(tmp_path, orders=["o9,bob,2024-01-05,cancelled,-3,"])
+    assert cli.main(["check", data_dir]) == 1
+    assert "amount_non_negative failed for 1 rows" in capsys.readouterr().err
+    assert cli.main(["query", "check_non_negative", data_dir]) == 0
+    assert "|o9 " in capsys.readouterr().out
+    assert cli.main(["sql", data_dir, "SELECT sum(amount) FROM stg_orders"]) == 0
+    assert "|13.00 " in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("name", ["customer_plan_history", "late_arrival_profile"])
+def test_a_report_on_arrivals_says_what_plain_sources_lack(spark, tmp_path, capsys, name):
+    assert cli.main(["query", name, sources(tmp_path)]) == 1
+    assert "needs sources with received_at" in capsys.readouterr().err

@@ -11,6 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import functions as F
 
 from meristem.functions.csv_text import NULL_WORDS
 from meristem.models.staging import stage, unreadable_rows
@@ -110,6 +111,24 @@ def test_a_source_binds_by_name(spark, tmp_path, line_end, quoted_line_breaks):
     assert rows(rejected, "order_id", "reason") == [("o3", "overlong_record")]
 
 
+@pytest.mark.parametrize(
+    ("plan", "is_split"),
+    [("pro", True), ('"say ""hi"", then"', True), ('5" disk', True), ('"two\nlines"', False)],
+)
+def test_a_large_file_is_split_unless_a_field_holds_a_line_break(
+    spark, configure, monkeypatch, tmp_path, plan, is_split
+):
+    monkeypatch.setattr("meristem.sources.csv_files.LARGE_FILE_BYTES", 1_000)
+    configure({"spark.sql.files.maxPartitionBytes": "900", "spark.sql.files.openCostInBytes": "0"})
+    text = "\n".join([HEADER, *(f"c{n},,,,basic" for n in range(200)), f"last,,,,{plan}"])
+    (tmp_path / "customers.csv").write_text(text)
+    source = read_csv_source(spark, str(tmp_path / "customers.csv"), CUSTOMERS)
+    loaded = rows(source.withColumn("task", F.spark_partition_id()), "plan", "task")
+    expected = [record["plan"] for record in csv.DictReader(io.StringIO(text))]
+    assert sorted(value for value, _ in loaded) == sorted(expected)
+    assert (len({task for _, task in loaded}) > 1) == is_split
+
+
 def test_null_words_can_be_narrowed(spark, tmp_path):
     (tmp_path / "customers.csv").write_text(f"{HEADER}\nc,,,NA,\n")
     source = read_csv_source(spark, str(tmp_path), CUSTOMERS, CsvOptions(null_words=("",)))

@@ -10,10 +10,11 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from meristem.learning import forecast, predictions, queries, segments, uplift
+from meristem.learning import forecast, nowcast, predictions, queries, segments, uplift
 from meristem.models.warehouse import Warehouse
 from tests.building import staged
 from tests.comparing import rows, select, sorted_rows
+from tests.running import side_by_side
 
 AS_OF = date(2025, 9, 30)
 OUTCOMES = {
@@ -49,54 +50,81 @@ def area_under_curve(scores: pd.Series, outcomes: pd.Series) -> float:
     return (scores.rank()[outcomes].sum() - positives * (positives + 1) / 2) / positives / negatives
 
 
+@pytest.fixture(scope="module")
+def prediction(request, spark, data_dirs):
+    def fit(session, name, tables):
+        return getattr(queries, name)(session, data_dirs[tables])
+
+    return side_by_side(request, spark, fit)
+
+
+@pytest.fixture(scope="module")
+def blind_prediction(request, spark, sample_dir):
+    """Each prediction from sources that lack everything it must not see."""
+
+    def fit(session, name):
+        data = Warehouse(session, sample_dir)
+        if name == "conversion_propensity":
+            signups = data.dimension.select("customer_id", "signup_date")
+            events = data.events.join(signups, "customer_id").where("event_date <= signup_date + 6")
+            periods = date(2025, 4, 30), (date(2025, 7, 1), date(2025, 10, 31))
+            return predictions.conversion_chances(data.dimension, data.orders, events, *periods)
+        orders = data.orders.where(F.col("order_date") <= AS_OF)
+        events = data.events.where(F.col("event_date") <= AS_OF)
+        if name == "churn_prediction":
+            return predictions.churn_risks(data.dimension, orders, events, AS_OF)
+        return predictions.expected_values(data.dimension, orders, events, AS_OF)
+
+    return side_by_side(request, spark, fit)
+
+
 @pytest.mark.parametrize("name", OUTCOMES)
-@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
-def test_the_right_customers_get_a_prediction_and_their_outcome(spark, request, tables, name):
-    data_dir = request.getfixturevalue(tables)
-    predicted = rows(getattr(queries, name)(spark, data_dir))
-    expected = [tuple(row.values()) for row in select(OUTCOMES[name], data_dir)]
+@pytest.mark.parametrize("tables", ["sample", "awkward"])
+def test_the_right_customers_get_a_prediction_and_outcome(prediction, data_dirs, tables, name):
+    predicted = rows(prediction(name, tables))
+    expected = [tuple(row.values()) for row in select(OUTCOMES[name], data_dirs[tables])]
     assert sorted((row[0], row[-1]) for row in predicted) == sorted(expected)
     ceiling = 1e9 if name == "customer_value_prediction" else 1
     assert all(0 <= row[-2] <= ceiling for row in predicted)
 
 
-def test_conversion_scores_rank_later_signups(spark, sample_dir):
-    scored = frame(queries.conversion_propensity(spark, sample_dir))
+@pytest.mark.parametrize(("name", "tables"), [("conversion_propensity", "sample")])
+def test_conversion_scores_rank_later_signups(prediction, name, tables):
+    scored = frame(prediction(name, tables))
     assert area_under_curve(scored.score, scored.converted) > 0.72
 
 
-def test_churn_scores_rank_later_churn(spark, sample_dir):
-    scored = frame(queries.churn_prediction(spark, sample_dir))
+@pytest.mark.parametrize(("name", "tables"), [("churn_prediction", "sample")])
+def test_churn_scores_rank_later_churn(prediction, name, tables):
+    scored = frame(prediction(name, tables))
     assert area_under_curve(scored.score, scored.churned) > 0.62
 
 
-def test_predicted_values_are_calibrated_and_rank_revenue(spark, sample_dir):
-    valued = frame(queries.customer_value_prediction(spark, sample_dir))
+@pytest.mark.parametrize(("name", "tables"), [("customer_value_prediction", "sample")])
+def test_predicted_values_are_calibrated_and_rank_revenue(prediction, name, tables):
+    valued = frame(prediction(name, tables))
     actual = valued.sort_values("predicted_revenue", ascending=False).actual_revenue.astype(float)
     assert valued.predicted_revenue.sum() == pytest.approx(actual.sum(), rel=0.15)
     assert actual.iloc[: len(actual) // 5].sum() > 0.8 * actual.sum()
 
 
-@pytest.mark.parametrize("predict", [predictions.churn_risks, predictions.expected_values])
-def test_predictions_do_not_see_the_future(spark, sample_dir, predict):
-    data = Warehouse(spark, sample_dir)
-    past_orders = data.orders.where(F.col("order_date") <= AS_OF)
-    past_events = data.events.where(F.col("event_date") <= AS_OF)
-    informed = sorted_rows(predict(data.dimension, data.orders, data.events, AS_OF))
-    blind = sorted_rows(predict(data.dimension, past_orders, past_events, AS_OF))
-    assert [row[1] for row in informed] == pytest.approx([row[1] for row in blind], rel=1e-9)
-
-
-def test_conversion_scores_see_only_the_first_week(spark, sample_dir):
-    data = Warehouse(spark, sample_dir)
-    signups = data.dimension.select("customer_id", "signup_date")
-    first_week = data.events.join(signups, "customer_id").where("event_date <= signup_date + 6")
-    periods = date(2025, 4, 30), (date(2025, 7, 1), date(2025, 10, 31))
-    informed, blind = (
-        sorted_rows(predictions.conversion_chances(data.dimension, data.orders, events, *periods))
-        for events in (data.events, first_week)
-    )
-    assert [row[2] for row in informed] == pytest.approx([row[2] for row in blind], rel=1e-9)
+@pytest.mark.parametrize("name", OUTCOMES)
+@pytest.mark.parametrize("tables", ["sample"])
+def test_predictions_do_not_see_the_future(prediction, blind_prediction, name, tables):
+    informed = [row[-2] for row in sorted_rows(prediction(name, tables))]
+    blind = [row[-2] for row in sorted_rows(blind_prediction(name))]
+    assert informed == pytest.approx(blind, rel=1e-9)
+
+
+def test_the_nowcast_makes_up_for_late_rows_without_seeing_them(spark, large_dir):
+    orders = Warehouse(spark, large_dir).orders
+    days = frame(nowcast.nowcast_revenue(orders, AS_OF)).set_index("date").astype(float)
+    known, estimated, final = days[["known_revenue", "estimated_revenue", "final_revenue"]].sum()
+    assert abs(estimated - final) < (final - known) / 2
+
+    arrived = orders.where(F.col("received_at").cast("date") <= AS_OF)
+    blind = frame(nowcast.nowcast_revenue(arrived, AS_OF)).set_index("date")
+    assert blind.estimated_revenue.to_dict() == days.estimated_revenue.to_dict()
 
 
 def test_the_forecast_is_close_and_blind_to_its_own_period(spark, large_dir):

@@ -6,7 +6,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from meristem.marts import active_customers, channels, growth, queries, repeat_purchase, views
-from meristem.models.star import customer_dimension
 from meristem.quality.queries import revenue_reconciliation
 from tests.building import staged
 from tests.comparing import rows
@@ -57,7 +56,7 @@ def test_the_sql_edition_skips_gaps_and_divides_before_filling(spark, shop):
 
 
 def test_the_channel_mart_keeps_idle_channels_and_leaves_out_orphans(shop):
-    assert rows(channels.channel_performance(customer_dimension(shop.customers), shop.orders)) == [
+    assert rows(channels.channel_performance(shop.dimension, shop.orders)) == [
         ("referral", 1, 1, 20, 1, 1.0, 20.0),
         ("organic", 1, 1, 0, 1, 1.0, 0.0),
         ("paid_search", 1, 0, 0, 0, 0.0, 0.0),
@@ -74,6 +73,14 @@ def test_an_order_id_shared_within_a_channel_counts_once(spark):
     assert rows(mart, "completed_orders", "purchasing_customers") == [(1, 2)]
 
 
+def test_unique_order_ids_can_be_counted_per_buyer(shop):
+    orders = shop.orders.withColumn("order_id", F.nullif("row_no", F.lit(2)))
+    per_buyer = channels.channel_performance(shop.dimension, orders, unique_order_ids=True)
+    per_order = channels.channel_performance(shop.dimension, orders)
+    assert per_buyer.dtypes == per_order.dtypes
+    assert rows(per_buyer) == rows(per_order)
+
+
 def test_a_repeated_order_row_makes_a_repeat_purchaser(shop):
     assert rows(repeat_purchase.repeat_purchase_rates(shop.customers, shop.orders)) == [
         ("2024-01", 3, 2, 1, 2 / 3, 0.5),

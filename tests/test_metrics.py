@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from meristem.metrics import queries, questions
 from meristem.metrics.answers import MetricLayer
 from meristem.metrics.requests import METRICS, MetricRequest, UnsupportedRequest
-from meristem.models.star import customer_dimension
 from meristem.sources.tables import read_table
 from tests.building import staged, write_folder
 from tests.comparing import rows, select, sorted_rows
@@ -28,7 +27,7 @@ def layer(spark):
         orders=[(None, who, None, "completed", "10") for who in ("bob", "bob", "ann", "dee", "x")],
         events=[(None, who, None, "activation", "email") for who in ("bob", "bob", "dee", "x")],
     )
-    return MetricLayer(customer_dimension(data.customers), data.orders, data.events)
+    return MetricLayer(data)
 
 
 @pytest.fixture(scope="module")
@@ -66,6 +65,14 @@ def test_a_request_gets_its_ordered_answer(layer, asked, answer):
     assert rows(layer.answer(MetricRequest(*asked))) == answer
 
 
+def test_a_metric_needs_only_its_own_sources(spark, tmp_path):
+    (tmp_path / "customers.csv").write_text(
+        "customer_id,signup_date,acquisition_channel,country,plan\nann,,referral,,\n"
+    )
+    request = MetricRequest("customers_by_channel", "overall", "referral")
+    assert rows(queries.metric_for_channel(spark, str(tmp_path), request)) == [(1,)]
+
+
 @pytest.mark.parametrize(
     ("asked", "reason"),
     [

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from meristem.operators.calendar import fill_gaps, interval
 from meristem.operators.frequent import frequent_values
 from meristem.operators.ranking import count_below
-from meristem.operators.skew import Grouping, spread_join, with_group_values
+from meristem.operators.skew import Grouping, look_up, spread_join, with_group_values
 from meristem.operators.spells import merge_spells
-from tests.comparing import sorted_rows
+from meristem.operators.timelines import ordered_days
+from tests.comparing import explained, sorted_rows
 
 SHUFFLED_JOINS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -48,6 +49,18 @@ def test_spread_join_refuses_joins_that_would_repeat_lookup_rows(spark):
         spread_join(spark.range(1), spark.range(1), ["id"], "full")
 
 
+@pytest.mark.parametrize(("limit", "is_broadcast"), [(9, False), (10, True)])
+def test_a_summary_is_broadcast_only_if_it_is_small(
+    spark, configure, monkeypatch, lopsided_facts, limit, is_broadcast
+):
+    monkeypatch.setattr("meristem.operators.skew.MAX_BROADCAST_ROWS", limit)
+    configure(SHUFFLED_JOINS)
+    summary = spark.range(10).toDF("key")
+    joined = look_up(lopsided_facts, summary, ["key"])
+    assert ("BroadcastHashJoin" in explained(joined)) == is_broadcast
+    assert sorted_rows(joined) == sorted_rows(lopsided_facts.join(summary, ["key"]))
+
+
 @pytest.mark.parametrize("broadcast_rows", [0, 100])
 def test_group_values_equal_a_window_without_holding_a_hot_key(
     configure, monkeypatch, lopsided_facts, broadcast_rows
@@ -95,6 +108,16 @@ def test_fill_gaps_steps_by_month_within_each_group(spark):
     ]
 
 
+def test_ordered_days_know_their_place_and_neighbours(spark):
+    first, second = date(2024, 1, 1), date(2024, 3, 1)
+    days = [("a", second), ("a", first), ("a", second), ("a", None), ("b", None), (None, first)]
+    assert sorted_rows(ordered_days(spark.createDataFrame(days, ["key", "day"]), "key", "day")) == [
+        (None, first, 1, None, None),
+        ("a", first, 1, None, second),
+        ("a", second, 2, first, None),
+    ]
+
+
 def test_a_span_inside_another_does_not_end_the_spell(spark):
     days = [(1, 20), (2, 3), (22, 22), (25, 26)]
     spans = [("k", date(2024, 1, first), date(2024, 1, last)) for first, last in days]

@@ -4,7 +4,7 @@ from datetime import date
 
 import pytest
 
-from meristem.quality import checks, gate, reconciliation
+from meristem.quality import checks, drift, gate, reconciliation
 from meristem.quality.checks import DataQualityError
 from tests.building import staged
 from tests.comparing import rows
@@ -39,6 +39,25 @@ def test_an_id_must_match_its_parent_exactly(spark, orphan):
         checks.require_known_keys(data.events, data.customers, "customer_id")
 
 
+def test_null_is_accepted_but_a_new_spelling_is_not(spark):
+    statuses = ["Completed", None, "complete"]
+    orders = staged(spark, orders=[("o", "c", None, status) for status in statuses]).orders
+    accepted = {"order_status": ["completed"]}
+    checks.require_accepted_values(orders.where("row_no < 3"), accepted)
+    with pytest.raises(DataQualityError, match="order_status.*'complete'"):
+        checks.require_accepted_values(orders, accepted)
+
+
+def test_drift_is_the_share_of_rows_that_changed_their_value(spark):
+    plans = {"2024-01": "aabb", "2024-02": "ab", "2024-03": "accc", "2024-05": "d"}
+    records = [("c", f"{month}-01", None, None, plan) for month in plans for plan in plans[month]]
+    shifts = drift.category_drift(staged(spark, records).customers, "signup_date", ["plan"])
+    assert rows(shifts.orderBy("month"), "month", "drift", "rising_value") == [
+        ("2024-02", 0, None),
+        ("2024-03", 0.75, "c"),
+    ]
+
+
 def test_the_gate_reports_all_failures_and_stops_at_the_first(spark):
     data = staged(
         spark,

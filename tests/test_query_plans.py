@@ -1,37 +1,36 @@
 """Properties of the physical plans that decide whether a query holds up on a cluster."""
 
-import contextlib
-import io
 import re
 
 import pytest
 
 from meristem.catalog import all_queries
+from meristem.metrics.answers import MetricLayer
+from meristem.models.warehouse import Warehouse
+from tests.comparing import explained
+from tests.running import side_by_side
 
 QUERIES = all_queries()
 BATCH_PACKAGES = ("models", "marts", "quality", "analytics")
 BATCH_QUERIES = [
     name for name, query in QUERIES.items() if query.__module__.split(".")[1] in BATCH_PACKAGES
 ]
+NO_TABLE_IS_SMALL = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.maxMetadataStringLength": "2000",
+}
 
 
-@pytest.fixture
-def plan_of(spark, configure, awkward_dir):
-    """The plan of a query when no table counts as small."""
-    configure(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.enabled": "false",
-            "spark.sql.maxMetadataStringLength": "2000",
-        }
-    )
+@pytest.fixture(scope="module")
+def plan_of(request, spark, awkward_dir):
+    def build(session, name):
+        for key, value in NO_TABLE_IS_SMALL.items():
+            session.conf.set(key, value)
+        return QUERIES[name](session, awkward_dir)
 
-    def explain(name: str) -> str:
-        with contextlib.redirect_stdout(io.StringIO()) as printed:
-            QUERIES[name](spark, awkward_dir).explain()
-        return printed.getvalue()
-
-    return explain
+    built = side_by_side(request, spark, build)
+    return lambda name: explained(built(name))
 
 
 def scanned_tables(plan: str) -> list[str]:
@@ -54,14 +53,17 @@ def test_no_python_no_nested_loops_and_only_bounded_broadcasts(plan_of, name):
         ("daily_mart_restatements", ["customers", "marketing_events", "orders"]),
         ("rolling_active_customers", ["customers", "marketing_events", "orders"]),
         ("quality_gate", ["customers", "marketing_events", "orders"]),
-        ("metric_request_answers", ["customers", "marketing_events", "orders"]),
+        ("check_category_drift", ["customers", "marketing_events", "orders"]),
         ("metric_customers", ["customers"]),
         ("metric_revenue", ["customers", "orders"]),
         ("metric_activation", ["customers", "marketing_events"]),
         ("cohort_retention", ["customers", "orders"]),
         ("top_customers_by_channel", ["customers", "orders"]),
         ("churn_survival", ["customers", "orders"]),
+        ("conversion_paths", ["marketing_events", "orders"]),
         ("revenue_concentration", ["orders"]),
+        ("failed_payment_recovery", ["orders"]),
+        ("daily_revenue_nowcast", ["orders"]),
         ("approx_channel_overlap", ["marketing_events"]),
     ],
 )
@@ -69,21 +71,47 @@ def test_each_needed_source_is_scanned_once(plan_of, name, tables):
     assert scanned_tables(plan_of(name)) == tables
 
 
-def test_unused_columns_are_not_read(plan_of):
-    schemas = " ".join(re.findall(r"ReadSchema: (.*)", plan_of("mart_channel_performance")))
+def test_all_metric_figures_come_from_one_scan_of_each_source(spark, configure, awkward_dir):
+    configure(NO_TABLE_IS_SMALL)
+    figures = MetricLayer(Warehouse(spark, awkward_dir)).all_figures()
+    assert scanned_tables(explained(figures)) == ["customers", "marketing_events", "orders"]
+
+
+@pytest.mark.parametrize("name", ["metric_request_answers"])
+def test_requests_are_answered_without_being_shuffled(plan_of, name):
+    assert "Exchange hashpartitioning" not in plan_of(name)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "engagement_stickiness",
+        "failed_payment_recovery",
+        "growth_accounting",
+        "repurchase_intervals",
+        "rolling_active_customers",
+    ],
+)
+def test_customer_ids_cross_the_network_once(plan_of, name):
+    assert plan_of(name).count("Exchange hashpartitioning(customer_id") == 1
+
+
+@pytest.mark.parametrize("name", ["mart_channel_performance", "metric_revenue"])
+def test_unused_columns_are_not_read(plan_of, name):
+    schemas = " ".join(re.findall(r"ReadSchema: (.*)", plan_of(name)))
     assert "amount" in schemas
     assert not re.search("note|received_at|country|plan", schemas)
 
 
-def test_the_watermark_reaches_the_scan(plan_of):
-    assert re.search(
-        r"PushedFilters: \[[^\]]*GreaterThanOrEqual\(order_date,2025-10-01\)",
-        plan_of("incremental_filter"),
-    )
+@pytest.mark.parametrize("name", ["incremental_filter"])
+def test_the_watermark_reaches_the_scan(plan_of, name):
+    pushed = r"PushedFilters: \[[^\]]*GreaterThanOrEqual\(order_date,2025-10-01\)"
+    assert re.search(pushed, plan_of(name))
 
 
-def test_rankings_are_cut_before_the_shuffle(plan_of):
-    assert re.search(r"WindowGroupLimit .* 10, Partial", plan_of("top_customers_by_channel"))
+@pytest.mark.parametrize("name", ["top_customers_by_channel"])
+def test_rankings_are_cut_before_the_shuffle(plan_of, name):
+    assert re.search(r"WindowGroupLimit .* 10, Partial", plan_of(name))
 
 
 @pytest.mark.parametrize("name", ["fct_order", "fct_marketing_event", "csv_source_load"])

@@ -1,12 +1,17 @@
 """Staging and the star schema. The corrupted values are made up for these tests."""
 
+import re
 from datetime import date
 from decimal import Decimal
+from itertools import combinations, product
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
+from meristem.functions.dates import month_label
+from meristem.functions.parsing import is_readable_date
 from meristem.models import channels, queries, staging, star
 from meristem.quality.checks import DataQualityError
 from meristem.sources.datasets import CUSTOMERS, ORDERS, MissingColumnsError
@@ -41,6 +46,31 @@ def test_only_real_iso_dates_are_readable(spark):
     ]
 
 
+def is_plain_day(text: str) -> bool:
+    try:
+        return bool(re.fullmatch(r"\d{4}-\d\d-\d\d", text, re.ASCII) and date.fromisoformat(text))
+    except ValueError:
+        return False
+
+
+def test_no_date_with_two_wrong_characters_slips_through_the_cast(spark):
+    replacements = ["", "00", *"019-+ T:\t\x00\x7f\xa0a٣"]
+    texts = {
+        day[:i] + first + day[i + 1 : j] + second + day[j + 1 :]
+        for day in ("2024-02-19", "1000-11-01")
+        for i, j in combinations(range(len(day) + 2), 2)
+        for first, second in product(replacements, repeat=2)
+    }
+    table = spark.createDataFrame(pa.table({"text": list(texts)}))
+    readable = {row.text for row in table.where(is_readable_date(F.col("text"))).collect()}
+    assert readable == set(filter(is_plain_day, texts))
+
+
+def test_month_labels_have_seven_characters_in_any_century(spark):
+    days = spark.sql("SELECT explode(array(DATE '0001-01-01', DATE '9999-12-31', NULL)) AS day")
+    assert rows(days.select(month_label("day"))) == [("0001-01",), ("9999-12",), (None,)]
+
+
 def test_only_plain_numbers_are_readable_amounts(spark):
     amounts = READABLE_AMOUNTS + UNREADABLE_AMOUNTS
     source = raw(spark, ORDERS, [("o", "c", None, None, amount) for amount in amounts])

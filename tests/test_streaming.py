@@ -13,6 +13,7 @@ from meristem.sources.datasets import DATASETS, EVENTS, ORDERS
 from meristem.sources.tables import stream_source
 from meristem.streaming import events, growth, orders
 from tests.comparing import assert_matches_sql, rows, select, sorted_rows
+from tests.running import side_by_side
 from tests.stopping import stopping
 
 # For each result: the job, its sources, and the table after whose write it is stopped.
@@ -71,21 +72,42 @@ class Replay:
         return self.run()
 
 
+@pytest.fixture(scope="module")
+def resumed(request, spark, awkward_dir, tmp_path_factory):
+    """Each job after three deliveries and a stop between two of its writes."""
+    folder = tmp_path_factory.mktemp("resumed")
+
+    def replay(session, name):
+        return Replay(session, name, awkward_dir, folder / name).run_with_a_stop()
+
+    return side_by_side(request, spark, replay)
+
+
+@pytest.fixture(scope="module")
+def fed_in_turn(request, spark, awkward_dir, tmp_path_factory):
+    """Each job after it has been given one whole source at a time."""
+    folder = tmp_path_factory.mktemp("in_turn")
+
+    def feed(session, name, direction):
+        replay = Replay(session, name, awkward_dir, folder / f"{name}{direction}")
+        for dataset in replay.datasets[::direction]:
+            for part in range(3):
+                replay.deliver(part, [dataset])
+            job = replay.run()
+        return job
+
+    return side_by_side(request, spark, feed)
+
+
 @pytest.mark.parametrize("name", JOBS)
-def test_a_stopped_stream_resumes_to_the_batch_result(spark, awkward_dir, tmp_path, name):
-    job = Replay(spark, name, awkward_dir, tmp_path).run_with_a_stop()
-    assert_matches_sql(job.read(), name, awkward_dir)
+def test_a_stopped_stream_resumes_to_the_batch_result(resumed, awkward_dir, name):
+    assert_matches_sql(resumed(name).read(), name, awkward_dir)
 
 
 @pytest.mark.parametrize("name", ["stream_daily_growth", "stream_orders_after_activation"])
 @pytest.mark.parametrize("direction", [1, -1])
-def test_whole_sources_may_arrive_one_after_another(spark, awkward_dir, tmp_path, name, direction):
-    replay = Replay(spark, name, awkward_dir, tmp_path)
-    for dataset in replay.datasets[::direction]:
-        for part in range(3):
-            replay.deliver(part, [dataset])
-        job = replay.run()
-    assert_matches_sql(job.read(), name, awkward_dir)
+def test_whole_sources_may_arrive_one_after_another(fed_in_turn, awkward_dir, name, direction):
+    assert_matches_sql(fed_in_turn(name, direction).read(), name, awkward_dir)
 
 
 def test_a_backlog_is_taken_in_bounded_batches(spark, awkward_dir, tmp_path):
@@ -99,16 +121,18 @@ def test_a_backlog_is_taken_in_bounded_batches(spark, awkward_dir, tmp_path):
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
-def test_every_order_ends_up_accepted_or_quarantined(spark, awkward_dir, tmp_path):
-    job = Replay(spark, "stream_quality_monitor", awkward_dir, tmp_path).run_with_a_stop()
-    source = Warehouse(spark, awkward_dir).raw(ORDERS)
+@pytest.mark.parametrize("name", ["stream_quality_monitor"])
+def test_every_order_ends_up_accepted_or_quarantined(resumed, awkward_dir, name):
+    job = resumed(name)
+    source = Warehouse(job.spark, awkward_dir).raw(ORDERS)
     routed = job.accepted.read().select("row_no").union(job.quarantine.read().select("row_no"))
     assert sorted_rows(routed) == sorted_rows(source, "row_no")
     assert job.quarantine.read().drop("outcome").exceptAll(source).isEmpty()
 
 
-def test_late_activations_are_kept_in_a_side_table(spark, awkward_dir, tmp_path):
-    job = Replay(spark, "stream_daily_activations", awkward_dir, tmp_path).run_with_a_stop()
+@pytest.mark.parametrize("name", ["stream_daily_activations"])
+def test_late_activations_are_kept_in_a_side_table(resumed, awkward_dir, name):
+    job = resumed(name)
     late = select("SELECT sum(late_rows) AS n FROM stream_daily_activations", awkward_dir)[0]["n"]
     assert job.late.read().count() == late > 0
 
