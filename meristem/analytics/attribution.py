@@ -49,9 +49,9 @@ def last_touch(
             F.col("touch.channel").alias("touch_channel"),
         )
     )
-    credited = spread_join(purchases(orders), credited_days, ["customer_id", "order_date"], "left")
-    purchase = (*optional_columns(orders, "row_no"), "order_id", "order_date", "amount")
-    return credited.select(*purchase, "touch_date", "touch_channel")
+    ids, keys = optional_columns(orders, "row_no", "order_id"), ["customer_id", "order_date"]
+    credited = spread_join(purchases(orders), credited_days, keys, "left", salt_by=ids)
+    return credited.select(*ids, "order_date", "amount", "touch_date", "touch_channel")
 
 
 def shared_touch(

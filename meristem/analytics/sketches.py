@@ -72,7 +72,7 @@ def order_value_quantiles(
     ]
     channels = dimension.select("customer_id", "acquisition_channel")
     return (
-        spread_join(priced, channels, ["customer_id"], "left")
+        spread_join(priced, channels, ["customer_id"], "left", salt_by=["order_date", "amount"])
         .groupBy("acquisition_channel", F.trunc("order_date", "month").alias("month"))
         .agg(
             F.count("*").alias("purchases"),

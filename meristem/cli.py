@@ -17,22 +17,15 @@ from meristem.metrics.questions import QuestionNotUnderstood, interpret, learn_w
 from meristem.metrics.requests import MetricRequest, UnsupportedRequest
 from meristem.models.warehouse import Warehouse
 from meristem.plans import batch
-from meristem.plans.merges import CustomerDimensionMerge, OrderFactUpsert
+from meristem.plans.deliveries import apply_delivery
 from meristem.plans.queries import staged_layer_build
-from meristem.plans.refresh import DailyMartRefresh
 from meristem.plans.watermark import WatermarkLoad
 from meristem.quality.checks import DataQualityError
 from meristem.quality.gate import enforce
 from meristem.quality.queries import quality_gate
 from meristem.sources import folders
 from meristem.sources.csv_files import CsvOptions, publish, stream_csv_source
-from meristem.sources.datasets import (
-    CUSTOMERS,
-    DATASET_BY_NAME,
-    EVENTS,
-    ORDERS,
-    MissingColumnsError,
-)
+from meristem.sources.datasets import DATASET_BY_NAME, EVENTS, ORDERS, MissingColumnsError
 from meristem.sources.tables import read_table, table_path
 from meristem.streaming.events import EventFactLoad
 
@@ -61,7 +54,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _batch(arguments) -> None:
+def _batch(arguments: argparse.Namespace) -> None:
     """Build, check and publish the six tables from a folder of CSV sources."""
     job = batch.run_strict_batch if arguments.strict else batch.run_batch
     csv = CsvOptions(arguments.quoted_line_breaks, date_format=arguments.date_format)
@@ -69,31 +62,31 @@ def _batch(arguments) -> None:
     _show(batch.control_totals(published))
 
 
-def _stage(arguments) -> None:
+def _stage(arguments: argparse.Namespace) -> None:
     """Stage the sources once, into a new data folder on which reports run faster."""
     _show(staged_layer_build(_session(), arguments.data_dir, arguments.layer_dir))
 
 
-def _check(arguments) -> None:
+def _check(arguments: argparse.Namespace) -> None:
     """Run the publishing gate without writing anything."""
     enforce(quality_gate(_session(), arguments.data_dir))
     print("All checks passed")
 
 
-def _sql(arguments) -> None:
+def _sql(arguments: argparse.Namespace) -> None:
     """Run Spark SQL over the views stg_customers, stg_orders and stg_marketing_events."""
     spark = _session()
     register_views(Warehouse(spark, arguments.data_dir).staged)
     _show(spark.sql(arguments.statement))
 
 
-def _metric(arguments) -> None:
+def _metric(arguments: argparse.Namespace) -> None:
     """Answer one approved metric request."""
     request = MetricRequest(arguments.metric, arguments.group_by, arguments.channel)
     _show(metric_for_channel(_session(), arguments.data_dir, request))
 
 
-def _ask(arguments) -> None:
+def _ask(arguments: argparse.Namespace) -> None:
     """Answer a business question in plain language."""
     spark, data_dir, model_dir = _session(), arguments.data_dir, arguments.model_dir
     if model_dir and folders.entries(spark, model_dir):
@@ -107,7 +100,7 @@ def _ask(arguments) -> None:
     _show(metric_for_channel(spark, data_dir, request))
 
 
-def _load(arguments) -> None:
+def _load(arguments: argparse.Namespace) -> None:
     """Append the records of a source that are dated after its stored watermark."""
     spark, dataset = _session(), DATASET_BY_NAME[arguments.dataset]
     load = WatermarkLoad(spark, arguments.store_dir, dataset)
@@ -115,24 +108,20 @@ def _load(arguments) -> None:
     print("Run {} reached the watermark {}".format(*load.position()))
 
 
-def _load_events(arguments) -> None:
+def _load_events(arguments: argparse.Namespace) -> None:
     """Add the CSV files that have arrived in a folder to the stored event fact."""
     spark = _session()
-    arriving = stream_csv_source(spark, arguments.inbox_dir, EVENTS)
+    arriving = stream_csv_source(spark, arguments.inbox_dir, EVENTS, arguments.header)
     job = EventFactLoad(spark, arguments.store_dir)
     job.start(arriving, every=arguments.every).awaitTermination()
 
 
-def _deliver(arguments) -> None:
+def _deliver(arguments: argparse.Namespace) -> None:
     """Apply one delivery of all three sources to the stored dimension, order fact and mart."""
-    spark, store, number = _session(), arguments.store_dir, arguments.number
-    delivery = Warehouse(spark, arguments.delivery_dir)
-    CustomerDimensionMerge(spark, store).apply(delivery.raw(CUSTOMERS), number)
-    OrderFactUpsert(spark, store).apply(delivery.raw(ORDERS), number)
-    DailyMartRefresh(spark, store).apply(delivery.staged, number)
+    apply_delivery(_session(), arguments.delivery_dir, arguments.store_dir, arguments.number)
 
 
-def _query(arguments) -> None:
+def _query(arguments: argparse.Namespace) -> None:
     """Show or publish one of the ready-made queries."""
     query = all_queries()[arguments.name]
     options = read_options(query, arguments.settings)
@@ -143,13 +132,13 @@ def _query(arguments) -> None:
         _show(result)
 
 
-def _list(arguments) -> None:
+def _list(arguments: argparse.Namespace) -> None:
     """List the ready-made queries."""
     for name, query in all_queries().items():
         print(f"{name:32}{inspect.getdoc(query).splitlines()[0]}")
 
 
-def _describe(arguments) -> None:
+def _describe(arguments: argparse.Namespace) -> None:
     """Say what a ready-made query returns, and list its options."""
     query = all_queries()[arguments.name]
     print(inspect.getdoc(query), end="\n\n")
@@ -189,6 +178,11 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--dataset", choices=DATASET_BY_NAME, default=ORDERS.name)
     options = add("load-events", _load_events, "inbox_dir", "store_dir")
     options.add_argument("--every", help='keep running at an interval such as "5 minutes"')
+    options.add_argument(
+        "--header",
+        type=lambda line: line.split(","),
+        help="the files' header line; by default the required columns and received_at",
+    )
     options = add("deliver", _deliver, "delivery_dir", "store_dir")
     options.add_argument("number", type=int, help="a delivery with a known number is skipped")
     options = add("query", _query)

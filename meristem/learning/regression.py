@@ -15,6 +15,9 @@ CUSTOMER_CATEGORIES = ("acquisition_channel", "country", "plan")
 _MIN_LEVEL_SHARE = 0.01
 # The ridge penalty weighs as much as this many rows, so it matters only when data is scarce.
 _PRIOR_ROWS = 10
+# Every step is a pass over all rows. Steps shrink quadratically, so after one this small the next
+# would be about its square.
+_LAST_STEP = 1e-3
 
 
 def fit_chance(
@@ -40,7 +43,14 @@ def fit_amount(
     return _fit(training, F.greatest(outcome, F.lit(0)), terms, categories, "poisson")
 
 
-def _fit(training, outcome, terms, categories, family) -> Column:
+def _fit(
+    training: DataFrame,
+    outcome: Column,
+    terms: Mapping[str, Column],
+    categories: Sequence[str],
+    family: str,
+) -> Column:
+    """Constant terms are left out. If nothing varies, every row gets the mean outcome."""
     label = outcome.cast("double")
     varies = [F.min(value) < F.max(value) for value in (label, *terms.values())]
     summary = training.agg(F.count("*"), F.avg(label), *varies).first()
@@ -55,7 +65,8 @@ def _fit(training, outcome, terms, categories, family) -> Column:
     examples = training.select(
         array_to_vector(F.array(*features)).alias("features"), (label / unit).alias("label")
     )
-    estimator = GeneralizedLinearRegression(family=family, regParam=_PRIOR_ROWS / rows)
+    penalty = _PRIOR_ROWS / rows
+    estimator = GeneralizedLinearRegression(family=family, regParam=penalty, tol=_LAST_STEP)
     with persisted(examples):
         model = estimator.fit(examples)
     score = sum(x * float(b) for x, b in zip(features, model.coefficients)) + model.intercept

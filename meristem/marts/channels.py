@@ -71,7 +71,7 @@ def _totals_of_distinct_orders(customers: DataFrame, orders: DataFrame) -> DataF
     """An order id can turn up under several customers, so each row has to learn its channel."""
     bought = identified(purchases(orders)).select("customer_id", "order_id", "amount")
     sales = (
-        spread_join(bought, customers, ["customer_id"])
+        spread_join(bought, customers, ["customer_id"], salt_by=["order_id"])
         .groupBy("acquisition_channel")
         .agg(
             F.count_distinct("order_id").alias("orders"),

@@ -12,9 +12,10 @@ from meristem.operators.skew import spread_join
 
 def purchase_behavior(customers: DataFrame, orders: DataFrame) -> DataFrame:
     """Each customer row with its first purchase, number of purchases and purchaser flags."""
-    bought = or_zero("purchases")
-    return spread_join(customers, buyer_totals(orders), ["customer_id"], "left").select(
-        *optional_columns(customers, "row_no"),
+    place, bought = optional_columns(customers, "row_no"), or_zero("purchases")
+    joined = spread_join(customers, buyer_totals(orders), ["customer_id"], "left", salt_by=place)
+    return joined.select(
+        *place,
         "customer_id",
         "signup_date",
         "first_order_date",

@@ -6,8 +6,9 @@ is validated like any other request, so no wording can lead to anything that is
 
 from dataclasses import dataclass
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +32,9 @@ _CHOICES = {
     "is_overall": [False, True],
     "channel": list(CHANNELS),
 }
-_FEATURES = 2**15
+_STAGES = {"vocabulary": CountVectorizerModel} | dict.fromkeys(_CHOICES, LogisticRegressionModel)
+# The models know the most frequent terms, which bounds what is sent to each executor.
+_VOCABULARY_SIZE = 2**15
 # Each task ships a whole gradient in every iteration, so a few full tasks beat many small ones.
 _EXAMPLES_PER_TASK = 50_000
 
@@ -55,9 +58,9 @@ def labelled_examples(questions: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class IntentClassifier:
-    """One fitted model per decision; none if there was nothing to learn from."""
+    """A vocabulary and one fitted model per decision; None if there was nothing to learn from."""
 
-    models: dict[str, LogisticRegressionModel]
+    model: PipelineModel | None
 
     @classmethod
     def learn(cls, examples: DataFrame, model_dir: str | None = None) -> "IntentClassifier":
@@ -67,21 +70,11 @@ class IntentClassifier:
         """
         spark = examples.sparkSession
         model_dir = model_dir or scratch_folder(spark, "intent_models")
-        distinct = (
-            examples.groupBy(_wording(F.col("question")).alias("wording"), *REQUEST_COLUMNS)
-            .agg(F.count("*").alias("weight"))
-            .withColumn("is_overall", F.col("group_by") == OVERALL)
-        )
-        positions = [
-            (F.array_position(F.lit(choices), F.col(name)) - 1).alias(name)
-            for name, choices in _CHOICES.items()
-        ]
-        with persisted(_with_features(distinct).select("features", "weight", *positions)) as rows:
+        with persisted(_training_rows(examples)) as rows:
             wordings = rows.count()
             if not wordings:
-                return cls({})
-            packed = rows.coalesce(wordings // _EXAMPLES_PER_TASK + 1)
-            concurrently(spark, lambda name: _fit(packed, name, model_dir), _CHOICES)
+                return cls(None)
+            _fit_and_store(rows.coalesce(wordings // _EXAMPLES_PER_TASK + 1), model_dir)
         # A fresh model drags its training summary, and with it the session, into every task. That
         # fails in a session that has used an Observation. A loaded model is only its coefficients.
         return cls.load(spark, model_dir)
@@ -89,28 +82,35 @@ class IntentClassifier:
     @classmethod
     def load(cls, spark: SparkSession, model_dir: str) -> "IntentClassifier":
         """The classifier that :meth:`learn` has stored in a folder."""
-        paths = [f"{model_dir}/{decision}" for decision in _CHOICES]
-        return cls(dict(zip(_CHOICES, concurrently(spark, LogisticRegressionModel.load, paths))))
+
+        def read(stage: str):
+            return _STAGES[stage].load(f"{model_dir}/{stage}")
+
+        return cls(PipelineModel(concurrently(spark, read, _STAGES)))
 
     def classify(self, questions: DataFrame) -> DataFrame:
         """Add ``metric, group_by, channel`` and the ``confidence`` in the metric.
 
         All four are null if the question is unusable or names no metric, or nothing was learned.
         """
-        if not self.models:
+        if self.model is None:
             nothing = {name: F.lit(None).cast("string") for name in REQUEST_COLUMNS}
             return questions.withColumns(nothing | {"confidence": F.lit(None).cast("double")})
-        scored = _with_features(questions.withColumn("wording", _wording(F.col("question"))))
-        for name, model in self.models.items():
-            chosen = F.get(F.lit(_CHOICES[name]), F.col(f"{name}_position").cast("int"))
-            scored = model.transform(scored).withColumn(name, chosen)
+        worded = questions.withColumn("wording", _wording(F.col("question")))
+        chosen = {
+            name: F.get(F.lit(choices), F.col(f"{name}_position").cast("int"))
+            for name, choices in _CHOICES.items()
+        }
         group_by = F.when(F.col("is_overall"), OVERALL).otherwise(breakdown_of(F.col("metric")))
         confidence = F.array_max(vector_to_array(F.col("metric_chances")))
-        is_valid = is_usable(F.col("question")) & (request_status() == OK)
-        return scored.withColumn("group_by", group_by).select(
-            *questions.columns,
-            *(F.when(is_valid, F.col(name)).alias(name) for name in REQUEST_COLUMNS),
-            F.when(is_valid, confidence).alias("confidence"),
+        added = (*REQUEST_COLUMNS, "confidence")
+        if_valid = (F.when(F.col("is_valid"), F.col(name)).alias(name) for name in added)
+        return (
+            self.model.transform(worded.withColumn("terms", _terms(F.col("wording"))))
+            .withColumns(chosen)
+            .withColumns({"group_by": group_by, "confidence": confidence})
+            .withColumn("is_valid", is_usable(F.col("question")) & (request_status() == OK))
+            .select(*questions.columns, *if_valid)
         )
 
 
@@ -120,16 +120,43 @@ def _wording(question: Column) -> Column:
     return F.regexp_replace(folded, r"[^\p{L}\p{N}]+", " ")
 
 
-def _with_features(rows: DataFrame) -> DataFrame:
-    """Hash overlapping runs of four characters, which survive typos, and pairs of words."""
-    runs = F.regexp_extract_all("wording", F.lit("(?=(.{4}))"), 1)
-    word_pairs = F.regexp_extract_all("wording", F.lit(" (?=([^ ]+ [^ ]+))"), 1)
-    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=_FEATURES, binary=True)
-    return hashing.transform(rows.withColumn("terms", F.concat(runs, word_pairs)))
+def _terms(wording: Column) -> Column:
+    """Overlapping runs of four characters, which survive typos, and pairs of words."""
+    runs = F.regexp_extract_all(wording, F.lit("(?=(.{4}))"), 1)
+    word_pairs = F.regexp_extract_all(wording, F.lit(" (?=([^ ]+ [^ ]+))"), 1)
+    # Every text has the empty term, so that there is a vocabulary even if no text has a word.
+    return F.concat(runs, word_pairs, F.lit([""]))
+
+
+def _training_rows(examples: DataFrame) -> DataFrame:
+    """Per distinct example: ``terms``, ``weight`` and the position of each of its choices."""
+    positions = [
+        (F.array_position(F.lit(choices), F.col(name)) - 1).alias(name)
+        for name, choices in _CHOICES.items()
+    ]
+    return (
+        examples.groupBy(_wording(F.col("question")).alias("wording"), *REQUEST_COLUMNS)
+        .agg(F.count("*").alias("weight"))
+        .withColumn("is_overall", F.col("group_by") == OVERALL)
+        .select(_terms(F.col("wording")).alias("terms"), "weight", *positions)
+    )
+
+
+def _fit_and_store(rows: DataFrame, model_dir: str) -> None:
+    vocabulary = CountVectorizer(
+        inputCol="terms", outputCol="features", vocabSize=_VOCABULARY_SIZE, binary=True
+    ).fit(rows)
+    examples = vocabulary.transform(rows)
+
+    def store(stage: str) -> None:
+        model = _estimator(stage).fit(examples) if stage in _CHOICES else vocabulary
+        model.save(f"{model_dir}/{stage}")
+
+    concurrently(rows.sparkSession, store, _STAGES)
 
 
-def _fit(examples: DataFrame, decision: str, model_dir: str) -> None:
-    estimator = LogisticRegression(
+def _estimator(decision: str) -> LogisticRegression:
+    return LogisticRegression(
         labelCol=decision,
         weightCol="weight",
         predictionCol=f"{decision}_position",
@@ -140,4 +167,3 @@ def _fit(examples: DataFrame, decision: str, model_dir: str) -> None:
         standardization=False,
         maxIter=20,
     )
-    estimator.fit(examples).save(f"{model_dir}/{decision}")

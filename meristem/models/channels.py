@@ -15,8 +15,8 @@ def scope_to_channel(staged: Staged, channel: str) -> Staged:
     ids = customers.select("customer_id").distinct()
     return Staged(
         customers,
-        spread_join(staged.orders, ids, ["customer_id"], "left_semi"),
-        spread_join(staged.events, ids, ["customer_id"], "left_semi"),
+        spread_join(staged.orders, ids, ["customer_id"], "left_semi", salt_by=["order_id"]),
+        spread_join(staged.events, ids, ["customer_id"], "left_semi", salt_by=["event_id"]),
     )
 
 
@@ -34,4 +34,4 @@ def with_acquisition_channel(facts: DataFrame, customers: DataFrame) -> DataFram
     """
     require_unique(customers, "customer_id")
     channels = customers.select("customer_id", "acquisition_channel")
-    return spread_join(facts, channels, ["customer_id"], "left")
+    return spread_join(facts, channels, ["customer_id"], "left", salt_by=facts.columns)

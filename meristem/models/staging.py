@@ -68,3 +68,8 @@ def conversions(dataset: Dataset) -> Mapping[str, Column]:
 def convert(readable: DataFrame, dataset: Dataset) -> DataFrame:
     """Type and normalize rows that are known to be readable."""
     return readable.withColumns(conversions(dataset)).drop(OVERLONG)
+
+
+def sorted_for_storage(staged: DataFrame, dataset: Dataset) -> DataFrame:
+    """Sort each file-to-be by kind and date, so that readers can skip most pages. No shuffle."""
+    return staged.sortWithinPartitions(dataset.kind, dataset.date)

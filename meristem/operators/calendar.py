@@ -1,11 +1,16 @@
 """Operators on series that are already aggregated to days, weeks or months."""
 
+import heapq
 from collections.abc import Sequence
 from datetime import date
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+# Each range lengthens the generated scan loop, and the JVM does not compile very long methods.
+_MAX_DAY_RANGES = 12
+
 
 def interval(*, months: int = 0, days: int = 0) -> Column:
     """A calendar step."""
@@ -54,10 +59,26 @@ def distinct_days(rows: DataFrame, column: str) -> list[date]:
 
 
 def on_days(column: str, days: Sequence[date]) -> Column:
-    """A filter on listed days that reaches the Parquet reader and skips other row groups."""
-    # As SQL text, the list reaches the JVM in one call and not in one per day.
-    listed = ", ".join(f"DATE '{day.isoformat()}'" for day in days)
-    return F.expr(f"`{column}` IN ({listed})") if days else F.lit(False)
+    """A filter on days, given in order, that lets the Parquet reader skip the others.
+
+    Of a plain list, the reader compares only both ends with its statistics, so one very late row
+    would make it read everything in between. The list is therefore cut at its widest gaps.
+    """
+    if not days:
+        return F.lit(False)
+    gaps = [(before, after) for before, after in pairwise(days) if (after - before).days > 1]
+    cuts = sorted(heapq.nlargest(_MAX_DAY_RANGES - 1, gaps, key=lambda gap: gap[1] - gap[0]))
+    firsts = [days[0], *(after for _, after in cuts)]
+    lasts = [*(before for before, _ in cuts), days[-1]]
+    # As SQL text, the days reach the JVM in one call and not in one each.
+    in_ranges = " OR ".join(
+        f"`{column}` >= DATE '{first}' AND `{column}` <= DATE '{last}'"
+        for first, last in zip(firsts, lasts)
+    )
+    if cuts == gaps:
+        return F.expr(in_ranges)
+    listed = ", ".join(f"DATE '{day}'" for day in days)
+    return F.expr(f"({in_ranges}) AND array_contains(array({listed}), `{column}`)")
 
 
 def day_range(spark: SparkSession, first: date | None, last: date | None) -> DataFrame:

@@ -1,6 +1,6 @@
 """Choosing and stacking rows."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -31,6 +31,8 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Column | str) -> D
     return _one_per_key(rows, keys, order, F.max_by)
 
 
-def _one_per_key(rows, keys, order, pick) -> DataFrame:
+def _one_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Column | str, pick: Callable[..., Column]
+) -> DataFrame:
     picked = [pick(name, order).alias(name) for name in rows.columns if name not in keys]
     return rows.groupBy(*keys).agg(*picked).select(*rows.columns)

@@ -16,12 +16,13 @@ from meristem.functions.columns import as_column
 from meristem.operators.frequent import frequent_values
 from meristem.sources.folders import materialize
 
-# A key with more rows than this is hot, and is cut into slices of about this size.
+# A key with more rows than this is hot, and is cut into slices of at most about this size.
 HOT_KEY_ROWS = 50_000
 # A table is broadcast only after it has been counted and found to have no more rows than this.
 MAX_BROADCAST_ROWS = 10_000
 
-_MAX_SLICES = 4_096
+# Slices are dealt to tasks by their hash, which is even only if there are enough of them.
+_MIN_SLICES, _MAX_SLICES = 64, 4_096
 _FACT_SIDE_JOINS = ("inner", "left", "left_semi", "left_anti")
 
 
@@ -33,22 +34,28 @@ class Grouping(NamedTuple):
 
 
 def spread_join(
-    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    salt_by: Sequence[str] = (),
 ) -> DataFrame:
     """The rows of ``facts.join(lookup, keys, how)``, with hot keys split over many tasks.
 
     Only the facts of hot keys are salted, and only their lookup rows are copied. Adaptive skew
     handling is no substitute, as it does not apply when the lookup comes out of an aggregate.
 
-    The salt is the number of the input partition. Unlike a random one it is the same when a lost
-    task runs again, and unlike a row hash it also separates identical rows.
+    The salt is a hash of the ``salt_by`` columns, which tell the rows of a key apart, and of the
+    number of the input partition, which also separates identical rows. Unlike a random salt, it
+    is the same when a lost task runs again.
     """
     if how not in _FACT_SIDE_JOINS:
         raise ValueError(f"how must be one of {_FACT_SIDE_JOINS}, not {how!r}")
     slices = _slices_per_key(facts, keys)
     if slices is None:
         return facts.join(lookup, list(keys), how)
-    salted = facts.withColumn("_salt", F.spark_partition_id() % slices)
+    salt = F.xxhash64(F.spark_partition_id(), *map(as_column, salt_by))
+    salted = facts.withColumn("_salt", F.pmod(salt, slices).cast("int"))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), slices - 1)))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
@@ -99,6 +106,7 @@ def _slices_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     hot = frequent_values(rows, key_hash).where(F.col("rows_estimate") > HOT_KEY_ROWS).collect()
     if not hot:
         return None
-    slices = {h.value: min(math.ceil(h.rows_estimate / HOT_KEY_ROWS), _MAX_SLICES) for h in hot}
+    wanted = {key.value: math.ceil(key.rows_estimate / HOT_KEY_ROWS) for key in hot}
+    slices = {value: min(max(count, _MIN_SLICES), _MAX_SLICES) for value, count in wanted.items()}
     by_hash = F.map_from_arrays(F.lit(list(slices)), F.lit(list(slices.values())))
     return F.when(key_hash.isin(*slices), by_hash[key_hash]).otherwise(1)

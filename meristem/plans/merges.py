@@ -48,7 +48,9 @@ class OrderFactUpsert:
 
         changes = last_per_key(keyed, ["order_id"], "row_no")
         if self.table.steps():
-            stored = self.table.read().select("order_id", "row_no").toDF("stored_id", "stored_no")
+            # A replaced row has a lower number than its successor, so it rules out nothing more.
+            versions = self.table.read_with_replaced()
+            stored = versions.selectExpr("order_id AS stored_id", "row_no AS stored_no")
             is_stale = F.expr("order_id = stored_id AND row_no <= stored_no")
             changes = changes.join(stored, is_stale, "left_anti")
         self.table.upsert(order_fact(changes), label)

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meristem.models.records import as_records
+from meristem.models.staging import stage
 from meristem.models.warehouse import Staged, Warehouse
 from meristem.operators.rows import union_all
 from meristem.plans.batch import control_totals
@@ -125,10 +126,10 @@ def daily_mart_refresh(
     Equals ``mart_daily_growth`` after every delivery, without counting the untouched days again.
     ``last_delivery`` says which one last held a row of each day.
     """
-    staged = Warehouse(spark, data_dir).staged
+    raw = {dataset: Warehouse(spark, data_dir).raw(dataset) for dataset in DATASETS}
     mart = DailyMartRefresh(spark, store_dir or scratch_folder(spark, "daily_mart"))
     for delivery, belongs in _deliveries(cutoffs):
-        mart.apply(Staged(*(rows.where(belongs) for rows in staged)), delivery)
+        mart.apply(Staged(*(stage(raw[d].where(belongs), d) for d in DATASETS)), delivery)
     return mart.read()
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from meristem.actions import concurrently
 from meristem.marts import growth
 from meristem.models.activity import activations, purchases
+from meristem.models.staging import sorted_for_storage
 from meristem.models.warehouse import Staged
 from meristem.operators.calendar import day_literal, day_range, distinct_days, on_days
 from meristem.operators.rows import union_all
@@ -19,7 +20,7 @@ class DailyMartRefresh:
     """The stored staged tables in ``folder``, and the daily mart over them.
 
     Distinct counts cannot be added up across deliveries, so a touched day is counted again from
-    the stored rows. Those are sorted by date within their files, which lets Spark skip the rest.
+    the stored rows. Those are sorted within their files, which lets Spark skip the rest.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -35,7 +36,7 @@ class DailyMartRefresh:
         rows = delivered.by_dataset()
 
         def store(dataset: Dataset) -> list[date]:
-            self.staged[dataset].append(rows[dataset].sortWithinPartitions(dataset.date), label)
+            self.staged[dataset].append(sorted_for_storage(rows[dataset], dataset), label)
             return distinct_days(self.staged[dataset].added(label), dataset.date)
 
         touched = sorted(set().union(*concurrently(self.spark, store, DATASETS)))
@@ -56,7 +57,7 @@ class DailyMartRefresh:
         """The touched days, and those that the gap-free calendar gains by reaching them."""
         first, last = None, None
         if self.mart.steps():
-            first, last = self.mart.stored_keys().agg(F.min("date"), F.max("date")).first()
+            first, last = self.mart.read_with_replaced().agg(F.min("date"), F.max("date")).first()
         ends = [day for day in (first, last, *touched) if day]
         calendar = day_range(self.spark, min(ends, default=None), max(ends, default=None))
         is_stored = F.col("date").between(day_literal(first), day_literal(last)).eqNullSafe(True)

@@ -8,15 +8,13 @@ is done: typed tables, sorted within their files by what reports filter on, and
 from pyspark.sql import DataFrame, SparkSession
 
 from meristem.actions import concurrently
-from meristem.models.staging import stage, unreadable_rows
+from meristem.models.staging import sorted_for_storage, stage, unreadable_rows
 from meristem.models.star import customer_dimension
 from meristem.models.warehouse import DIMENSION_TABLE
 from meristem.sources import folders
-from meristem.sources.datasets import CUSTOMERS, DATASETS, EVENTS, ORDERS
+from meristem.sources.datasets import CUSTOMERS, DATASETS
 from meristem.sources.tables import read_source, table_path
 
-_FILTERED_BY = {CUSTOMERS: "acquisition_channel", ORDERS: "order_status", EVENTS: "event_type"}
-
 
 def build_staged_layer(spark: SparkSession, data_dir: str, layer_dir: str) -> dict[str, DataFrame]:
     """Write the staged tables, their unreadable rows and the dimension, and return them by name.
@@ -29,8 +27,7 @@ def build_staged_layer(spark: SparkSession, data_dir: str, layer_dir: str) -> di
     tables = {}
     for dataset in DATASETS:
         raw = read_source(spark, data_dir, dataset)
-        layout = (_FILTERED_BY[dataset], dataset.date)
-        tables[dataset.staged_table] = stage(raw, dataset).sortWithinPartitions(*layout)
+        tables[dataset.staged_table] = sorted_for_storage(stage(raw, dataset), dataset)
         tables[f"quarantine_{dataset.name}"] = unreadable_rows(raw, dataset)
 
     def store(name: str, rows: DataFrame) -> DataFrame:

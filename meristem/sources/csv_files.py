@@ -1,7 +1,7 @@
 """Headed CSV files as sources and as published tables."""
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -80,11 +80,17 @@ def stream_csv_source(
     spark: SparkSession,
     folder: str,
     dataset: Dataset,
+    header: Sequence[str] | None = None,
     max_batch_bytes: int = folders.MAX_BATCH_BYTES,
     options: CsvOptions = CsvOptions(),
 ) -> DataFrame:
-    """Stream the files that arrive in a folder. Their header is that of the raw schema."""
-    header = StructType.fromDDL(dataset.raw_schema).names
+    """Stream the files that arrive in a folder, as text columns like :func:`read_csv_source`.
+
+    A stream cannot wait for a file to learn its columns, so the ``header`` is declared; by default
+    it is that of the dataset's raw schema. A file with another header stops the stream.
+    """
+    header = list(header or StructType.fromDDL(dataset.raw_schema).names)
+    dataset.require_columns(header)
     rows = (
         folders.arriving_files(spark, max_batch_bytes)
         .schema(_text_schema(header))

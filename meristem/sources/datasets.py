@@ -20,12 +20,16 @@ def require_delivery_columns(present: Iterable[str], *needed: str) -> None:
 
 @dataclass(frozen=True)
 class Dataset:
-    """A source: its required columns and the part that each plays in staging."""
+    """A source: its required columns and the part that each plays in staging.
+
+    ``kind`` is the category that reports most often filter on.
+    """
 
     name: str
     required: tuple[str, ...]
     key: str
     date: str
+    kind: str
     raw_schema: str
     amounts: tuple[str, ...] = ()
     lower_case: tuple[str, ...] = ()
@@ -53,6 +57,7 @@ CUSTOMERS = Dataset(
     required=("customer_id", "signup_date", "acquisition_channel", "country", "plan"),
     key="customer_id",
     date="signup_date",
+    kind="acquisition_channel",
     lower_case=("acquisition_channel", "plan"),
     upper_case=("country",),
     raw_schema=(
@@ -65,6 +70,7 @@ ORDERS = Dataset(
     required=("order_id", "customer_id", "order_date", "order_status", "amount"),
     key="order_id",
     date="order_date",
+    kind="order_status",
     amounts=("amount",),
     lower_case=("order_status",),
     raw_schema=(
@@ -77,6 +83,7 @@ EVENTS = Dataset(
     required=("event_id", "customer_id", "event_date", "event_type", "channel"),
     key="event_id",
     date="event_date",
+    kind="event_type",
     lower_case=("event_type", "channel"),
     raw_schema=(
         "event_id STRING, customer_id STRING, event_date STRING, event_type STRING, "

@@ -16,6 +16,8 @@ from meristem.sources.folders import materialize
 
 OK = "ok"
 SOURCE_COLUMNS = tuple(dict.fromkeys(name for dataset in DATASETS for name in dataset.required))
+# A record's values are extracted by their position among the required columns of its dataset.
+_VALUES = [f"value_{at}" for at in range(max(len(dataset.required) for dataset in DATASETS))]
 
 
 def validate_files(files: DataFrame) -> DataFrame:
@@ -30,12 +32,13 @@ def load_records(files: DataFrame) -> DataFrame:
     """
     records = _records(files).where(~F.col("is_overlong"))
     identity = ["file_id", "record_no", "dataset"]
-    texts = [
-        csv_text.unquote(F.get("fields", F.col("places")[name])).alias(name)
-        for name in SOURCE_COLUMNS
-    ]
-    values = [csv_text.without_null_words(F.col(name)).alias(name) for name in SOURCE_COLUMNS]
-    return records.select(*identity, *texts).select(*identity, *values)
+    fields = {name: F.get("fields", F.get("places", at)) for at, name in enumerate(_VALUES)}
+    return (
+        records.withColumns(fields)
+        .withColumns({name: csv_text.unquote(F.col(name)) for name in _VALUES})
+        .withColumns({name: csv_text.without_null_words(F.col(name)) for name in _VALUES})
+        .select(*identity, *map(_source_column, SOURCE_COLUMNS))
+    )
 
 
 def rejections(files: DataFrame) -> DataFrame:
@@ -78,13 +81,22 @@ def find_resent(files: DataFrame) -> DataFrame:
 
 
 def _required_columns() -> Column:
-    per_dataset = [F.when(F.col("dataset") == d.name, F.lit(sorted(d.required))) for d in DATASETS]
+    per_dataset = [F.when(F.col("dataset") == d.name, F.lit(list(d.required))) for d in DATASETS]
     return F.coalesce(*per_dataset)
 
 
+def _source_column(name: str) -> Column:
+    per_dataset = [
+        F.when(F.col("dataset") == dataset.name, F.col(_VALUES[dataset.required.index(name)]))
+        for dataset in DATASETS
+        if name in dataset.required
+    ]
+    return F.coalesce(*per_dataset).alias(name)
+
+
 def _with_status(files: DataFrame) -> DataFrame:
     names = F.transform(csv_text.fields(csv_text.first_line(F.col("csv_text"))), csv_text.unquote)
-    absent = F.array_join(F.array_except("required", "header"), ",")
+    absent = F.array_join(F.sort_array(F.array_except("required", "header")), ",")
     problems = {
         "unknown_dataset": F.col("required").isNull(),
         "missing_columns": F.col("missing_columns").isNotNull(),
@@ -97,14 +109,9 @@ def _with_status(files: DataFrame) -> DataFrame:
 
 
 def _records(files: DataFrame) -> DataFrame:
-    places = [
-        F.when(F.array_contains("required", name), F.array_position("header", name) - 1)
-        .cast("int")
-        .alias(name)
-        for name in SOURCE_COLUMNS
-    ]
+    places = F.transform("required", lambda name: F.array_position("header", name).cast("int") - 1)
     valid = _with_status(files).where(F.col("status") == OK)
-    layouts = valid.withColumns({"places": F.struct(*places), "width": F.array_size("header")})
+    layouts = valid.withColumns({"places": places, "width": F.array_size("header")})
     numbered = F.posexplode(csv_text.records(F.col("csv_text"))).alias("record_no", "record")
     return (
         layouts.select("file_id", "dataset", "places", "width", numbered)

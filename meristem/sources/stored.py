@@ -126,9 +126,9 @@ class KeyedTable(_SteppedTable):
             changes = changes.withColumn("_age", F.rank().over(newest_first)).where("_age = 1")
         return unchanged.unionByName(changes.drop(_STEP_COLUMN, "_age"))
 
-    def stored_keys(self) -> DataFrame:
-        """Every key at least once. Keys never leave the table, so this needs no join."""
-        return self._scan(self._live_steps()).select(*self.keys)
+    def read_with_replaced(self) -> DataFrame:
+        """The current rows and some that they replaced. Unlike :meth:`read`, a plain scan."""
+        return self._scan(self._live_steps()).drop(_STEP_COLUMN)
 
     def upsert(self, changes: DataFrame, label: str) -> None:
         """Insert or replace the keys of ``changes``, unless this label has been applied."""

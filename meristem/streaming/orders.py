@@ -136,9 +136,8 @@ class OrdersAfterActivation(StreamJob):
         covered = activation_days.withColumn(
             "days_after", F.explode(F.sequence(F.lit(0), F.lit(self.within_days)))
         ).withColumn("order_date", F.date_add("activation_date", F.col("days_after")))
-        return spread_join(bought, covered, ["customer_id", "order_date"]).select(
-            "row_no", "activation_date", *self._PURCHASE[1:], "days_after"
-        )
+        matches = spread_join(bought, covered, ["customer_id", "order_date"], salt_by=["row_no"])
+        return matches.select("row_no", "activation_date", *self._PURCHASE[1:], "days_after")
 
 
 class OrderQualityMonitor(StreamJob):
@@ -163,7 +162,7 @@ class OrderQualityMonitor(StreamJob):
     def store(self, batch: DataFrame, label: str) -> None:
         by_customer = F.when(F.col("is_known"), ACCEPTED).otherwise("unknown_customer")
         judged = (
-            spread_join(batch, self.known, ["customer_id"], "left")
+            spread_join(batch, self.known, ["customer_id"], "left", salt_by=["row_no"])
             .withColumn("outcome", F.coalesce("outcome", by_customer))
             .select(*batch.columns)
         )

@@ -50,10 +50,10 @@ def sorted_rows(result: DataFrame, *columns: str) -> list[tuple]:
     return sorted(rows(result, *columns), key=lambda row: [(v is not None, v) for v in row])
 
 
-def explained(result: DataFrame) -> str:
-    """The physical plan as text."""
+def explained(result: DataFrame, mode: str = "simple") -> str:
+    """What ``explain`` prints."""
     with contextlib.redirect_stdout(io.StringIO()) as printed:
-        result.explain()
+        result.explain(mode)
     return printed.getvalue()
 
 

@@ -12,6 +12,7 @@ from meristem.plans.merges import CustomerDimensionMerge, OrderFactUpsert
 from meristem.plans.refresh import DailyMartRefresh
 from meristem.plans.watermark import WatermarkLoad, newer_than
 from meristem.sources.datasets import CUSTOMERS, EVENTS, ORDERS
+from meristem.sources.stored import AppendTable
 from meristem.sources.tables import read_source
 from tests.building import raw, staged
 from tests.comparing import assert_matches_sql, rows, select, sorted_rows
@@ -124,3 +125,8 @@ def test_loads_and_deliveries_run_from_the_command_line(spark, awkward_dir, tmp_
     assert cli.main(["deliver", awkward_dir, str(tmp_path), "1"]) == 0
     dimension = CustomerDimensionMerge(spark, str(tmp_path)).read().drop("first_delivery")
     assert_matches_sql(dimension, "dim_customer", awkward_dir)
+    kept, set_aside = (
+        AppendTable(spark, f"{tmp_path}/{table}_marketing_events").read().count()
+        for table in ("stg", "quarantine")
+    )
+    assert kept + set_aside == read_source(spark, awkward_dir, EVENTS).count() > kept

@@ -10,7 +10,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from meristem.learning import forecast, nowcast, predictions, queries, segments, uplift
+from meristem.learning import forecast, nowcast, predictions, queries, regression, segments, uplift
 from meristem.models.warehouse import Warehouse
 from tests.building import staged
 from tests.comparing import rows, select, sorted_rows
@@ -116,6 +116,21 @@ def test_predictions_do_not_see_the_future(prediction, blind_prediction, name, t
     assert informed == pytest.approx(blind, rel=1e-9)
 
 
+def test_regressions_recover_planted_rates_beside_null_and_constant_inputs(spark):
+    customers = spark.range(4_000, numPartitions=2).selectExpr(
+        "IF(id % 2 = 0, 'pro', NULL) AS plan",
+        "id % 20 < IF(id % 2 = 0, 16, 4) AS bought",
+        "IF(id % 2 = 0, 90, IF(id % 4 = 1, 20, -5)) AS spent",
+    )
+    constant = {"same_for_all": F.lit(1.0)}
+    chance = regression.fit_chance(customers, F.col("bought"), constant, ["plan"])
+    amount = regression.fit_amount(customers, F.col("spent"), constant, ["plan"])
+    assert sorted_rows(customers.select("plan", chance, amount).distinct()) == [
+        (None, pytest.approx(0.2, abs=0.01), pytest.approx(10, abs=0.5)),
+        ("pro", pytest.approx(0.8, abs=0.01), pytest.approx(90, abs=0.5)),
+    ]
+
+
 def test_the_nowcast_makes_up_for_late_rows_without_seeing_them(spark, large_dir):
     orders = Warehouse(spark, large_dir).orders
     days = frame(nowcast.nowcast_revenue(orders, AS_OF)).set_index("date").astype(float)

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from meristem.metrics import queries, questions
 from meristem.metrics.answers import MetricLayer
-from meristem.metrics.requests import METRICS, MetricRequest, UnsupportedRequest
+from meristem.metrics.intent import IntentClassifier
+from meristem.metrics.requests import METRICS, REQUEST_COLUMNS, MetricRequest, UnsupportedRequest
 from meristem.sources.tables import read_table
 from tests.building import staged, write_folder
 from tests.comparing import rows, select, sorted_rows
@@ -147,6 +148,16 @@ def test_a_single_example_is_enough_for_valid_predictions(spark, tmp_path, metri
     ]
 
 
+def test_examples_without_any_word_still_give_approved_requests(spark):
+    examples = spark.createDataFrame(
+        [("?", "activation_rate", "overall", "all")] * 2
+        + [("!", "revenue_by_channel", "acquisition_channel", "organic")],
+        ["question", "metric", "group_by", "channel"],
+    )
+    classified = IntentClassifier.learn(examples).classify(examples.select("question"))
+    assert set(rows(classified, *REQUEST_COLUMNS)) == {("activation_rate", "overall", "all")}
+
+
 def test_every_question_is_answered_with_true_figures_or_declined(spark, sample_dir):
     asked = read_table(spark, sample_dir, "metric_questions")
     answers = queries.question_answering(spark, sample_dir).join(asked, "question_id").collect()

@@ -1,14 +1,14 @@
 """The general operators, against plain Python and plain joins."""
 
 import random
-from datetime import date
+from datetime import date, timedelta
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from meristem.operators.calendar import fill_gaps, interval
+from meristem.operators.calendar import day_range, fill_gaps, interval, on_days
 from meristem.operators.frequent import frequent_values
 from meristem.operators.ranking import count_below
 from meristem.operators.skew import Grouping, look_up, spread_join, with_group_values
@@ -44,6 +44,18 @@ def test_spread_join_splits_identical_rows_and_null_keys(spark, configure, lopsi
     assert shares.agg(F.max("count")).first()[0] < 400
 
 
+def test_spread_join_splits_a_hot_key_that_arrives_in_one_partition(
+    spark, configure, small_keys_are_hot
+):
+    configure(SHUFFLED_JOINS)
+    facts = spark.range(1_000, numPartitions=1).withColumn("key", F.expr("id DIV 1000"))
+    joined = spread_join(facts, spark.range(5).toDF("key"), ["key"], salt_by=["id"])
+    shares = joined.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+    total, largest = shares.agg(F.sum("count"), F.max("count")).first()
+    assert total == 1_000
+    assert largest < 250
+
+
 def test_spread_join_refuses_joins_that_would_repeat_lookup_rows(spark):
     with pytest.raises(ValueError, match="full"):
         spread_join(spark.range(1), spark.range(1), ["id"], "full")
@@ -108,6 +120,14 @@ def test_fill_gaps_steps_by_month_within_each_group(spark):
     ]
 
 
+@pytest.mark.parametrize("count", [0, 1, 5, 200, 366])
+def test_a_filter_on_days_keeps_exactly_those(spark, count):
+    first, last = date(2024, 1, 1), date(2024, 12, 31)
+    days = sorted(first + timedelta(days=n) for n in random.Random(7).sample(range(366), count))
+    kept = day_range(spark, first, last).where(on_days("date", days))
+    assert sorted_rows(kept) == [(day,) for day in days]
+
+
 def test_ordered_days_know_their_place_and_neighbours(spark):
     first, second = date(2024, 1, 1), date(2024, 3, 1)
     days = [("a", second), ("a", first), ("a", second), ("a", None), ("b", None), (None, first)]

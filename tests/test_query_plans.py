@@ -30,7 +30,7 @@ def plan_of(request, spark, awkward_dir):
         return QUERIES[name](session, awkward_dir)
 
     built = side_by_side(request, spark, build)
-    return lambda name: explained(built(name))
+    return lambda name, mode="simple": explained(built(name), mode)
 
 
 def scanned_tables(plan: str) -> list[str]:
@@ -117,3 +117,11 @@ def test_rankings_are_cut_before_the_shuffle(plan_of, name):
 @pytest.mark.parametrize("name", ["fct_order", "fct_marketing_event", "csv_source_load"])
 def test_row_wise_steps_do_not_shuffle(plan_of, name):
     assert "Exchange" not in plan_of(name)
+
+
+@pytest.mark.parametrize(
+    "name", ["csv_source_load", "customer_profile", "growth_by_period", "mart_daily_growth"]
+)
+def test_generated_methods_are_short_enough_for_the_jvm_to_compile(plan_of, name):
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(name, "codegen"))
+    assert max(map(int, sizes)) < 8_000

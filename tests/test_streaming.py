@@ -155,3 +155,15 @@ def test_each_arriving_csv_file_is_loaded_once(spark, tmp_path):
     job = events.EventFactLoad(spark, store)
     assert rows(job.read(), "event_id", "customer_id", "is_signup") == [("e1", None, True)] * 2
     assert rows(job.quarantine.read(), "event_date") == [("01/02/2024",)] * 2
+
+
+def test_arriving_files_may_have_any_declared_header(spark, tmp_path, capsys):
+    inbox, store = tmp_path / "inbox", str(tmp_path / "store")
+    inbox.mkdir()
+    header = ",".join(reversed(EVENTS.required))
+    (inbox / "a.csv").write_text(f"{header}\nEmail,activation,2024-01-01,c,e1\n")
+    assert cli.main(["load-events", str(inbox), store, "--header=event_id,channel"]) == 1
+    assert "lacks the columns customer_id" in capsys.readouterr().err
+    assert cli.main(["load-events", str(inbox), store, f"--header={header}"]) == 0
+    fact = events.EventFactLoad(spark, store).read()
+    assert rows(fact, "event_id", "channel", "is_activation") == [("e1", "email", True)]
