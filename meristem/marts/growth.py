@@ -1,11 +1,10 @@
 """Acquisition, activation and revenue over time.
 
-The three sources are stacked into one narrow table and aggregated twice: by period and id, which
-spreads a busy day over the cluster, and then by period. Each source is scanned once and nothing
-is joined. Rows that only widen the calendar have no id and collapse before the shuffle.
+The three sources are stacked into one narrow table and aggregated twice: first with the id, which
+spreads a busy day over the cluster, and then without. Nothing is joined. Rows that only widen the
+calendar have no id and collapse before the shuffle.
 """
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -13,9 +12,11 @@ from pyspark.sql import functions as F
 
 from meristem.definitions import ACTIVATION, COMPLETED
 from meristem.functions.measures import money, money_total, or_zero, ratio
+from meristem.models.activity import purchases
 from meristem.models.warehouse import Staged
 from meristem.operators.calendar import fill_gaps, interval
 from meristem.operators.rows import union_all
+from meristem.operators.timelines import ordered_days
 from meristem.sources.datasets import require_delivery_columns
 
 COUNTS = ("new_customers", "activated_customers", "completed_orders")
@@ -28,20 +29,36 @@ def daily_growth(staged: Staged) -> DataFrame:
     Customers and orders are distinct ids, while revenue adds up rows. ``activation_rate`` sets a
     day's activations against the same day's signups, so it can exceed 1.
     """
-    days = totals_by(contributions(staged), ["date"])
+    days = daily_totals(contributions(staged))
     return with_rates(fill_gaps(days, "date")).orderBy("date")
 
 
 def periodic_growth(staged: Staged) -> DataFrame:
-    """The daily mart's measures by week, month and quarter; an id counts once per period."""
+    """The daily mart's measures by week, month and quarter; an id counts once per period.
+
+    An id counts on the first of its days within a period. So the ids are shuffled once, to put
+    their days in order, and not once per grain.
+    """
     steps = {"week": interval(days=7), "month": interval(months=1), "quarter": interval(months=3)}
     periods = [
         F.struct(F.lit(grain).alias("grain"), F.trunc("date", grain).alias("period_start"))
         for grain in steps
     ]
-    rows = contributions(staged).select("*", F.inline(F.array(*periods)))
+    ids = contributions(staged).withColumn("counted", F.struct("measure", "id"))
+    id_days = ordered_days(ids, "counted", "date").select("counted.*", "date", "previous_day")
+    sales = purchases(staged.orders).groupBy(F.col("order_date").alias("date"))
+    revenue = sales.agg(F.sum("amount").alias("amount")).where("date IS NOT NULL")
+    is_first = F.expr("previous_day IS NULL OR previous_day < period_start")
+    totals = (
+        union_all([id_days, revenue])
+        .select("*", F.inline(F.array(*periods)))
+        .groupBy("grain", "period_start")
+        .agg(
+            *(F.count_if(counts_for(name) & is_first).alias(name) for name in COUNTS),
+            money_total("amount").alias("gross_revenue"),
+        )
+    )
     step = F.coalesce(*(F.when(F.col("grain") == grain, size) for grain, size in steps.items()))
-    totals = totals_by(rows, ["grain", "period_start"])
     return with_rates(fill_gaps(totals, "period_start", step, by=["grain"]))
 
 
@@ -118,12 +135,12 @@ def counts_for(count: str) -> Column:
     return (F.col("measure") == COUNTS.index(count)) & F.col("id").isNotNull()
 
 
-def totals_by(rows: DataFrame, period: Sequence[str]) -> DataFrame:
-    """Total contributions into the ``MEASURES``, for the periods that have any."""
+def daily_totals(rows: DataFrame) -> DataFrame:
+    """Total contributions into the ``MEASURES``, for the dates that have any."""
     return (
-        rows.groupBy(*period, "measure", "id")
+        rows.groupBy("date", "measure", "id")
         .agg(F.sum("amount").alias("amount"))
-        .groupBy(*period)
+        .groupBy("date")
         .agg(
             *(F.count_if(counts_for(name)).alias(name) for name in COUNTS),
             money_total("amount").alias("gross_revenue"),

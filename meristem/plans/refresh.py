@@ -44,7 +44,7 @@ class DailyMartRefresh:
             self.staged[d].read().where(on_days(d.date, touched)) for d in DATASETS
         )
         counted = growth.contributions(Staged(customers, purchases(orders), activations(events)))
-        totals = growth.totals_by(union_all([counted, self._days_to_write(touched)]), ["date"])
+        totals = growth.daily_totals(union_all([counted, self._days_to_write(touched)]))
         last_delivery = F.when(on_days("date", touched), delivery)
         days = growth.with_rates(totals).withColumn("last_delivery", last_delivery)
         self.mart.upsert(days, label)
