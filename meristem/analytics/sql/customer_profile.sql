@@ -6,7 +6,8 @@ FROM dim_customer
 LEFT JOIN (
     SELECT customer_id, count(DISTINCT order_id) FILTER (is_completed) AS completed,
            count(DISTINCT order_id) FILTER (order_status = 'refunded') AS refunded,
-           sum(recognized_revenue) AS spend, max(order_date) FILTER (is_completed) AS last_order_date
+           sum(recognized_revenue) AS spend,
+           max(order_date) FILTER (is_completed) AS last_order_date
     FROM fct_order
     GROUP BY customer_id
 ) USING (customer_id)

@@ -11,7 +11,7 @@ _PADDING = rf"(?U)\A{_SPACE}++|(?<!{_SPACE}){_SPACE}++\z"
 def strip(text: Column) -> Column:
     """Remove leading and trailing white space, tabs and no-break spaces included."""
     # Most values have no padding, and looking at both ends is much cheaper than the pattern.
-    unpadded = text.substr(1, 1).between("!", "~") & text.substr(-1, 1).between("!", "~")
+    unpadded = text.between("!", "~") & text.substr(-1, 1).between("!", "~")
     return F.when(unpadded, text).otherwise(F.regexp_replace(text, _PADDING, ""))
 
 

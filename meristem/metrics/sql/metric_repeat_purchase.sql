@@ -9,7 +9,8 @@ FROM (
     WHERE is_pro IS NOT NULL
     GROUP BY channel, signup_month
     UNION ALL
-    SELECT channel, 'overall', NULL, NULL, count(*) FILTER (bought > 0), count(*) FILTER (bought > 1)
+    SELECT channel, 'overall', NULL, NULL,
+           count(*) FILTER (bought > 0), count(*) FILTER (bought > 1)
     FROM scoped_customers
     GROUP BY channel
 )

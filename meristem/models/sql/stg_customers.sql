@@ -1,6 +1,7 @@
 SELECT row_no, customer_id, TRY_CAST(left(signup_date, 10) AS DATE) AS signup_date,
        lower(regexp_replace(acquisition_channel,
-             '^[\s\pZ\x0b\x1c-\x1f\x85]+|[\s\pZ\x0b\x1c-\x1f\x85]+$', '', 'g')) AS acquisition_channel,
+             '^[\s\pZ\x0b\x1c-\x1f\x85]+|[\s\pZ\x0b\x1c-\x1f\x85]+$', '', 'g'))
+           AS acquisition_channel,
        upper(regexp_replace(country,
              '^[\s\pZ\x0b\x1c-\x1f\x85]+|[\s\pZ\x0b\x1c-\x1f\x85]+$', '', 'g')) AS country,
        lower(regexp_replace(plan,

@@ -30,7 +30,7 @@ from meristem.sources.csv_files import (
     require_replaceable,
 )
 from meristem.sources.datasets import CUSTOMERS, DATASETS, Dataset
-from meristem.sources.folders import save, working_folder
+from meristem.sources.folders import exists, save, working_folder
 
 log = logging.getLogger(__name__)
 
@@ -111,11 +111,15 @@ def strict_batch_outcome(spark: SparkSession, source_dir: str, output_dir: str)
 def read_csv_sources(
     spark: SparkSession, source_dir: str, csv: CsvOptions = CsvOptions()
 ) -> dict[Dataset, DataFrame]:
-    """Open the three sources of a folder, failing on any missing column."""
-    sources = concurrently(
-        spark, lambda d: read_csv_source(spark, f"{source_dir}/{d.name}.csv", d, csv), DATASETS
-    )
-    return dict(zip(DATASETS, sources))
+    """Open the three sources of a folder, failing on any missing file or column."""
+
+    def read(dataset: Dataset) -> DataFrame:
+        path = f"{source_dir}/{dataset.name}.csv"
+        if not exists(spark, path):
+            raise FileNotFoundError(f"the source {path} does not exist")
+        return read_csv_source(spark, path, dataset, csv)
+
+    return dict(zip(DATASETS, concurrently(spark, read, DATASETS)))
 
 
 def build_tables(staged: Staged) -> dict[str, DataFrame]:

@@ -1,6 +1,7 @@
 SELECT *,
        CASE
-           WHEN regexp_full_match(record_date, '\d{4}-\d\d-\d\d([ T]([01]\d|2[0-3]):[0-5]\d:[0-5]\d)?')
+           WHEN regexp_full_match(record_date,
+                                  '\d{4}-\d\d-\d\d([ T]([01]\d|2[0-3]):[0-5]\d:[0-5]\d)?')
                 AND record_date >= '0001'
            THEN TRY_CAST(record_date AS TIMESTAMP)
        END AS moment

@@ -7,7 +7,8 @@ WITH headers AS (
            CASE dataset
                WHEN 'customers'
                    THEN ['customer_id', 'signup_date', 'acquisition_channel', 'country', 'plan']
-               WHEN 'orders' THEN ['order_id', 'customer_id', 'order_date', 'order_status', 'amount']
+               WHEN 'orders'
+                   THEN ['order_id', 'customer_id', 'order_date', 'order_status', 'amount']
                WHEN 'marketing_events'
                    THEN ['event_id', 'customer_id', 'event_date', 'event_type', 'channel']
            END AS required

@@ -9,7 +9,7 @@ import re
 import uuid
 from collections.abc import Callable, Sequence
 from functools import reduce
-from itertools import takewhile
+from itertools import groupby, takewhile
 from operator import and_
 from typing import NamedTuple
 
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from meristem.actions import persisted
+from meristem.operators.rows import union_all
 from meristem.sources import folders
 
 _STEP_FOLDER = re.compile(r"(?P<number>\d+)-(?P<kind>whole|part)-(?P<label>\w+)-[0-9a-f]+")
@@ -38,7 +39,7 @@ class _SteppedTable:
         self.spark = spark
         self.path = path
         self._finished: dict[str, Step] = {}
-        self._last_written: dict[str, StructType] = {}
+        self._schemas: dict[str, StructType] = {}
 
     def steps(self) -> list[Step]:
         """The finished writes, oldest first."""
@@ -63,14 +64,18 @@ class _SteppedTable:
         kind = "whole" if is_whole else "part"
         path = f"{self.path}/{number:08d}-{kind}-{label}-{uuid.uuid4().hex[:12]}"
         folders.write_new(rows, path)
-        self._last_written = {path: rows.schema}
+        self._schemas[path] = rows.schema
+
+    def _schema_of(self, step: Step) -> StructType:
+        """Remembered, because Spark runs a job to find a schema."""
+        if step.path not in self._schemas:
+            self._schemas[step.path] = self.spark.read.parquet(step.path).schema
+        return self._schemas[step.path]
 
     def _scan(self, steps: Sequence[Step]) -> DataFrame:
         if not steps:
             raise FileNotFoundError(f"nothing has been stored in {self.path}")
-        # Without a schema, Spark runs a job to find it.
-        schema = self._last_written.get(steps[-1].path)
-        reader = self.spark.read.schema(schema) if schema else self.spark.read
+        reader = self.spark.read.schema(self._schema_of(steps[-1]))
         return reader.parquet(*(step.path for step in steps))
 
 
@@ -83,7 +88,7 @@ class AppendTable(_SteppedTable):
             self._write(rows, self._next_number(), label)
 
     def read(self) -> DataFrame:
-        """All rows."""
+        """All rows, with the columns of the newest."""
         return self._scan(self.steps())
 
     def added(self, label: str) -> DataFrame:
@@ -114,17 +119,18 @@ class KeyedTable(_SteppedTable):
         self.max_parts = max_parts
 
     def read(self) -> DataFrame:
-        """The current rows."""
+        """The current rows. A column that only some writes had is null in the others' rows."""
         steps = self._live_steps()
         whole = self._scan(steps[:1])
         if len(steps) == 1:
             return whole
-        changes = self._scan(steps[1:])
+        alike = (list(run) for _, run in groupby(steps[1:], self._schema_of))
+        changes = union_all(map(self._scan, alike))
         unchanged = self._join_on_keys(whole, changes, "left_anti")
         if len(steps) > 2:
             newest_first = Window.partitionBy(*self.keys).orderBy(F.desc(_STEP_COLUMN))
             changes = changes.withColumn("_age", F.rank().over(newest_first)).where("_age = 1")
-        return unchanged.unionByName(changes.drop(_STEP_COLUMN, "_age"))
+        return union_all([unchanged, changes.drop(_STEP_COLUMN, "_age")])
 
     def read_with_replaced(self) -> DataFrame:
         """The current rows and some that they replaced. Unlike :meth:`read`, a plain scan."""

@@ -141,6 +141,11 @@ def test_a_missing_column_stops_the_run(spark, tmp_path):
     assert not (tmp_path / "out").exists()
 
 
+def test_a_missing_source_is_named(spark, tmp_path, capsys):
+    assert cli.main(["batch", str(tmp_path), str(tmp_path / "out")]) == 1
+    assert "customers.csv does not exist" in capsys.readouterr().err
+
+
 def test_a_rerun_after_a_stop_leaves_the_same_tables(spark, tmp_path, monkeypatch):
     source_dir = sources(tmp_path / "in", orders=["o1,bob,2024-01-09,completed,3,"])
     batch.run_batch(spark, source_dir, str(tmp_path / "whole"))

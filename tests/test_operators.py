@@ -14,6 +14,7 @@ from meristem.operators.ranking import count_below
 from meristem.operators.skew import Grouping, look_up, spread_join, with_group_values
 from meristem.operators.spells import merge_spells
 from meristem.operators.timelines import ordered_days
+from meristem.sources.folders import save
 from tests.comparing import explained, sorted_rows
 
 SHUFFLED_JOINS = {
@@ -128,6 +129,14 @@ def test_a_filter_on_days_keeps_exactly_those(spark, count):
     assert sorted_rows(kept) == [(day,) for day in days]
 
 
+def test_one_old_day_does_not_make_the_reader_take_all_days_since(spark, configure, tmp_path):
+    configure({"spark.sql.maxMetadataStringLength": "2000"})
+    stored = save(day_range(spark, date(2024, 1, 1), date(2024, 12, 31)), str(tmp_path / "days"))
+    days = [date(2024, 1, 5), *(date(2024, 12, day) for day in range(1, 32))]
+    plan = explained(stored.where(on_days("date", days)))
+    assert "LessThanOrEqual(date,2024-01-05)),And(GreaterThanOrEqual(date,2024-12-01)" in plan
+
+
 def test_ordered_days_know_their_place_and_neighbours(spark):
     first, second = date(2024, 1, 1), date(2024, 3, 1)
     days = [("a", second), ("a", first), ("a", second), ("a", None), ("b", None), (None, first)]

@@ -35,6 +35,15 @@ def test_an_upsert_replaces_all_rows_of_its_keys(spark, tmp_path):
     assert sorted_rows(table.read()) == [(None, 7), (None, 8), ("a", 5), ("b", 3)]
 
 
+def test_a_column_may_come_and_go_between_writes(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["key"])
+    table.upsert(pairs(spark, ("a", 1)), "one")
+    table.upsert(pairs(spark, ("b", 2)).withColumn("note", F.lit("kept")), "two")
+    table.upsert(pairs(spark, ("c", 3)), "three")
+    reopened = KeyedTable(spark, str(tmp_path), ["key"])
+    assert sorted_rows(reopened.read()) == [("a", 1, None), ("b", 2, "kept"), ("c", 3, None)]
+
+
 def test_a_failed_write_leaves_the_table_as_it_was_and_can_be_repeated(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["id"])
     table.upsert(spark.range(2), "one")
