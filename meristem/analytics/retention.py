@@ -26,7 +26,7 @@ def weekly_growth_accounting(orders: DataFrame, events: DataFrame) -> DataFrame:
     active = activity(orders, events).withColumn("week_start", F.trunc("date", "week"))
     away = F.datediff("week_start", "previous_day")
     weeks = (
-        ordered_days(active, "customer_id", "week_start")
+        ordered_days(active, ["customer_id"], "week_start")
         .groupBy("week_start")
         .agg(
             F.count("*").alias("active"),
@@ -148,7 +148,7 @@ def revenue_retention(dimension: DataFrame, orders: DataFrame, months: int = 12)
 def repurchase_steps(orders: DataFrame) -> DataFrame:
     """For each n, how many buyers go on from their nth purchase day, and after how many days."""
     return (
-        ordered_days(dated_purchases(orders), "customer_id", "order_date")
+        ordered_days(dated_purchases(orders), ["customer_id"], "order_date")
         .withColumn("gap", F.datediff("next_day", "order_date"))
         .groupBy(F.col("day_no").alias("purchase_no"))
         .agg(

@@ -34,7 +34,7 @@ def trailing_active_customers(staged: Staged, days: int = 30) -> DataFrame:
         F.col("until").alias("date"), (-weight).alias("change"), F.lit(False).alias("observed")
     )
     changes = (
-        ordered_days(dated, "customer_id", "date")
+        ordered_days(dated, ["customer_id"], "date")
         .withColumn("until", F.least(F.date_add("date", days), "next_day"))
         .select(F.inline(F.array(enters, leaves)))
         .groupBy("date")

@@ -44,8 +44,7 @@ def periodic_growth(staged: Staged) -> DataFrame:
         F.struct(F.lit(grain).alias("grain"), F.trunc("date", grain).alias("period_start"))
         for grain in steps
     ]
-    ids = contributions(staged).withColumn("counted", F.struct("measure", "id"))
-    id_days = ordered_days(ids, "counted", "date").select("counted.*", "date", "previous_day")
+    id_days = ordered_days(contributions(staged), ["id", "measure"], "date")
     sales = purchases(staged.orders).groupBy(F.col("order_date").alias("date"))
     revenue = sales.agg(F.sum("amount").alias("amount")).where("date IS NOT NULL")
     is_first = F.expr("previous_day IS NULL OR previous_day < period_start")

@@ -1,10 +1,12 @@
 """Putting the days of each customer, or other key, in order."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def ordered_days(rows: DataFrame, key: str, day: str) -> DataFrame:
+def ordered_days(rows: DataFrame, keys: Sequence[str], day: str) -> DataFrame:
     """Each distinct key and non-null day, with ``day_no`` from 1, ``previous_day``, ``next_day``.
 
     ``distinct`` followed by a window would shuffle twice, and a window alone would hold a hot key
@@ -13,11 +15,11 @@ def ordered_days(rows: DataFrame, key: str, day: str) -> DataFrame:
     """
     place = F.col("place")
     return (
-        rows.groupBy(key)
+        rows.groupBy(*keys)
         .agg(F.sort_array(F.collect_set(day)).alias("days"))
-        .select(key, "days", F.posexplode("days").alias("place", day))
+        .select(*keys, "days", F.posexplode("days").alias("place", day))
         .select(
-            key,
+            *keys,
             day,
             (place + 1).alias("day_no"),
             F.get("days", place - 1).alias("previous_day"),

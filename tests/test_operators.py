@@ -140,7 +140,8 @@ def test_one_old_day_does_not_make_the_reader_take_all_days_since(spark, configu
 def test_ordered_days_know_their_place_and_neighbours(spark):
     first, second = date(2024, 1, 1), date(2024, 3, 1)
     days = [("a", second), ("a", first), ("a", second), ("a", None), ("b", None), (None, first)]
-    assert sorted_rows(ordered_days(spark.createDataFrame(days, ["key", "day"]), "key", "day")) == [
+    table = spark.createDataFrame(days, ["key", "day"])
+    assert sorted_rows(ordered_days(table, ["key"], "day")) == [
         (None, first, 1, None, None),
         ("a", first, 1, None, second),
         ("a", second, 2, first, None),
