@@ -87,18 +87,13 @@ def order_value_quantiles(
 
 
 def heavy_customers(events: DataFrame, min_share: float = 0.002) -> DataFrame:
-    """The accounts with at least ``min_share`` of the event rows, which must be 0.13% or more.
+    """The accounts with at least ``min_share`` of the event rows.
 
     Estimates never fall short and exceed the truth by at most 0.022% of all rows. So no such
     account is missed, and one just under the share may be listed too.
     """
-    if min_share < 0.0013:
-        raise ValueError("the sketch cannot resolve shares below 0.13%")
-    return (
-        frequent_values(identified(events), F.col("customer_id"))
-        .where(F.col("rows_estimate") / F.col("total_rows") >= min_share)
-        .select(F.col("value").alias("customer_id"), "rows_estimate")
-    )
+    frequent = frequent_values(identified(events), F.col("customer_id"), min_share)
+    return frequent.select(F.col("value").alias("customer_id"), "rows_estimate")
 
 
 def channel_overlap(events: DataFrame) -> DataFrame:

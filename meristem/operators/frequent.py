@@ -1,12 +1,14 @@
 """Frequent values, found in one scan with bounded memory and without shuffling the rows."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A sketch of this many counters overestimates a count by at most 0.022% of all rows.
-_COUNTERS = 10_000
-# No more than this many values can each hold 0.1% of the rows.
-_REPORTED = 1_000
+# Spark's sketch has at most a million counters. With n, it overestimates by 2.7 / n of all rows.
+_COUNTERS_PER_VALUE = 8
+SMALLEST_SHARE = _COUNTERS_PER_VALUE / 1_000_000
+_MIN_COUNTERS = 10_000
 _MERGE_GROUPS = 512
 
 
@@ -15,23 +17,28 @@ def merge_group() -> Column:
     return (F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group")
 
 
-def frequent_values(rows: DataFrame, value: Column) -> DataFrame:
-    """The most frequent values as ``(value, rows_estimate, total_rows)``, 1,000 rows at most.
+def frequent_values(rows: DataFrame, value: Column, min_share: float) -> DataFrame:
+    """Every value with at least ``min_share`` of the rows: ``(value, rows_estimate, total_rows)``.
 
-    Every value with more than 0.13% of the rows is among them.
+    An estimate never falls short, and exceeds the truth by less than a third of that share and by
+    at most 0.022% of all rows. So the result has fewer than ``2 / min_share`` rows.
     """
+    if min_share < SMALLEST_SHARE:
+        raise ValueError(f"the sketch cannot resolve shares below {SMALLEST_SHARE}")
+    counters = max(_MIN_COUNTERS, round(_COUNTERS_PER_VALUE / min_share))
     sketches = (
         rows.select(value.alias("value"), merge_group())
         .groupBy("merge_group")
         .agg(
-            F.expr(f"approx_top_k_accumulate(value, {_COUNTERS})").alias("sketch"),
+            F.expr(f"approx_top_k_accumulate(value, {counters})").alias("sketch"),
             F.count("*").alias("row_count"),
         )
     )
     # Grouping by a constant gives no row for no input; an ungrouped merge of nothing fails.
     merged = sketches.groupBy(F.lit(True)).agg(
-        F.expr(f"approx_top_k_combine(sketch, {_COUNTERS})").alias("sketch"),
+        F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"),
         F.sum("row_count").alias("total_rows"),
     )
-    top = F.inline(F.expr(f"approx_top_k_estimate(sketch, {_REPORTED})"))
-    return merged.select(top.alias("value", "rows_estimate"), "total_rows")
+    top = F.inline(F.expr(f"approx_top_k_estimate(sketch, {math.ceil(2 / min_share)})"))
+    listed = merged.select(top.alias("value", "rows_estimate"), "total_rows")
+    return listed.where(F.col("rows_estimate") / F.col("total_rows") >= min_share)

@@ -6,23 +6,25 @@ window. No row is ever left out.
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from meristem.actions import shuffle_partitions
 from meristem.functions.columns import as_column
-from meristem.operators.frequent import frequent_values
+from meristem.operators.frequent import SMALLEST_SHARE, frequent_values
 from meristem.sources.folders import materialize
 
-# A key with more rows than this is hot, and is cut into slices of at most about this size.
+# A key is hot if it has more rows than this, and half of a shuffle partition's share of them all.
 HOT_KEY_ROWS = 50_000
 # A table is broadcast only after it has been counted and found to have no more rows than this.
 MAX_BROADCAST_ROWS = 10_000
 
 # Slices are dealt to tasks by their hash, which is even only if there are enough of them.
-_MIN_SLICES, _MAX_SLICES = 64, 4_096
+_MIN_SLICES, _SLICES_PER_SHARE = 64, 4
 _FACT_SIDE_JOINS = ("inner", "left", "left_semi", "left_anti")
 
 
@@ -100,13 +102,17 @@ def with_group_values(rows: DataFrame, key: str, *groupings: Grouping) -> DataFr
 
 
 def _slices_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """Into how many slices a row's key has to be cut; None if that is 1 for every key."""
+    """Into how many slices a row's key has to be cut; None if that is 1 for every key.
+
+    Every hot key is found, and there are at most a few for each shuffle partition.
+    """
     # The lookup side uses this expression too. The cast makes its INT hash like a fact's BIGINT.
     key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
-    hot = frequent_values(rows, key_hash).where(F.col("rows_estimate") > HOT_KEY_ROWS).collect()
-    if not hot:
-        return None
-    wanted = {key.value: math.ceil(key.rows_estimate / HOT_KEY_ROWS) for key in hot}
-    slices = {value: min(max(count, _MIN_SLICES), _MAX_SLICES) for value, count in wanted.items()}
-    by_hash = F.map_from_arrays(F.lit(list(slices)), F.lit(list(slices.values())))
-    return F.when(key_hash.isin(*slices), by_hash[key_hash]).otherwise(1)
+    share = max(0.5 / shuffle_partitions(rows.sparkSession), SMALLEST_SHARE)
+    hot = frequent_values(rows, key_hash, share).where(F.col("rows_estimate") > HOT_KEY_ROWS)
+    hashes_by_slices = defaultdict(list)
+    for value, estimate, total in hot.collect():
+        wanted = max(_MIN_SLICES, _SLICES_PER_SHARE * estimate / (share * total))
+        hashes_by_slices[2 ** math.ceil(math.log2(wanted))].append(value)
+    cases = [F.when(key_hash.isin(hashes), slices) for slices, hashes in hashes_by_slices.items()]
+    return F.coalesce(*cases, F.lit(1)) if cases else None

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from meristem.operators import skew
 from meristem.operators.calendar import day_range, fill_gaps, interval, on_days
 from meristem.operators.frequent import frequent_values
 from meristem.operators.ranking import count_below
@@ -57,6 +58,21 @@ def test_spread_join_splits_a_hot_key_that_arrives_in_one_partition(
     assert largest < 250
 
 
+@pytest.mark.parametrize(
+    ("row_count", "key", "partitions", "hot_keys"),
+    [
+        (450_000, "IF(id % 3 = 0, id, -1 - (id DIV 3) % 1500)", 2_000, 1_500),
+        (3_000_000, "IF(id % 15000 = 0, -1, id)", 40_000, 1),
+    ],
+)
+def test_each_hot_key_is_split(spark, configure, monkeypatch, row_count, key, partitions, hot_keys):
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 50)
+    configure({"spark.sql.shuffle.partitions": str(partitions)})
+    facts = spark.range(row_count).select(F.expr(key).alias("key"))
+    split = facts.where(skew._slices_per_key(facts, ["key"]) > 1)
+    assert set(split.toArrow()["key"].to_pylist()) == set(range(-hot_keys, 0))
+
+
 def test_spread_join_refuses_joins_that_would_repeat_lookup_rows(spark):
     with pytest.raises(ValueError, match="full"):
         spread_join(spark.range(1), spark.range(1), ["id"], "full")
@@ -90,7 +106,7 @@ def test_group_values_equal_a_window_without_holding_a_hot_key(
 
 def test_frequent_values_are_merged_over_many_partitions(spark):
     numbers = spark.range(200_000, numPartitions=600)
-    found = frequent_values(numbers, F.expr("IF(id % 100 = 0, -1, id)")).where("rows_estimate > 99")
+    found = frequent_values(numbers, F.expr("IF(id % 100 = 0, -1, id)"), min_share=0.002)
     [(value, estimate, total)] = found.collect()
     assert (value, total) == (-1, 200_000)
     assert 2_000 <= estimate <= 2_044
