@@ -4,7 +4,8 @@ import re
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
@@ -12,6 +13,8 @@ from pyspark.sql.streaming import DataStreamReader
 # A stream that has fallen behind catches up in steps of this size, each with its own checkpoint.
 MAX_BATCH_BYTES = 256 * 2**30
 
+_RUN = uuid.uuid4().hex[:12]
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
@@ -27,6 +30,19 @@ def entries(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path with its scheme and from its root, as programs other than Spark need it."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file that does not exist yet."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(content)
+
+
 def arriving_files(spark: SparkSession, max_batch_bytes: int) -> DataStreamReader:
     """A reader that takes every new file, in batches of bounded size.
 
@@ -38,10 +54,13 @@ def arriving_files(spark: SparkSession, max_batch_bytes: int) -> DataStreamReade
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new path under ``spark.checkpoint.dir``, which every executor can reach.
 
-    Paths are grouped by application id, so that they can be cleared once it has ended.
+    All of a run's paths lie in one folder that it makes itself, and that goes when Spark exits.
     """
-    application = spark.sparkContext.applicationId
-    return f"{_shared_root(spark)}/meristem/{application}/{purpose}-{uuid.uuid4().hex}"
+    own = f"{_shared_root(spark)}/meristem-{spark.sparkContext.applicationId}-{_RUN}"
+    file_system, location = _locate(spark, own)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return f"{own}/{purpose}-{uuid.uuid4().hex}"
 
 
 @contextmanager
@@ -84,8 +103,7 @@ def _shared_root(spark: SparkSession) -> str:
         return root.rstrip("/")
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="meristem-"))
-    return context.getCheckpointDir()
+    return Path(tempfile.gettempdir()).as_uri()
 
 
 def _locate(spark: SparkSession, path: str):
