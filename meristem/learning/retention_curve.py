@@ -5,20 +5,15 @@ likelihood depends only on how many runs of each length ended or are still open,
 the orders to those counts and each channel's fit sees two rows per month at most.
 """
 
-import sys
-
 import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meristem.functions.dates import month_number
 from meristem.models.activity import dated_purchases
 from meristem.operators.calendar import over_all
-
-# The fit travels with its task, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from meristem.sources.library import supply_library
 
 _BOUNDS = (0.01, 1000.0)
 _FIT = (
@@ -29,6 +24,7 @@ _FIT = (
 
 def fit_retention_curves(dimension: DataFrame, orders: DataFrame) -> DataFrame:
     """Per acquisition channel, the most likely ``alpha`` and ``beta`` and the share kept a year."""
+    supply_library(orders.sparkSession)
     runs = first_runs(dimension, orders)
     return runs.groupBy("acquisition_channel").applyInPandas(_fit_channel, _FIT)
 
