@@ -1,11 +1,9 @@
 """Running NumPy and Arrow code in Spark tasks, on a bounded amount of data at a time."""
 
 import io
-import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from itertools import chain, groupby, pairwise
 from operator import itemgetter
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -15,8 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-import meristem
-from meristem.sources import folders
+from meristem.sources.library import supply_library
 
 # Text is worked on in slabs of about this size, as the arrays made from it are many times larger.
 SLAB_BYTES = 2 * 2**20
@@ -26,8 +23,6 @@ _ROW_BYTES = 64
 Columns = Mapping[str, object]
 Arrays = Mapping[str, np.ndarray]
 
-_supplied_applications: set[str] = set()
-
 
 def map_batches(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
@@ -38,7 +33,7 @@ def map_batches(
     def as_batches(batches):
         return (pa.RecordBatch.from_pydict(columns, layout) for columns in work(batches))
 
-    _supply_library(rows.sparkSession)
+    supply_library(rows.sparkSession)
     return rows.mapInArrow(as_batches, schema)
 
 
@@ -58,7 +53,7 @@ def column_function(
         batches = (pa.RecordBatch.from_pydict(result, layout) for result in results)
         return pa.concat_arrays([batch.to_struct_array() for batch in batches])
 
-    _supply_library(spark)
+    supply_library(spark)
     # Without this mark, a filter on the result makes Spark evaluate the function a second time.
     return F.arrow_udf(by_slab, fields).asNondeterministic()
 
@@ -120,18 +115,3 @@ def _slabs_of(values: pa.Array) -> list[slice]:
     sizes = pc.binary_length(values).fill_null(0).to_numpy().astype(np.int64) + _ROW_BYTES
     starts = np.flatnonzero(np.diff(np.cumsum(sizes) // SLAB_BYTES, prepend=-1))
     return [slice(start, end) for start, end in pairwise([*starts.tolist(), len(values)])]
-
-
-def _supply_library(spark: SparkSession) -> None:
-    """Send this library to the executors, once, so that it need not be installed there."""
-    context = spark.sparkContext
-    if context.applicationId in _supplied_applications:
-        return
-    package, zipped = Path(meristem.__file__).parent, io.BytesIO()
-    with zipfile.ZipFile(zipped, "w") as archive:
-        for source in package.rglob("*.py"):
-            archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-    path = f"{folders.scratch_folder(spark, 'library')}.zip"
-    folders.write_bytes(spark, path, zipped.getvalue())
-    context.addPyFile(path)
-    _supplied_applications.add(context.applicationId)
