@@ -216,16 +216,23 @@ def _ending(length: Column) -> Column:
     return F.col("gram") % marker + marker
 
 
-def _grams_of(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """Per text: its opening context, then the n-gram that ends at each byte and at its end."""
+def _grams_of(texts: pa.Array, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Per text: its opening context, then the n-gram that ends at each byte and at its end.
+
+    They come in stretches of bounded length, each with the offsets of all texts within it.
+    """
     begin, end, nothing = pa.array([bytes([BEGIN] * order), bytes([END]), b""], "large_binary")
     marked = pc.binary_join_element_wise(begin, texts.cast("large_binary"), end, nothing)
     data, offsets = bytes_of(marked)
     eight_bytes = np.ndarray(len(data), ">u8", np.pad(data, (0, 7)), strides=1)
     is_within = np.ones(len(data), bool)
     is_within[offsets[1:, None] - np.arange(1, order)] = False
-    grams = eight_bytes[is_within] >> (64 - 8 * order) | 1 << 8 * order
-    return grams.view(np.int64), offsets - (order - 1) * np.arange(len(offsets))
+    offsets = offsets - (order - 1) * np.arange(len(offsets))
+    for start in range(0, len(data), tasks.SLAB_BYTES):
+        stretch = slice(start, start + tasks.SLAB_BYTES)
+        grams = (eight_bytes[stretch] >> (64 - 8 * order) | 1 << 8 * order)[is_within[stretch]]
+        yield grams.view(np.int64), offsets.clip(0, len(grams))
+        offsets = offsets - len(grams)
 
 
 def _by_language(languages: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
@@ -254,9 +261,10 @@ def _count(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[dict]:
 
     for slab in tasks.slabs(batches):
         for language, rows in _by_language(slab["language"]):
-            grams, counts = np.unique_counts(_grams_of(slab["text"].take(rows), order)[0])
-            is_outcome = grams % 256 != BEGIN
-            buffered.setdefault(language, []).append((grams[is_outcome], counts[is_outcome]))
+            for stretch, _ in _grams_of(slab["text"].take(rows), order):
+                grams, counts = np.unique(stretch, return_counts=True)
+                is_outcome = grams % 256 != BEGIN
+                buffered.setdefault(language, []).append((grams[is_outcome], counts[is_outcome]))
         if size() > _BUFFERED_COUNTS:
             add_up()
             if 2 * size() > _BUFFERED_COUNTS:
@@ -271,25 +279,35 @@ def _weigh_frequent(
     """For each text, the weight of its frequent n-grams and the keys of all its others."""
     weights, rare_lists, places = np.zeros(len(texts), np.int64), [], []
     for language, rows in _by_language(languages):
-        grams, offsets = _grams_of(texts.take(rows), order)
-        distinct, codes = factorize(grams)
-        markers = 1 << 8 * np.arange(1, order + 1)
-        endings, which = factorize((distinct.to_numpy()[:, None] & markers - 1 | markers).ravel())
-        which = which.reshape(-1, order)
-        keys = hash_longs(language, endings.to_numpy())
-        found_weights, is_found = _find(frequent, keys)
-        weights[rows] = sums_between(found_weights[which].sum(axis=1)[codes], offsets)
-
-        positions = np.flatnonzero(~is_found[which].all(axis=1)[codes])
-        used = which[codes[positions]]
-        is_rare = ~is_found[used]
-        rare_offsets = offsets_of(is_rare.sum(axis=1))[np.searchsorted(positions, offsets)]
-        rare_lists.append(lists_of(keys[used[is_rare]], rare_offsets))
+        stretches = _grams_of(texts.take(rows), order)
+        sums, rare_counts, rare_keys = zip(
+            *(_weigh_stretch(*stretch, language, order, frequent) for stretch in stretches)
+        )
+        weights[rows] = sum(sums)
+        rare_lists.append(lists_of(np.concatenate(rare_keys), offsets_of(sum(rare_counts))))
         places.append(rows)
     in_order = np.argsort(np.concatenate(places))
     return {"weight": weights, "rare_keys": pa.concat_arrays(rare_lists).take(in_order)}
 
 
+def _weigh_stretch(
+    grams: np.ndarray, offsets: np.ndarray, language: int, order: int, frequent: tasks.Arrays
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each text's weight and number of rare n-grams, and their keys. Equal ones are sought once."""
+    distinct, codes = factorize(grams)
+    markers = 1 << 8 * np.arange(1, order + 1)
+    endings, which = factorize((distinct.to_numpy()[:, None] & markers - 1 | markers).ravel())
+    keys, which = hash_longs(language, endings.to_numpy()), which.reshape(-1, order)
+    weights, is_found = _find(frequent, keys)
+
+    positions = np.flatnonzero((~is_found[which].all(axis=1)).take(codes))
+    used = which[codes[positions]]
+    is_rare = ~is_found[used]
+    rare_counts = sums_between(is_rare.sum(axis=1), np.searchsorted(positions, offsets))
+    sums = sums_between(weights[which].sum(axis=1).take(codes), offsets)
+    return sums, rare_counts, keys[used[is_rare]]
+
+
 def _sorted(entries: pa.Table) -> tasks.Arrays:
     ordered = entries.sort_by("key")
     return {"keys": ordered["key"].to_numpy(), "weights": ordered["weight"].to_numpy()}

@@ -10,6 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from meristem.llm.arrays import bytes_of, offsets_of, sums_between
+from meristem.llm.tasks import SLAB_BYTES
 
 _FEATURE_BITS = 15
 DIMENSIONS = 2**_FEATURE_BITS
@@ -43,17 +44,14 @@ class LetterFeatures(NamedTuple):
         points = np.where(in_word, points, ord(" "))
         row_bits = np.repeat(np.arange(len(texts), dtype=np.uint32) << _FEATURE_BITS, sizes)
 
-        hashes, is_ngram, cells = points * _MULTIPLIER, in_word, []
-        for length in range(1, LONGEST_NGRAM + 1):
-            starts = np.flatnonzero(is_ngram)
-            cells.append(row_bits[starts] | hashes[starts] >> (32 - _FEATURE_BITS))
-            hashes = ((hashes ^ hashes >> 15)[:-1] + points[length:]) * _MULTIPLIER
-            if length == 1:
-                is_ngram = in_word[:-1] | in_word[1:]
-            else:
-                is_ngram = is_ngram[:-1] & in_word[length - 1 : -1]
-
-        filled, counts = np.unique(np.concatenate(cells), return_counts=True)
+        stretches = (
+            _count_cells(points[start:], row_bits[start : start + SLAB_BYTES])
+            for start in range(0, len(row_bits), SLAB_BYTES)
+        )
+        cells, counts = map(np.concatenate, zip(*stretches))
+        order = np.argsort(cells, kind="stable")
+        firsts = np.flatnonzero(np.diff(cells[order], prepend=-1))
+        filled, counts = cells[order[firsts]], np.add.reduceat(counts[order], firsts)
         rows = filled >> _FEATURE_BITS
         offsets = np.searchsorted(rows, np.arange(len(texts) + 1))
         values = np.sqrt(counts / sums_between(counts, offsets)[rows]).astype(np.float32)
@@ -75,6 +73,22 @@ class LetterFeatures(NamedTuple):
         return list(zip(np.split(self.indices, cuts), np.split(self.values, cuts)))
 
 
+def _count_cells(points: np.ndarray, row_bits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Count by row and feature the n-grams that start at those points which have a row."""
+    points = points[: len(row_bits) + LONGEST_NGRAM]
+    in_word = points != ord(" ")
+    hashes, is_ngram, cells = points * _MULTIPLIER, in_word, []
+    for length in range(1, LONGEST_NGRAM + 1):
+        starts = np.flatnonzero(is_ngram[: len(row_bits)])
+        cells.append(row_bits[starts] | hashes[starts] >> (32 - _FEATURE_BITS))
+        hashes = ((hashes ^ hashes >> 15)[:-1] + points[length:]) * _MULTIPLIER
+        if length == 1:
+            is_ngram = in_word[:-1] | in_word[1:]
+        else:
+            is_ngram = is_ngram[:-1] & in_word[length - 1 : -1]
+    return np.unique(np.concatenate(cells), return_counts=True)
+
+
 @cache
 def _character_kinds() -> np.ndarray:
     """The kind of every code point. Accents and vowel signs belong to words, but are no letters."""
