@@ -24,6 +24,5 @@ def is_readable_amount(value: Column) -> Column:
 
 
 def as_iso_text(text: Column, date_format: str) -> Column:
-    """Respell dates of another format as ISO. Text that does not fit stays, and so is not lost."""
-    moment = F.try_to_timestamp(text, F.lit(date_format))
-    return F.coalesce(F.date_format(moment, "yyyy-MM-dd HH:mm:ss"), text)
+    """Respell a date of another format as ISO; null if it does not fit."""
+    return F.date_format(F.try_to_timestamp(text, F.lit(date_format)), "yyyy-MM-dd HH:mm:ss")

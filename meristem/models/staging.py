@@ -15,21 +15,21 @@ from meristem.functions.columns import first_label
 from meristem.functions.measures import MONEY
 from meristem.functions.parsing import is_readable_amount, is_readable_date
 from meristem.functions.text import lower_category, upper_category
-from meristem.sources.csv_files import FILE_POSITION, OVERLONG
+from meristem.sources.csv_files import FAULT, FILE_POSITION
 from meristem.sources.datasets import Dataset
 
 
 def stage(raw: DataFrame, dataset: Dataset) -> DataFrame:
     """The readable rows of a source, typed and normalized. Staging them again changes nothing."""
     dataset.require_columns(raw.columns)
-    readable = reduce(and_, (~fault for fault in faults(raw, dataset).values()))
-    return convert(raw.where(readable), dataset)
+    well_formed = raw.where(F.isnull(FAULT)) if FAULT in raw.columns else raw
+    return convert(well_formed.where(reduce(and_, readability(dataset).values())), dataset)
 
 
 def stage_strictly(raw: DataFrame, dataset: Dataset) -> DataFrame:
     """As :func:`stage`, but the action that meets an unreadable row fails."""
     dataset.require_columns(raw.columns)
-    reason = first_label(faults(raw, dataset))
+    reason = first_fault(raw, dataset)
     message = F.format_string(f"{dataset.name} row %s: %s", dataset.key, reason)
     return convert(raw.where(F.assert_true(reason.isNull(), message).isNull()), dataset)
 
@@ -37,8 +37,8 @@ def stage_strictly(raw: DataFrame, dataset: Dataset) -> DataFrame:
 def unreadable_rows(raw: DataFrame, dataset: Dataset) -> DataFrame:
     """The rows that :func:`stage` leaves out, unchanged and with a ``reason``."""
     dataset.require_columns(raw.columns)
-    judged = raw.withColumn("reason", first_label(faults(raw, dataset)))
-    return judged.dropna(subset="reason").drop(OVERLONG, FILE_POSITION)
+    judged = raw.withColumn("reason", first_fault(raw, dataset))
+    return judged.dropna(subset="reason").drop(FAULT, FILE_POSITION)
 
 
 @cache
@@ -48,10 +48,10 @@ def readability(dataset: Dataset) -> Mapping[str, Column]:
     return dates | {name: is_readable_amount(F.col(name)) for name in dataset.amounts}
 
 
-def faults(raw: DataFrame, dataset: Dataset) -> dict[str, Column]:
-    """Each reason why a raw row cannot be staged, with its condition."""
-    overlong = {"overlong_record": F.col(OVERLONG)} if OVERLONG in raw.columns else {}
-    return overlong | {f"unreadable_{name}": ~ok for name, ok in readability(dataset).items()}
+def first_fault(raw: DataFrame, dataset: Dataset) -> Column:
+    """Why a raw row cannot be staged; null if it can."""
+    fault = first_label({f"unreadable_{name}": ~ok for name, ok in readability(dataset).items()})
+    return F.coalesce(FAULT, fault) if FAULT in raw.columns else fault
 
 
 @cache
@@ -67,7 +67,7 @@ def conversions(dataset: Dataset) -> Mapping[str, Column]:
 
 def convert(readable: DataFrame, dataset: Dataset) -> DataFrame:
     """Type and normalize rows that are known to be readable."""
-    return readable.withColumns(conversions(dataset)).drop(OVERLONG)
+    return readable.withColumns(conversions(dataset)).drop(FAULT)
 
 
 def sorted_for_storage(staged: DataFrame, dataset: Dataset) -> DataFrame:

@@ -1,36 +1,44 @@
 """Headed CSV files as sources and as published tables."""
 
+import csv
 import logging
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from meristem.functions import csv_text
-from meristem.functions.columns import as_column
-from meristem.functions.parsing import as_iso_text
-from meristem.sources import folders
+from meristem.functions.columns import first_label
+from meristem.functions.parsing import as_iso_text, is_readable_date
+from meristem.sources import date_layouts, folders
 from meristem.sources.datasets import DELIVERY_COLUMNS, Dataset
 
 log = logging.getLogger(__name__)
 
-# A file above this size is worth splitting over several tasks.
-LARGE_FILE_BYTES = 256 * 2**20
+# The session setting that holds the ``date_format`` of sources, and its value for finding it out.
+DATE_FORMAT_SETTING = "spark.meristem.dateFormat"
+INFER = "infer"
 
-# Columns that the source reader adds: where a record stood, and whether it had surplus fields.
+# Columns that the source reader adds: where a record stood, and why it cannot be used, if so.
 FILE_POSITION = "_file_position"
-OVERLONG = "_overlong"
+FAULT = "_fault"
+OVERLONG = "overlong_record"
+
 _RAGGED_RECORD = "_ragged_record"
+_FILE_LISTING = "path STRING, modificationTime TIMESTAMP, length LONG, content BINARY"
+_BLANK = r"\A[\x00-\x20\ufeff]*\z"
 
-# Quotes are escaped by doubling, and a file whose header differs from the others is refused.
-_DIALECT = {"header": True, "escape": '"', "enforceSchema": False}
+# Quotes are escaped by doubling. A record ends at a line feed, with or without a return before it.
+_DIALECT = {"header": True, "escape": '"', "lineSep": "\n"}
 # Surplus fields are only noticed if the parser looks at all fields, whichever a query uses.
-_SOURCE = {**_DIALECT, "columnPruning": False}
+_SOURCE = {**_DIALECT, "columnPruning": False, "columnNameOfCorruptRecord": _RAGGED_RECORD}
 _PUBLISHED = {
     **_DIALECT,
-    "lineSep": "\n",
+    "enforceSchema": False,
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "ignoreLeadingWhiteSpace": False,
@@ -38,14 +46,19 @@ _PUBLISHED = {
 }
 
 
+class HeaderMismatch(ValueError):
+    """A file whose header differs from that of its source."""
+
+
 @dataclass(frozen=True)
 class CsvOptions:
     """How source files are written.
 
     Spark can split a file only if none of its fields holds a line break. ``quoted_line_breaks``
-    says whether any may. If it is None, a source with large files is scanned once to find out.
+    says whether any may. If it is None, each file is looked at. The rows are the same either way.
 
-    ``date_format`` is a Spark pattern such as ``MM/dd/yyyy``, for sources without ISO dates.
+    ``date_format`` is a Spark pattern such as ``MM/dd/yyyy``, or ``infer`` for the layout of the
+    source's first date. By default it is the session's ``spark.meristem.dateFormat``, or else ISO.
     """
 
     quoted_line_breaks: bool | None = None
@@ -54,50 +67,74 @@ class CsvOptions:
 
 
 def read_csv_source(
-    spark: SparkSession, path: str, dataset: Dataset, options: CsvOptions = CsvOptions()
+    spark: SparkSession,
+    path: str | list[str],
+    dataset: Dataset,
+    options: CsvOptions = CsvOptions(),
+    header: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Read a file, or a folder of files with one header, as text columns bound by name.
+    """Read files with one header, which may be declared, as text columns bound by name.
 
-    Fails if a required column is missing; extra columns stay. Short records are filled with
-    nulls. Records with surplus fields are flagged, so that staging sets them aside.
+    Fails if a required column is missing; extra columns stay. Line endings may be mixed, and blank
+    lines and repeats of the header are skipped. Short records are filled with nulls. A record with
+    surplus fields, a date in another format, or an unreadable ``row_no`` or ``received_at`` is
+    flagged, so that staging sets it aside.
     """
-    whole_files = options.quoted_line_breaks
-    if whole_files is None:
-        whole_files = not _is_worth_splitting(spark, path)
-    reader = spark.read.options(**_SOURCE, multiLine=whole_files)
-    header = reader.csv(path).columns
-    dataset.require_columns(map(_column_name, header))
+    header, splittable, unsplittable = _inspect(spark, path, header)
+    dataset.require_columns(header)
+    schema = ", ".join(f"{name} STRING" for name in [*_field_names(header), _RAGGED_RECORD])
     position = F.struct(
         "_metadata.file_name",
         "_metadata.file_block_start",
         F.monotonically_increasing_id().alias("record"),
     )
-    rows = reader.schema(_text_schema(header)).csv(path, columnNameOfCorruptRecord=_RAGGED_RECORD)
-    return rows.select(*_source_columns(header, dataset, options), position.alias(FILE_POSITION))
 
+    def records(paths: str | list[str], whole_files: bool) -> DataFrame:
+        reader = spark.read.schema(schema).options(**_SOURCE, multiLine=whole_files)
+        return reader.csv(paths).withColumn(FILE_POSITION, position)
+
+    if options.quoted_line_breaks is not None:
+        rows = records(path, options.quoted_line_breaks)
+    elif splittable and unsplittable:
+        rows = records(splittable, False).union(records(unsplittable, True))
+    else:
+        rows = records(path, bool(unsplittable))
+    rows = _as_source(rows, header, options.null_words)
+    date_format = options.date_format or spark.conf.get(DATE_FORMAT_SETTING, None)
+    return _with_iso_dates(rows, dataset.date, date_format)
 
-def stream_csv_source(
-    spark: SparkSession,
-    folder: str,
-    dataset: Dataset,
-    header: Sequence[str] | None = None,
-    max_batch_bytes: int = folders.MAX_BATCH_BYTES,
-    options: CsvOptions = CsvOptions(),
-) -> DataFrame:
-    """Stream the files that arrive in a folder, as text columns like :func:`read_csv_source`.
+
+@dataclass(frozen=True)
+class CsvInbox:
+    """A folder in which the CSV files of a source keep arriving.
 
     A stream cannot wait for a file to learn its columns, so the ``header`` is declared; by default
     it is that of the dataset's raw schema. A file with another header stops the stream.
     """
-    header = list(header or StructType.fromDDL(dataset.raw_schema).names)
-    dataset.require_columns(header)
-    rows = (
-        folders.arriving_files(spark, max_batch_bytes)
-        .schema(_text_schema(header))
-        .options(**_SOURCE, multiLine=options.quoted_line_breaks is not False)
-        .csv(folder, columnNameOfCorruptRecord=_RAGGED_RECORD)
-    )
-    return rows.select(*_source_columns(header, dataset, options))
+
+    folder: str
+    dataset: Dataset
+    header: Sequence[str] | None = None
+    options: CsvOptions = CsvOptions()
+
+    def arrivals(
+        self, spark: SparkSession, max_batch_bytes: int = folders.MAX_BATCH_BYTES
+    ) -> DataFrame:
+        """A stream of each new file's ``path``. Its content is left to :meth:`read`."""
+        self.dataset.require_columns(self._declared)
+        files = folders.arriving_files(spark, max_batch_bytes).format("binaryFile")
+        listing = files.schema(_FILE_LISTING).load(self.folder)
+        return listing.select(F.col("_metadata.file_path").alias("path"))
+
+    def read(self, arrived: DataFrame) -> DataFrame:
+        """The records of one micro-batch of :meth:`arrivals`, as from :func:`read_csv_source`."""
+        paths = sorted({folders.reader_path(file.path) for file in arrived.collect()})
+        spark = arrived.sparkSession
+        return read_csv_source(spark, paths, self.dataset, self.options, self._declared)
+
+    @property
+    def _declared(self) -> Sequence[str]:
+        return self.header or StructType.fromDDL(self.dataset.raw_schema).names
 
 
 def publish(table: DataFrame, folder: str, file_format: str = "csv") -> DataFrame:
@@ -121,32 +158,73 @@ def require_replaceable(spark: SparkSession, folder: str) -> None:
             raise FileExistsError(f"{folder} holds {name}, which is not part of a published table")
 
 
-def _is_worth_splitting(spark: SparkSession, path: str) -> bool:
-    """Whether the source has a large file, and every line of it is a whole record."""
-    lines = spark.read.text(path)
-    if lines.where(F.col("_metadata.file_size") > LARGE_FILE_BYTES).isEmpty():
-        return False
-    if lines.where(csv_text.leaves_quote_open(F.col("value"))).isEmpty():
-        return True
-    log.warning("%s has line breaks inside fields, so its large files cannot be split", path)
-    return False
-
-
-def _text_schema(header: list[str]) -> StructType:
-    return StructType([StructField(name, StringType()) for name in [*header, _RAGGED_RECORD]])
-
-
-def _column_name(header_field: str) -> str:
-    """A byte-order mark sticks to the first name, and keeps its quotes from being removed."""
-    return header_field[1:].strip('"') if header_field.startswith("\ufeff") else header_field
+def _inspect(
+    spark: SparkSession, path: str | list[str], header: Sequence[str] | None
+) -> tuple[list[str], list[str], list[str]]:
+    """The header that all files share, and the files without and with line breaks in fields."""
+    line, place = F.col("value"), F.struct("file_block_start", "line_no")
+    files = (
+        spark.read.text(path, lineSep="\n")
+        .select(line, "_metadata.file_path", "_metadata.file_block_start")
+        .withColumn("line_no", F.monotonically_increasing_id())
+        .groupBy("file_path")
+        .agg(
+            F.min_by(line, F.when(~line.rlike(_BLANK), place)).alias("first_line"),
+            F.bool_or(csv_text.leaves_quote_open(line)).alias("is_unsplittable"),
+        )
+        .dropna()
+        .collect()
+    )
+    splittable, unsplittable = [], []
+    for file in sorted(files):
+        [names] = csv.reader([file.first_line.lstrip("\ufeff").replace("\r", "")])
+        header = header or names
+        if names != list(header):
+            raise HeaderMismatch(f"the header of {file.file_path} is not {','.join(header)}")
+        kind = unsplittable if file.is_unsplittable else splittable
+        kind.append(folders.reader_path(file.file_path))
+    if unsplittable:
+        log.info("%d files have line breaks inside fields, so each is one task", len(unsplittable))
+    return list(header or []), splittable, unsplittable
+
+
+def _field_names(header: Sequence[str]) -> list[str]:
+    return [f"_c{place}" for place in range(len(header))]
+
+
+def _as_source(records: DataFrame, header: list[str], null_words: tuple[str, ...]) -> DataFrame:
+    """Name the parsed fields, without the return that ended their record, and find the faults."""
+    ragged, fault = F.col(_RAGGED_RECORD), {OVERLONG: F.col("_width") > len(header)}
+    width = F.array_size(csv_text.fields(F.btrim(ragged, F.lit("\r\n"))))
+    values, repeats_header = {}, []
+    for place, (name, field) in enumerate(zip(header, map(F.col, _field_names(header)))):
+        ends_record = field.endswith("\r") & (F.col("_width") == place + 1)
+        text = F.when(ends_record, F.left(field, F.length(field) - 1)).otherwise(field)
+        value = csv_text.without_null_words(text, null_words)
+        if not name or name.lower() in map(str.lower, values):
+            name = f"{name or '_c'}{place}"
+        elif name in DELIVERY_COLUMNS:
+            given, value = value, value.try_cast(DELIVERY_COLUMNS[name])
+            fault[f"unreadable_{name}"] = given.isNotNull() & value.isNull()
+        values[name] = value.alias(name)
+        repeats_header.append(text.eqNullSafe(header[place]))
+    return (
+        records.withColumn("_width", F.coalesce(width, F.lit(len(header))))
+        .where(~F.coalesce(ragged.rlike(_BLANK), reduce(and_, repeats_header)))
+        .select(*values.values(), first_label(fault).alias(FAULT), FILE_POSITION)
+    )
 
 
-def _source_columns(header: list[str], dataset: Dataset, options: CsvOptions) -> Iterator[Column]:
-    for field in header:
-        name = _column_name(field)
-        value = csv_text.without_null_words(as_column(field), options.null_words)
-        if name == dataset.date and options.date_format:
-            value = as_iso_text(value, options.date_format)
-        yield value.try_cast(DELIVERY_COLUMNS.get(name, "string")).alias(name)
-    field_count = F.array_size(csv_text.fields(F.btrim(_RAGGED_RECORD, F.lit("\r\n"))))
-    yield F.coalesce(field_count > len(header), F.lit(False)).alias(OVERLONG)
+def _with_iso_dates(rows: DataFrame, column: str, date_format: str | None) -> DataFrame:
+    """Respell the dates of a format. Those that do not fit it stay as they are, with a fault."""
+    text = F.col(column)
+    if date_format == INFER:
+        layout = F.when(is_readable_date(text), 0).otherwise(date_layouts.lowest_layout(text))
+        dated = rows.where(text.isNotNull() & layout.isNotNull())
+        [number] = dated.agg(F.min_by(layout, FILE_POSITION)).first()
+        date_format = date_layouts.LAYOUTS[number] if number else None
+    if not date_format:
+        return rows
+    iso = as_iso_text(text, date_format)
+    misfit = F.when(text.isNotNull() & iso.isNull(), f"unreadable_{column}")
+    return rows.withColumns({column: F.coalesce(iso, text), FAULT: F.coalesce(FAULT, misfit)})

@@ -6,8 +6,10 @@ import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from pathlib import Path
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 # A stream that has fallen behind catches up in steps of this size, each with its own checkpoint.
@@ -30,6 +32,20 @@ def entries(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def oldest_and_newest(spark: SparkSession, path: str) -> set[str]:
+    """The first and the last written of the data files at or below a path, as reader paths."""
+    if not exists(spark, path):
+        return set()
+    files = spark.read.format("binaryFile").load(path)
+    ends = (pick("_metadata.file_path", "modificationTime") for pick in (F.min_by, F.max_by))
+    return set(map(reader_path, filter(None, files.agg(*ends).first())))
+
+
+def reader_path(uri: str) -> str:
+    """The ``_metadata.file_path`` of a file, as the pattern that makes a reader take just it."""
+    return re.sub(r"[][*?{}\\]", r"\\\g<0>", unquote(uri))
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """A path with its scheme and from its root, as programs other than Spark need it."""
     file_system, location = _locate(spark, path)

@@ -13,7 +13,8 @@ log = logging.getLogger(__name__)
 def set_aside(rejected: DataFrame, name: str, quarantine_dir: str | None = None) -> int:
     """Add rejected rows to the Parquet table ``name``, log where, and return their number.
 
-    Each call writes its own ``run`` partition. Without a folder, the rows go to scratch space.
+    Each call writes its own ``run`` partition. Without a folder, the rows go to scratch space,
+    which lasts until Spark exits.
     """
     root = quarantine_dir or scratch_folder(rejected.sparkSession, "quarantine")
     folder = f"{root}/{name}/run={datetime.now(timezone.utc):%Y%m%dT%H%M%S_%f}"

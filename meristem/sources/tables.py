@@ -1,6 +1,7 @@
 """The tables of a data folder, as batches and as streams."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from meristem.sources import folders
 from meristem.sources.csv_files import read_csv_source
@@ -12,14 +13,21 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether a data folder has a Parquet table."""
+    return folders.exists(spark, table_path(data_dir, name))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a Parquet table of a data folder."""
+    if not has_table(spark, data_dir, name):
+        raise FileNotFoundError(f"{data_dir} has no table {name}")
     return spark.read.parquet(table_path(data_dir, name))
 
 
 def read_source(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFrame:
     """Read a source as delivered: ``raw_<name>.parquet`` or, failing that, ``<name>.csv``."""
-    if folders.exists(spark, table_path(data_dir, dataset.raw_table)):
+    if has_table(spark, data_dir, dataset.raw_table):
         return read_table(spark, data_dir, dataset.raw_table)
     csv_path = f"{data_dir}/{dataset.name}.csv"
     if folders.exists(spark, csv_path):
@@ -35,8 +43,17 @@ def stream_source(
     dataset: Dataset,
     max_batch_bytes: int = folders.MAX_BATCH_BYTES,
 ) -> DataFrame:
-    """Stream the files of ``raw_<name>.parquet`` with the dataset's declared schema."""
+    """Stream the files of ``raw_<name>.parquet`` with the dataset's declared schema.
+
+    Spark would read an absent column as nulls, so the oldest and the newest file are checked for
+    the required ones. An optional column that neither has is left out.
+    """
+    declared, found = StructType.fromDDL(dataset.raw_schema), set()
+    for file in folders.oldest_and_newest(spark, table_path(data_dir, dataset.raw_table)):
+        columns = spark.read.parquet(file).columns
+        dataset.require_columns(columns)
+        found.update(columns)
+    schema = StructType([field for field in declared if not found or field.name in found])
     # A file stream wants a folder or a pattern; the braces let it take a single file as well.
     pattern = f"{data_dir}/{{{dataset.raw_table}.parquet}}"
-    reader = folders.arriving_files(spark, max_batch_bytes)
-    return reader.schema(dataset.raw_schema).parquet(pattern)
+    return folders.arriving_files(spark, max_batch_bytes).schema(schema).parquet(pattern)

@@ -10,14 +10,13 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from meristem.functions.csv_text import NULL_WORDS
 from meristem.models.staging import stage, unreadable_rows
 from meristem.models.star import customer_dimension
 from meristem.sources import landing, queries
-from meristem.sources.csv_files import CsvOptions, publish, read_csv_source
+from meristem.sources.csv_files import CsvOptions, HeaderMismatch, publish, read_csv_source
 from meristem.sources.datasets import CUSTOMERS, DATASET_BY_NAME, ORDERS, MissingColumnsError
 from meristem.sources.tables import read_table
 from tests.building import arrow_table
@@ -115,20 +114,60 @@ def test_a_source_binds_by_name(spark, tmp_path, line_end, quoted_line_breaks):
     ("plan", "is_split"),
     [("pro", True), ('"say ""hi"", then"', True), ('5" disk', True), ('"two\nlines"', False)],
 )
-def test_a_large_file_is_split_unless_a_field_holds_a_line_break(
-    spark, configure, monkeypatch, tmp_path, plan, is_split
+def test_a_file_is_split_unless_a_field_of_its_own_holds_a_line_break(
+    spark, configure, tmp_path, plan, is_split
 ):
-    monkeypatch.setattr("meristem.sources.csv_files.LARGE_FILE_BYTES", 1_000)
     configure({"spark.sql.files.maxPartitionBytes": "900", "spark.sql.files.openCostInBytes": "0"})
     text = "\n".join([HEADER, *(f"c{n},,,,basic" for n in range(200)), f"last,,,,{plan}"])
     (tmp_path / "customers.csv").write_text(text)
-    source = read_csv_source(spark, str(tmp_path / "customers.csv"), CUSTOMERS)
+    (tmp_path / "other.csv").write_text(f'{HEADER}\nother,,,,"two\nlines"')
+    source = read_csv_source(spark, str(tmp_path), CUSTOMERS).where("customer_id != 'other'")
     loaded = rows(source.withColumn("task", F.spark_partition_id()), "plan", "task")
     expected = [record["plan"] for record in csv.DictReader(io.StringIO(text))]
     assert sorted(value for value, _ in loaded) == sorted(expected)
     assert (len({task for _, task in loaded}) > 1) == is_split
 
 
+@pytest.mark.parametrize("line_ends", [("\r\n", "\n"), ("\n", "\r\n")])
+@pytest.mark.parametrize("quoted_line_breaks", [True, False, None])
+def test_mixed_line_endings_lose_and_alter_nothing(spark, tmp_path, line_ends, quoted_line_breaks):
+    lines = ["a,,,,pro", "", 'b,,,,"x,y"', "  ", "bare\rreturn,,,,", "short", ",", HEADER]
+    text = "".join(line + end for end in line_ends for line in lines)
+    (tmp_path / "a.csv").write_bytes(f"{line_ends[0]}{HEADER}{line_ends[0]}{text}".encode())
+    (tmp_path / "b.csv").write_bytes(f"{HEADER}{line_ends[1]}".encode())
+    source = read_csv_source(spark, str(tmp_path), CUSTOMERS, CsvOptions(quoted_line_breaks))
+    expected = [("a", "pro"), ("b", "x,y"), ("bare\rreturn", None), ("short", None), (None, None)]
+    assert rows(source, "customer_id", "plan") == expected * 2
+    assert unreadable_rows(source, CUSTOMERS).isEmpty()
+
+
+def test_an_unreadable_place_or_arrival_sets_the_row_aside(spark, tmp_path):
+    lines = [f"row_no,received_at,{HEADER}", "1,2024-01-01,a", ",,b", "x,,c", "4,noon,d"]
+    (tmp_path / "customers.csv").write_text("\n".join(lines))
+    source = read_csv_source(spark, str(tmp_path), CUSTOMERS)
+    assert rows(stage(source, CUSTOMERS), "customer_id") == [("a",), ("b",)]
+    reasons = rows(unreadable_rows(source, CUSTOMERS), "reason")
+    assert reasons == [("unreadable_row_no",), ("unreadable_received_at",)]
+
+
+@pytest.mark.parametrize(
+    ("first", "days", "misfits"),
+    [
+        ("01/02/2024", [(1, 2), (3, 4)], ["2024-05-06"]),
+        ("13/02/2024", [(2, 13), (4, 3)], ["2024-05-06"]),
+        ("2024/01/02", [(1, 2)], ["03/04/2024", "2024-05-06"]),
+        ("2024-01-02 10:00:00", [(1, 2), (5, 6)], ["03/04/2024"]),
+    ],
+)
+def test_the_first_readable_date_decides_the_format(spark, tmp_path, first, days, misfits):
+    records = [f"c,{text}" for text in ("31/02/2024", first, "03/04/2024", "2024-05-06")]
+    (tmp_path / "customers.csv").write_text("\n".join([HEADER, *records]))
+    source = read_csv_source(spark, str(tmp_path), CUSTOMERS, CsvOptions(date_format="infer"))
+    assert rows(stage(source, CUSTOMERS), "signup_date") == [(date(2024, *day),) for day in days]
+    rejected = rows(unreadable_rows(source, CUSTOMERS), "signup_date")
+    assert rejected == [(text,) for text in ("31/02/2024", *misfits)]
+
+
 def test_null_words_can_be_narrowed(spark, tmp_path):
     (tmp_path / "customers.csv").write_text(f"{HEADER}\nc,,,NA,\n")
     source = read_csv_source(spark, str(tmp_path), CUSTOMERS, CsvOptions(null_words=("",)))
@@ -152,7 +191,7 @@ def test_a_source_without_its_columns_is_refused(spark, tmp_path, content):
 def test_files_of_one_source_must_agree_on_their_header(spark, tmp_path):
     (tmp_path / "a.csv").write_text(f"{HEADER}\na,,,,\n")
     (tmp_path / "b.csv").write_text(",".join(reversed(CUSTOMERS.required)) + "\n,,,,b\n")
-    with pytest.raises(Py4JJavaError, match="header does not conform"):
+    with pytest.raises(HeaderMismatch, match="b.csv"):
         read_csv_source(spark, str(tmp_path), CUSTOMERS).collect()
 
 
