@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meristem.functions.columns import first_label
 from meristem.models import staging
 from meristem.models.star import order_fact, with_customer_attributes
 from meristem.operators.rows import last_per_key
@@ -42,14 +41,14 @@ class OrderFactUpsert:
         require_delivery_columns(raw_orders.columns, "row_no")
         label = f"delivery_{delivery}"
         keyed = staging.stage(raw_orders, ORDERS).where("order_id IS NOT NULL")
-        faults = staging.faults(raw_orders, ORDERS) | {"missing_order_id": F.isnull("order_id")}
-        judged = raw_orders.withColumn("reason", first_label(faults))
+        unnamed = F.when(F.isnull("order_id"), "missing_order_id")
+        reason = F.coalesce(staging.first_fault(raw_orders, ORDERS), unnamed)
+        judged = raw_orders.withColumn("reason", reason)
         self.quarantine.append(judged.where("reason IS NOT NULL"), label)
 
         changes = last_per_key(keyed, ["order_id"], "row_no")
         if self.table.steps():
-            # A replaced row has a lower number than its successor, so it rules out nothing more.
-            versions = self.table.read_with_replaced()
+            versions = self.table.matching(keyed)
             stored = versions.selectExpr("order_id AS stored_id", "row_no AS stored_no")
             is_stale = F.expr("order_id = stored_id AND row_no <= stored_no")
             changes = changes.join(stored, is_stale, "left_anti")

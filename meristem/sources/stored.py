@@ -7,7 +7,7 @@ is skipped. Nothing is overwritten or removed. A table has one writer at a time.
 
 import re
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from functools import reduce
 from itertools import groupby, takewhile
 from operator import and_
@@ -21,6 +21,10 @@ from meristem.actions import persisted
 from meristem.operators.rows import union_all
 from meristem.sources import folders
 
+# The keys of a merge are broadcast only after they have been measured at no more than this.
+MAX_BROADCAST_BYTES = 64 * 2**20
+
+_KEY_OVERHEAD_BYTES = 64
 _STEP_FOLDER = re.compile(r"(?P<number>\d+)-(?P<kind>whole|part)-(?P<label>\w+)-[0-9a-f]+")
 _STEP_COLUMN = "_step"
 
@@ -35,9 +39,11 @@ class Step(NamedTuple):
 
 
 class _SteppedTable:
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, labels: Collection[str] | None = None):
+        """With ``labels``, writes under any other label are ignored."""
         self.spark = spark
         self.path = path
+        self._labels = labels
         self._finished: dict[str, Step] = {}
         self._schemas: dict[str, StructType] = {}
 
@@ -49,7 +55,8 @@ class _SteppedTable:
             if parts and folders.is_finished(self.spark, path):
                 is_whole = parts["kind"] == "whole"
                 self._finished[name] = Step(int(parts["number"]), is_whole, parts["label"], path)
-        return sorted(self._finished[name] for name in names if name in self._finished)
+        steps = sorted(self._finished[name] for name in names if name in self._finished)
+        return [step for step in steps if self._labels is None or step.label in self._labels]
 
     def has(self, label: str) -> bool:
         """Whether a write with this label has finished."""
@@ -64,7 +71,7 @@ class _SteppedTable:
         kind = "whole" if is_whole else "part"
         path = f"{self.path}/{number:08d}-{kind}-{label}-{uuid.uuid4().hex[:12]}"
         folders.write_new(rows, path)
-        self._schemas[path] = rows.schema
+        self._schemas[path] = rows.schema.toNullable()
 
     def _schema_of(self, step: Step) -> StructType:
         """Remembered, because Spark runs a job to find a schema."""
@@ -75,8 +82,10 @@ class _SteppedTable:
     def _scan(self, steps: Sequence[Step]) -> DataFrame:
         if not steps:
             raise FileNotFoundError(f"nothing has been stored in {self.path}")
-        reader = self.spark.read.schema(self._schema_of(steps[-1]))
-        return reader.parquet(*(step.path for step in steps))
+        return union_all(
+            self.spark.read.schema(schema).parquet(*(step.path for step in alike))
+            for schema, alike in groupby(steps, self._schema_of)
+        )
 
 
 class AppendTable(_SteppedTable):
@@ -88,7 +97,7 @@ class AppendTable(_SteppedTable):
             self._write(rows, self._next_number(), label)
 
     def read(self) -> DataFrame:
-        """All rows, with the columns of the newest."""
+        """All rows. A column that only some writes had is null in the others' rows."""
         return self._scan(self.steps())
 
     def added(self, label: str) -> DataFrame:
@@ -109,28 +118,42 @@ class AppendTable(_SteppedTable):
 class KeyedTable(_SteppedTable):
     """A table in which a write replaces all rows of the keys it holds. Null keys are equal.
 
-    A write costs as much as its changes, not as the table. After ``max_parts`` such writes the
-    table is written whole again, which keeps reading cheap.
+    A write stores only its changes, sorted by key within files. A merge also scans the stored rows
+    in its range of keys, but shuffles only those that it changes, unless its keys are too many to
+    broadcast. After ``max_parts`` writes the table is written whole, which keeps reading cheap.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], max_parts: int = 16):
-        super().__init__(spark, path)
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        max_parts: int = 16,
+        labels: Collection[str] | None = None,
+    ):
+        super().__init__(spark, path, labels)
         self.keys = list(keys)
         self.max_parts = max_parts
 
     def read(self) -> DataFrame:
         """The current rows. A column that only some writes had is null in the others' rows."""
-        steps = self._live_steps()
-        whole = self._scan(steps[:1])
-        if len(steps) == 1:
-            return whole
-        alike = (list(run) for _, run in groupby(steps[1:], self._schema_of))
-        changes = union_all(map(self._scan, alike))
-        unchanged = self._join_on_keys(whole, changes, "left_anti")
-        if len(steps) > 2:
-            newest_first = Window.partitionBy(*self.keys).orderBy(F.desc(_STEP_COLUMN))
-            changes = changes.withColumn("_age", F.rank().over(newest_first)).where("_age = 1")
-        return union_all([unchanged, changes.drop(_STEP_COLUMN, "_age")])
+        return self._current(self._scan)
+
+    def matching(self, rows: DataFrame) -> DataFrame:
+        """The current rows whose keys occur in ``rows``, which is read once to size them."""
+        keys, first_key = self._keys_of(rows), F.col(self.keys[0])
+        size = F.sum(F.octet_length(F.concat_ws("", *keys.columns)) + _KEY_OVERHEAD_BYTES)
+        lowest, highest, key_bytes = keys.agg(F.min(keys[0]), F.max(keys[0]), size).first()
+        wanted = F.broadcast(keys) if (key_bytes or 0) <= MAX_BROADCAST_BYTES else keys
+        in_range = first_key.between(F.lit(lowest), F.lit(highest)) | first_key.isNull()
+        return self._current(
+            lambda steps: self._join(self._scan(steps).where(in_range), wanted, "left_semi")
+        )
+
+    def written(self, label: str) -> DataFrame:
+        """The changes that were stored under a label."""
+        first = next(step for step in self.steps() if step.label == label)
+        return self._scan([first]).drop(_STEP_COLUMN)
 
     def read_with_replaced(self) -> DataFrame:
         """The current rows and some that they replaced. Unlike :meth:`read`, a plain scan."""
@@ -140,13 +163,14 @@ class KeyedTable(_SteppedTable):
         """Insert or replace the keys of ``changes``, unless this label has been applied."""
         if self.has(label):
             return
-        number = self._next_number()
+        number, changes = self._next_number(), changes.sortWithinPartitions(*self.keys)
         if number == 1:
             self._write(changes, number, label, is_whole=True)
             return
         self._write(changes.withColumn(_STEP_COLUMN, F.lit(number)), number, label)
         if len(self._live_steps()) > self.max_parts:
-            self._write(self.read(), number + 1, label, is_whole=True)
+            whole = self.read().sortWithinPartitions(*self.keys)
+            self._write(whole, number + 1, label, is_whole=True)
 
     def merge(self, rows: DataFrame, label: str, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Upsert what ``combine`` makes of the new rows and the stored rows of their keys."""
@@ -154,8 +178,8 @@ class KeyedTable(_SteppedTable):
             self.upsert(combine(rows), label)
         elif not self.has(label):
             with persisted(rows):
-                stored = self._join_on_keys(self.read(), rows, "left_semi")
-                self.upsert(combine(rows.unionByName(stored.select(*rows.columns))), label)
+                stored = self.matching(rows).select(*rows.columns)
+                self.upsert(combine(rows.unionByName(stored)), label)
 
     def accumulate(self, increments: DataFrame, label: str) -> None:
         """Add each non-key column of ``increments`` to the stored total of its key."""
@@ -176,7 +200,21 @@ class KeyedTable(_SteppedTable):
         start = max((at for at, step in enumerate(steps) if step.is_whole), default=0)
         return steps[start:]
 
-    def _join_on_keys(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
-        keys = others.select(*(F.col(key).alias(f"_{key}") for key in self.keys)).distinct()
+    def _current(self, scan: Callable[[Sequence[Step]], DataFrame]) -> DataFrame:
+        steps = self._live_steps()
+        whole = scan(steps[:1])
+        if len(steps) == 1:
+            return whole
+        changes = scan(steps[1:])
+        unchanged = self._join(whole, self._keys_of(changes), "left_anti")
+        if len(steps) > 2:
+            newest_first = Window.partitionBy(*self.keys).orderBy(F.desc(_STEP_COLUMN))
+            changes = changes.withColumn("_age", F.rank().over(newest_first)).where("_age = 1")
+        return union_all([unchanged, changes.drop(_STEP_COLUMN, "_age")])
+
+    def _keys_of(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*(F.col(key).alias(f"_{key}") for key in self.keys)).distinct()
+
+    def _join(self, rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
         same = reduce(and_, (F.col(key).eqNullSafe(F.col(f"_{key}")) for key in self.keys))
         return rows.join(keys, same, how)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from meristem.sources import folders
 from meristem.sources.stored import AppendTable, KeyedTable
-from tests.comparing import sorted_rows
+from tests.comparing import explained, sorted_rows
 
 
 def pairs(spark, *values):
@@ -44,6 +44,30 @@ def test_a_column_may_come_and_go_between_writes(spark, tmp_path):
     assert sorted_rows(reopened.read()) == [("a", 1, None), ("b", 2, "kept"), ("c", 3, None)]
 
 
+def test_an_appended_table_keeps_a_column_that_the_newest_rows_lack(spark, tmp_path):
+    table = AppendTable(spark, str(tmp_path))
+    table.append(pairs(spark, ("a", 1)).withColumn("note", F.lit("kept")), "one")
+    table.append(pairs(spark, ("b", 2)), "two")
+    assert sorted_rows(table.read()) == [("a", 1, "kept"), ("b", 2, None)]
+
+
+def test_a_small_merge_neither_shuffles_nor_reads_the_whole_table(
+    spark, configure, monkeypatch, tmp_path
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    table = KeyedTable(spark, str(tmp_path), ["key"])
+    table.upsert(pairs(spark, ("a", 1), ("b", 2), ("c", 3), ("d", 4), (None, 5)), "one")
+    delivery = pairs(spark, ("b", 0), ("d", 0), (None, 0))
+    plan = explained(table.matching(delivery))
+    assert "hashpartitioning(key" not in plan and "BroadcastHashJoin" in plan
+    assert "GreaterThanOrEqual(key,b)" in plan
+
+    table.upsert(pairs(spark, ("b", 6), ("c", 7)), "two")
+    monkeypatch.setattr("meristem.sources.stored.MAX_BROADCAST_BYTES", 100)
+    assert "Broadcast" not in explained(table.matching(delivery))
+    assert sorted_rows(table.matching(delivery)) == [(None, 5), ("b", 6), ("d", 4)]
+
+
 def test_a_failed_write_leaves_the_table_as_it_was_and_can_be_repeated(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["id"])
     table.upsert(spark.range(2), "one")
