@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meristem.functions.measures import money, money_total, or_zero, ratio
+from meristem.functions.measures import money_total, or_zero, ratio
 from meristem.models.activity import buyer_totals, identified, purchases
-from meristem.operators.skew import spread_join
+from meristem.operators.rows import union_all
+from meristem.operators.skew import Grouping, with_group_values
 
 SEGMENTS = ("acquisition_channel", "country", "plan")
 
@@ -68,24 +69,24 @@ def _segment_totals(customers: DataFrame, orders: DataFrame, segments: Sequence[
 
 
 def _totals_of_distinct_orders(customers: DataFrame, orders: DataFrame) -> DataFrame:
-    """An order id can turn up under several customers, so each row has to learn its channel."""
+    """An order id can turn up under several customers, so each row has to learn its channel.
+
+    Customers and purchases meet in one shuffle, in which each customer also learns if they bought.
+    """
     bought = identified(purchases(orders)).select("customer_id", "order_id", "amount")
-    sales = (
-        spread_join(bought, customers, ["customer_id"], salt_by=["order_id"])
-        .groupBy("acquisition_channel")
+    is_customer = F.col("acquisition_channel").isNotNull()
+    learned = Grouping({"channel": F.max("acquisition_channel"), "buys": F.bool_or(~is_customer)})
+    return (
+        with_group_values(union_all([customers, bought]), "customer_id", learned, crowding=bought)
+        .where("channel IS NOT NULL")
+        .groupBy("channel")
         .agg(
-            F.count_distinct("order_id").alias("orders"),
-            F.sum("amount").alias("amount"),
-            F.count_distinct("customer_id").alias("buyers"),
+            F.count_if(is_customer & F.isnotnull("customer_id")).alias("customers"),
+            F.count_distinct("order_id").alias("completed_orders"),
+            money_total("amount").alias("revenue"),
+            F.count_if(is_customer & F.col("buys")).alias("purchasing_customers"),
         )
-    )
-    sizes = customers.groupBy("acquisition_channel").agg(F.count("customer_id").alias("customers"))
-    return sizes.join(sales, "acquisition_channel", "left").select(
-        "acquisition_channel",
-        "customers",
-        or_zero("orders").alias("completed_orders"),
-        money("amount").alias("revenue"),
-        or_zero("buyers").alias("purchasing_customers"),
+        .withColumnRenamed("channel", "acquisition_channel")
     )
 
 

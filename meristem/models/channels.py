@@ -7,6 +7,7 @@ from meristem.definitions import ALL_CHANNELS
 from meristem.models.warehouse import Staged
 from meristem.operators.skew import spread_join
 from meristem.quality.checks import require_unique
+from meristem.sources.folders import materialize
 
 
 def scope_to_channel(staged: Staged, channel: str) -> Staged:
@@ -32,6 +33,6 @@ def with_acquisition_channel(facts: DataFrame, customers: DataFrame) -> DataFram
 
     A customer table in which any id repeats would multiply facts, and is refused.
     """
-    require_unique(customers, "customer_id")
-    channels = customers.select("customer_id", "acquisition_channel")
+    channels = materialize(customers.select("customer_id", "acquisition_channel"), "channels")
+    require_unique(channels, "customer_id")
     return spread_join(facts, channels, ["customer_id"], "left", salt_by=facts.columns)

@@ -47,7 +47,7 @@ def spread_join(
     Only the facts of hot keys are salted, and only their lookup rows are copied. Adaptive skew
     handling is no substitute, as it does not apply when the lookup comes out of an aggregate.
 
-    The salt is a hash of the ``salt_by`` columns, which tell the rows of a key apart, and of the
+    The salt is a hash of the ``salt_by`` columns, which tell the rows of a key apart, plus the
     number of the input partition, which also separates identical rows. Unlike a random salt, it
     is the same when a lost task runs again.
     """
@@ -56,7 +56,7 @@ def spread_join(
     slices = _slices_per_key(facts, keys)
     if slices is None:
         return facts.join(lookup, list(keys), how)
-    salt = F.xxhash64(F.spark_partition_id(), *map(as_column, salt_by))
+    salt = F.spark_partition_id() + F.hash(F.lit(0), *map(as_column, salt_by)).cast("long")
     salted = facts.withColumn("_salt", F.pmod(salt, slices).cast("int"))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), slices - 1)))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
@@ -76,22 +76,25 @@ def look_up(
     return spread_join(facts, stored, keys, how)
 
 
-def with_group_values(rows: DataFrame, key: str, *groupings: Grouping) -> DataFrame:
+def with_group_values(
+    rows: DataFrame, key: str, *groupings: Grouping, crowding: DataFrame | None = None
+) -> DataFrame:
     """Put aggregates of each row's group beside it, as a window over ``key`` would.
 
     Ordinary keys share one shuffle for all values. A window would hold a hot key in one task, so
-    its rows are aggregated instead, and get the result through :func:`look_up`.
+    its rows are stored and aggregated instead, and get the result through :func:`look_up`.
+    ``crowding`` is the part of the rows in which keys can be hot, if that is cheaper to scan.
     """
     windows = {
         name: aggregate.over(Window.partitionBy(key, *map(as_column, also_by)))
         for aggregates, also_by in groupings
         for name, aggregate in aggregates.items()
     }
-    slices = _slices_per_key(rows, [key])
+    slices = _slices_per_key(rows if crowding is None else crowding, [key])
     if slices is None:
         return rows.repartition(key).withColumns(windows)
 
-    hot = joined = rows.where(slices > 1)
+    hot = joined = materialize(rows.where(slices > 1), "hot_rows")
     for aggregates, also_by in groupings:
         # Structs are equal when their fields are, null fields included.
         group = F.struct(key, *map(as_column, also_by))

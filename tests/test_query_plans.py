@@ -54,6 +54,9 @@ def test_no_python_no_nested_loops_and_only_bounded_broadcasts(plan_of, name):
         ("rolling_active_customers", ["customers", "marketing_events", "orders"]),
         ("quality_gate", ["customers", "marketing_events", "orders"]),
         ("check_category_drift", ["customers", "marketing_events", "orders"]),
+        ("mart_channel_performance", ["customers", "orders"]),
+        ("staging_loss_report", ["customers", "marketing_events", "orders"]),
+        ("revenue_status_policies", ["orders"]),
         ("metric_customers", ["customers"]),
         ("metric_revenue", ["customers", "orders"]),
         ("metric_activation", ["customers", "marketing_events"]),
@@ -103,6 +106,11 @@ def test_unused_columns_are_not_read(plan_of, name):
     assert not re.search("note|received_at|country|plan", schemas)
 
 
+@pytest.mark.parametrize("name", ["mart_channel_performance"])
+def test_purchases_are_not_copied_for_distinct_counts(plan_of, name):
+    assert "Expand" not in plan_of(name)
+
+
 @pytest.mark.parametrize("name", ["incremental_filter"])
 def test_the_watermark_reaches_the_scan(plan_of, name):
     pushed = r"PushedFilters: \[[^\]]*GreaterThanOrEqual\(order_date,2025-10-01\)"
