@@ -22,6 +22,7 @@ from meristem.operators.rows import union_all
 from meristem.plans.screening import screen
 from meristem.quality import gate
 from meristem.sources.csv_files import (
+    FAULT,
     FILE_POSITION,
     OVERLONG,
     CsvOptions,
@@ -29,7 +30,7 @@ from meristem.sources.csv_files import (
     read_csv_source,
     require_replaceable,
 )
-from meristem.sources.datasets import CUSTOMERS, DATASETS, Dataset
+from meristem.sources.datasets import CUSTOMERS, DATASETS, DELIVERY_COLUMNS, Dataset
 from meristem.sources.folders import exists, save, working_folder
 
 log = logging.getLogger(__name__)
@@ -43,6 +44,7 @@ CONTROL_COLUMNS = {
     "mart_channel_performance": "revenue",
     "mart_repeat_purchase": "repeat_purchasers",
 }
+_OFFENDS = "_offends"
 
 
 def run_batch(
@@ -61,9 +63,9 @@ def run_batch(
         screened = concurrently(
             spark, lambda d: screen(sources[d], d, f"{work_dir}/{d.name}"), DATASETS
         )
-        tables = build_tables(Staged(*(source.kept for source in screened)))
-        modelled = (tables["dim_customer"], tables["fct_order"], tables["fct_marketing_event"])
-        gate.enforce(gate.publishing_report(*modelled))
+        kept = Staged(*(source.kept for source in screened))
+        tables = build_tables(kept)
+        gate.enforce(gate.publishing_report(*star_tables(kept).values()))
         for dataset, source in zip(DATASETS, screened):
             tables[f"quarantine_{dataset.name}"] = source.quarantined
         return _publish_all(spark, tables, output_dir, file_format)
@@ -78,14 +80,18 @@ def run_strict_batch(
 ) -> dict[str, DataFrame]:
     """Publish everything or nothing: the first failed check raises ``GateFailure``."""
     sources = read_csv_sources(spark, source_dir, csv)
-    gate.enforce(gate.run_checks(_strict_checks(), sources))
+    reading = _reading_checks()
     with working_folder(spark, "batch") as work_dir:
 
         def parse_once(dataset: Dataset) -> DataFrame:
-            staged = staging.stage_strictly(sources[dataset].drop(FILE_POSITION), dataset)
-            return save(staged, f"{work_dir}/{dataset.name}")
-
-        tables = build_tables(Staged(*concurrently(spark, parse_once, DATASETS)))
+            own = (check.offends.alias(check.name) for check in reading if check.dataset == dataset)
+            judged = sources[dataset].withColumn(_OFFENDS, F.struct(*own)).drop(FILE_POSITION)
+            return save(staging.convert(judged, dataset), f"{work_dir}/{dataset.name}")
+
+        parsed = dict(zip(DATASETS, concurrently(spark, parse_once, DATASETS)))
+        recorded = [check._replace(offends=F.col(_OFFENDS)[check.name]) for check in reading]
+        gate.enforce(gate.run_checks(recorded + gate.publishing_checks(), parsed))
+        tables = build_tables(Staged(*(rows.drop(_OFFENDS) for rows in parsed.values())))
         return _publish_all(spark, tables, output_dir, file_format)
 
 
@@ -122,14 +128,21 @@ def read_csv_sources(
     return dict(zip(DATASETS, concurrently(spark, read, DATASETS)))
 
 
-def build_tables(staged: Staged) -> dict[str, DataFrame]:
-    """The six published tables, from staged rows in which no id repeats."""
-    dimension = star.with_customer_attributes(staged.customers.select(*CUSTOMERS.required))
-    channels = channel_performance(dimension, staged.orders, unique_order_ids=True)
+def star_tables(staged: Staged) -> dict[str, DataFrame]:
+    """The dimension and both facts, from staged rows in which no id repeats."""
     return {
-        "dim_customer": dimension,
+        "dim_customer": star.with_customer_attributes(staged.customers.select(*CUSTOMERS.required)),
         "fct_order": star.order_fact(staged.orders),
         "fct_marketing_event": star.event_fact(staged.events),
+    }
+
+
+def build_tables(staged: Staged) -> dict[str, DataFrame]:
+    """The six published tables, from staged rows in which no id repeats."""
+    tables = star_tables(staged)
+    dimension = tables["dim_customer"]
+    channels = channel_performance(dimension, staged.orders, unique_order_ids=True)
+    return tables | {
         "mart_daily_growth": daily_growth(staged),
         "mart_channel_performance": channels,
         "mart_repeat_purchase": repeat_purchase_rates(dimension, staged.orders),
@@ -154,14 +167,17 @@ def control_totals(published: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def _strict_checks() -> list[gate.Check]:
-    well_formed = [gate.Check(f"{d.name}_fit_header", d, F.col(OVERLONG)) for d in DATASETS]
+def _reading_checks() -> list[gate.Check]:
+    """What a strict run asks of the rows as delivered, before the publishing checks."""
+    fault, delivery_faults = F.col(FAULT), [f"unreadable_{name}" for name in DELIVERY_COLUMNS]
+    well_formed = [gate.Check(f"{d.name}_fit_header", d, fault == OVERLONG) for d in DATASETS]
     readable = [
-        gate.Check(f"{name}_readable", dataset, ~is_readable)
+        gate.Check(f"{name}_readable", dataset, ~is_readable | (fault == f"unreadable_{name}"))
         for dataset in DATASETS
         for name, is_readable in staging.readability(dataset).items()
     ]
-    return well_formed + readable + gate.publishing_checks()
+    traced = [gate.Check(f"{d.name}_traceable", d, fault.isin(delivery_faults)) for d in DATASETS]
+    return well_formed + readable + traced
 
 
 def _publish_all(

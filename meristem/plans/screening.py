@@ -1,6 +1,6 @@
-"""Deciding which source rows a batch run keeps, and why it sets the others aside.
+"""Deciding which source rows a run keeps, and why it sets the others aside.
 
-A row is first judged on its own values, and then against the remaining rows with the same id.
+A row is first judged on its own values, and then against the sound rows with the same id.
 """
 
 from typing import NamedTuple
@@ -8,17 +8,19 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meristem.functions.columns import as_column, first_label
+from meristem.functions.columns import first_label
 from meristem.models import staging
 from meristem.models.star import source_order
 from meristem.operators.skew import Grouping, with_group_values
-from meristem.sources.csv_files import FILE_POSITION, OVERLONG
+from meristem.sources.csv_files import FILE_POSITION
 from meristem.sources.datasets import CUSTOMERS, DELIVERY_COLUMNS, EVENTS, ORDERS, Dataset
 from meristem.sources.folders import save
 
 REASON = "quarantine_reason"
-_ROW = "_row"
+_OWN_FAULT = "_own_fault"
 _DELIVERED = "_delivered"
+_ROW = "_row"
+_BOOKKEEPING = (_OWN_FAULT, _DELIVERED, FILE_POSITION)
 
 
 class Screened(NamedTuple):
@@ -31,26 +33,40 @@ class Screened(NamedTuple):
 def screen(raw: DataFrame, dataset: Dataset, work_dir: str) -> Screened:
     """Split a source so that the kept rows pass the publishing gate. Null ids count as one id.
 
-    The source is parsed once and shuffled once. Both parts read from ``work_dir``, which has to
+    The source is shuffled once and stored once. Both parts read from ``work_dir``, which has to
     outlive them.
     """
+    return separate(save(compare(examine(raw, dataset), dataset), work_dir), dataset)
+
+
+def examine(raw: DataFrame, dataset: Dataset) -> DataFrame:
+    """Stage all rows, noting each one's own fault, and the delivered text wherever it differs."""
     dataset.require_columns(raw.columns)
-    columns = [as_column(name) for name in raw.columns if name not in (FILE_POSITION, OVERLONG)]
-    conversions = staging.conversions(dataset)
-    own_fault = first_label(staging.faults(raw, dataset) | _invalid_values(dataset))
-    # Writing the row numbers down fixes them for every later reader and every retry.
-    bookkeeping = {_ROW: F.monotonically_increasing_id(), REASON: own_fault}
-    rows = save(raw.withColumns(bookkeeping), f"{work_dir}/numbered")
+    own_fault = F.coalesce(staging.first_fault(raw, dataset), first_label(_invalid_values(dataset)))
+    delivered = (
+        F.nullif(F.col(name).cast("string"), staged.cast("string")).alias(name)
+        for name, staged in staging.conversions(dataset).items()
+    )
+    noted = raw.withColumns({_OWN_FAULT: own_fault, _DELIVERED: F.struct(*delivered)})
+    return staging.convert(noted, dataset)
 
-    sound = rows.where(F.isnull(REASON)).withColumn(_DELIVERED, F.struct(*conversions))
-    compared = _COMPARISONS[dataset.name](staging.convert(sound, dataset))
-    if_rejected = F.when(F.isnotnull(REASON), F.col(_DELIVERED)).alias(_DELIVERED)
-    judged = save(compared.select(*columns, REASON, if_rejected), f"{work_dir}/judged")
 
-    as_delivered = judged.withColumns({name: F.col(_DELIVERED)[name] for name in conversions})
-    rejected = rows.select(*columns, REASON).union(as_delivered.select(*columns, REASON))
-    kept = judged.where(F.isnull(REASON)).select(*columns)
-    return Screened(kept, rejected.where(F.isnotnull(REASON)))
+def compare(examined: DataFrame, dataset: Dataset) -> DataFrame:
+    """Give the rows of :func:`examine` their ``quarantine_reason``, anew if they had one."""
+    rows = examined.drop(REASON).withColumn(_ROW, F.monotonically_increasing_id())
+    return _COMPARISONS[dataset.name](rows).drop(_ROW)
+
+
+def separate(compared: DataFrame, dataset: Dataset) -> Screened:
+    """Split the rows of :func:`compare`."""
+    as_delivered = {
+        name: F.coalesce(F.col(_DELIVERED)[name], F.col(name).cast("string"))
+        for name in staging.conversions(dataset)
+    }
+    return Screened(
+        compared.where(F.isnull(REASON)).drop(REASON, *_BOOKKEEPING),
+        compared.where(F.isnotnull(REASON)).withColumns(as_delivered).drop(*_BOOKKEEPING),
+    )
 
 
 def _invalid_values(dataset: Dataset) -> dict[str, Column]:
@@ -71,27 +87,30 @@ def _last_order_wins(orders: DataFrame) -> DataFrame:
 
 
 def _one_row_wins(rows: DataFrame, dataset: Dataset, pick, reason: str) -> DataFrame:
-    winner = pick(_ROW, source_order(rows, dataset))
+    winner = pick(_ROW, F.when(F.isnull(_OWN_FAULT), source_order(rows, dataset)))
     compared = with_group_values(rows, dataset.key, Grouping({"_winner": winner}))
-    return compared.withColumn(REASON, F.when(F.col(_ROW) != F.col("_winner"), reason))
+    lost = F.when(F.col(_ROW) != F.col("_winner"), reason)
+    return compared.withColumn(REASON, F.coalesce(_OWN_FAULT, lost)).drop("_winner")
 
 
 def _only_unambiguous_events_win(events: DataFrame) -> DataFrame:
-    beside_the_point = (*DELIVERY_COLUMNS, "event_id", FILE_POSITION, REASON, _ROW, _DELIVERED)
+    beside_the_point = (*DELIVERY_COLUMNS, *_BOOKKEEPING, "event_id", _ROW)
     described_by = [name for name in events.columns if name not in beside_the_point]
-    arrival = [name for name in ("received_at", "row_no", _ROW) if name in events.columns]
-    original = F.min_by(_ROW, F.struct(*arrival))
+    arrival = [n for n in ("received_at", "row_no", FILE_POSITION, _ROW) if n in events.columns]
+    is_sound = F.isnull(_OWN_FAULT)
+    original = F.min_by(_ROW, F.when(is_sound, F.struct(*arrival)))
     compared = with_group_values(
         events,
         "event_id",
-        Grouping({"_rows_of_id": F.count("*")}),
-        Grouping({"_copies": F.count("*"), "_original": original}, also_by=described_by),
+        Grouping({"_rows_of_id": F.count_if(is_sound)}),
+        Grouping({"_copies": F.count_if(is_sound), "_original": original}, also_by=described_by),
     )
     reasons = {
         "surplus_copy": F.col(_ROW) != F.col("_original"),
         "shared_event_id": F.col("_copies") < F.col("_rows_of_id"),
     }
-    return compared.withColumn(REASON, first_label(reasons))
+    judged = compared.withColumn(REASON, F.coalesce(_OWN_FAULT, first_label(reasons)))
+    return judged.drop("_rows_of_id", "_copies", "_original")
 
 
 _COMPARISONS = {
