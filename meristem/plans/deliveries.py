@@ -1,6 +1,9 @@
 """The daily job: one delivery of all three sources, applied to every stored table."""
 
-from pyspark.sql import SparkSession
+from collections.abc import Iterator, Sequence
+
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 from meristem.models.staging import unreadable_rows
 from meristem.models.warehouse import Warehouse
@@ -30,3 +33,15 @@ def apply_delivery(spark: SparkSession, delivery_dir: str, store_dir: str, numbe
     CustomerDimensionMerge(spark, store_dir).apply(customers, number)
     OrderFactUpsert(spark, store_dir).apply(orders, number)
     DailyMartRefresh(spark, store_dir).apply(staged, number)
+
+
+def arrived_before(cutoff: str) -> Column:
+    """Whether a row was received before a moment."""
+    return F.col("received_at") < F.lit(cutoff).cast("timestamp_ntz")
+
+
+def split_by_arrival(cutoffs: Sequence[str]) -> Iterator[tuple[int, Column]]:
+    """The deliveries between the cutoffs, numbered from 1, each with the test for its rows."""
+    arrived = [F.lit(False), *map(arrived_before, cutoffs), F.lit(True)]
+    for number in range(1, len(arrived)):
+        yield number, arrived[number] & ~arrived[number - 1]

@@ -5,17 +5,19 @@ arrival. ``cutoffs`` are the moments of ``received_at`` at which one delivery en
 begins.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from types import MappingProxyType
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meristem.models.records import as_records
-from meristem.models.staging import stage
+from meristem.models.staging import convert, stage
+from meristem.models.star import order_fact
 from meristem.models.warehouse import Staged, Warehouse
 from meristem.operators.rows import union_all
 from meristem.plans.batch import control_totals
+from meristem.plans.deliveries import arrived_before, split_by_arrival
 from meristem.plans.merges import CustomerDimensionMerge, OrderFactUpsert
 from meristem.plans.refresh import DailyMartRefresh
 from meristem.plans.staged_layer import build_staged_layer
@@ -28,6 +30,7 @@ DEFAULT_CUTOFFS = ("2025-10-01 12:00:00", "2025-11-01 12:00:00", "2025-12-01 12:
 DEFAULT_WATERMARKS = MappingProxyType(
     {"orders": "2025-10-01 00:00:00", "marketing_events": "2025-10-01 12:00:00"}
 )
+_LOADED_ORDER_COLUMNS = ("row_no", *ORDERS.required)
 
 
 def staged_layer_build(
@@ -72,11 +75,37 @@ def watermark_incremental_load(
     The first run loads everything and each later one only what is dated after the stored watermark.
     That is cheap, but misses late rows. ``load_run`` says which run took each row.
     """
+    return _replayed_load(Warehouse(spark, data_dir).raw(ORDERS), cutoffs, store_dir).read()
+
+
+def watermark_backfill(
+    spark: SparkSession,
+    data_dir: str,
+    cutoffs: Sequence[str] = DEFAULT_CUTOFFS,
+    store_dir: str | None = None,
+) -> DataFrame:
+    """The orders that the watermark load left out, after they have been added to its target.
+
+    ``seen_run`` is the run that first saw a row, and ``reason`` says why it passed it over:
+    ``unreadable``, ``undated`` or ``late``. Unreadable rows go to quarantine, and all others are
+    ``recovered``.
+    """
     raw = Warehouse(spark, data_dir).raw(ORDERS)
-    load = WatermarkLoad(spark, store_dir or scratch_folder(spark, "watermark_load"), ORDERS)
-    for arrived in [*map(_arrived_before, cutoffs), F.lit(True)]:
-        load.run(raw.where(arrived).select("row_no", *ORDERS.required))
-    return load.read()
+    missed = _replayed_load(raw, cutoffs, store_dir).repair(raw.select(*_LOADED_ORDER_COLUMNS))
+    seen_run = F.coalesce(*(F.when(belongs, run) for run, belongs in split_by_arrival(cutoffs)))
+    recovered = F.col("reason") != "unreadable"
+    return (
+        order_fact(convert(missed, ORDERS))
+        .join(raw.select("row_no", "received_at"), "row_no")
+        .select(
+            "row_no",
+            "order_id",
+            seen_run.alias("seen_run"),
+            "reason",
+            recovered.alias("recovered"),
+            *(F.when(recovered, F.col(n)).alias(n) for n in ("order_date", "recognized_revenue")),
+        )
+    )
 
 
 def dim_customer_merge(
@@ -92,7 +121,7 @@ def dim_customer_merge(
     """
     raw = Warehouse(spark, data_dir).raw(CUSTOMERS)
     dimension = CustomerDimensionMerge(spark, store_dir or scratch_folder(spark, "dimension"))
-    for delivery, belongs in _deliveries(cutoffs):
+    for delivery, belongs in split_by_arrival(cutoffs):
         dimension.apply(raw.where(belongs), delivery)
     return dimension.read()
 
@@ -110,7 +139,7 @@ def fct_order_upsert(
     """
     raw = Warehouse(spark, data_dir).raw(ORDERS)
     fact = OrderFactUpsert(spark, store_dir or scratch_folder(spark, "order_fact"))
-    for delivery, belongs in _deliveries(cutoffs):
+    for delivery, belongs in split_by_arrival(cutoffs):
         fact.apply(raw.where(belongs), delivery)
     return fact.read()
 
@@ -128,16 +157,14 @@ def daily_mart_refresh(
     """
     raw = {dataset: Warehouse(spark, data_dir).raw(dataset) for dataset in DATASETS}
     mart = DailyMartRefresh(spark, store_dir or scratch_folder(spark, "daily_mart"))
-    for delivery, belongs in _deliveries(cutoffs):
+    for delivery, belongs in split_by_arrival(cutoffs):
         mart.apply(Staged(*(stage(raw[d].where(belongs), d) for d in DATASETS)), delivery)
     return mart.read()
 
 
-def _arrived_before(cutoff: str) -> Column:
-    return F.col("received_at") < F.lit(cutoff).cast("timestamp_ntz")
-
-
-def _deliveries(cutoffs: Sequence[str]) -> Iterator[tuple[int, Column]]:
-    arrived = [F.lit(False), *map(_arrived_before, cutoffs), F.lit(True)]
-    for number in range(1, len(arrived)):
-        yield number, arrived[number] & ~arrived[number - 1]
+def _replayed_load(raw: DataFrame, cutoffs: Sequence[str], store_dir: str | None) -> WatermarkLoad:
+    spark = raw.sparkSession
+    load = WatermarkLoad(spark, store_dir or scratch_folder(spark, "watermark_load"), ORDERS)
+    for arrived in [*map(arrived_before, cutoffs), F.lit(True)]:
+        load.run(raw.where(arrived).select(*_LOADED_ORDER_COLUMNS))
+    return load

@@ -1,7 +1,7 @@
 """Loading only the records that are dated after the last successful run.
 
-A row that arrives after the watermark has passed its date is never loaded. Where that matters,
-use :class:`meristem.streaming.events.EventFactLoad`, which tracks files instead of dates.
+A row that arrives after the watermark has passed its date is not loaded. Where that matters, repair
+the target now and then, or use :class:`meristem.streaming.events.EventFileLoad`.
 """
 
 from datetime import datetime
@@ -10,23 +10,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from meristem.actions import concurrently
+from meristem.functions.columns import first_label
 from meristem.functions.parsing import is_readable_date
-from meristem.models.staging import stage
+from meristem.models.staging import first_fault, stage, unreadable_rows
+from meristem.models.warehouse import UnreadableRows
 from meristem.sources.csv_files import FILE_POSITION
-from meristem.sources.datasets import Dataset
+from meristem.sources.datasets import Dataset, require_delivery_columns
+from meristem.sources.folders import materialize
 from meristem.sources.stored import AppendTable
 
 _MOMENT = "_moment"
 
 
-def newer_than(rows: DataFrame, column: str, watermark: str | None) -> DataFrame:
+def newer_than(
+    rows: DataFrame, column: str, watermark: str | None, strict: bool = False
+) -> DataFrame:
     """The rows dated strictly after an ISO watermark, unchanged; all rows if there is none.
 
-    The time of day counts, and is midnight where absent. Null and unreadable dates drop out.
+    The time of day counts, and is midnight where absent. Null dates drop out. So do unreadable
+    ones, unless ``strict`` asks to look for them first and raise ``UnreadableRows``.
     The comparison reaches the Parquet reader for typed and for text columns alike.
     """
     if watermark is None:
         return rows
+    if strict:
+        _require_none(undecidable(rows, column), column)
     moment = datetime.fromisoformat(watermark)
     boundary, value = F.lit(moment.isoformat()).cast("timestamp_ntz"), F.col(column)
     if not isinstance(rows.schema[column].dataType, StringType):
@@ -51,26 +60,52 @@ class WatermarkLoad:
         self.dataset = dataset
         self.target = AppendTable(spark, f"{folder}/{dataset.name}")
         self.runs = AppendTable(spark, f"{folder}/{dataset.name}_watermarks")
+        self.quarantine = AppendTable(spark, f"{folder}/quarantine_{dataset.name}")
 
-    def run(self, raw: DataFrame) -> None:
+    def run(self, raw: DataFrame, strict: bool = False) -> None:
         """Append the readable rows after the stored watermark, then advance it.
 
-        A run that stopped between the two finds its rows stored and only advances the watermark.
+        Unreadable rows are quarantined when they are first seen. With ``strict`` they raise
+        ``UnreadableRows`` instead, before anything is stored. A run that stopped halfway finds its
+        rows stored and only advances the watermark.
         """
+        if strict:
+            _require_none(unreadable_rows(raw, self.dataset), self.dataset.name)
         last_run, watermark = self.position()
         run = last_run + 1
         label = f"run_{run}"
-        fresh = newer_than(raw, self.dataset.date, watermark)
-        moment = F.col(self.dataset.date).try_cast("timestamp_ntz")
-        staged = stage(fresh.withColumn(_MOMENT, moment), self.dataset).drop(FILE_POSITION)
+        staged = self._staged(newer_than(raw, self.dataset.date, watermark))
         if last_run and watermark is None:
             staged = staged.exceptAll(self.target.before(label, staged))
-        self.target.append(staged.withColumn("load_run", F.lit(run)), label)
+        self._store(staged.withColumn("load_run", F.lit(run)), raw, label)
 
         reached = F.coalesce(F.max(_MOMENT), F.lit(watermark).cast("timestamp_ntz"))
         position = self.target.added(label).agg(reached.alias("watermark"))
         self.runs.append(position.withColumn("load_run", F.lit(run)), label)
 
+    def repair(self, raw: DataFrame) -> DataFrame:
+        """Add the late and undated rows of the whole source, told apart by ``row_no``.
+
+        Returns the raw rows that the target lacked, with a ``reason``: ``late``, ``undated``, or
+        ``unreadable`` for those that are in quarantine instead. The watermark stays, and rows
+        after it are left to the next run. What is missing is found anew each time, so repeating a
+        repair doubles nothing.
+        """
+        require_delivery_columns(raw.columns, "row_no")
+        (last_run, watermark), day = self.position(), self.dataset.date
+        accounted = self.target.read().select("row_no")
+        if watermark:
+            accounted = accounted.union(self._staged(newer_than(raw, day, watermark))[["row_no"]])
+        missing = materialize(raw.join(accounted, "row_no", "left_anti"), "missing")
+        recovered = self._staged(missing).withColumn("load_run", F.lit(last_run))
+        repairs = len(self.target.steps()) + len(self.quarantine.steps())
+        self._store(recovered, missing, f"repair_{repairs}")
+        reasons = {
+            "unreadable": first_fault(missing, self.dataset).isNotNull(),
+            "undated": F.isnull(day),
+        }
+        return missing.withColumn("reason", first_label(reasons, "late"))
+
     def position(self) -> tuple[int, str | None]:
         """The number of successful runs, and the watermark that the next one starts from."""
         runs = self.runs.steps()
@@ -82,3 +117,19 @@ class WatermarkLoad:
     def read(self) -> DataFrame:
         """The loaded rows, each with its ``load_run``."""
         return self.target.read().drop(_MOMENT)
+
+    def _staged(self, raw: DataFrame) -> DataFrame:
+        moment = F.col(self.dataset.date).try_cast("timestamp_ntz")
+        return stage(raw.withColumn(_MOMENT, moment), self.dataset).drop(FILE_POSITION)
+
+    def _store(self, staged: DataFrame, raw: DataFrame, label: str) -> None:
+        """Append staged rows, and quarantine those of the unreadable raw rows that are new."""
+        unreadable = unreadable_rows(raw, self.dataset)
+        unseen = unreadable.exceptAll(self.quarantine.before(label, unreadable))
+        writes = {self.target: staged, self.quarantine: unseen}
+        concurrently(raw.sparkSession, lambda table: table.append(writes[table], label), writes)
+
+
+def _require_none(unreadable: DataFrame, name: str) -> None:
+    if count := unreadable.count():
+        raise UnreadableRows(f"{name} has {count} unreadable rows")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from meristem import cli
 from meristem.marts.growth import daily_growth
+from meristem.models.warehouse import UnreadableRows
 from meristem.plans import queries
 from meristem.plans.merges import CustomerDimensionMerge, OrderFactUpsert
 from meristem.plans.refresh import DailyMartRefresh
@@ -55,6 +56,35 @@ def test_a_load_stopped_before_its_watermark_repeats_without_doubling(spark, tmp
     assert load.position() == (4, "2024-01-04 00:00:00")
 
 
+def test_unreadable_rows_are_quarantined_once_or_stop_a_strict_load(spark, tmp_path):
+    load = WatermarkLoad(spark, str(tmp_path), ORDERS)
+    for _ in range(2):
+        load.run(dated_orders(spark, "2024-01-01", "soon"))
+    set_aside = rows(load.quarantine.read(), "order_date", "reason")
+    assert set_aside == [("soon", "unreadable_order_date")]
+
+    grown = dated_orders(spark, "2024-01-01", "soon", "2024-01-02")
+    with pytest.raises(UnreadableRows, match="orders has 1"):
+        load.run(grown, strict=True)
+    assert (load.read().count(), load.position()) == (1, (2, "2024-01-01 00:00:00"))
+    with pytest.raises(UnreadableRows, match="order_date has 1"):
+        newer_than(grown, "order_date", "2024-01-01", strict=True)
+
+
+def test_a_repair_adds_each_missed_row_once_also_after_a_stop(spark, tmp_path):
+    dates = ["2024-01-02", "2024-01-01", None, "soon", "2024-01-03"]
+    load, everything = WatermarkLoad(spark, str(tmp_path), ORDERS), dated_orders(spark, *dates)
+    load.run(dated_orders(spark, dates[0]))
+    with stopping(load.quarantine):
+        load.repair(everything)
+    for _ in range(2):
+        assert rows(load.repair(everything), "row_no", "reason") == [(4, "unreadable")]
+    assert load.position() == (1, "2024-01-02 00:00:00")
+    load.run(everything)
+    assert sorted_rows(load.read(), "row_no") == [(1,), (2,), (3,), (5,)]
+    assert rows(load.quarantine.read(), "row_no") == [(4,)]
+
+
 def test_undated_rows_load_once_while_there_is_no_watermark(spark, tmp_path):
     dates = [None, None, "2024-01-01", None]
     load = WatermarkLoad(spark, str(tmp_path), ORDERS)
