@@ -1,11 +1,19 @@
 """The business vocabulary that models, marts and metrics share, in staged spelling."""
 
-# Order statuses. Only completed orders carry revenue.
+# Order statuses.
 COMPLETED = "completed"
 REFUNDED = "refunded"
 FAILED = "failed"
 ORDER_STATUSES = (COMPLETED, "cancelled", REFUNDED, "pending", FAILED)
 
+# The statuses that carry revenue, and other sets of them that finance may want to compare.
+REVENUE_STATUSES = (COMPLETED,)
+REVENUE_POLICIES = {
+    "standard": REVENUE_STATUSES,
+    "booked": (COMPLETED, "pending"),
+    "charged": (COMPLETED, REFUNDED),
+}
+
 # Marketing event types that mark a step in a customer's life.
 SIGNUP = "signup"
 ACTIVATION = "activation"

@@ -1,10 +1,13 @@
 """The marts of a data folder."""
 
+from collections.abc import Collection, Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from meristem.definitions import REVENUE_POLICIES
 from meristem.marts import active_customers, channels, growth, repeat_purchase, summaries, views
+from meristem.marts.revenue_policies import revenue_by_policy
 from meristem.models.warehouse import Warehouse
 
 
@@ -114,6 +117,17 @@ def orders_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.order_totals(Warehouse(spark, data_dir).orders)
 
 
+def revenue_status_policies(
+    spark: SparkSession, data_dir: str, policies: Mapping[str, Collection[str]] = REVENUE_POLICIES
+) -> DataFrame:
+    """Monthly revenue if pending or refunded orders counted too, beside the standard figure.
+
+    A policy is a named set of statuses that carry revenue. ``difference`` is what it adds to the
+    revenue of completed orders. Undated orders form a null month.
+    """
+    return revenue_by_policy(Warehouse(spark, data_dir).orders, policies)
+
+
 def daily_new_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Signups per day, reading only the customers.
 

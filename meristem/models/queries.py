@@ -1,8 +1,11 @@
 """The staged and modelled tables of a data folder."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from meristem.models import channels, staging, star
+from meristem.definitions import REVENUE_STATUSES
+from meristem.models import channels, star
 from meristem.models.activity import activations
 from meristem.models.records import as_records
 from meristem.models.warehouse import Warehouse
@@ -52,14 +55,16 @@ def dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     return Warehouse(spark, data_dir).dimension
 
 
-def fct_order(spark: SparkSession, data_dir: str) -> DataFrame:
+def fct_order(
+    spark: SparkSession, data_dir: str, revenue_statuses: Sequence[str] = REVENUE_STATUSES
+) -> DataFrame:
     """The order fact.
 
-    Every staged order row with its extra columns. ``recognized_revenue`` is the amount of a
-    completed order and 0 for any other, so that lost orders can be analysed without inflating
-    sales.
+    Every staged order row with its extra columns. ``recognized_revenue`` is the amount of an order
+    with one of the ``revenue_statuses`` and 0 for any other, so that lost orders can be analysed
+    without inflating sales.
     """
-    return star.order_fact(Warehouse(spark, data_dir).orders)
+    return star.order_fact(Warehouse(spark, data_dir).orders, revenue_statuses)
 
 
 def fct_marketing_event(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,6 +99,5 @@ def channel_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stage_with_quarantine(data: Warehouse, dataset: Dataset, folder: str | None) -> DataFrame:
-    raw = data.raw(dataset)
-    set_aside(staging.unreadable_rows(raw, dataset), dataset.name, folder)
-    return staging.stage(raw, dataset).drop(FILE_POSITION)
+    set_aside(data.unreadable(dataset), dataset.name, folder)
+    return data.staged_rows(dataset).drop(FILE_POSITION)

@@ -1,9 +1,11 @@
 """The dimension and the two facts, built from staged rows."""
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meristem.definitions import ACTIVATION, COMPLETED, PRO_PLAN, SIGNUP
+from meristem.definitions import ACTIVATION, COMPLETED, PRO_PLAN, REVENUE_STATUSES, SIGNUP
 from meristem.functions.dates import month_label
 from meristem.functions.measures import MONEY
 from meristem.operators.rows import first_per_key
@@ -38,10 +40,17 @@ def with_customer_attributes(customers: DataFrame) -> DataFrame:
     )
 
 
-def order_fact(orders: DataFrame) -> DataFrame:
-    """Every order, with its amount as ``recognized_revenue`` if it is completed, else 0."""
+def carries_revenue(statuses: Collection[str]) -> Column:
+    """Whether an order has one of the statuses, given in staged spelling. A null status has not."""
+    return F.col("order_status").isin(*statuses).eqNullSafe(True)
+
+
+def order_fact(
+    orders: DataFrame, revenue_statuses: Collection[str] = REVENUE_STATUSES
+) -> DataFrame:
+    """Every order, with its amount as ``recognized_revenue`` if its status carries any, else 0."""
     is_completed = F.col("order_status").eqNullSafe(COMPLETED)
-    revenue = F.when(is_completed, F.col("amount")).otherwise(0).cast(MONEY)
+    revenue = F.when(carries_revenue(revenue_statuses), F.col("amount")).otherwise(0).cast(MONEY)
     return orders.drop(FILE_POSITION).withColumns(
         {"recognized_revenue": revenue, "is_completed": is_completed}
     )

@@ -1,18 +1,34 @@
 """The sources of a data folder, staged and modelled on demand."""
 
+import logging
 from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meristem.models.staging import stage
+from meristem.models.staging import stage, unreadable_rows
 from meristem.models.star import customer_dimension
 from meristem.sources.datasets import CUSTOMERS, DATASETS, EVENTS, ORDERS, Dataset
 from meristem.sources.folders import is_finished
 from meristem.sources.tables import read_source, read_table, table_path
 
+log = logging.getLogger(__name__)
+
 DIMENSION_TABLE = "dim_customer"
 
+# The session setting for rows that staging drops. Unless it has one of these values, which cost a
+# scan of each source that is used, they are left out without a word.
+DROPPED_ROWS_SETTING = "spark.meristem.droppedRows"
+REPORT, FAIL = "report", "fail"
+
+
+class UnreadableRows(ValueError):
+    """A source has rows that staging would drop, and the session is set to fail on them."""
+
+
+class RawSourceNeeded(FileNotFoundError):
+    """A job that works on rows as they were delivered was given a staged layer."""
+
 
 class Staged(NamedTuple):
     """The three staged tables."""
@@ -41,25 +57,57 @@ class Warehouse:
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = data_dir
+        self._raw: dict[Dataset, DataFrame] = {}
 
     def raw(self, dataset: Dataset) -> DataFrame:
         """A source as it was delivered."""
-        return read_source(self.spark, self.data_dir, dataset)
+        self.require_raw_sources()
+        if dataset not in self._raw:
+            self._raw[dataset] = read_source(self.spark, self.data_dir, dataset)
+        return self._raw[dataset]
+
+    def require_raw_sources(self) -> None:
+        """Fail if the folder is a staged layer."""
+        if self._is_staged_layer:
+            raise RawSourceNeeded(f"this job needs raw sources, and {self.data_dir} is staged")
+
+    def unreadable(self, dataset: Dataset) -> DataFrame:
+        """The rows of a source that staging drops, as delivered and with a ``reason``."""
+        if self._is_staged_layer:
+            return read_table(self.spark, self.data_dir, f"quarantine_{dataset.name}")
+        return unreadable_rows(self.raw(dataset), dataset)
+
+    def account_for(self, dataset: Dataset) -> None:
+        """Log how many rows staging drops, or fail on any, as the session is set to."""
+        setting = self.spark.conf.get(DROPPED_ROWS_SETTING, None)
+        if setting in (REPORT, FAIL):
+            dropped = self.unreadable(dataset).count()
+            if dropped and setting == FAIL:
+                raise UnreadableRows(f"{dataset.name} has {dropped} unreadable rows")
+            level = logging.WARNING if dropped else logging.INFO
+            log.log(level, "%s: %d unreadable rows left out", dataset.name, dropped)
+
+    def staged_rows(self, dataset: Dataset) -> DataFrame:
+        """The readable rows of a source, typed and normalized."""
+        self.account_for(dataset)
+        if self._is_staged_layer:
+            return read_table(self.spark, self.data_dir, dataset.staged_table)
+        return stage(self.raw(dataset), dataset)
 
     @cached_property
     def customers(self) -> DataFrame:
         """The staged customer rows, repeats included."""
-        return self._staged(CUSTOMERS)
+        return self.staged_rows(CUSTOMERS)
 
     @cached_property
     def orders(self) -> DataFrame:
         """The staged order rows."""
-        return self._staged(ORDERS)
+        return self.staged_rows(ORDERS)
 
     @cached_property
     def events(self) -> DataFrame:
         """The staged marketing event rows."""
-        return self._staged(EVENTS)
+        return self.staged_rows(EVENTS)
 
     @cached_property
     def dimension(self) -> DataFrame:
@@ -77,8 +125,3 @@ class Warehouse:
     def _is_staged_layer(self) -> bool:
         """The dimension is written last, so it is there only if the whole layer is."""
         return is_finished(self.spark, table_path(self.data_dir, DIMENSION_TABLE))
-
-    def _staged(self, dataset: Dataset) -> DataFrame:
-        if self._is_staged_layer:
-            return read_table(self.spark, self.data_dir, dataset.staged_table)
-        return stage(self.raw(dataset), dataset)

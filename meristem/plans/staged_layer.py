@@ -10,23 +10,28 @@ from pyspark.sql import DataFrame, SparkSession
 from meristem.actions import concurrently
 from meristem.models.staging import sorted_for_storage, stage, unreadable_rows
 from meristem.models.star import customer_dimension
-from meristem.models.warehouse import DIMENSION_TABLE
+from meristem.models.warehouse import DIMENSION_TABLE, Warehouse
 from meristem.sources import folders
 from meristem.sources.datasets import CUSTOMERS, DATASETS
-from meristem.sources.tables import read_source, table_path
+from meristem.sources.tables import has_table, read_table, table_path
+
+# Tables that need no staging, and that reports read beside the sources.
+CARRIED_OVER = ("metric_requests", "metric_questions", "triaged_questions")
 
 
 def build_staged_layer(spark: SparkSession, data_dir: str, layer_dir: str) -> dict[str, DataFrame]:
     """Write the staged tables, their unreadable rows and the dimension, and return them by name.
 
-    A layer is a snapshot and is never changed, so ``layer_dir`` has to be new or empty. Queries
+    A layer is a snapshot and is never changed, so ``layer_dir`` has to be new or empty. Reports
     give the same results on it as on ``data_dir``, and do not accept it until it is complete.
+    Loads, merges, streams and reports on the deliveries themselves need the raw folder, and say so.
     """
     if folders.entries(spark, layer_dir):
         raise FileExistsError(f"{layer_dir} is not empty; each staged layer needs its own folder")
-    tables = {}
+    present = (name for name in CARRIED_OVER if has_table(spark, data_dir, name))
+    tables = {name: read_table(spark, data_dir, name) for name in present}
     for dataset in DATASETS:
-        raw = read_source(spark, data_dir, dataset)
+        raw = Warehouse(spark, data_dir).raw(dataset)
         tables[dataset.staged_table] = sorted_for_storage(stage(raw, dataset), dataset)
         tables[f"quarantine_{dataset.name}"] = unreadable_rows(raw, dataset)
 
@@ -34,5 +39,6 @@ def build_staged_layer(spark: SparkSession, data_dir: str, layer_dir: str) -> di
         return folders.save(rows, table_path(layer_dir, name))
 
     stored = dict(zip(tables, concurrently(spark, lambda table: store(*table), tables.items())))
-    dimension = customer_dimension(stored[CUSTOMERS.staged_table])
-    return stored | {DIMENSION_TABLE: store(DIMENSION_TABLE, dimension)}
+    staged = {name: rows for name, rows in stored.items() if name not in CARRIED_OVER}
+    dimension = customer_dimension(staged[CUSTOMERS.staged_table])
+    return staged | {DIMENSION_TABLE: store(DIMENSION_TABLE, dimension)}

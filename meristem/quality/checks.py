@@ -6,9 +6,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from meristem.definitions import COMPLETED
 from meristem.functions.columns import as_column
-from meristem.functions.measures import or_zero, ratio
-from meristem.models.staging import readability
+from meristem.functions.measures import MONEY_TOTAL, money_total, or_zero, ratio
+from meristem.models.staging import conversions, first_fault, readability
 from meristem.sources.datasets import Dataset
 
 
@@ -95,6 +96,24 @@ def unreadable_values(raw: DataFrame, dataset: Dataset) -> DataFrame:
     )
 
 
+def staging_losses(raw: DataFrame, dataset: Dataset) -> DataFrame:
+    """One row that counts what staging keeps and drops, with the readable revenue that goes."""
+    is_dropped, lost_revenue = first_fault(raw, dataset).isNotNull(), F.lit(None).cast(MONEY_TOTAL)
+    if "amount" in dataset.amounts:
+        staged = conversions(dataset)
+        is_sale = readability(dataset)["amount"] & (staged["order_status"] == COMPLETED)
+        lost_revenue = money_total(F.when(F.col("_is_dropped") & is_sale, staged["amount"]))
+    dropped = F.count_if("_is_dropped")
+    return raw.withColumn("_is_dropped", is_dropped).agg(
+        F.count("*").alias("source_rows"),
+        (F.count("*") - dropped).alias("staged_rows"),
+        dropped.alias("dropped_rows"),
+        F.count_if(~F.col("_is_dropped") & F.isnull(dataset.date)).alias("undated_rows"),
+        lost_revenue.alias("dropped_revenue"),
+        (dropped == 0).alias("passed"),
+    )
+
+
 def require_unique(rows: DataFrame, key: str) -> None:
     """Raise if a value of the key repeats."""
     _require_none(repeated_keys(rows, key), f"key {key} repeats")

@@ -118,7 +118,17 @@ def check_readable(spark: SparkSession, data_dir: str) -> DataFrame:
     it.
     """
     data = Warehouse(spark, data_dir)
-    return _by_dataset({d: checks.unreadable_values(data.raw(d), d) for d in DATASETS})
+    return _by_dataset({d: checks.unreadable_values(data.unreadable(d), d) for d in DATASETS})
+
+
+def staging_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each source, how many rows staging keeps and drops, and the revenue that goes with them.
+
+    A source has ``passed`` if no row is dropped. ``undated_rows`` are kept, but daily reports
+    cannot show them.
+    """
+    data = Warehouse(spark, data_dir)
+    return _by_dataset({d: checks.staging_losses(data.raw(d), d) for d in DATASETS})
 
 
 def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,12 @@ from tests.comparing import assert_same_table, explained, run_sql
 from tests.running import side_by_side
 
 QUERIES = all_queries()
+EXACT = QUERIES.keys() & crosscheck.load_statements().keys()
+NEED_RAW_SOURCES = {"staging_loss_report"} | {
+    name
+    for name, query in QUERIES.items()
+    if query.__module__.split(".")[1] in ("sources", "plans", "streaming")
+}
 
 
 @pytest.fixture(scope="module")
@@ -28,23 +34,22 @@ def result(request, spark, layer_dir):
     return side_by_side(request, spark, run)
 
 
-@pytest.mark.parametrize(
-    "name",
-    [
-        "customer_plan_history",
-        "customer_profile",
-        "dim_customer",
-        "fct_order",
-        "mart_channel_performance",
-        "mart_daily_growth",
-        "metric_activation",
-        "quality_gate",
-    ],
-)
+@pytest.mark.parametrize("name", sorted(EXACT - NEED_RAW_SOURCES))
 def test_reports_are_the_same_as_on_the_raw_sources(result, awkward_dir, name):
     assert_same_table(result(name), run_sql(crosscheck.statement(name), awkward_dir))
 
 
+@pytest.mark.parametrize("name", sorted(QUERIES.keys() - EXACT - NEED_RAW_SOURCES))
+def test_estimates_run_on_the_layer(result, name):
+    assert result(name).num_rows > 0 or name.startswith("question")
+
+
+@pytest.mark.parametrize("name", sorted(NEED_RAW_SOURCES))
+def test_jobs_on_deliveries_say_what_they_need(result, name):
+    with pytest.raises(FileNotFoundError, match="needs raw sources|no table landing_files"):
+        result(name)
+
+
 def test_filters_reach_the_reader_and_nothing_is_parsed_again(spark, configure, layer_dir):
     configure({"spark.sql.maxMetadataStringLength": "2000"})
     plan = explained(QUERIES["metric_activation"](spark, layer_dir))
