@@ -3,16 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from meristem.actions import persisted
+from meristem.actions import concurrently
 from meristem.models.activity import dated_events
 from meristem.models.staging import stage, unreadable_rows
 from meristem.models.star import event_fact
 from meristem.operators.calendar import on_days
 from meristem.operators.spells import merge_spells
+from meristem.sources.csv_files import CsvInbox
 from meristem.sources.datasets import EVENTS
 from meristem.sources.stored import AppendTable, KeyedTable
-from meristem.streaming.history import days_around
-from meristem.streaming.job import AggregatingJob, StreamJob, sightings
+from meristem.streaming.history import append_unseen, days_around
+from meristem.streaming.job import StreamJob
 
 
 class EventFactLoad(StreamJob):
@@ -28,26 +29,49 @@ class EventFactLoad(StreamJob):
         return raw_events
 
     def store(self, batch: DataFrame, label: str) -> None:
-        with persisted(batch):
-            self.quarantine.append(unreadable_rows(batch, EVENTS), label)
-            self.fact.append(event_fact(stage(batch, EVENTS)), label)
+        # Both writes read the files, which is cheaper than caching a large micro-batch.
+        rows = {
+            self.quarantine: unreadable_rows(batch, EVENTS),
+            self.fact: event_fact(stage(batch, EVENTS)),
+        }
+        concurrently(self.spark, lambda table: table.append(rows[table], label), rows)
 
     def read(self) -> DataFrame:
         return self.fact.read()
 
 
-class EventDeduplication(AggregatingJob):
-    """Each distinct staged event once, however long after the original a copy arrives."""
+class EventFileLoad(EventFactLoad):
+    """The event fact from an inbox of CSV files. It is started without a stream.
+
+    The stream only names the new files, so they are read and split just as in a batch run.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, inbox: CsvInbox):
+        super().__init__(spark, folder)
+        self.inbox = inbox
+
+    def prepare(self) -> DataFrame:
+        return self.inbox.arrivals(self.spark)
+
+    def store(self, batch: DataFrame, label: str) -> None:
+        super().store(self.inbox.read(batch), label)
+
+
+class EventDeduplication(StreamJob):
+    """Each distinct staged event once, however long after the original a copy arrives.
+
+    Copies have the same date, so a micro-batch is compared with the stored events of its own days.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.table = AppendTable(spark, f"{folder}/distinct_events")
 
     def prepare(self, raw_events: DataFrame) -> DataFrame:
-        return sightings(stage(raw_events, EVENTS), EVENTS.required)
+        return stage(raw_events, EVENTS).select(*EVENTS.required)
 
     def store(self, batch: DataFrame, label: str) -> None:
-        self.table.append(batch.where("is_new").drop("is_new"), label)
+        append_unseen(self.table, batch, "event_date", label)
 
     def read(self) -> DataFrame:
         return self.table.read()

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meristem.actions import persisted
-from meristem.functions.measures import money_total
 from meristem.marts import growth
 from meristem.models.activity import activations, dated_events
 from meristem.models.staging import stage
@@ -13,44 +12,30 @@ from meristem.operators.rows import union_all
 from meristem.sources.datasets import DATASETS, EVENTS
 from meristem.sources.stored import AppendTable, KeyedTable
 from meristem.streaming.history import append_unseen
-from meristem.streaming.job import AggregatingJob, StreamJob, sightings
+from meristem.streaming.job import StreamJob
 
 
-class DailyGrowth(AggregatingJob):
+class DailyGrowth(StreamJob):
     """The daily mart's measures from the customer, order and event streams, in that order.
 
-    The state holds each counted id per day, and each day's running revenue.
+    The ids that each day has counted are stored, so a micro-batch adds only those that are new.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.table = KeyedTable(spark, f"{folder}/daily_growth", ["date"])
+        self.counted = AppendTable(spark, f"{folder}/counted_ids")
 
     def prepare(self, *raw: DataFrame) -> DataFrame:
-        rows = growth.contributions(Staged(*map(stage, raw, DATASETS)))
-        # Every row also goes to its day's total, so that a touched day always reports its revenue.
-        for_id, for_day = ~F.col("is_total"), F.col("is_total")
-        return sightings(
-            rows.withColumn("is_total", F.explode(F.lit([False, True]))),
-            ["date", *(F.when(for_id, F.col(name)).alias(name) for name in ("measure", "id"))],
-            F.sum(F.when(for_day, F.col("amount"))).alias("day_revenue"),
-        )
+        return growth.contributions(Staged(*map(stage, raw, DATASETS)))
 
     def store(self, batch: DataFrame, label: str) -> None:
-        new_ids = [
-            F.count_if(growth.counts_for(name) & F.col("is_new")).alias(name)
-            for name in growth.COUNTS
-        ]
-        revenue = money_total("day_revenue").alias("gross_revenue")
-        days = batch.groupBy("date").agg(*new_ids, revenue)
-        if self.table.steps():
-            stored = self.table.read().select("date", F.struct(*growth.COUNTS).alias("stored"))
-            added = {n: F.col(n) + F.coalesce(f"stored.{n}", F.lit(0)) for n in growth.COUNTS}
-            days = days.join(stored, "date", "left").withColumns(added).drop("stored")
-        self.table.upsert(growth.with_rates(days), label)
+        append_unseen(self.counted, batch.drop("amount").where("id IS NOT NULL"), "date", label)
+        news = union_all([self.counted.added(label), batch.select("date", "amount")])
+        self.table.accumulate(growth.daily_totals(news), label)
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        return growth.with_rates(self.table.read())
 
 
 class DailyActivations(StreamJob):

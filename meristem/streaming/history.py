@@ -7,6 +7,7 @@ micro-batch then reads only the days that it can affect, with the usual skew-saf
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from meristem.operators.calendar import distinct_days, on_days
 from meristem.sources.stored import AppendTable
@@ -23,9 +24,12 @@ def days_around(rows: DataFrame, column: str, before: int = 0, after: int = 0) -
 
 
 def append_unseen(table: AppendTable, rows: DataFrame, day: str, label: str) -> None:
-    """Append the distinct rows that the table does not hold yet, sorted by day within files."""
+    """Append the distinct rows that the table does not hold yet, sorted by day within files.
+
+    Nulls are equal here, as they are for ``distinct``.
+    """
     unseen = rows.distinct()
     if table.steps():
-        seen = table.before(label, rows).where(on_days(day, distinct_days(rows, day)))
-        unseen = unseen.join(seen, rows.columns, "left_anti")
+        on_same_days = on_days(day, distinct_days(rows, day)) | F.isnull(day)
+        unseen = unseen.subtract(table.before(label, rows).where(on_same_days))
     table.append(unseen.sortWithinPartitions(day), label)

@@ -1,13 +1,11 @@
 """What all streaming jobs share: a folder, a checkpoint and exactly-once storing."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from meristem.actions import configured
 from meristem.sources.stored import AppendTable, KeyedTable
 
 # No job drops late rows, so state has no watermark to expire by and belongs on disk.
@@ -54,7 +52,9 @@ class StreamJob(ABC):
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
         )
-        with _defaults(self.spark, _STATE_ON_DISK):
+        # The query keeps its own copy of the settings with which it starts.
+        settings = {key: self.spark.conf.get(key, value) for key, value in _STATE_ON_DISK.items()}
+        with configured(self.spark, settings):
             return writer.start()
 
     def catch_up(self, *raw: DataFrame) -> DataFrame:
@@ -79,26 +79,3 @@ class AggregatingJob(StreamJob):
             batch.write.format("noop").mode("append").save()
         else:
             self.store(batch, label)
-
-
-def sightings(stream: DataFrame, keys: Sequence[Column | str], *totals: Column) -> DataFrame:
-    """Aggregate a stream by key; ``is_new`` marks keys that no earlier micro-batch has held.
-
-    The clock stands still within a micro-batch, so a key is new if it has seen only one time.
-    Unlike ``dropDuplicates``, an aggregate merges the copies of a hot key before the shuffle.
-    """
-    is_new = (F.min("seen_at") == F.max("seen_at")).alias("is_new")
-    return stream.withColumn("seen_at", F.current_timestamp()).groupBy(*keys).agg(is_new, *totals)
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Fill in unset settings while a query starts; the query keeps its own copy of them."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

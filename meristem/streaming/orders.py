@@ -19,6 +19,7 @@ from meristem.operators.calendar import on_days
 from meristem.operators.rows import union_all
 from meristem.operators.skew import spread_join
 from meristem.sources.datasets import EVENTS, ORDERS
+from meristem.sources.folders import materialize
 from meristem.sources.stored import AppendTable, KeyedTable
 from meristem.streaming.history import append_unseen, days_around
 from meristem.streaming.job import AggregatingJob, StreamJob
@@ -31,7 +32,7 @@ class ChannelRevenue(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, dimension: DataFrame):
         super().__init__(spark, folder)
-        self.dimension = dimension
+        self.dimension = materialize(dimension.select("customer_id", "acquisition_channel"), "ids")
         keys = ["order_date", "acquisition_channel"]
         self.revenue = KeyedTable(spark, f"{folder}/channel_revenue", keys)
 
@@ -145,7 +146,8 @@ class OrderQualityMonitor(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, customers: DataFrame):
         super().__init__(spark, folder)
-        self.known = customers.select("customer_id", F.lit(True).alias("is_known")).distinct()
+        ids = materialize(customers.select("customer_id").distinct(), "ids")
+        self.known = ids.withColumn("is_known", F.lit(True))
         self.accepted = AppendTable(spark, f"{folder}/accepted_orders")
         self.quarantine = AppendTable(spark, f"{folder}/quarantine_orders")
         self.outcomes = KeyedTable(spark, f"{folder}/outcomes", ["received_day", "outcome"])
@@ -153,7 +155,7 @@ class OrderQualityMonitor(StreamJob):
     def prepare(self, raw_orders: DataFrame) -> DataFrame:
         ORDERS.require_columns(raw_orders.columns)
         problems = {
-            "unreadable": first_label(staging.faults(raw_orders, ORDERS)).isNotNull(),
+            "unreadable": staging.first_fault(raw_orders, ORDERS).isNotNull(),
             "missing_value": F.greatest(*map(F.isnull, ORDERS.required)),
             "negative_amount": staging.conversions(ORDERS)["amount"] < 0,
         }

@@ -6,6 +6,7 @@ since. Without one, the job starts afresh in scratch space.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from meristem.actions import concurrently
 from meristem.models.warehouse import Warehouse
 from meristem.sources.datasets import DATASETS, EVENTS, ORDERS, Dataset
 from meristem.sources.folders import scratch_folder
@@ -127,4 +128,11 @@ def _folder(spark: SparkSession, store_dir: str | None) -> str:
 
 
 def _catch_up(job: StreamJob, data_dir: str, *datasets: Dataset) -> DataFrame:
-    return job.catch_up(*(stream_source(job.spark, data_dir, dataset) for dataset in datasets))
+    data = Warehouse(job.spark, data_dir)
+    data.require_raw_sources()
+
+    def stream(dataset: Dataset) -> DataFrame:
+        data.account_for(dataset)
+        return stream_source(job.spark, data_dir, dataset)
+
+    return job.catch_up(*concurrently(job.spark, stream, datasets))

@@ -9,7 +9,7 @@ import pytest
 
 from meristem import cli
 from meristem.models.warehouse import Warehouse
-from meristem.sources.datasets import DATASETS, EVENTS, ORDERS
+from meristem.sources.datasets import DATASETS, EVENTS, ORDERS, MissingColumnsError
 from meristem.sources.tables import stream_source
 from meristem.streaming import events, growth, orders
 from tests.comparing import assert_matches_sql, rows, select, sorted_rows
@@ -110,14 +110,17 @@ def test_whole_sources_may_arrive_one_after_another(fed_in_turn, awkward_dir, na
     assert_matches_sql(fed_in_turn(name, direction).read(), name, awkward_dir)
 
 
-def test_a_backlog_is_taken_in_bounded_batches(spark, awkward_dir, tmp_path):
-    replay = Replay(spark, "stream_event_dedup", awkward_dir, tmp_path)
+@pytest.mark.parametrize(
+    ("job_name", "has_state"), [("stream_event_dedup", False), ("stream_customer_purchases", True)]
+)
+def test_a_backlog_is_taken_in_bounded_batches(spark, awkward_dir, tmp_path, job_name, has_state):
+    replay = Replay(spark, job_name, awkward_dir, tmp_path)
     for part in range(3):
         replay.deliver(part)
     job = replay.run(max_batch_bytes=1)
     assert len(job.table.steps()) == 3
-    assert_matches_sql(job.read(), "stream_event_dedup", awkward_dir)
-    assert list(tmp_path.rglob("*.changelog")), "state is kept in RocksDB"
+    assert_matches_sql(job.read(), job_name, awkward_dir)
+    assert any(tmp_path.rglob("*.changelog")) == has_state, "state is kept in RocksDB"
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
@@ -137,6 +140,35 @@ def test_late_activations_are_kept_in_a_side_table(resumed, awkward_dir, name):
     assert job.late.read().count() == late > 0
 
 
+def test_a_stream_without_a_required_column_is_refused(spark, awkward_dir, tmp_path):
+    replay = Replay(spark, "stream_channel_revenue", awkward_dir, tmp_path)
+    replay.deliver(0)
+    folder = tmp_path / "in" / "raw_orders.parquet"
+    os.utime(folder / "0.parquet", (1e9, 1e9))
+    pq.write_table(pq.read_table(folder).drop_columns("amount"), folder / "1.parquet")
+    with pytest.raises(MissingColumnsError, match="amount"):
+        replay.run()
+    assert not (tmp_path / "job").exists()
+
+
+def test_micro_batches_do_not_read_the_raw_customers_again(spark, awkward_dir, tmp_path):
+    revenue = Replay(spark, "stream_channel_revenue", awkward_dir, tmp_path).new_job()
+    monitor = Replay(spark, "stream_quality_monitor", awkward_dir, tmp_path).new_job()
+    files = [*revenue.dimension.inputFiles(), *monitor.known.inputFiles()]
+    assert files and not any("raw_customers" in file for file in files)
+
+
+def test_arriving_files_may_mix_line_endings_and_have_any_name(spark, tmp_path):
+    inbox, header = tmp_path / "in box", ",".join(reversed(EVENTS.required))
+    inbox.mkdir()
+    for name, ends in {"a [1].csv": ("\r\n", "\n"), "b%20.csv": ("\n", "\r\n")}.items():
+        records = [f',signup,2024-01-01,"a\r\nb",e{ends[n >= 60] * 2}' for n in range(100)]
+        (inbox / name).write_bytes("".join([header, ends[0], *records]).encode())
+    assert cli.main(["load-events", str(inbox), f"{tmp_path}/store", f"--header={header}"]) == 0
+    fact = events.EventFactLoad(spark, f"{tmp_path}/store").read()
+    assert rows(fact, "customer_id", "event_id") == [("a\r\nb", "e")] * 200
+
+
 def test_each_arriving_csv_file_is_loaded_once(spark, tmp_path):
     inbox, store = tmp_path / "inbox", str(tmp_path / "store")
     inbox.mkdir()
