@@ -1,16 +1,17 @@
-"""Everyday words for the approved requests, so that questions work before any is labelled."""
+"""Everyday words for what can and cannot be asked, so that questions work without labels."""
 
-from itertools import cycle, product
+import random
+from itertools import product
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from meristem.metrics.requests import METRICS, OVERALL
+from meristem.metrics.requests import OVERALL
 
-# The label of wordings that name no metric. They teach the classifier to decline a question.
-NO_METRIC = "none"
+# The labels for a part of a question that is not there, and for one that the metrics do not offer.
+NONE, UNSUPPORTED = "none", "unsupported"
 
-# Ways of saying each metric, grouping and channel. Empty text is for leaving it unsaid.
+# Ways of saying each metric, grouping, channel and filter. Empty text is for leaving it unsaid.
 METRIC_WORDS = {
     "revenue_by_channel": (
         "revenue",
@@ -44,40 +45,91 @@ METRIC_WORDS = {
         "the share with a second order",
         "returning customers",
     ),
-    NO_METRIC: ("", "it", "the", "how do I", "who is", "will it", "this one", "my report"),
+    NONE: ("", "it", "how do I", "who is", "will it", "this one", "my report"),
+    UNSUPPORTED: (
+        "how many customers churned",
+        "how many customers cancelled",
+        "the churn rate",
+        "the refund rate",
+        "profit",
+        "the cost per customer",
+        "the revenue forecast",
+    ),
 }
 GROUPING_WORDS = {
-    OVERALL: ("", "overall", "", "in total", "altogether"),
+    OVERALL: ("", "overall", "", "in total", "", "altogether"),
     "acquisition_channel": (
         "by channel",
         "by acquisition channel",
         "for each channel",
         "per source",
         "which acquisition channel",
+        "which channel",
+    ),
+    "signup_month": (
+        "by signup month",
+        "for each signup month",
+        "per month",
+        "per cohort",
+        "which cohort",
+        "monthly",
     ),
-    "signup_month": ("by signup month", "by month", "per cohort", "which cohort", "monthly"),
+    UNSUPPORTED: ("by country", "per plan", "for each campaign", "by day", "weekly"),
 }
 CHANNEL_WORDS = {
-    "all": ("", "", "", "for everyone"),
+    "all": ("", "", "", "", "for everyone"),
     "organic": ("organic", "from organic", "organically"),
     "paid_search": ("paid search", "from paid search", "via search ads"),
     "paid_social": ("paid social", "from paid social", "via social media ads"),
     "referral": ("referral", "from referrals", "referred by friends"),
+    UNSUPPORTED: ("from email", "via affiliates", "from radio ads"),
+}
+FILTER_WORDS = {
+    NONE: ("",) * 24,
+    UNSUPPORTED: (
+        "last week",
+        "last month",
+        "this month",
+        "this year",
+        "since March",
+        "in 2024",
+        "excluding",
+        "without",
+        "not",
+        "except",
+        "on the pro plan",
+        "above 100",
+    ),
 }
 OPENINGS = ("", "what is", "show me", "tell me", "what was", "can you find", "please give me")
 
+# Words that may stand in a question without changing what it asks for.
+NEUTRAL_WORDS = """
+    a about acquired across all an are at be been best biggest break breakdown bring brings broken
+    brought channels cohorts come comes compare could do does down earned earns every far generate
+    generated generates get got had has have hello hi highest i know largest least like list lowest
+    made make makes months need our percentage rates s see so sources split thank thanks that there
+    through to top us want were would
+""".split()
+
+# What has to be decided about a question, with the choices for each decision.
+DECISIONS = {
+    "metric": list(METRIC_WORDS),
+    "group_by": list(GROUPING_WORDS),
+    "channel": list(CHANNEL_WORDS),
+    "filter": list(FILTER_WORDS),
+}
+
 
 def glossary_examples(spark: SparkSession) -> DataFrame:
-    """``question, metric, group_by, channel`` for each metric and channel wording, both ways."""
-    openings = cycle(OPENINGS)
-    groupings = {name: cycle(words) for name, words in GROUPING_WORDS.items()}
-    examples = []
-    for (metric, what), (channel, whose) in product(_pairs(METRIC_WORDS), _pairs(CHANNEL_WORDS)):
-        for group_by in METRICS[metric].groupings if metric in METRICS else GROUPING_WORDS:
-            question = " ".join([next(openings), what, whose, next(groupings[group_by])])
-            examples.append(
-                {"question": question, "metric": metric, "group_by": group_by, "channel": channel}
-            )
+    """A ``question`` with its ``DECISIONS``, twice for each wording of a metric and a channel."""
+    dice, examples = random.Random(0), []
+    for metric, channel, _ in product(_pairs(METRIC_WORDS), _pairs(CHANNEL_WORDS), range(2)):
+        grouping, condition = dice.choice(_pairs(GROUPING_WORDS)), dice.choice(_pairs(FILTER_WORDS))
+        parts = {"metric": metric, "filter": condition, "channel": channel, "group_by": grouping}
+        question = " ".join([dice.choice(OPENINGS), *(wording for _, wording in parts.values())])
+        meanings = {decision: meaning for decision, (meaning, _) in parts.items()}
+        examples.append({"question": question} | meanings)
     return spark.createDataFrame(pa.Table.from_pylist(examples))
 
 

@@ -1,40 +1,38 @@
-"""Mapping plain-language questions onto approved requests, with models learned from examples.
+"""What a plain-language question asks for, decided by models that are learned from examples.
 
-Three small classifiers choose the metric, whether to break it down, and the channel. Their choice
+Four small classifiers choose the metric, the grouping, the channel, and whether there is a filter.
+Each may also find that the question names something which the metrics do not offer. Their choice
 is validated like any other request, so no wording can lead to anything that is not approved.
 """
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meristem.actions import concurrently, persisted
+from meristem.functions.columns import first_label
 from meristem.functions.text import fold_case, strip
-from meristem.metrics.glossary import NO_METRIC
-from meristem.metrics.requests import (
-    CHANNELS,
-    METRICS,
-    OK,
-    OVERALL,
-    REQUEST_COLUMNS,
-    breakdown_of,
-    request_status,
-)
-from meristem.sources.folders import scratch_folder
-
-_CHOICES = {
-    "metric": [*METRICS, NO_METRIC],
-    "is_overall": [False, True],
-    "channel": list(CHANNELS),
-}
-_STAGES = {"vocabulary": CountVectorizerModel} | dict.fromkeys(_CHOICES, LogisticRegressionModel)
-# The models know the most frequent terms, which bounds what is sent to each executor.
-_VOCABULARY_SIZE = 2**15
+from meristem.metrics.glossary import DECISIONS, NONE, UNSUPPORTED
+from meristem.metrics.requests import OK, OVERALL, REQUEST_COLUMNS, breakdown_of, request_status
+from meristem.metrics.vocabulary import familiar_spellings, unfamiliar_wordings
+from meristem.operators.skew import look_up
+from meristem.sources.folders import scratch_folder, write_new
+
+log = logging.getLogger(__name__)
+
+EMPTY_QUESTION, NOT_UNDERSTOOD = "empty_question", "not_understood"
+# Below this confidence in any decision, no answer is better than one to a different question.
+MIN_CONFIDENCE = 0.6
+
+_FAMILIAR = "familiar_spellings"
+_HASHED_TERMS = 2**14
+_TOLERANCE, _MAX_ITERATIONS = 1e-2, 1_000
 # Each task ships a whole gradient in every iteration, so a few full tasks beat many small ones.
 _EXAMPLES_PER_TASK = 50_000
 
@@ -51,22 +49,41 @@ def is_labelled() -> Column:
 
 
 def labelled_examples(questions: DataFrame) -> DataFrame:
-    """``question, metric, group_by, channel`` of the rows labelled with an approved request."""
+    """The ``question`` and its ``DECISIONS`` for the rows labelled with an approved request."""
     labels = (F.col(f"label_{name}").alias(name) for name in REQUEST_COLUMNS)
-    return questions.where(is_labelled()).select("question", *labels).where(request_status() == OK)
+    examples = questions.where(is_labelled()).select("question", *labels)
+    return examples.where(request_status() == OK).withColumn("filter", F.lit(NONE))
+
+
+def reviewed_examples(triaged: DataFrame) -> DataFrame:
+    """As :func:`labelled_examples`, and the declined questions too, by their ``label_status``.
+
+    A verdict names the one faulty part of a question, so the other decisions stay null.
+    """
+    verdict = F.col("label_status")
+    metrics = {NONE: verdict.isin("off_topic", "unclear"), UNSUPPORTED: verdict.endswith("metric")}
+    declined = triaged.where(is_usable(F.col("question")) & (verdict != OK)).select(
+        "question",
+        first_label(metrics).alias("metric"),
+        F.when(verdict == "unsupported_channel", UNSUPPORTED).alias("channel"),
+        F.when(verdict == "unsupported_filter", UNSUPPORTED).otherwise(NONE).alias("filter"),
+    )
+    return labelled_examples(triaged).unionByName(declined, allowMissingColumns=True)
 
 
 @dataclass(frozen=True)
 class IntentClassifier:
-    """A vocabulary and one fitted model per decision; None if there was nothing to learn from."""
+    """One fitted model per decision, and the familiar words; None with nothing to learn from."""
 
     model: PipelineModel | None
+    familiar: DataFrame | None = None
 
     @classmethod
     def learn(cls, examples: DataFrame, model_dir: str | None = None) -> "IntentClassifier":
-        """Fit on rows of ``question, metric, group_by, channel``. Repeats become weights.
+        """Fit on rows of a ``question`` and its ``DECISIONS``, null where one is not known.
 
-        The models are stored in ``model_dir`` for :meth:`load`, or else in scratch space.
+        Repeats become weights. The models are stored in ``model_dir`` for :meth:`load`, or else in
+        scratch space.
         """
         spark = examples.sparkSession
         model_dir = model_dir or scratch_folder(spark, "intent_models")
@@ -82,77 +99,106 @@ class IntentClassifier:
     @classmethod
     def load(cls, spark: SparkSession, model_dir: str) -> "IntentClassifier":
         """The classifier that :meth:`learn` has stored in a folder."""
-
-        def read(stage: str):
-            return _STAGES[stage].load(f"{model_dir}/{stage}")
-
-        return cls(PipelineModel(concurrently(spark, read, _STAGES)))
+        paths = [f"{model_dir}/{decision}" for decision in DECISIONS]
+        models = concurrently(spark, LogisticRegressionModel.load, paths)
+        familiar = spark.read.schema("spelling STRING").parquet(f"{model_dir}/{_FAMILIAR}")
+        return cls(PipelineModel(models), familiar)
 
     def classify(self, questions: DataFrame) -> DataFrame:
-        """Add ``metric, group_by, channel`` and the ``confidence`` in the metric.
+        """Add the nearest approved request as ``metric, group_by, channel``, however doubtful.
 
-        All four are null if the question is unusable or names no metric, or nothing was learned.
+        They are null if the question is unusable or names no metric, or nothing was learned.
         """
         if self.model is None:
-            nothing = {name: F.lit(None).cast("string") for name in REQUEST_COLUMNS}
-            return questions.withColumns(nothing | {"confidence": F.lit(None).cast("double")})
-        worded = questions.withColumn("wording", _wording(F.col("question")))
+            return questions.withColumns(dict.fromkeys(REQUEST_COLUMNS, F.lit(None).cast("string")))
+        is_overall = vector_to_array(F.col("group_by_chances"))[0] > 0.5
+        group_by = F.when(is_overall, OVERALL).otherwise(breakdown_of(F.col("metric")))
+        decided = self._decide(_distinct_wordings(questions)).withColumn("group_by", group_by)
+        if_valid = (F.when(request_status() == OK, F.col(n)).alias(n) for n in REQUEST_COLUMNS)
+        return _spread(decided.select("wording", *if_valid), questions)
+
+    def triage(self, questions: DataFrame) -> DataFrame:
+        """Add a ``status`` and, only if that is ``ok``, the request that a question asks for.
+
+        Otherwise it is ``empty_question``, ``not_understood``, or ``unsupported_`` followed by
+        ``metric``, ``grouping``, ``channel`` or ``filter``.
+        """
+        wordings = _distinct_wordings(questions)
+        strange = unfamiliar_wordings(wordings, self.familiar).withColumn("strange", F.lit(True))
+        chances = (F.array_max(vector_to_array(F.col(f"{name}_chances"))) for name in DECISIONS)
+        status = F.coalesce(
+            F.when(F.col("metric") == NONE, NOT_UNDERSTOOD),
+            F.nullif(request_status(), F.lit(OK)),
+            F.when(F.col("filter") == UNSUPPORTED, "unsupported_filter"),
+            F.when(F.col("strange") | (F.least(*chances) < MIN_CONFIDENCE), NOT_UNDERSTOOD),
+            F.lit(OK),
+        )
+        request = (F.when(F.col("status") == OK, F.col(n)).alias(n) for n in REQUEST_COLUMNS)
+        verdicts = self._decide(wordings).join(strange, "wording", "left")
+        verdicts = verdicts.withColumn("status", status).select("wording", "status", *request)
+        return _spread(verdicts, questions).fillna({"status": EMPTY_QUESTION})
+
+    def _decide(self, wordings: DataFrame) -> DataFrame:
         chosen = {
             name: F.get(F.lit(choices), F.col(f"{name}_position").cast("int"))
-            for name, choices in _CHOICES.items()
+            for name, choices in DECISIONS.items()
         }
-        group_by = F.when(F.col("is_overall"), OVERALL).otherwise(breakdown_of(F.col("metric")))
-        confidence = F.array_max(vector_to_array(F.col("metric_chances")))
-        added = (*REQUEST_COLUMNS, "confidence")
-        if_valid = (F.when(F.col("is_valid"), F.col(name)).alias(name) for name in added)
-        return (
-            self.model.transform(worded.withColumn("terms", _terms(F.col("wording"))))
-            .withColumns(chosen)
-            .withColumns({"group_by": group_by, "confidence": confidence})
-            .withColumn("is_valid", is_usable(F.col("question")) & (request_status() == OK))
-            .select(*questions.columns, *if_valid)
-        )
+        return self.model.transform(_with_features(wordings)).withColumns(chosen)
+
+
+def _wording() -> Column:
+    """A usable ``question``, whole and case-folded, as words with single spaces around them."""
+    folded = fold_case(F.concat(F.lit(" "), "question", F.lit(" ")))
+    words = F.regexp_replace(folded, r"[^\p{L}\p{N}]+", " ")
+    return F.when(is_usable(F.col("question")), words).alias("wording")
 
 
-def _wording(question: Column) -> Column:
-    """The whole text, case-folded, as words with single spaces around them."""
-    folded = fold_case(F.concat(F.lit(" "), F.coalesce(question, F.lit("")), F.lit(" ")))
-    return F.regexp_replace(folded, r"[^\p{L}\p{N}]+", " ")
+def _distinct_wordings(questions: DataFrame) -> DataFrame:
+    return questions.select(_wording()).distinct().dropna()
 
 
-def _terms(wording: Column) -> Column:
-    """Overlapping runs of four characters, which survive typos, and pairs of words."""
-    runs = F.regexp_extract_all(wording, F.lit("(?=(.{4}))"), 1)
-    word_pairs = F.regexp_extract_all(wording, F.lit(" (?=([^ ]+ [^ ]+))"), 1)
-    # Every text has the empty term, so that there is a vocabulary even if no text has a word.
-    return F.concat(runs, word_pairs, F.lit([""]))
+def _spread(verdicts: DataFrame, questions: DataFrame) -> DataFrame:
+    """Give every question the verdict on its wording."""
+    return look_up(questions.select("*", _wording()), verdicts, ["wording"], "left").drop("wording")
+
+
+def _with_features(rows: DataFrame) -> DataFrame:
+    """Hash the ``wording``'s runs of four characters, which survive typos, and pairs of words."""
+    runs = F.regexp_extract_all("wording", F.lit("(?=(.{4}))"), 1)
+    word_pairs = F.regexp_extract_all("wording", F.lit(" (?=([^ ]+ [^ ]+))"), 1)
+    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=_HASHED_TERMS)
+    worded = rows.withColumn("terms", F.concat(runs, word_pairs))
+    return hashing.setBinary(True).transform(worded).drop("terms")
 
 
 def _training_rows(examples: DataFrame) -> DataFrame:
-    """Per distinct example: ``terms``, ``weight`` and the position of each of its choices."""
+    """Per distinct example: ``features``, ``weight`` and the position of each of its choices."""
+    if "filter" not in examples.columns:
+        examples = examples.withColumn("filter", F.lit(NONE))
     positions = [
         (F.array_position(F.lit(choices), F.col(name)) - 1).alias(name)
-        for name, choices in _CHOICES.items()
+        for name, choices in DECISIONS.items()
     ]
-    return (
-        examples.groupBy(_wording(F.col("question")).alias("wording"), *REQUEST_COLUMNS)
+    is_offered = F.forall(F.array(*DECISIONS), lambda choice: choice != UNSUPPORTED)
+    is_answerable = is_offered & (F.col("metric") != NONE)
+    return _with_features(
+        examples.groupBy(_wording(), *DECISIONS)
         .agg(F.count("*").alias("weight"))
-        .withColumn("is_overall", F.col("group_by") == OVERALL)
-        .select(_terms(F.col("wording")).alias("terms"), "weight", *positions)
+        .select("wording", "weight", is_answerable.alias("is_answerable"), *positions)
     )
 
 
 def _fit_and_store(rows: DataFrame, model_dir: str) -> None:
-    vocabulary = CountVectorizer(
-        inputCol="terms", outputCol="features", vocabSize=_VOCABULARY_SIZE, binary=True
-    ).fit(rows)
-    examples = vocabulary.transform(rows)
-
-    def store(stage: str) -> None:
-        model = _estimator(stage).fit(examples) if stage in _CHOICES else vocabulary
-        model.save(f"{model_dir}/{stage}")
+    def store(part: str) -> None:
+        if part == _FAMILIAR:
+            write_new(familiar_spellings(rows), f"{model_dir}/{part}")
+            return
+        model = _estimator(part).fit(rows.dropna(subset=part))
+        if model.summary.totalIterations >= _MAX_ITERATIONS:
+            log.warning("the model of a question's %s has not converged", part)
+        model.save(f"{model_dir}/{part}")
 
-    concurrently(rows.sparkSession, store, _STAGES)
+    concurrently(rows.sparkSession, store, [*DECISIONS, _FAMILIAR])
 
 
 def _estimator(decision: str) -> LogisticRegression:
@@ -165,5 +211,6 @@ def _estimator(decision: str) -> LogisticRegression:
         family="multinomial",
         regParam=1e-3,
         standardization=False,
-        maxIter=20,
+        maxIter=_MAX_ITERATIONS,
+        tol=_TOLERANCE,
     )

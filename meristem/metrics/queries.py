@@ -7,8 +7,13 @@ from pyspark.sql import functions as F
 
 from meristem.metrics import requests
 from meristem.metrics.answers import MetricLayer
-from meristem.metrics.intent import IntentClassifier, is_labelled, labelled_examples
-from meristem.metrics.questions import answer_questions, learn_wording
+from meristem.metrics.intent import (
+    IntentClassifier,
+    is_labelled,
+    labelled_examples,
+    reviewed_examples,
+)
+from meristem.metrics.questions import answer_questions, classifier_for, learn_wording
 from meristem.metrics.requests import REQUEST_COLUMNS, MetricRequest
 from meristem.models.warehouse import Warehouse
 from meristem.sources.tables import read_table
@@ -91,15 +96,35 @@ def question_intent_classifier(
     )
 
 
-def question_answering(spark: SparkSession, data_dir: str) -> DataFrame:
+def question_triage(
+    spark: SparkSession, data_dir: str, learn_before: date = date(2025, 7, 1)
+) -> DataFrame:
+    """Whether each of ``triaged_questions`` can be answered: with its request, or else why not.
+
+    Learns from the glossary and from the verdicts on questions asked before ``learn_before``, so
+    the later verdicts measure it.
+    """
+    questions = read_table(spark, data_dir, "triaged_questions")
+    is_training = F.isnotnull("label_status") & (F.col("asked_at").cast("date") < learn_before)
+    classifier = learn_wording(spark, reviewed_examples(questions.where(is_training)))
+    return classifier.triage(questions).select(
+        "question_id", is_training.alias("is_training"), "status", *REQUEST_COLUMNS
+    )
+
+
+def question_answering(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """Each of ``metric_questions`` turned into a request and answered, or declined.
 
     One row per question and figure, with the request that the question was taken for, so that the
-    asker can check it. A blank or unclear question keeps one row whose ``status`` says so.
+    asker can check it. A question that is blank, unclear, or about a metric, grouping, channel or
+    filter that is not offered keeps one row whose ``status`` says so. The classifier is kept in
+    ``model_dir``, if given, and is then learned only once.
     """
-    questions = read_table(spark, data_dir, "metric_questions")
-    asked = questions.select("question_id", "question")
-    answers = answer_questions(asked, learn_wording(spark, questions), _layer(spark, data_dir))
+    asked = read_table(spark, data_dir, "metric_questions").select("question_id", "question")
+    classifier = classifier_for(spark, data_dir, model_dir)
+    answers = answer_questions(asked, classifier, _layer(spark, data_dir))
     return answers.select("question_id", "status", *REQUEST_COLUMNS, *_FIGURE)
 
 

@@ -3,39 +3,53 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meristem.functions.columns import first_label
 from meristem.metrics.answers import MetricLayer
 from meristem.metrics.glossary import glossary_examples
-from meristem.metrics.intent import IntentClassifier, is_usable, labelled_examples
-from meristem.metrics.requests import REQUEST_COLUMNS, MetricRequest
+from meristem.metrics.intent import IntentClassifier, labelled_examples, reviewed_examples
+from meristem.metrics.requests import OK, REQUEST_COLUMNS, MetricRequest
+from meristem.operators.rows import union_all
+from meristem.sources import folders
+from meristem.sources.tables import has_table, read_table
 
-# Below this confidence in the metric, no answer is better than one to a different question.
-MIN_CONFIDENCE = 0.6
+# The tables of a data folder that teach how its users ask.
+_TEACHING = {"metric_questions": labelled_examples, "triaged_questions": reviewed_examples}
 
 
 class QuestionNotUnderstood(ValueError):
-    """A question that does not clearly ask for an approved metric."""
+    """A question that does not clearly ask for an approved request. ``reason`` is its status."""
+
+    def __init__(self, question: str, reason: str):
+        super().__init__(
+            f"{reason}: {question!r} does not plainly ask for revenue, customers, activation or "
+            "repeat purchases, with an approved grouping and channel and over all time"
+        )
+        self.reason = reason
 
 
 def learn_wording(
-    spark: SparkSession, questions: DataFrame | None = None, model_dir: str | None = None
+    spark: SparkSession, *examples: DataFrame, model_dir: str | None = None
+) -> IntentClassifier:
+    """A classifier that knows the glossary and any further examples."""
+    return IntentClassifier.learn(union_all([glossary_examples(spark), *examples]), model_dir)
+
+
+def classifier_for(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
 ) -> IntentClassifier:
-    """A classifier that knows the glossary and whichever of the questions are labelled."""
-    examples = glossary_examples(spark)
-    if questions is not None:
-        examples = examples.unionByName(labelled_examples(questions))
-    return IntentClassifier.learn(examples, model_dir)
+    """The classifier in ``model_dir``. If there is none, it is learned from the folder's labels."""
+    if model_dir and folders.entries(spark, model_dir):
+        return IntentClassifier.load(spark, model_dir)
+    present = (name for name in _TEACHING if has_table(spark, data_dir, name))
+    examples = (_TEACHING[name](read_table(spark, data_dir, name)) for name in present)
+    return learn_wording(spark, *examples, model_dir=model_dir)
 
 
 def interpret(spark: SparkSession, classifier: IntentClassifier, question: str) -> MetricRequest:
     """The approved request that one question asks for."""
     asked = spark.range(1, numPartitions=1).select(F.lit(question).alias("question"))
-    request = _confident_requests(classifier, asked).select(*REQUEST_COLUMNS).first()
-    if request.metric is None:
-        raise QuestionNotUnderstood(
-            f"cannot tell whether {question!r} is about revenue, customers, activation or "
-            "repeat purchases"
-        )
+    status, *request = classifier.triage(asked).select("status", *REQUEST_COLUMNS).first()
+    if status != OK:
+        raise QuestionNotUnderstood(question, status)
     return MetricRequest(*request)
 
 
@@ -44,20 +58,7 @@ def answer_questions(
 ) -> DataFrame:
     """Each question with the request it was taken for and one row per figure of the answer.
 
-    ``status`` is ``ok``, ``empty_question`` or ``not_understood``; the last two have no figures.
+    ``status`` is that of :meth:`IntentClassifier.triage`. A declined question has no figures.
     """
-    declined = {
-        "empty_question": ~is_usable(F.col("question")),
-        "not_understood": F.col("metric").isNull(),
-    }
-    classified = _confident_requests(classifier, questions)
-    requests = classified.withColumn("declined", first_label(declined)).drop("question")
-    answers = layer.answer_each(requests)
-    return answers.withColumn("status", F.coalesce("declined", "status")).drop("declined")
-
-
-def _confident_requests(classifier: IntentClassifier, questions: DataFrame) -> DataFrame:
-    is_confident = F.col("confidence") >= MIN_CONFIDENCE
-    return classifier.classify(questions).withColumns(
-        {name: F.when(is_confident, F.col(name)) for name in REQUEST_COLUMNS}
-    )
+    requests = classifier.triage(questions).withColumnRenamed("status", "verdict").drop("question")
+    return layer.answer_each(requests).drop("status").withColumnRenamed("verdict", "status")

@@ -25,6 +25,7 @@ LAYOUTS = {dataset.raw_table: dataset.raw_schema for dataset in DATASETS} | {
         "label_channel STRING, asked_at TIMESTAMP_NTZ"
     ),
 }
+LAYOUTS["triaged_questions"] = f"{LAYOUTS['metric_questions']}, label_status STRING"
 ARRIVAL = datetime(2025, 6, 1, 12)
 
 
@@ -55,7 +56,7 @@ def staged(spark: SparkSession, customers=(), orders=(), events=()) -> Staged:
 
 
 def write_folder(folder: Path, tables: dict[str, Sequence[dict]]) -> str:
-    """A data folder with all six tables; those not given are empty."""
+    """A data folder with all of its tables; those not given are empty."""
     folder.mkdir(parents=True, exist_ok=True)
     for name in LAYOUTS:
         pq.write_table(arrow_table(name, tables.get(name, [])), folder / f"{name}.parquet")

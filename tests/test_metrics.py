@@ -97,6 +97,9 @@ def test_a_request_is_rejected_for_its_first_unsupported_part(asked, reason):
         ("how many custmers did referrals bring", ("customers_by_channel", "overall", "referral")),
         ("ACTIVATION RATE FOR PAID SEARCH", ("activation_rate", "overall", "paid_search")),
         ("Repeat purchases per signup month, please", ("repeat_purchase_rate", "signup_month")),
+        ("Which channel generated most sales?", ("revenue_by_channel", "acquisition_channel")),
+        ("Show the activation rate for each channel", ("activation_rate", "acquisition_channel")),
+        ("Compare the repeat-purchase rate by cohort", ("repeat_purchase_rate", "signup_month")),
     ],
 )
 def test_common_questions_need_no_labels(spark, glossary_classifier, question, meaning):
@@ -109,6 +112,47 @@ def test_other_questions_are_declined(spark, glossary_classifier, question):
         questions.interpret(spark, glossary_classifier, question)
 
 
+UNANSWERABLE = {
+    "revenue by signup month": "unsupported_grouping",
+    "repeat purchase rate by channel": "unsupported_grouping",
+    "revenue by country": "unsupported_grouping",
+    "revenue from email": "unsupported_channel",
+    "revenue last week": "unsupported_filter",
+    "revenue excluding organic": "unsupported_filter",
+    "how many customers churned": "unsupported_metric",
+}
+NOT_IN_THE_GLOSSARY = [
+    "sales by region",
+    "how many customers came from billboards",
+    "revenue in the third quarter",
+    "activation rate other than referral",
+    "how many customers unsubscribed",
+    "average revenue",
+]
+
+
+@pytest.mark.parametrize("learns_labels", [False, True])
+def test_what_the_metrics_do_not_offer_gets_a_reason_and_no_figures(
+    spark, glossary_classifier, sample_dir, layer, learns_labels
+):
+    taught = questions.classifier_for(spark, sample_dir) if learns_labels else glossary_classifier
+    texts = [*UNANSWERABLE, *NOT_IN_THE_GLOSSARY]
+    asked = spark.createDataFrame([(text, text) for text in texts], ["text", "question"])
+    answers = {row.text: row for row in questions.answer_questions(asked, taught, layer).collect()}
+    assert {text: answers[text].status for text in UNANSWERABLE} == UNANSWERABLE
+    assert all(answers[text].status != "ok" for text in NOT_IN_THE_GLOSSARY)
+    assert {(row.metric, row.measure_value) for row in answers.values()} == {(None, None)}
+
+
+def test_later_questions_are_triaged_as_they_were_labelled(spark, sample_dir):
+    reviewed = read_table(spark, sample_dir, "triaged_questions").dropna(subset="label_status")
+    later = queries.question_triage(spark, sample_dir).where("NOT is_training")
+    is_answered = F.avg((F.col("status") == "ok").cast("int"))
+    held_out = later.join(reviewed, "question_id").groupBy(F.col("label_status") == "ok")
+    answered = dict(rows(held_out.agg(is_answered)))
+    assert answered[False] < 0.04 and answered[True] > 0.75
+
+
 def test_later_questions_are_classified_well_and_their_labels_unused(spark, sample_dir, tmp_path):
     asked = read_table(spark, sample_dir, "metric_questions")
     predicted = queries.question_intent_classifier(spark, sample_dir)
