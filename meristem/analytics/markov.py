@@ -4,38 +4,62 @@ Spark builds the paths and counts their steps. What remains is a matrix with one
 whatever the number of customers, and one inversion of it answers the removal of every channel.
 """
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meristem.actions import persisted
 from meristem.analytics.attribution import first_purchase_day, timelines
 from meristem.functions.measures import ratio
+from meristem.operators.matrices import expected_visits
+from meristem.sources.folders import materialize
 
-# More channels than this are refused: the column then holds ids or free text, not a category.
-MAX_CHANNELS = 2_000
-
-_CHANCES = pa.schema(
-    {
-        "channel": pa.string(),
-        "touches": pa.int64(),
-        "conversion_probability": pa.float64(),
-        "probability_without": pa.float64(),
-    }
-)
+_CHANNELS_PER_TILE = 768
 
 
 def removal_effects(orders: DataFrame, events: DataFrame) -> DataFrame:
-    """Per channel, how far the chance of a first purchase falls if entering it means loss."""
-    with persisted(count_steps(orders, events)) as steps:
-        channels = steps.select("channel").distinct().count()
-        if channels > MAX_CHANNELS:
-            raise ValueError(f"group the {channels} channels into {MAX_CHANNELS} or fewer first")
-        chances = _solve(steps.collect()) if channels else []
-    table = orders.sparkSession.createDataFrame(pa.Table.from_pylist(chances, _CHANCES))
-    remaining = ratio("probability_without", "conversion_probability")
-    return table.withColumn("removal_effect", 1 - remaining)
+    """Per channel, how far the chance of a first purchase falls if entering it means loss.
+
+    What is lost is the chance of ever entering the channel, times that of converting from there.
+    """
+    steps = materialize(count_steps(orders, events), "steps")
+    totals = steps.groupBy("channel").agg(
+        F.sum("steps").alias("touches"), F.sum("conversions").alias("conversions")
+    )
+    first_steps = F.sum(F.when(F.isnull("previous"), F.col("steps")))
+    summary = steps.agg(F.count_distinct("channel"), first_steps, F.sum("conversions"))
+    count, paths, won = summary.first()
+    tiles = count // _CHANNELS_PER_TILE + 1
+    place = F.row_number().over(Window.partitionBy("tile").orderBy("channel")) - 1
+    channels = materialize(
+        totals.withColumn("tile", F.pmod(F.hash("channel"), tiles)).withColumn("place", place),
+        "channels",
+    ).select("channel", "touches", "conversions", F.struct("tile", "place").alias("state"))
+    [last_place] = channels.agg(F.max("state.place")).first()
+
+    origins = channels.selectExpr("channel AS previous", "touches", "state AS origin")
+    targets = channels.selectExpr("channel", "conversions / touches AS converts", "state AS target")
+    moves = steps.join(origins, "previous").join(targets, "channel")
+    chances = moves.select("origin", "target", ratio("steps", "touches").alias("value"))
+    visits, overall = F.col("value"), F.lit(won / paths if count else 0.0)
+    ever_entered = F.col("touches") / F.lit(paths) / F.col("own_visits")
+    without = F.greatest(overall - ever_entered * F.col("converts_from"), F.lit(0.0))
+    return (
+        expected_visits(chances, tiles, (last_place or 0) + 1)
+        .join(targets, "target")
+        .groupBy("origin")
+        .agg(
+            F.max(F.when(F.col("origin") == F.col("target"), visits)).alias("own_visits"),
+            F.sum(visits * F.col("converts")).alias("converts_from"),
+        )
+        .join(origins, "origin")
+        .select(
+            F.col("previous").alias("channel"),
+            "touches",
+            overall.alias("conversion_probability"),
+            without.alias("probability_without"),
+            (1 - ratio(without, overall)).alias("removal_effect"),
+        )
+        .transform(materialize, "removal_effects")
+    )
 
 
 def count_steps(orders: DataFrame, events: DataFrame) -> DataFrame:
@@ -55,26 +79,3 @@ def count_steps(orders: DataFrame, events: DataFrame) -> DataFrame:
         .groupBy("previous", "channel")
         .agg(F.count("*").alias("steps"), F.count_if("converts").alias("conversions"))
     )
-
-
-def _solve(steps: list[Row]) -> list[dict]:
-    channels = sorted({step.channel for step in steps})
-    at = {channel: position for position, channel in enumerate(channels)}
-    moves = np.zeros((len(channels), len(channels)))
-    starts, conversions, touches = np.zeros((3, len(channels)))
-    for step in steps:
-        origin = starts if step.previous is None else moves[at[step.previous]]
-        origin[at[step.channel]] = step.steps
-        touches[at[step.channel]] += step.steps
-        conversions[at[step.channel]] += step.conversions
-
-    # visits[i, j] is the expected number of visits to j on a path that starts in i.
-    visits = np.linalg.inv(np.eye(len(channels)) - moves / touches[:, None])
-    converts_from = visits @ (conversions / touches)
-    ever_entered = starts / starts.sum() @ visits / np.diag(visits)
-    overall = conversions.sum() / starts.sum()
-    without = np.maximum(overall - ever_entered * converts_from, 0.0)
-    return [
-        dict(zip(_CHANCES.names, (channel, int(touches[i]), overall, without[i])))
-        for channel, i in at.items()
-    ]

@@ -1,14 +1,16 @@
 """A short-range forecast of daily revenue: a linear trend times a weekday factor."""
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from meristem.analytics.trends import daily_channel_revenue
 from meristem.definitions import APPROVED_CHANNELS
 from meristem.functions.measures import money, or_zero, ratio
+from meristem.operators.calendar import day_range, fill_gaps
+from meristem.operators.rows import union_all
 
 # A weekday's factor is pulled towards 1 as if by this many weeks without a weekly rhythm.
 _PRIOR_WEEKS = 8
@@ -19,39 +21,46 @@ def forecast_revenue(
     orders: DataFrame,
     start: date,
     days: int = 28,
-    history_days: int = 182,
+    half_life_days: float = 90,
     channels: Sequence[str] = APPROVED_CHANNELS,
 ) -> DataFrame:
     """Forecast each channel's revenue from ``start`` on, beside the ``actual_revenue``.
 
-    The fit uses the ``history_days`` before ``start``, from the channel's first sale in them.
+    The fit uses every day before ``start`` since the channel's first sale. A day's weight halves
+    with every ``half_life_days`` of its age.
     """
-    grid = (
-        orders.sparkSession.range(-history_days, days, numPartitions=1)
-        .toDF("t")
-        .withColumn("acquisition_channel", F.explode(F.lit(list(channels))))
-        .withColumn("order_date", F.date_add(F.lit(start), F.col("t").cast("int")))
+    last_day = start + timedelta(days=days - 1)
+    sales = daily_channel_revenue(dimension, orders.where(F.col("order_date") <= last_day))
+    listed = day_range(orders.sparkSession, start, last_day).select(
+        F.col("date").alias("order_date"),
+        F.explode(F.lit(list(channels))).alias("acquisition_channel"),
+    )
+    series = (
+        union_all([sales.where(F.col("acquisition_channel").isin(*channels)), listed])
+        .groupBy("acquisition_channel", "order_date")
+        .agg(F.sum("revenue").alias("revenue"))
     )
-    in_reach = F.datediff("order_date", F.lit(start)).between(-history_days, days - 1)
-    sales = daily_channel_revenue(dimension, orders.where(in_reach))
 
     channel = Window.partitionBy("acquisition_channel")
     weekday = Window.partitionBy("acquisition_channel", F.dayofweek("order_date"))
-    t, past = F.col("t"), F.col("past")
+    t, past, weight = F.col("t"), F.col("past"), F.col("weight")
+
+    def mean(value: Column, over: WindowSpec = channel) -> Column:
+        return ratio(F.sum(weight * value).over(over), F.sum(weight).over(over))
+
     is_history = (t < 0) & (F.count("revenue").over(channel.orderBy("t")) > 0)
-    line = F.regr_intercept(past, t).over(channel) + F.regr_slope(past, t).over(channel) * t
+    slope = ratio(mean(t * past) - mean(t) * mean(past), mean(t * t) - mean(t) * mean(t))
     # A slope is trusted only if it was measured over at least as many days as it has to carry.
-    trend = F.when(F.count(past).over(channel) >= max(days, 2), line).otherwise(
-        F.avg(past).over(channel)
-    )
-    rhythm = ratio(
-        F.sum(past).over(weekday), F.sum(F.when(past.isNotNull(), F.col("trend"))).over(weekday)
-    )
-    weeks = F.count(past).over(weekday)
+    trusted = F.when(F.count(past).over(channel) >= max(days, 2), slope)
+    trend = mean(past) + or_zero(trusted) * (t - mean(t))
+    rhythm = ratio(mean(past, weekday), mean(F.col("trend"), weekday))
+    weeks = or_zero(F.sum(weight).over(weekday))
     factor = 1 + or_zero(rhythm - 1) * weeks / (weeks + _PRIOR_WEEKS)
     return (
-        grid.join(sales, ["acquisition_channel", "order_date"], "left")
+        fill_gaps(series, "order_date", by=["acquisition_channel"])
+        .withColumn("t", F.datediff("order_date", F.lit(start)).cast("double"))
         .withColumn("past", F.when(is_history, money("revenue").cast("double")))
+        .withColumn("weight", F.when(past.isNotNull(), F.pow(2, t / half_life_days)))
         .withColumn("trend", F.greatest(trend, F.lit(0.0)))
         .withColumn("forecast_revenue", F.greatest(F.col("trend") * factor, F.lit(0.0)))
         .where(t >= 0)

@@ -29,9 +29,9 @@ def nowcast_revenue(orders: DataFrame, as_of: date, open_days: int = 60) -> Data
     # A row of an open day counts at that day's age, and a settled one at the age it arrived.
     by_age = (
         purchases(orders)
-        .where((age >= 0) & (is_open | (lag <= open_days)))
+        .where(age >= 0)
         .select(
-            F.when(is_open, age).otherwise(lag).alias("age"),
+            F.when(is_open, age).otherwise(F.least(lag, F.lit(open_days))).alias("age"),
             (~is_open).alias("is_settled"),
             F.when(is_open & (lag <= age), F.col("amount")).alias("known"),
             F.when(is_open, F.col("amount")).alias("final"),

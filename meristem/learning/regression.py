@@ -11,8 +11,9 @@ from meristem.actions import persisted
 
 CUSTOMER_CATEGORIES = ("acquisition_channel", "country", "plan")
 
-# Rarer values of a category share its baseline, which bounds a category at 100 terms.
-_MIN_LEVEL_SHARE = 0.01
+# Every value of a category gets a term, by its hash. This keeps three categories within the 4,096
+# terms that Spark's solver takes, however many values they have.
+_TERMS_PER_CATEGORY = 1_301
 # The ridge penalty weighs as much as this many rows, so it matters only when data is scarce.
 _PRIOR_ROWS = 10
 # Every step is a pass over all rows. Steps shrink quadratically, so after one this small the next
@@ -56,32 +57,37 @@ def _fit(
     summary = training.agg(F.count("*"), F.avg(label), *varies).first()
     rows, mean, label_varies, *term_varies = summary
     features = [term.cast("double") for term, keep in zip(terms.values(), term_varies) if keep]
-    features += _level_indicators(training, categories, rows)
-    if not label_varies or not features:
+    levels = _levels(training, categories)
+    if not label_varies or not (features or levels):
         return F.lit(mean or 0.0)
 
     # Amounts are fitted in units of their mean, so that the penalty means the same in any currency.
     unit = mean if family == "poisson" else 1.0
-    examples = training.select(
-        array_to_vector(F.array(*features)).alias("features"), (label / unit).alias("label")
-    )
+    vector = F.concat(F.array(*features).cast("array<double>"), *map(_indicators, levels.items()))
+    examples = training.select(array_to_vector(vector), label / unit).toDF("features", "label")
     penalty = _PRIOR_ROWS / rows
     estimator = GeneralizedLinearRegression(family=family, regParam=penalty, tol=_LAST_STEP)
     with persisted(examples):
         model = estimator.fit(examples)
-    score = sum(x * float(b) for x, b in zip(features, model.coefficients)) + model.intercept
+    coefficients = iter(model.coefficients.toArray().tolist())
+    score = sum(x * next(coefficients) for x in features) + F.lit(model.intercept)
+    for category, buckets in levels.items():
+        effects = F.map_from_arrays(F.lit(buckets), F.lit([next(coefficients) for _ in buckets]))
+        score += F.zeroifnull(effects[_bucket(category)])
     return F.exp(score) * unit if family == "poisson" else 1 / (1 + F.exp(-score))
 
 
-def _level_indicators(training: DataFrame, categories: Sequence[str], rows: int) -> list[Column]:
-    if not categories:
-        return []
-    levels = (
-        training.unpivot([], list(categories), "category", "level")
-        .groupBy("category", "level")
-        .count()
-        .where((F.col("count") >= rows * _MIN_LEVEL_SHARE) & (F.col("count") < rows))
-        .orderBy("category", "level")
-        .collect()
-    )
-    return [F.col(row.category).eqNullSafe(row.level).cast("double") for row in levels]
+def _bucket(category: str) -> Column:
+    return F.pmod(F.hash(category), _TERMS_PER_CATEGORY)
+
+
+def _levels(training: DataFrame, categories: Sequence[str]) -> dict[str, list[int]]:
+    """The hash buckets in use, for each category that has more than one."""
+    used = training.agg(F.array(*(F.collect_set(_bucket(name)) for name in categories))).first()[0]
+    return {name: sorted(buckets) for name, buckets in zip(categories, used) if len(buckets) > 1}
+
+
+def _indicators(level: tuple[str, list[int]]) -> Column:
+    category, buckets = level
+    place = F.array_position(F.lit(buckets), _bucket(category)).cast("int")
+    return F.array_insert(F.array_repeat(F.lit(0.0), len(buckets) - 1), place, 1.0)

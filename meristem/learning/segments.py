@@ -9,18 +9,15 @@ from meristem.actions import concurrently, persisted
 from meristem.analytics.customers import recency_frequency_revenue
 
 _MEASURES = ("recency_days", "frequency", "revenue")
-# Grid cells per standard deviation. The finer grid is for data that fills too few coarse cells.
-_RESOLUTIONS = (20, 10**12)
-_MIN_CELLS_PER_SEGMENT = 100
-_CELLS_PER_TASK = 50_000
+_POINTS_PER_TASK = 50_000
 _STARTS = (("k-means||", 1), ("k-means||", 2), ("random", 3), ("random", 4))
 
 
 def segment_buyers(orders: DataFrame, segments: int = 5) -> DataFrame:
     """Each buyer with their ``segment``, numbered from 0 by rising revenue.
 
-    K-means takes dozens of passes, so it runs on a fine grid in which each cell stands for its
-    buyers by their mean and number. The buyers are then read once more to find their centre.
+    K-means takes dozens of passes, so it runs on the distinct points, each weighted by its buyers.
+    The buyers are then read once more to find their centre.
     """
     buyers = recency_frequency_revenue(orders)
     point = _standardized_logs(buyers)
@@ -44,23 +41,21 @@ def _standardized_logs(buyers: DataFrame) -> list[Column]:
 
 
 def _find_centres(buyers: DataFrame, point: list[Column], segments: int) -> list[list[float]]:
-    for resolution in _RESOLUTIONS:
-        cells = buyers.groupBy(F.array(*(F.rint(x * resolution) for x in point)).alias("cell")).agg(
-            array_to_vector(F.array(*map(F.avg, point))).alias("features"),
-            F.count("*").alias("buyers"),
-        )
-        with persisted(cells):
-            filled = cells.count()
-            is_finest = resolution == _RESOLUTIONS[-1]
-            if is_finest and filled <= segments:
-                return [cell.features.tolist() for cell in cells.collect()] or [[0.0] * len(point)]
-            if is_finest or filled >= segments * _MIN_CELLS_PER_SEGMENT:
-                return _cluster(cells, filled, segments)
+    points = buyers.groupBy(F.array(*point).alias("point")).agg(F.count("*").alias("buyers"))
+    with persisted(points):
+        count = points.count()
+        if count <= segments:
+            return [row.point for row in points.collect()] or [[0.0] * len(point)]
+        return _cluster(points, count // _POINTS_PER_TASK + 1, segments)
 
 
-def _cluster(cells: DataFrame, filled: int, segments: int) -> list[list[float]]:
-    # A layout that depends on the cells alone makes the seeded starts repeatable.
-    laid_out = cells.repartition(filled // _CELLS_PER_TASK + 1, "cell").sortWithinPartitions("cell")
+def _cluster(points: DataFrame, tasks: int, segments: int) -> list[list[float]]:
+    # A layout that depends on the points alone makes the seeded starts repeatable.
+    laid_out = (
+        points.repartition(tasks, F.col("point").cast("array<float>"))
+        .sortWithinPartitions("point")
+        .select(array_to_vector(F.col("point")).alias("features"), "buyers")
+    )
 
     def attempt(start: tuple[str, int]):
         mode, seed = start
@@ -72,5 +67,5 @@ def _cluster(cells: DataFrame, filled: int, segments: int) -> list[list[float]]:
         return unused, model.summary.trainingCost, [c.tolist() for c in model.clusterCenters()]
 
     with persisted(laid_out):
-        _, _, centres = min(concurrently(cells.sparkSession, attempt, _STARTS))
+        _, _, centres = min(concurrently(points.sparkSession, attempt, _STARTS))
     return centres

@@ -1,7 +1,7 @@
 WITH settled AS (
     SELECT CAST(received_at AS DATE) - order_date AS lag
     FROM purchase_rows
-    WHERE order_date <= DATE '2025-09-30' - 60 AND lag <= 60
+    WHERE order_date <= DATE '2025-09-30' - 60
 ), open_days AS (
     SELECT age, DATE '2025-09-30' - CAST(age AS INTEGER) AS date,
            CAST(sum(if(received_at < '2025-10-01', paid, 0)) AS DECIMAL(28, 2)) AS known_revenue,

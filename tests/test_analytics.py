@@ -16,7 +16,7 @@ from meristem.analytics import (
     trends,
 )
 from tests.building import staged
-from tests.comparing import assert_matches_sql, rows, select, sorted_rows
+from tests.comparing import assert_matches_sql, assert_same_table, rows, select, sorted_rows
 
 
 def chance_by_iteration(paths: list[list], removed: str | None) -> float:
@@ -57,11 +57,24 @@ def test_without_conversions_there_is_no_removal_effect(spark):
     assert rows(markov.removal_effects(data.orders, data.events)) == [("start", 1, 0, 0, None)]
 
 
-def test_a_column_that_is_no_category_is_refused_before_it_is_collected(spark, monkeypatch):
-    monkeypatch.setattr(markov, "MAX_CHANNELS", 2)
-    data = staged(spark, events=[("e", "c", "2024-01-01", "ad_view", name) for name in "abc"])
-    with pytest.raises(ValueError, match="3 channels"):
-        markov.removal_effects(data.orders, data.events)
+def test_removal_effects_do_not_depend_on_the_tiles(spark, monkeypatch, awkward_dir):
+    whole = queries.markov_channel_attribution(spark, awkward_dir).toArrow()
+    monkeypatch.setattr(markov, "_CHANNELS_PER_TILE", 2)
+    assert_same_table(queries.markov_channel_attribution(spark, awkward_dir).toArrow(), whole)
+
+
+def test_thousands_of_channels_each_get_their_effect(spark):
+    # The paths form a ring. A channel is entered from the start, or with half the chance for each
+    # further step before it, which doubles its share.
+    count = 2_100
+    events = [
+        ("e", f"c{n}", f"2024-01-0{step + 1}", "ad_view", f"{(n + step) % count}")
+        for n in range(count)
+        for step in range(2)
+    ]
+    orders = [("o", f"c{n}", "2024-01-03", "completed") for n in range(count)]
+    effects = markov.removal_effects(*staged(spark, orders=orders, events=events)[1:])
+    assert rows(effects, "touches", "removal_effect") == [(2, pytest.approx(2 / count))] * count
 
 
 @pytest.mark.parametrize("slices", ["3", "40", "150"])

@@ -131,6 +131,34 @@ def test_regressions_recover_planted_rates_beside_null_and_constant_inputs(spark
     ]
 
 
+def test_a_country_with_one_customer_in_two_hundred_keeps_its_own_effect(spark):
+    customers = spark.range(100_000, numPartitions=2).selectExpr(
+        "IF(id % 200 = 0, 'IS', 'US') AS country",
+        "id DIV 200 % 10 < IF(id % 200 = 0, 8, 2) AS bought",
+    )
+    chance = regression.fit_chance(customers, F.col("bought"), {}, ["country"])
+    assert sorted_rows(customers.select("country", chance).distinct()) == [
+        ("IS", pytest.approx(0.8, abs=0.04)),
+        ("US", pytest.approx(0.2, abs=0.01)),
+    ]
+
+
+def test_a_row_that_came_ninety_days_late_lowers_completeness(spark):
+    on_time_and_late = [("o", "c", day, "completed", "1") for day in ("2025-06-01", "2025-03-03")]
+    days = nowcast.nowcast_revenue(staged(spark, orders=on_time_and_late).orders, AS_OF)
+    assert set(rows(days, "completeness")) == {(0.5,)}
+
+
+def test_the_forecast_learns_from_sales_of_any_age(spark):
+    def first_day(*days: str) -> float:
+        orders = [("o", "c", day, "completed", "9") for day in days]
+        data = staged(spark, [("c", None, "organic")], orders)
+        result = forecast.forecast_revenue(*data[:2], date(2025, 1, 1), 1, channels=["organic"])
+        return result.first().forecast_revenue
+
+    assert 0 < first_day("2023-12-31", "2024-12-31") < first_day("2024-12-31") == pytest.approx(9)
+
+
 def test_the_nowcast_makes_up_for_late_rows_without_seeing_them(spark, large_dir):
     orders = Warehouse(spark, large_dir).orders
     days = frame(nowcast.nowcast_revenue(orders, AS_OF)).set_index("date").astype(float)
