@@ -5,40 +5,52 @@ import inspect
 import logging
 import sys
 from collections.abc import Sequence
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 
+from meristem.actions import configured
 from meristem.catalog import UnsupportedOption, all_queries, options_of, read_options
 from meristem.definitions import ALL_CHANNELS
 from meristem.marts.views import register_views
-from meristem.metrics.intent import IntentClassifier
 from meristem.metrics.queries import metric_for_channel
-from meristem.metrics.questions import QuestionNotUnderstood, interpret, learn_wording
+from meristem.metrics.questions import QuestionNotUnderstood, classifier_for, interpret
 from meristem.metrics.requests import MetricRequest, UnsupportedRequest
-from meristem.models.warehouse import Warehouse
+from meristem.models.warehouse import DROPPED_ROWS_SETTING, FAIL, REPORT, UnreadableRows, Warehouse
 from meristem.plans import batch
 from meristem.plans.deliveries import apply_delivery
+from meristem.plans.incremental_batch import IncrementalBatch
 from meristem.plans.queries import staged_layer_build
 from meristem.plans.watermark import WatermarkLoad
 from meristem.quality.checks import DataQualityError
 from meristem.quality.gate import enforce
 from meristem.quality.queries import quality_gate
-from meristem.sources import folders
-from meristem.sources.csv_files import CsvOptions, publish, stream_csv_source
+from meristem.sources.csv_files import (
+    DATE_FORMAT_SETTING,
+    CsvInbox,
+    CsvOptions,
+    HeaderMismatch,
+    publish,
+)
 from meristem.sources.datasets import DATASET_BY_NAME, EVENTS, ORDERS, MissingColumnsError
-from meristem.sources.tables import read_table, table_path
-from meristem.streaming.events import EventFactLoad
+from meristem.streaming.events import EventFileLoad
+
+log = logging.getLogger(__name__)
 
 _SHOWN_ROWS = 200
 _REFUSALS = (
     DataQualityError,
     FileExistsError,
     FileNotFoundError,
+    HeaderMismatch,
     MissingColumnsError,
     QuestionNotUnderstood,
+    UnreadableRows,
     UnsupportedOption,
     UnsupportedRequest,
 )
+# The options that reach every reader as a setting of the session.
+_SETTINGS = {"date_format": DATE_FORMAT_SETTING, "dropped_rows": DROPPED_ROWS_SETTING}
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -46,8 +58,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(message)s")
     logging.getLogger("meristem").setLevel(logging.INFO)
+    given = {key: vars(arguments).get(option) for option, key in _SETTINGS.items()}
+    settings = {key: value for key, value in given.items() if value}
     try:
-        arguments.command(arguments)
+        with configured(_session(), settings) if settings else nullcontext():
+            arguments.command(arguments)
     except _REFUSALS as refusal:
         print(f"meristem: {refusal}", file=sys.stderr)
         return 1
@@ -57,18 +72,25 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _batch(arguments: argparse.Namespace) -> None:
     """Build, check and publish the six tables from a folder of CSV sources."""
     job = batch.run_strict_batch if arguments.strict else batch.run_batch
-    csv = CsvOptions(arguments.quoted_line_breaks, date_format=arguments.date_format)
+    csv = CsvOptions(arguments.quoted_line_breaks)
     published = job(_session(), arguments.source_dir, arguments.output_dir, arguments.format, csv)
     _show(batch.control_totals(published))
 
 
+def _increment(arguments: argparse.Namespace) -> None:
+    """Apply one delivery of CSV sources to the six stored tables of the batch job."""
+    job = IncrementalBatch(_session(), arguments.output_dir)
+    job.apply(arguments.delivery_dir, arguments.number)
+    _show(batch.control_totals(job.read()))
+
+
 def _stage(arguments: argparse.Namespace) -> None:
     """Stage the sources once, into a new data folder on which reports run faster."""
     _show(staged_layer_build(_session(), arguments.data_dir, arguments.layer_dir))
 
 
 def _check(arguments: argparse.Namespace) -> None:
-    """Run the publishing gate without writing anything."""
+    """Check that all rows are readable and pass the publishing gate, without writing anything."""
     enforce(quality_gate(_session(), arguments.data_dir))
     print("All checks passed")
 
@@ -77,7 +99,7 @@ def _sql(arguments: argparse.Namespace) -> None:
     """Run Spark SQL over the views stg_customers, stg_orders and stg_marketing_events."""
     spark = _session()
     register_views(Warehouse(spark, arguments.data_dir).staged)
-    _show(spark.sql(arguments.statement))
+    _hand_over(spark.sql(arguments.statement), "result", arguments)
 
 
 def _metric(arguments: argparse.Namespace) -> None:
@@ -88,13 +110,8 @@ def _metric(arguments: argparse.Namespace) -> None:
 
 def _ask(arguments: argparse.Namespace) -> None:
     """Answer a business question in plain language."""
-    spark, data_dir, model_dir = _session(), arguments.data_dir, arguments.model_dir
-    if model_dir and folders.entries(spark, model_dir):
-        classifier = IntentClassifier.load(spark, model_dir)
-    else:
-        has_labels = folders.exists(spark, table_path(data_dir, "metric_questions"))
-        labelled = read_table(spark, data_dir, "metric_questions") if has_labels else None
-        classifier = learn_wording(spark, labelled, model_dir)
+    spark, data_dir = _session(), arguments.data_dir
+    classifier = classifier_for(spark, data_dir, arguments.model_dir)
     request = interpret(spark, classifier, arguments.question)
     print(f"Taken as {request.metric}, grouped by {request.group_by}, for {request.channel}")
     _show(metric_for_channel(spark, data_dir, request))
@@ -104,16 +121,18 @@ def _load(arguments: argparse.Namespace) -> None:
     """Append the records of a source that are dated after its stored watermark."""
     spark, dataset = _session(), DATASET_BY_NAME[arguments.dataset]
     load = WatermarkLoad(spark, arguments.store_dir, dataset)
-    load.run(Warehouse(spark, arguments.data_dir).raw(dataset))
+    raw = Warehouse(spark, arguments.data_dir).raw(dataset)
+    load.run(raw, arguments.strict)
     print("Run {} reached the watermark {}".format(*load.position()))
+    if arguments.repair:
+        _show(load.repair(raw).groupBy("reason").count())
 
 
 def _load_events(arguments: argparse.Namespace) -> None:
     """Add the CSV files that have arrived in a folder to the stored event fact."""
-    spark = _session()
-    arriving = stream_csv_source(spark, arguments.inbox_dir, EVENTS, arguments.header)
-    job = EventFactLoad(spark, arguments.store_dir)
-    job.start(arriving, every=arguments.every).awaitTermination()
+    inbox = CsvInbox(arguments.inbox_dir, EVENTS, arguments.header)
+    job = EventFileLoad(_session(), arguments.store_dir, inbox)
+    job.start(every=arguments.every).awaitTermination()
 
 
 def _deliver(arguments: argparse.Namespace) -> None:
@@ -125,11 +144,7 @@ def _query(arguments: argparse.Namespace) -> None:
     """Show or publish one of the ready-made queries."""
     query = all_queries()[arguments.name]
     options = read_options(query, arguments.settings)
-    result = query(_session(), arguments.data_dir, **options)
-    if arguments.output_dir:
-        publish(result, f"{arguments.output_dir}/{arguments.name}", arguments.format)
-    else:
-        _show(result)
+    _hand_over(query(_session(), arguments.data_dir, **options), arguments.name, arguments)
 
 
 def _list(arguments: argparse.Namespace) -> None:
@@ -150,46 +165,64 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="meristem", description="Growth analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def add(name: str, command, *positional: str) -> argparse.ArgumentParser:
-        options = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
+    def add(name: str, command, *positional: str, like=()) -> argparse.ArgumentParser:
+        summary = command.__doc__
+        options = commands.add_parser(name, help=summary, description=summary, parents=like)
         options.set_defaults(command=command)
         for argument in positional:
             options.add_argument(argument)
         return options
 
+    reader, report, result = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    reader.add_argument(
+        "--date-format", help="of CSV sources: infer, or a pattern such as MM/dd/yyyy; default ISO"
+    )
+    report.add_argument(
+        "--strict",
+        dest="dropped_rows",
+        action="store_const",
+        const=FAIL,
+        default=REPORT,
+        help="fail on unreadable source rows, instead of saying how many were left out",
+    )
     formats = {"choices": ("csv", "parquet"), "default": "csv", "help": "format of the output"}
-    options = add("batch", _batch, "source_dir", "output_dir")
+    result.add_argument("--output-dir", help="write the whole result to a subfolder of this one")
+    result.add_argument("--format", **formats)
+    numbered = {"type": int, "help": "a delivery with a known number is skipped"}
+
+    options = add("batch", _batch, "source_dir", "output_dir", like=[reader])
     options.add_argument("--strict", action="store_true", help="stop at the first bad row")
     options.add_argument("--format", **formats)
-    options.add_argument("--date-format", help="a Spark pattern such as MM/dd/yyyy; default ISO")
     options.add_argument(
         "--quoted-line-breaks",
         action=argparse.BooleanOptionalAction,
-        help="whether fields may hold line breaks; by default large files are scanned to find out",
+        help="whether fields may hold line breaks; by default each file is looked at",
     )
-    add("stage", _stage, "data_dir", "layer_dir")
-    add("check", _check, "data_dir")
-    add("sql", _sql, "data_dir", "statement")
-    options = add("metric", _metric, "data_dir", "metric", "group_by")
+    options = add("increment", _increment, "delivery_dir", "output_dir", like=[reader])
+    options.add_argument("number", **numbered)
+    add("stage", _stage, "data_dir", "layer_dir", like=[reader])
+    add("check", _check, "data_dir", like=[reader]).set_defaults(dropped_rows=FAIL)
+    add("sql", _sql, "data_dir", "statement", like=[reader, report, result])
+    options = add("metric", _metric, "data_dir", "metric", "group_by", like=[reader, report])
     options.add_argument("--channel", default=ALL_CHANNELS)
-    options = add("ask", _ask, "data_dir", "question")
+    options = add("ask", _ask, "data_dir", "question", like=[reader, report])
     options.add_argument("--model-dir", help="where to keep the classifier for later questions")
-    options = add("load", _load, "data_dir", "store_dir")
+    options = add("load", _load, "data_dir", "store_dir", like=[reader])
     options.add_argument("--dataset", choices=DATASET_BY_NAME, default=ORDERS.name)
-    options = add("load-events", _load_events, "inbox_dir", "store_dir")
+    options.add_argument("--strict", action="store_true", help="fail on unreadable rows")
+    options.add_argument("--repair", action="store_true", help="also add late and undated rows")
+    options = add("load-events", _load_events, "inbox_dir", "store_dir", like=[reader])
     options.add_argument("--every", help='keep running at an interval such as "5 minutes"')
     options.add_argument(
         "--header",
         type=lambda line: line.split(","),
         help="the files' header line; by default the required columns and received_at",
     )
-    options = add("deliver", _deliver, "delivery_dir", "store_dir")
-    options.add_argument("number", type=int, help="a delivery with a known number is skipped")
-    options = add("query", _query)
+    options = add("deliver", _deliver, "delivery_dir", "store_dir", like=[reader])
+    options.add_argument("number", **numbered)
+    options = add("query", _query, like=[reader, report, result])
     options.add_argument("name", choices=all_queries(), metavar="name")
     options.add_argument("data_dir")
-    options.add_argument("--output-dir", help="write the result to a subfolder of this one")
-    options.add_argument("--format", **formats)
     options.add_argument(
         "--set",
         dest="settings",
@@ -207,5 +240,13 @@ def _session() -> SparkSession:
     return SparkSession.builder.appName("meristem").getOrCreate()
 
 
+def _hand_over(result: DataFrame, name: str, arguments: argparse.Namespace) -> None:
+    if arguments.output_dir:
+        publish(result, f"{arguments.output_dir}/{name}", arguments.format)
+    else:
+        _show(result)
+        log.info("At most %d rows are shown; --output-dir writes them all", _SHOWN_ROWS)
+
+
 def _show(result: DataFrame) -> None:
     result.show(_SHOWN_ROWS, truncate=False)

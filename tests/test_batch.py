@@ -9,6 +9,7 @@ from meristem import cli
 from meristem.plans import batch
 from meristem.plans.screening import screen
 from meristem.quality.gate import GateFailure
+from meristem.sources import folders
 from meristem.sources.datasets import DATASETS, MissingColumnsError
 from meristem.sources.tables import read_source
 from tests.comparing import rows, sorted_rows
@@ -113,6 +114,7 @@ def test_each_offending_row_is_quarantined_for_its_first_fault(spark, tmp_path):
         ({"customers": ["x,cy,,,"], "orders": ["o9,,,,-1,"]}, "signup_date_not_null", 1),
         ({"orders": ["o9,,,cancelled,-0.01,"]}, "amount_non_negative", 1),
         ({"orders": ["o9,,,,1,,surplus"]}, "orders_fit_header", 1),
+        ({"marketing_events": ["e9,,,,,noon"]}, "marketing_events_traceable", 1),
     ],
 )
 def test_a_strict_run_stops_at_the_first_failure(spark, tmp_path, more_lines, check, violations):
@@ -133,6 +135,55 @@ def test_hot_ids_are_screened_like_ordinary_ones(spark, request, awkward_dir, tm
     assert hot.quarantined.drop("quarantine_reason").exceptAll(source).isEmpty()
 
 
+@pytest.mark.parametrize(
+    ("job", "line_ends"),
+    [(batch.run_batch, ("\r\n", "\n")), (batch.run_strict_batch, ("\n", "\r\n"))],
+)
+def test_all_orders_are_published_whatever_their_line_endings(spark, tmp_path, job, line_ends):
+    source_dir = sources(tmp_path / "in")
+    for name, ends in {"orders": line_ends, "marketing_events": line_ends[::-1]}.items():
+        rest = 'completed,1,"a\r\nb"' if name == "orders" else "signup,email,2024-01-02"
+        records = [f"{n},ann,2024-01-02,{rest}{ends[n >= 60]}" for n in range(100)]
+        text = "".join([CLEAN[name][0], ends[0], *records])
+        Path(source_dir, f"{name}.csv").write_bytes(text.encode())
+    published = job(spark, source_dir, str(tmp_path / "out"))
+    assert rows(published["fct_order"], "`sales.note`") == [("a\r\nb",)] * 100
+    assert published["fct_marketing_event"].count() == 100
+
+
+@pytest.mark.parametrize("job", [batch.run_batch, batch.run_strict_batch])
+def test_each_source_is_stored_once_before_publishing(spark, tmp_path, monkeypatch, job):
+    stored, write_new = [], folders.write_new
+
+    def record(table, path):
+        stored.append(Path(path).name)
+        write_new(table, path)
+
+    monkeypatch.setattr(folders, "write_new", record)
+    job(spark, sources(tmp_path / "in"), str(tmp_path / "out"))
+    assert sorted(stored) == sorted(CLEAN)
+
+
+def test_reports_state_unreadable_rows_or_fail_on_them(spark, tmp_path, capsys, caplog):
+    data_dir = sources(tmp_path)
+    Path(data_dir, "orders.csv").write_text(f"{CLEAN['orders'][0]}\no,ann,01/02/2024,completed,8,")
+    revenue = ["metric", data_dir, "revenue_by_channel", "overall"]
+    assert cli.main(revenue) == 0
+    assert "orders: 1 unreadable rows left out" in caplog.text
+    for command in ([*revenue, "--strict"], ["check", data_dir]):
+        assert cli.main(command) == 1
+        assert "orders has 1 unreadable rows" in capsys.readouterr().err
+    assert cli.main(["metric", data_dir, "customers_by_channel", "overall", "--strict"]) == 0
+    assert cli.main([*revenue, "--strict", "--date-format=infer"]) == 0
+    assert "|8.00 " in capsys.readouterr().out
+
+
+def test_sql_can_write_its_whole_result(spark, tmp_path):
+    command = ["sql", sources(tmp_path), "SELECT * FROM range(500)", f"--output-dir={tmp_path}/out"]
+    assert cli.main(command) == 0
+    assert len(contents(tmp_path / "out")["result"]) == 500
+
+
 def test_a_missing_column_stops_the_run(spark, tmp_path):
     source_dir = sources(tmp_path / "in")
     Path(source_dir, "orders.csv").write_text("order_id,customer_id,order_date,order_status\n")
