@@ -54,16 +54,22 @@ def small_keys_are_hot(monkeypatch):
     monkeypatch.setattr(skew, "HOT_KEY_ROWS", 3)
 
 
+def given_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Two years of a small business."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return given_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_dir() -> str:
     """Ten times the sample, for estimates that are exact on less."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    return given_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")
