@@ -177,7 +177,9 @@ def _deal_blocks(spark: SparkSession, quotas: np.ndarray, shards: int, seed: int
                     "shard": np.full(len(sources), hand.bin, np.int32),
                 }
 
-    return map_batches(spark.range(shards), blocks, "source_number long, block long, shard int")
+    dealt = map_batches(spark.range(shards), blocks, "source_number long, block long, shard int")
+    # Spark takes this table to be as small as the list of shards, and would broadcast it.
+    return dealt.hint("merge")
 
 
 def permute(values: np.ndarray, sizes: np.ndarray, keys: np.ndarray) -> np.ndarray:
