@@ -96,6 +96,16 @@ def write_new(rows: DataFrame, path: str) -> None:
     rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
 
 
+def write_whole(rows: DataFrame, path: str) -> None:
+    """As :func:`write_new`, but the path appears only at the end, so a stopped write can repeat."""
+    attempt = f"{path}-attempt-{uuid.uuid4().hex[:12]}"
+    write_new(rows, attempt)
+    file_system, location = _locate(rows.sparkSession, path)
+    _, written = _locate(rows.sparkSession, attempt)
+    if file_system.exists(location) or not file_system.rename(written, location):
+        raise FileExistsError(f"{path} is in the way of {attempt}")
+
+
 def is_finished(spark: SparkSession, path: str) -> bool:
     """Whether a write to the path has run to its end."""
     return exists(spark, f"{path}/_SUCCESS")
