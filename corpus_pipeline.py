@@ -81,7 +81,7 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     for name, stage in STAGES:
         path = f"{output_dir}/{name}"
         if not folders.is_finished(spark, path):
-            folders.write_new(stage(spark, docs, sf_dir), path)
+            folders.write_whole(stage(spark, docs, sf_dir), path)
         docs = spark.read.parquet(path)
     return docs
 
