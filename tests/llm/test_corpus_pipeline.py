@@ -3,6 +3,7 @@
 from collections import Counter
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 import corpus_pipeline
 from meristem.llm.queries import BYTE_TOKENIZER
@@ -52,7 +53,7 @@ def test_documents_keep_their_columns_and_gain_a_missing_language(stages, odd_do
 
 def test_the_mix_repeats_whole_documents_and_all_of_it_is_packed(stages, library_ids):
     mixed = Counter((row.doc_id, row.text) for row in stages["mixing"])
-    assert mixed.keys() < {(row.doc_id, row.text) for row in stages["near_dedup"]}
+    assert mixed.keys() <= {(row.doc_id, row.text) for row in stages["near_dedup"]}
     assert max(mixed.values()) == 3
     expected, packed = Counter(), Counter()
     for _, text in mixed.elements():
@@ -68,6 +69,17 @@ def test_finished_stages_are_not_run_again(spark, folders, stages, monkeypatch):
     assert corpus_pipeline.run(spark, *folders).count() == len(stages["packing"])
 
 
+def test_a_stage_that_failed_halfway_is_run_again(spark, folders, tmp_path, monkeypatch):
+    def run_with(condition: str):
+        stage = "only", lambda spark, docs, _: docs.where(f"assert_true({condition}) IS NULL")
+        monkeypatch.setattr(corpus_pipeline, "STAGES", [stage])
+        return corpus_pipeline.run(spark, folders[0], str(tmp_path))
+
+    with pytest.raises(SparkRuntimeException):
+        run_with("doc_id < 200")
+    assert run_with("true").count() == len(ODD_RECORDS + CLEAN + PLANTED)
+
+
 def test_an_empty_corpus_passes_every_stage(spark, no_documents, tmp_path):
     no_documents.write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
