@@ -3,8 +3,8 @@
 import json
 import os
 import sys
+import uuid
 from functools import cache, cached_property
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -12,13 +12,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from meristem.llm.arrays import binaries_of, bytes_of, factorize, hash_bytes, offsets_of
+from meristem.llm.arrays import binaries_of, bytes_of, factorize, hash_bytes
 from meristem.llm.long_map import ABSENT, LongMap
 
 # A worker remembers the ids of so many words, or of so many bytes of them, then starts afresh.
 _MAX_WORDS, _MAX_WORD_BYTES = 1_900_000, 48 * 2**20
-# The library's results are large, so it is asked for so many words at a time.
-_WORDS_PER_CALL = 1_024
+# New words go to the library this many in one text, with a special token between them. Its
+# spelling holds the end of a word, so no word contains it.
+_WORDS_PER_CALL, _SEPARATOR = 256, "\0\0 "
 
 # Tokenizer steps that never look across the end of a word, as they are spelled in its file.
 _WORDWISE_STEPS = (
@@ -27,7 +28,7 @@ _WORDWISE_STEPS = (
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
     {"type": "ByteLevel", "add_prefix_space": False},
 )
-# Those that also end a token wherever white space follows something else.
+# Those that also end a token at the end of every word.
 _WORD_SPLITTERS = (
     {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True},
     {
@@ -58,6 +59,7 @@ class Encoder:
     def __init__(self, tokenizer_file: str, end_id: int):
         self._definition = Path(tokenizer_file).read_text(encoding="utf-8")
         self._is_wordwise = _treats_words_apart(json.loads(self._definition))
+        self._separator = _SEPARATOR if self._is_wordwise else uuid.uuid4().hex
         self._end_id = end_id
         self._forget()
         largest = max(end_id, *Tokenizer.from_str(self._definition).get_vocab().values())
@@ -82,6 +84,7 @@ class Encoder:
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_padding()
         tokenizer.no_truncation()
+        tokenizer.add_special_tokens([self._separator])
         return tokenizer
 
     def _ids_of(self, words: pa.Array) -> pa.Array:
@@ -102,10 +105,12 @@ class Encoder:
 
     def _tokenize(self, words: pa.Array) -> pa.Array:
         texts = words.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        id_lists = [encoding.ids for encoding in encodings]
-        ids = np.fromiter(chain.from_iterable(id_lists), self.id_type)
-        return binaries_of(ids, offsets_of(list(map(len, id_lists))))
+        joined = self._separator.join([*texts, ""])
+        [encoding] = self._tokenizer.encode_batch_fast([joined], add_special_tokens=False)
+        ids = np.array(encoding.ids)
+        is_separator = ids == ids[-1]
+        ends = np.flatnonzero(is_separator) - np.arange(len(texts))
+        return binaries_of(ids[~is_separator].astype(self.id_type), np.append(0, ends))
 
     def _forget(self) -> None:
         self._words = self._ids = pa.array([], pa.large_binary())
@@ -128,17 +133,23 @@ def _treats_words_apart(definition: dict) -> bool:
         any(is_among(step, _WORD_SPLITTERS) for step in steps)
         and all(is_among(step, _WORDWISE_STEPS + _WORD_SPLITTERS) for step in steps)
         and not any(
-            token["rstrip"] or token["content"].split() != [token["content"]]
+            token["rstrip"] or token["single_word"] or set(token["content"]) & set(" \n,.")
             for token in definition["added_tokens"]
         )
     )
 
 
 def _word_ends(data: np.ndarray) -> np.ndarray:
-    """For each offset into UTF-8, whether a space or line feed there follows a non-space."""
+    """For each offset into UTF-8, whether a word ends there.
+
+    That is so before a space or line feed that follows no white space, and before a comma or full
+    stop that follows a small ASCII letter.
+    """
     gaps = np.flatnonzero((data[2:] == ord(" ")) | (data[2:] == ord("\n"))) + 2
+    stops = np.flatnonzero((data[1:] == ord(",")) | (data[1:] == ord("."))) + 1
     is_end = np.zeros(len(data) + 1, bool)
     is_end[gaps] = ~_space_endings()[data[gaps - 2], data[gaps - 1]]
+    is_end[stops] = (data[stops - 1] >= ord("a")) & (data[stops - 1] <= ord("z"))
     return is_end
 
 

@@ -26,7 +26,7 @@ CLASHING = (
 
 repeatable = settings(max_examples=150, deadline=None, database=None, derandomize=True)
 _TRICKY_PIECES = [
-    *"ast1 \n\t\r'!é€²\x00\x1c\x85\xa0　́İΣ中\U0001f600",
+    *"ast1 \n\t\r'!,.é€²\x00\x1c\x85\xa0　́İΣ中\U0001f600",
     *("  ", " the", "re", "ll", "ve", "ing", "<|", "<|endoftext|>", "<|endof", "-" * 40, "a" * 37),
 ]
 tricky_texts = st.lists(
