@@ -5,13 +5,14 @@ differ in little, so each pair in a family has a machine of its own, and the lan
 of its duels is chosen. Machines are fitted in parallel tasks, each on a bounded sample.
 """
 
+from collections import Counter
 from collections.abc import Mapping, Sequence
-from itertools import combinations
+from itertools import accumulate, combinations
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meristem.llm.letter_features import DIMENSIONS, LetterFeatures
@@ -34,10 +35,11 @@ LANGUAGE_FAMILIES = {
     "turkic": ("az", "kk", "ky", "tr", "uz"),
 }
 
-# The model is broadcast. This many machines take 256 MiB, and serve over a thousand languages.
+# The model and its quotas are broadcast. This many machines take 256 MiB, for over 1,000 languages.
 MAX_MACHINES = 2_048
-# Each language's examples are chosen in two steps, so that no task sorts a whole language.
-_SAMPLING_GROUPS = 1_024
+# Texts are counted by the size of their hash in steps of about 6%. That finds the smallest hashes
+# without sorting a language.
+_LEVELS_PER_NAT = 16
 
 Family = tuple[str, ...]
 # The languages that a machine scores above zero, and those that it scores below.
@@ -92,9 +94,10 @@ def train_language_classifier(
     spark = labelled.sparkSession
     usable = labelled.select(F.col("lang").cast("string"), document_text())
     usable = usable.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    usable = usable.withColumn("lot", F.xxhash64("text"))
-    last_lots = dict(_last_lots(usable, examples_per_language).take(MAX_MACHINES + 1))
-    learned = _by_family(sorted(last_lots), families)
+    lot = F.shiftrightunsigned(F.xxhash64("text"), 1)
+    usable = usable.withColumns({"lot": lot, "level": F.floor(F.log1p(lot) * _LEVELS_PER_NAT)})
+    levels = dict(_texts_by_level(usable).take(MAX_MACHINES + 1))
+    learned = _by_family(sorted(levels), families)
     duels = [((one,), (other,)) for family in learned for one, other in combinations(family, 2)]
     contests = _family_contests(learned) + duels
     if len(contests) > MAX_MACHINES:
@@ -102,29 +105,31 @@ def train_language_classifier(
     if not contests:
         return LanguageClassifier(learned, {})
 
-    parts = [
-        (machine, sign, language, -(-examples_per_language // len(side)))
+    quotas = [
+        {"machine": machine, "sign": sign, "lang": language}
+        | _quota(levels[language], -(-examples_per_language // len(side)))
         for machine, sides in enumerate(contests)
         for sign, side in zip((1, -1), sides)
         for language in side
     ]
     examples = (
-        usable.join(_small_table(spark, last_lots.items(), "lang", "last_lot"), "lang")
-        .where(F.col("lot") <= F.col("last_lot"))
+        usable.join(F.broadcast(spark.createDataFrame(pa.Table.from_pylist(quotas))), "lang")
+        .where(F.col("level") <= F.col("last_level"))
         .distinct()
-        .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("lot")))
-        .join(_small_table(spark, parts, "machine", "sign", "lang", "quota"), "lang")
-        .where(F.col("rank") <= F.col("quota"))
         .repartitionById(len(contests), F.col("machine").cast("int"))
         .sortWithinPartitions("lot", "lang")
     )
 
     def fit(batches):
         for machine, own in runs(batches, "machine"):
-            rows, signs = [], []
+            rows, signs, seen = [], [], Counter()
             for slab in slabs(own):
-                rows += LetterFeatures.of(slab["text"]).rows()
-                signs += slab["sign"].to_pylist()
+                labels = slab.select(["lang", "quota", "sign"]).to_pylist()
+                for row, label in zip(LetterFeatures.of(slab["text"]).rows(), labels):
+                    seen[label["lang"]] += 1
+                    if seen[label["lang"]] <= label["quota"]:
+                        rows.append(row)
+                        signs.append(label["sign"])
             weights = fit_svm(rows, signs, DIMENSIONS, cost).astype("<f4")
             yield {"machine": [machine], "weights": [weights.tobytes()]}
 
@@ -163,16 +168,17 @@ def _predicted(documents: DataFrame, classifier: LanguageClassifier) -> DataFram
     return rows.select("row", "prediction.*")
 
 
-def _last_lots(usable: DataFrame, count: int) -> DataFrame:
-    """For each language, the greatest of its ``count`` smallest distinct lots."""
+def _texts_by_level(usable: DataFrame) -> DataFrame:
+    """For each language, its levels in rising order, each with its number of distinct texts."""
+    counts = usable.groupBy("lang", "level").agg(F.count_distinct("lot").alias("texts"))
+    return counts.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("level", "texts"))))
 
-    def smallest(lots: DataFrame, *group: Column | str) -> DataFrame:
-        rank = F.row_number().over(Window.partitionBy(*group).orderBy("lot"))
-        return lots.withColumn("rank", rank).where(F.col("rank") <= count)
 
-    lots = usable.select("lang", "lot").distinct()
-    shortlisted = smallest(lots, "lang", F.pmod("lot", _SAMPLING_GROUPS))
-    return smallest(shortlisted, "lang").groupBy("lang").max("lot")
+def _quota(counts: list[tuple[int, int]], wanted: int) -> dict[str, int]:
+    """A number of texts, with the last level that is needed to find so many."""
+    levels, texts = zip(*counts)
+    enough = (level for level, total in zip(levels, accumulate(texts)) if total >= wanted)
+    return {"quota": wanted, "last_level": next(enough, levels[-1])}
 
 
 def _by_family(languages: list[str], families: Mapping[str, Sequence[str]]) -> list[Family]:
@@ -187,7 +193,3 @@ def _family_contests(families: list[Family]) -> list[Sides]:
     """Each family against all others, if there are any."""
     rests = (sum(families[:place] + families[place + 1 :], ()) for place in range(len(families)))
     return [(family, rest) for family, rest in zip(families, rests) if rest]
-
-
-def _small_table(spark: SparkSession, rows, *names: str) -> DataFrame:
-    return F.broadcast(spark.createDataFrame(pa.table(list(map(list, zip(*rows))), list(names))))
