@@ -10,13 +10,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from meristem.llm.arrays import bytes_of, offsets_of, sums_between
-from meristem.llm.tasks import SLAB_BYTES
 
 _FEATURE_BITS = 15
 DIMENSIONS = 2**_FEATURE_BITS
 LONGEST_NGRAM = 4
 
 _SEPARATOR, _MARK, _LETTER = range(3)
+# N-grams are hashed for so many characters at a time, however long a text is.
+_STRETCH = 2**18
 # An odd number without pattern in its bits: 2**32 divided by the golden ratio.
 _MULTIPLIER = np.uint32(0x9E3779B9)
 
@@ -45,8 +46,8 @@ class LetterFeatures(NamedTuple):
         row_bits = np.repeat(np.arange(len(texts), dtype=np.uint32) << _FEATURE_BITS, sizes)
 
         stretches = (
-            _count_cells(points[start:], row_bits[start : start + SLAB_BYTES])
-            for start in range(0, len(row_bits), SLAB_BYTES)
+            _count_cells(points[start:], row_bits[start : start + _STRETCH])
+            for start in range(0, len(row_bits), _STRETCH)
         )
         cells, counts = map(np.concatenate, zip(*stretches))
         order = np.argsort(cells, kind="stable")
