@@ -58,7 +58,7 @@ def solve_relaxation(demand: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             fewest = max(fewest, amounts.sum() / worths.max())
             if amounts.sum() <= fewest * (1 + _GAP):
                 break
-            directions = columns @ inverse.T
+            directions = np.einsum("ck,rk->cr", columns, inverse)
             entering = np.argmax((worths - 1) / np.linalg.norm(directions, axis=1))
             direction = directions[entering]
             shrinking = np.flatnonzero(direction > _PIVOT_TOLERANCE)
