@@ -2,8 +2,8 @@
 
 Only connectedness is wanted, so two sets are compared only while nothing is known to connect them,
 and a tile reports a spanning forest and not its pairs. A neighbourhood too large for one tile is
-cut into blocks. First each block is linked within itself and with the leader, which joins a group
-of near copies in linear time. Then only members outside the neighbourhood's largest component
+cut into blocks. First each block is linked within itself and with the most central member, which
+joins a group of near copies in linear time. Then only the members outside the largest component
 meet all other blocks. Together, the two passes leave out no pair that could join two components.
 """
 
@@ -20,7 +20,7 @@ from meristem.llm.arrays import factorize, lists_of, offsets_of, sums_between
 from meristem.llm.components import connected_components
 from meristem.llm.signatures import SignatureLayout
 from meristem.llm.tasks import map_batches, runs
-from meristem.operators.skew import Grouping, look_up, spread_join, with_group_values
+from meristem.operators.skew import look_up, spread_join
 from meristem.sources.folders import save
 
 # A member weighs its shingles and this much more, so that a block has a bounded number of them.
@@ -38,26 +38,29 @@ class Linker:
     def components(self, members: DataFrame, sets: DataFrame, folder: str) -> DataFrame:
         """The rows ``(node, component)`` of :func:`connected_components` for all links.
 
-        ``members`` are rows ``(leader, node)``, and ``sets`` has each node's ``n_shingles``,
-        ``shingles`` and ``signature``. Steps are stored in ``folder``.
+        ``members`` are rows ``(leader, node, company)``, where more company is more central.
+        ``sets`` has each node's ``n_shingles``, ``shingles`` and ``signature``. Steps are stored
+        in ``folder``.
         """
         weights = sets.select("node", (F.col("n_shingles") + _MEMBER_WEIGHT).alias("weight"))
-        total = Grouping({"total": F.sum("weight")})
-        members = with_group_values(members.join(weights, "node"), "leader", total)
-        members = save(members, f"{folder}/weighed")
+        weighed = members.join(weights, "node")
+        hub = F.max_by("node", F.struct("company", "node"))
+        totals = weighed.groupBy("leader").agg(F.sum("weight").alias("total"), hub.alias("hub"))
+        crowded = totals.where(F.col("total") > self.block_shingles)
+        members = save(look_up(weighed, crowded, ["leader"], "left"), f"{folder}/weighed")
         first = connected_components(self._links(self._within_blocks(members), sets))
 
-        crowded = members.where(F.col("total") > self.block_shingles)
-        if crowded.isEmpty():
+        divided = members.where(F.col("hub").isNotNull())
+        if divided.isEmpty():
             return first
-        seats = save(self._across_blocks(crowded, first), f"{folder}/seats")
+        seats = save(self._across_blocks(divided, first), f"{folder}/seats")
         return connected_components(self._links(seats, sets).union(first))
 
     def _within_blocks(self, members: DataFrame) -> DataFrame:
-        """A seat for each member in the tile of its block, and for the leader in all of them."""
-        blocks, is_leader = self._blocks("total"), F.col("node") == F.col("leader")
+        """A seat for each member in the tile of its block, and for the hub in all of them."""
+        blocks = F.coalesce(self._blocks("total"), F.lit(1))
         everywhere = F.sequence(F.lit(0).cast("long"), blocks - 1)
-        own = F.when(is_leader, everywhere).otherwise(F.array(_one_of(blocks)))
+        own = F.when(F.col("node") == F.col("hub"), everywhere).otherwise(F.array(_one_of(blocks)))
         seated = members.select("leader", "node", F.explode(own).alias("block"))
         return seated.withColumns({"component": F.col("node"), "opposite": F.col("block")})
 

@@ -3,8 +3,8 @@
 1. Documents with the same set of shingles become one node, so copies cost no comparisons.
 2. Each chunk of a node's signature is indexed once for each allowed error. Any two signatures
    within the layout's radius then share a bucket.
-3. A bucket's least node leads it, and all buckets of one leader form a neighbourhood. This takes
-   one row for each member and none for each pair.
+3. A bucket's least node leads it, and the buckets whose leaders have the same least leader form a
+   neighbourhood. This takes one row for each member and none for each pair.
 4. Within neighbourhoods, signatures within the radius are confirmed on their full sets.
 5. The confirmed links are closed into connected components.
 """
@@ -17,6 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meristem.actions import configured
 from meristem.llm.arrays import lists_of, offsets_of
 from meristem.llm.linking import Linker
 from meristem.llm.rows import document_text, identified_rows, identity, one_copy, unpack_row
@@ -25,6 +26,9 @@ from meristem.llm.tasks import column_function
 from meristem.operators.skew import Grouping, spread_join, with_group_values
 from meristem.sources.folders import materialize, save, working_folder
 
+# Every step is stored, so its shuffle files need not wait for the garbage collector.
+_FREE_SHUFFLES_AT_ONCE = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def find_near_duplicates(
     documents: DataFrame,
@@ -50,9 +54,11 @@ def find_near_duplicates(
     layout = SignatureLayout.for_similarity(similarity, miss_rate)
     linker = Linker(layout, Fraction(similarity).limit_denominator(), block_shingles)
     sketches = materialize(_sketches(documents, shingle_words, layout), "sketches")
-    with working_folder(documents.sparkSession, "near-duplicates") as folder:
+    spark = documents.sparkSession
+    with configured(spark, _FREE_SHUFFLES_AT_ONCE), working_folder(spark, "links") as folder:
         nodes = save(_distinct_sets(sketches), f"{folder}/nodes")
-        members = save(_neighbourhoods(nodes, layout), f"{folder}/members")
+        led = save(_bucket_leaders(nodes, layout), f"{folder}/led")
+        members = save(_neighbourhoods(led), f"{folder}/members")
         candidates = nodes.join(members, "node", "left_semi")
         sets = save(_full_sets(documents, candidates, shingle_words), f"{folder}/sets")
         keepers = materialize(_keepers(nodes, linker.components(members, sets, folder)), "keepers")
@@ -105,18 +111,29 @@ def _distinct_sets(sketches: DataFrame) -> DataFrame:
     )
 
 
-def _neighbourhoods(nodes: DataFrame, layout: SignatureLayout) -> DataFrame:
-    """Rows ``(leader, node)``. Two nodes that share a bucket appear under the same leader."""
+def _bucket_leaders(nodes: DataFrame, layout: SignatureLayout) -> DataFrame:
+    """The ``leader`` of each bucket that a ``node`` shares, and its ``company`` in them."""
     chunk = F.col("chunk")
     keys = [F.xxhash64("place", F.lit(mask), chunk.bitwiseAND(mask)) for mask in layout.masks()]
     index = nodes.select("node", F.posexplode("signature").alias("place", "chunk")).select(
         "node", F.explode(F.array(*keys)).alias("key")
     )
+    bucket = Grouping({"leader": F.min("node"), "size": F.count("*")})
+    shared = with_group_values(index, "key", bucket).where(F.col("size") > 1)
+    return shared.groupBy("leader", "node").agg(F.sum("size").alias("company"))
+
+
+def _neighbourhoods(led: DataFrame) -> DataFrame:
+    """Rows like ``led``, with fewer leaders. Two nodes that share a bucket still share one.
+
+    A near copy has dozens of leaders. They nearly all have the same one, so passing each bucket on
+    to its leader's leader saves sending the copy's set to dozens of tasks.
+    """
+    superiors = led.groupBy("node").agg(F.min("leader")).toDF("leader", "superior")
     return (
-        with_group_values(index, "key", Grouping({"leader": F.min("node")}))
-        .where(F.col("leader") != F.col("node"))
-        .select("leader", F.explode(F.array("leader", "node")).alias("node"))
-        .distinct()
+        spread_join(led, materialize(superiors, "superiors"), ["leader"], salt_by=["node"])
+        .groupBy(F.col("superior").alias("leader"), "node")
+        .agg(F.sum("company").alias("company"))
     )
 
 

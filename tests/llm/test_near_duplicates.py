@@ -9,6 +9,7 @@ import pytest
 
 from meristem.llm import queries
 from meristem.llm.components import connected_components
+from meristem.llm.linking import Linker
 from meristem.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
 from meristem.llm.signatures import SignatureLayout
 from tests.comparing import assert_matches_sql, rows, sorted_rows
@@ -81,6 +82,23 @@ def test_a_group_cut_into_many_blocks_loses_no_link(spark, small_keys_are_hot):
     assert sorted_rows(found, *RESULT) == by_all_pairs(texts)
 
 
+def test_copies_that_resemble_only_their_original_need_no_second_pass(spark, monkeypatch):
+    dice, texts, seated = random.Random(3), [], []
+    for number in range(600):
+        changed = dice.sample(range(200), 4 if number != 345 else 0)
+        texts.append(" ".join(f"x{number}" if n in changed else f"w{n}" for n in range(200)))
+    links = Linker._links
+
+    def counted(linker, seats, sets):
+        seated.append(seats.count())
+        return links(linker, seats, sets)
+
+    monkeypatch.setattr(Linker, "_links", counted)
+    found = find_near_duplicates(documents(spark, enumerate(texts)), 3, 0.85, block_shingles=9_000)
+    assert rows(found, "component_id") == [(0,)] * 600
+    assert seated[0] < 5 * 600 and seated[1] == 0
+
+
 def test_a_long_path_becomes_one_component(spark):
     path = random.Random(2).sample(range(300), 300)
     links = spark.createDataFrame([*zip(path, path[1:]), (501, 500), (7, 7)], ["node", "other"])
