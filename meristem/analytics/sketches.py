@@ -24,7 +24,14 @@ def daily_activity_sketches(orders: DataFrame, events: DataFrame) -> DataFrame:
     """One HyperLogLog ``sketch`` of the active customers per ``date``, at most 16 KB each."""
     # The sketch would skip an empty id, but not its hash.
     sketch = F.hll_sketch_agg(F.xxhash64("customer_id"), _DISTINCT_PRECISION)
-    return activity(orders, events).groupBy("date").agg(sketch.alias("sketch"))
+    return (
+        activity(orders, events)
+        .select("*", merge_group())
+        .groupBy("date", "merge_group")
+        .agg(sketch.alias("sketch"))
+        .groupBy("date")
+        .agg(F.hll_union_agg("sketch").alias("sketch"))
+    )
 
 
 def store_sketches(sketches: DataFrame, folder: str) -> DataFrame:
@@ -73,11 +80,17 @@ def order_value_quantiles(
     channels = dimension.select("customer_id", "acquisition_channel")
     return (
         spread_join(priced, channels, ["customer_id"], "left", salt_by=["order_date", "amount"])
-        .groupBy("acquisition_channel", F.trunc("order_date", "month").alias("month"))
+        .select("*", F.trunc("order_date", "month").alias("month"), merge_group())
+        .groupBy("acquisition_channel", "month", "merge_group")
         .agg(
             F.count("*").alias("purchases"),
             F.kll_sketch_agg_bigint(cents, _QUANTILE_PRECISION).alias("sketch"),
         )
+        .groupBy("acquisition_channel", "month")
+        .agg(
+            F.sum("purchases").alias("purchases"),
+            F.kll_merge_agg_bigint("sketch", _QUANTILE_PRECISION).alias("sketch"),
+        )
         .select(
             "acquisition_channel",
             month_label("month").alias("order_month"),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from meristem.learning.features import engagement_terms, history_terms, snapshots
 from meristem.learning.regression import CUSTOMER_CATEGORIES, fit_amount, fit_chance
-from meristem.models.activity import cohort_members, identified
+from meristem.models.activity import cohort_members, dated_purchases, identified
 from meristem.sources.folders import materialize
 
 FIRST_WEEK_DAYS = 7
@@ -51,7 +51,10 @@ def churn_risks(
     dimension: DataFrame, orders: DataFrame, events: DataFrame, as_of: date, quiet_days: int = 60
 ) -> DataFrame:
     """Score those who bought in the 30 days up to ``as_of`` on not buying in ``quiet_days``."""
-    customers = _now_and_earlier(identified(dimension), as_of, quiet_days)
+    reach = quiet_days + max(_TRAINING_OFFSETS) + 30
+    recent = dated_purchases(orders).where(F.datediff(F.lit(as_of), "order_date").between(0, reach))
+    buyers = dimension.join(recent.select("customer_id").distinct(), "customer_id", "left_semi")
+    customers = _now_and_earlier(buyers, as_of, quiet_days)
     paying = snapshots(customers, orders, events, quiet_days).where("purchase_days_30 > 0")
     paying, churned = materialize(paying, "paying_customers"), ~F.col("buys_next")
     terms = history_terms() | engagement_terms()
