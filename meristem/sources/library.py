@@ -23,5 +23,5 @@ def supply_library(spark: SparkSession) -> None:
             archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
     path = f"{folders.scratch_folder(spark, 'library')}.zip"
     folders.write_bytes(spark, path, zipped.getvalue())
-    context.addPyFile(path)
+    context.addPyFile(folders.qualified(spark, path))
     _supplied_applications.add(context.applicationId)
