@@ -27,6 +27,9 @@ from meristem.sources.folders import materialize
 
 Source = str | None
 
+# Every task holds a few numbers for each source, so their count is checked first.
+MAX_SOURCES = 1_000_000
+
 _FEISTEL_ROUNDS = 4
 
 
@@ -74,6 +77,8 @@ def plan_mix(
     Texts without words, null included, are never drawn. Every row is a document of its own, also
     if it is repeated or has no id. Without documents, both tables are empty.
     """
+    if len(weights) > MAX_SOURCES:
+        raise ValueError(f"a mix has at most {MAX_SOURCES} sources; give groups of them one name")
     spark, sources = documents.sparkSession, sorted(weights, key=by_code_point)
     named = documents.select(
         identity(documents),

@@ -128,9 +128,9 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weights_in_turn(documents: DataFrame) -> dict[str | None, int]:
     """``SOURCE_WEIGHTS`` dealt to the sources by code point, with the null source last."""
-    sources = documents.select(F.col("source").cast("string")).distinct().collect()
-    names = sorted((row.source for row in sources), key=mixing.by_code_point)
-    return dict(zip(names, cycle(SOURCE_WEIGHTS)))
+    sources = documents.select(F.col("source").cast("string")).distinct()
+    names = [row.source for row in sources.limit(mixing.MAX_SOURCES + 1).collect()]
+    return dict(zip(sorted(names, key=mixing.by_code_point), cycle(SOURCE_WEIGHTS)))
 
 
 def _documents(spark: SparkSession, data_dir: str, *further: str) -> DataFrame:
