@@ -22,6 +22,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from meristem.actions import shuffle_partitions
 from meristem.llm import tasks
 from meristem.llm.arrays import bytes_of, factorize, hash_longs, lists_of, offsets_of, sums_between
 from meristem.llm.rows import document_text
@@ -62,7 +63,7 @@ def train_ngram_model(
 
     An n-gram seen less than ``min_count`` times gives its share to the shorter context, so that a
     garbled text is not predicted by itself. A null text is empty, and repeated rows count each
-    time. ``array_length`` bounds the broadcast array and sizes the shards, whose number grows.
+    time. ``array_length`` bounds the broadcast array and the shards, whose number grows.
     """
     if not 1 <= order <= 7:
         raise ValueError("the order must be from 1 to 7")
@@ -76,7 +77,7 @@ def train_ngram_model(
             total += count
             lowest_level = level if total <= array_length else lowest_level
         frequent = entries.where(F.col("level") >= lowest_level).drop("level").toArrow()
-        shard_count = total // array_length + 1
+        shard_count = max(total // array_length + 1, shuffle_partitions(spark))
         shards = materialize(_in_shards(entries, shard_count), "ngram-model")
     return NgramModel(order, shards, shard_count, spark.sparkContext.broadcast(_sorted(frequent)))
 
@@ -299,6 +300,8 @@ def _weigh_stretch(
     endings, which = factorize((distinct.to_numpy()[:, None] & markers - 1 | markers).ravel())
     keys, which = hash_longs(language, endings.to_numpy()), which.reshape(-1, order)
     weights, is_found = _find(frequent, keys)
+    # Every text opens with this n-gram. It is longer than any context, so no shard has it.
+    is_found |= endings.to_numpy() == int.from_bytes(bytes([1] + [BEGIN] * order), "big")
 
     positions = np.flatnonzero((~is_found[which].all(axis=1)).take(codes))
     used = which[codes[positions]]

@@ -65,7 +65,7 @@ def test_perplexities_equal_those_of_the_textbook_model(spark, order, min_count,
     asked = learned + [(0, text, lang) for lang in corpus for text in (prose(99, 20), "zq 中")]
     model = train_ngram_model(documents(spark, learned), order, min_count, array_length)
     assert len(model.frequent.value["keys"]) <= array_length
-    assert (model.shard_count > 1) == (array_length == 300)
+    assert model.shards.count() > 1
 
     scored = perplexities(documents(spark, [*asked, (0, "ja", "de")]), model, "lang", "text")
     textbook = {lang: TextbookModel(texts, order, min_count) for lang, texts in corpus.items()}
