@@ -169,15 +169,19 @@ def _inspect(
         .withColumn("line_no", F.monotonically_increasing_id())
         .groupBy("file_path")
         .agg(
-            F.min_by(line, F.when(~line.rlike(_BLANK), place)).alias("first_line"),
+            F.min_by(line, F.when(~line.rlike(_BLANK), place)).alias("value"),
             F.bool_or(csv_text.leaves_quote_open(line)).alias("is_unsplittable"),
         )
         .dropna()
+        .withColumn("has_bare_return", line.rlike(r"\r[^\r]"))
+        .withColumn("value", F.substring_index(line, "\r", 1))
         .collect()
     )
     splittable, unsplittable = [], []
     for file in sorted(files):
-        [names] = csv.reader([file.first_line.lstrip("\ufeff").replace("\r", "")])
+        if file.has_bare_return:
+            raise HeaderMismatch(f"the header of {file.file_path} does not end with a line feed")
+        [names] = csv.reader([file.value.lstrip("\ufeff")])
         header = header or names
         if names != list(header):
             raise HeaderMismatch(f"the header of {file.file_path} is not {','.join(header)}")

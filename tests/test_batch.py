@@ -143,12 +143,13 @@ def test_all_orders_are_published_whatever_their_line_endings(spark, tmp_path, j
     source_dir = sources(tmp_path / "in")
     for name, ends in {"orders": line_ends, "marketing_events": line_ends[::-1]}.items():
         rest = 'completed,1,"a\r\nb"' if name == "orders" else "signup,email,2024-01-02"
-        records = [f"{n},ann,2024-01-02,{rest}{ends[n >= 60]}" for n in range(100)]
+        records = [f"{n},c\rd,2024-01-02,{rest}{ends[n >= 60] * 2}" for n in range(100)]
         text = "".join([CLEAN[name][0], ends[0], *records])
         Path(source_dir, f"{name}.csv").write_bytes(text.encode())
     published = job(spark, source_dir, str(tmp_path / "out"))
-    assert rows(published["fct_order"], "`sales.note`") == [("a\r\nb",)] * 100
-    assert published["fct_marketing_event"].count() == 100
+    assert rows(published["fct_order"], "customer_id", "`sales.note`") == [("c\rd", "a\r\nb")] * 100
+    assert rows(published["fct_marketing_event"], "customer_id") == [("c\rd",)] * 100
+    assert all(table.isEmpty() for name, table in published.items() if "quarantine" in name)
 
 
 @pytest.mark.parametrize("job", [batch.run_batch, batch.run_strict_batch])

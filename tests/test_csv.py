@@ -141,6 +141,12 @@ def test_mixed_line_endings_lose_and_alter_nothing(spark, tmp_path, line_ends, q
     assert unreadable_rows(source, CUSTOMERS).isEmpty()
 
 
+def test_a_file_with_only_returns_between_its_records_is_refused(spark, tmp_path):
+    (tmp_path / "a.csv").write_bytes(f"{HEADER},note\ra,,,,,\r".encode())
+    with pytest.raises(HeaderMismatch, match="line feed"):
+        read_csv_source(spark, str(tmp_path), CUSTOMERS)
+
+
 def test_an_unreadable_place_or_arrival_sets_the_row_aside(spark, tmp_path):
     lines = [f"row_no,received_at,{HEADER}", "1,2024-01-01,a", ",,b", "x,,c", "4,noon,d"]
     (tmp_path / "customers.csv").write_text("\n".join(lines))

@@ -162,11 +162,11 @@ def test_arriving_files_may_mix_line_endings_and_have_any_name(spark, tmp_path):
     inbox, header = tmp_path / "in box", ",".join(reversed(EVENTS.required))
     inbox.mkdir()
     for name, ends in {"a [1].csv": ("\r\n", "\n"), "b%20.csv": ("\n", "\r\n")}.items():
-        records = [f',signup,2024-01-01,"a\r\nb",e{ends[n >= 60] * 2}' for n in range(100)]
+        records = [f',signup,2024-01-01,"a\r\nb",c\rd{ends[n >= 60] * 2}' for n in range(100)]
         (inbox / name).write_bytes("".join([header, ends[0], *records]).encode())
     assert cli.main(["load-events", str(inbox), f"{tmp_path}/store", f"--header={header}"]) == 0
     fact = events.EventFactLoad(spark, f"{tmp_path}/store").read()
-    assert rows(fact, "customer_id", "event_id") == [("a\r\nb", "e")] * 200
+    assert rows(fact, "customer_id", "event_id") == [("a\r\nb", "c\rd")] * 200
 
 
 def test_each_arriving_csv_file_is_loaded_once(spark, tmp_path):
