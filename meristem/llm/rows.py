@@ -8,9 +8,6 @@ from pyspark.sql import functions as F
 from meristem.actions import shuffle_partitions
 from meristem.functions.columns import as_column
 
-# A group's rows are spread over at least this many buckets for each shuffle partition.
-_BUCKETS_PER_PARTITION = 4
-
 
 def document_id() -> Column:
     """The ``doc_id`` as a BIGINT."""
@@ -68,7 +65,7 @@ def with_total_before(
     on partitioning. The leading bits of the hash cut a group into buckets that are added up in
     parallel, and only the sums of its buckets meet in one task. ``rows`` is read twice.
     """
-    bits = (shuffle_partitions(rows.sparkSession) * _BUCKETS_PER_PARTITION).bit_length()
+    bits = shuffle_partitions(rows.sparkSession).bit_length()
     lot = F.xxhash64(F.lit(seed), *shuffle_by)
     drawn = rows.withColumns(
         {"_lot": lot, "_bucket": F.shiftright(lot, 64 - bits), "_amount": amount.cast("long")}
