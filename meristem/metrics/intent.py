@@ -15,7 +15,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meristem.actions import concurrently, persisted
+from meristem.actions import concurrently, persisted, shuffle_partitions
 from meristem.functions.columns import first_label
 from meristem.functions.text import fold_case, strip
 from meristem.metrics.glossary import DECISIONS, NONE, UNSUPPORTED
@@ -154,7 +154,9 @@ def _wording() -> Column:
 
 
 def _distinct_wordings(questions: DataFrame) -> DataFrame:
-    return questions.select(_wording()).distinct().dropna()
+    """Spread over all partitions, since a wording takes much work for its few bytes."""
+    wordings = questions.select(_wording()).distinct().dropna()
+    return wordings.repartition(shuffle_partitions(questions.sparkSession), "wording")
 
 
 def _spread(verdicts: DataFrame, questions: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meristem.actions import persisted
 from meristem.models import staging
 from meristem.models.star import order_fact, with_customer_attributes
 from meristem.operators.rows import last_per_key
@@ -46,13 +47,13 @@ class OrderFactUpsert:
         judged = raw_orders.withColumn("reason", reason)
         self.quarantine.append(judged.where("reason IS NOT NULL"), label)
 
-        changes = last_per_key(keyed, ["order_id"], "row_no")
-        if self.table.steps():
-            versions = self.table.matching(keyed)
-            stored = versions.selectExpr("order_id AS stored_id", "row_no AS stored_no")
-            is_stale = F.expr("order_id = stored_id AND row_no <= stored_no")
-            changes = changes.join(stored, is_stale, "left_anti")
-        self.table.upsert(order_fact(changes), label)
+        with persisted(last_per_key(keyed, ["order_id"], "row_no")) as changes:
+            if self.table.steps():
+                versions = self.table.matching(changes)
+                stored = versions.selectExpr("order_id AS stored_id", "row_no AS stored_no")
+                is_stale = F.expr("order_id = stored_id AND row_no <= stored_no")
+                changes = changes.join(stored, is_stale, "left_anti")
+            self.table.upsert(order_fact(changes), label)
 
     def read(self) -> DataFrame:
         """One row per order."""
