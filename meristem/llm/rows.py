@@ -29,7 +29,9 @@ def identity(documents: DataFrame) -> Column:
         column = as_column(name)
         is_hashable = "map<" not in kind and "variant" not in kind
         values += [column.isNull(), column if is_hashable else column.cast("string")]
-    return F.struct(document_id(), F.xxhash64(*values).alias("content")).alias("identity")
+    # With the nullable type that it has once stored, a join needs no cast and can reuse a shuffle.
+    both = F.struct(document_id(), F.xxhash64(*values))
+    return both.cast("struct<doc_id: long, content: long>").alias("identity")
 
 
 def whole_row(rows: DataFrame) -> Column:

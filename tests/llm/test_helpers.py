@@ -19,8 +19,9 @@ from meristem.llm.encoding import Encoder, tokenizer_path
 from meristem.llm.hypergeometric import deal, draw
 from meristem.llm.long_map import ABSENT, LongMap
 from meristem.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER
-from meristem.llm.rows import identity, with_total_before
-from tests.comparing import rows, sorted_rows
+from meristem.llm.rows import identified_rows, identity, one_copy, with_total_before
+from meristem.sources.folders import materialize
+from tests.comparing import explained, rows, sorted_rows
 from tests.llm.building import prose, repeatable, tricky_texts
 
 
@@ -59,6 +60,16 @@ def test_identity_tells_apart_rows_whose_nulls_are_swapped(spark):
     assert table.select(identity(table)).distinct().count() == 2
 
 
+def test_whole_rows_are_shuffled_once_to_drop_repeats_and_meet_stored_decisions(
+    configure, odd_documents
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    decisions = materialize(odd_documents.select(identity(odd_documents)), "decisions")
+    joined = one_copy(identified_rows(odd_documents)).join(decisions, "identity")
+    assert explained(joined).count("Exchange") == 2
+    assert joined.count() == odd_documents.count()
+
+
 def test_running_totals_are_gapless_and_do_not_depend_on_partitioning(spark, configure):
     table = spark.range(900).withColumn("group", F.when(F.col("id") % 3 > 0, "hot"))
     totals = sorted_rows(with_total_before(table, F.lit(2), "group", ["id"]))
