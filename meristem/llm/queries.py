@@ -116,7 +116,8 @@ def document_token_counts(
 
 def chat_digests(conversations: DataFrame) -> DataFrame:
     """Format plain conversations ``(conv_id, turn, role, text)``, and digest them as read back."""
-    turns = conversations.withColumn("parts", text_parts(F.col("text")))
+    # A digest needs its conversation in one task anyway, so one shuffle can serve both steps.
+    turns = conversations.repartition("conv_id").withColumn("parts", text_parts(F.col("text")))
     return chat.digest_conversations(chat.format_conversations(turns))
 
 

@@ -8,7 +8,7 @@ from meristem.llm.chat import format_conversations
 from meristem.llm.content_parts import PART_FIELDS
 from meristem.llm.queries import chat_digests
 from meristem.sources.tables import read_table
-from tests.comparing import rows
+from tests.comparing import explained, rows
 from tests.llm.building import with_clashing_columns
 
 PLAIN = "conv_id LONG, turn LONG, role STRING, text STRING"
@@ -86,3 +86,4 @@ def test_a_huge_conversation_is_formatted_in_bounded_segments(spark):
 def test_the_sample_conversations_round_trip(spark, sample_dir):
     table = read_table(spark, sample_dir, "conversations")
     assert_round_trip(table, rows(table.orderBy("conv_id", "turn")))
+    assert explained(chat_digests(table)).count("Exchange") == 1
