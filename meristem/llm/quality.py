@@ -14,6 +14,7 @@ from meristem.llm.kneser_ney import NgramModel, language_key, perplexities, trai
 from meristem.llm.rows import identified_rows, identity, unpack_row
 from meristem.llm.text_measures import MEASURES, text_measures
 from meristem.operators.skew import look_up
+from meristem.sources.folders import materialize
 
 # Log-perplexities are counted in bins of this width to find their quartiles.
 _BIN_WIDTH = 1e-3
@@ -56,7 +57,8 @@ def assess_quality(
         identity(documents),
         language_key(),
         text_measures(documents.sparkSession).alias("measures"),
-    ).select("*", "measures.*")
+    )
+    scored = materialize(scored, "perplexities").select("*", "measures.*")
     too_short = F.col("n_words") < rules.min_words
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     base_failed, perplexity = too_short | repetitive, F.col("perplexity")
