@@ -22,9 +22,10 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meristem.actions import shuffle_partitions
+from meristem.actions import configured, shuffle_partitions
 from meristem.llm import tasks
 from meristem.llm.arrays import bytes_of, factorize, hash_longs, lists_of, offsets_of, sums_between
+from meristem.llm.copies import find_copies, one_of_each_group, text_key
 from meristem.llm.rows import document_text
 from meristem.operators.skew import look_up
 from meristem.sources.folders import materialize, save, working_folder
@@ -40,6 +41,8 @@ _UNITS_PER_NAT = 2**20
 _BUFFERED_COUNTS = 2**20
 # Counts are told apart in steps of about 6% when the frequent n-grams are chosen.
 _LEVELS_PER_NAT = 16
+# The shuffle that drops copies is as large as the texts, and of no use once they are counted.
+_FREE_SHUFFLES_AT_ONCE = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 class NgramModel(NamedTuple):
@@ -57,19 +60,27 @@ def language_key() -> Column:
 
 
 def train_ngram_model(
-    documents: DataFrame, order: int = 5, min_count: int = 2, array_length: int = 2**19
+    documents: DataFrame,
+    order: int = 5,
+    min_count: int = 2,
+    array_length: int = 2**19,
+    copies: DataFrame | None = None,
 ) -> NgramModel:
     """Count the n-grams of every whole ``text`` by ``lang``, and estimate the model.
 
     An n-gram seen less than ``min_count`` times gives its share to the shorter context, so that a
-    garbled text is not predicted by itself. A null text is empty, and repeated rows count each
-    time. ``array_length`` bounds the broadcast array and the shards, whose number grows.
+    garbled text is not predicted by itself. A null text is empty. A group of equal or nearly equal
+    texts counts once, so that it is not learned by heart; ``copies`` takes the documents'
+    :func:`find_copies` if they are known already. ``array_length`` bounds the broadcast array and
+    the shards, whose number grows.
     """
     if not 1 <= order <= 7:
         raise ValueError("the order must be from 1 to 7")
     spark = documents.sparkSession
-    with working_folder(spark, "ngrams") as folder:
-        counts = save(_adjusted_counts(documents, order), f"{folder}/counts")
+    copies = find_copies(documents) if copies is None else copies
+    texts = one_of_each_group(documents.select(document_text(), language_key(), text_key()), copies)
+    with configured(spark, _FREE_SHUFFLES_AT_ONCE), working_folder(spark, "ngrams") as folder:
+        counts = save(_adjusted_counts(texts, order), f"{folder}/counts")
         grams = _interpolated(_discounted(counts, min_count), order)
         entries = save(_weights(grams), f"{folder}/weights")
         total, lowest_level = 0, np.inf
@@ -117,9 +128,8 @@ def perplexities(documents: DataFrame, model: NgramModel, *carried: Column | str
     )
 
 
-def _adjusted_counts(documents: DataFrame, order: int) -> DataFrame:
+def _adjusted_counts(texts: DataFrame, order: int) -> DataFrame:
     """Every n-gram's count. Below the top order, ``adjusted`` counts the bytes seen before it."""
-    texts = documents.select(document_text(), language_key())
     longest = tasks.map_batches(
         texts, lambda batches: _count(batches, order), "language long, gram long, count long"
     )

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meristem.functions.columns import first_label
+from meristem.llm.copies import find_copies, one_of_each_group, text_key
 from meristem.llm.kneser_ney import NgramModel, language_key, perplexities, train_ngram_model
 from meristem.llm.rows import identified_rows, identity, unpack_row
 from meristem.llm.text_measures import MEASURES, text_measures
@@ -45,24 +46,30 @@ def assess_quality(
     It has ``doc_id``, the :func:`text_measures`, ``base_failed``, ``kept``, the ``reason`` if not,
     ``perplexity`` with ``min_perplexity`` and ``max_perplexity``, and the row's ``identity``.
     The model is trained on the documents themselves unless one is given. The bands come from all
-    documents that pass the base rules, and include their ends.
+    documents that pass the base rules, and include their ends. A group of equal or nearly equal
+    texts counts once in the model and once in the bands, so its size moves neither.
 
     A null or empty text has no words and fails. A null ``lang`` is a language of its own, and one
-    that a given model lacks is judged by the base rules alone. Repeated rows each count and each
+    that a given model lacks is judged by the base rules alone. Copies and repeated rows each
     get a verdict, as do rows without an id. Other columns are ignored; no rows give no rows.
     """
+    copies = find_copies(documents)
     scored = perplexities(
         documents,
-        model or train_ngram_model(documents),
+        model or train_ngram_model(documents, copies=copies),
         identity(documents),
         language_key(),
+        text_key(),
         text_measures(documents.sparkSession).alias("measures"),
     )
     scored = materialize(scored, "perplexities").select("*", "measures.*")
     too_short = F.col("n_words") < rules.min_words
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     base_failed, perplexity = too_short | repetitive, F.col("perplexity")
-    usual = _usual_perplexities(scored.where(~base_failed & perplexity.isNotNull()))
+    passed = scored.where(~base_failed & perplexity.isNotNull()).select(
+        "text_key", "language", "perplexity", "n_predicted"
+    )
+    usual = _usual_perplexities(one_of_each_group(passed, copies))
 
     by_chance = F.sqrt(F.greatest(F.col("typical_length") / F.col("n_predicted"), F.lit(1)))
     spread = F.greatest("spread", F.lit(rules.min_spread)) * by_chance

@@ -107,6 +107,42 @@ def test_each_language_has_its_own_band(spark):
     assert min(row.max_perplexity for row in verdicts) < max(row.min_perplexity for row in verdicts)
 
 
+def test_copies_count_once_in_the_model_of_each_language(spark):
+    texts = [prose(n, 40) for n in range(8)]
+    distinct = [(n, text, lang) for n, text in enumerate(texts) for lang in ("en", None)]
+    corpus = documents(spark, distinct + [(n // 2, texts[0], "en") for n in range(30)])
+    scored = perplexities(corpus, train_ngram_model(corpus), "text").collect()
+    textbook = TextbookModel(texts, order=5, min_count=2)
+    expected = [textbook.perplexity(row.text) for row in scored]
+    assert [row.perplexity for row in scored] == pytest.approx(expected, rel=1e-5)
+
+
+@pytest.mark.parametrize("changed_words", [0, 8])
+@pytest.mark.parametrize("share", [1 / 10, 1 / 3, 9 / 10])
+def test_a_group_of_copies_does_not_set_the_band(spark, share, changed_words):
+    # The garbled texts and the altered copies are made up for the test.
+    dice = random.Random(0)
+
+    def altered(text: str, count: int, change) -> str:
+        words = text.split()
+        for place in dice.sample(range(len(words)), count):
+            words[place] = change(words[place])
+        return " ".join(words)
+
+    clean = [(prose(n, 150, lang), lang) for n in range(100) for lang in ("en", "de", "fr", "ko")]
+    garbled = [(altered(prose(200 + n, 150), 30, lambda word: word[::-1]), "en") for n in range(4)]
+    copies = [
+        (altered(prose(300, 150), changed_words, lambda _: prose(dice.getrandbits(32), 1)), "en")
+        for _ in range(round(len(clean + garbled) * share / (1 - share)))
+    ]
+    records = [(n, *record) for n, record in enumerate(clean + garbled + copies)]
+    verdicts = assess_quality(documents(spark, records)).orderBy("doc_id").collect()
+    assert [row.doc_id for row in verdicts] == list(range(len(records)))
+    assert sum(row.kept for row in verdicts[:400:4]) >= 97
+    assert [row.reason for row in verdicts[400:404]] == ["high_perplexity"] * 4
+    assert sum(row.kept for row in verdicts[404:]) >= 0.97 * len(copies)
+
+
 def test_the_query_measures_like_sql_and_keeps_reviewed_documents(spark, sample_dir):
     verdicts = queries.document_quality(spark, sample_dir)
     measures = verdicts.select("doc_id", *MEASURES, "base_failed")
