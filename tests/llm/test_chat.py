@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import re
 from itertools import groupby
 
 from meristem.llm.chat import format_conversations
@@ -86,4 +87,12 @@ def test_a_huge_conversation_is_formatted_in_bounded_segments(spark):
 def test_the_sample_conversations_round_trip(spark, sample_dir):
     table = read_table(spark, sample_dir, "conversations")
     assert_round_trip(table, rows(table.orderBy("conv_id", "turn")))
-    assert explained(chat_digests(table)).count("Exchange") == 1
+    assert explained(chat_digests(table)).count("Exchange") == 2
+
+
+def test_only_finished_segments_of_a_conversation_meet_in_one_task(spark):
+    table = spark.createDataFrame([(1, n, "user", "hello") for n in range(5_000)], PLAIN)
+    plan = explained(chat_digests(table))
+    shuffles = re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", re.sub(r"#\d+L?", "", plan))
+    assert shuffles == ["conv_id", "conv_id, stretch"]
+    assert plan.index("Exchange") < plan.index("collect_list") < plan.rindex("Exchange")
