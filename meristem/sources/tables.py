@@ -1,12 +1,19 @@
 """The tables of a data folder, as batches and as streams."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from meristem.sources import folders
 from meristem.sources.csv_files import read_csv_source
 from meristem.sources.datasets import Dataset
 
+# What the Parquet reader gives for a required column that a file lacks, to tell that from nulls.
+_ABSENT = "absent-7c1e52b09d4a4f6e8b3a"
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps a Parquet table, as a file or as a folder of files."""
@@ -45,15 +52,43 @@ def stream_source(
 ) -> DataFrame:
     """Stream the files of ``raw_<name>.parquet`` with the dataset's declared schema.
 
-    Spark would read an absent column as nulls, so the oldest and the newest file are checked for
-    the required ones. An optional column that neither has is left out.
+    A file that lacks a required column fails the micro-batch that takes it, whenever it arrives.
+    The oldest and the newest file are checked at once, so that a wrong source starts no job.
+
+    An optional column is left out if those two lack it and no other file has a value in it. A
+    later file with such a value fails its micro-batch too, and is taken whole after a restart.
     """
+    path = table_path(data_dir, dataset.raw_table)
     declared, found = StructType.fromDDL(dataset.raw_schema), set()
-    for file in folders.oldest_and_newest(spark, table_path(data_dir, dataset.raw_table)):
+    for file in folders.oldest_and_newest(spark, path):
         columns = spark.read.parquet(file).columns
         dataset.require_columns(columns)
         found.update(columns)
-    schema = StructType([field for field in declared if not found or field.name in found])
+    left_out = [name for name in declared.names if found and name not in found]
+    if left_out:
+        counts = spark.read.schema(declared).parquet(path).agg(*map(F.count, left_out)).first()
+        left_out = [name for name, count in zip(left_out, counts) if not count]
+    for name in dataset.required:
+        declared[name].metadata = {"EXISTS_DEFAULT": f"'{_ABSENT}'"}
     # A file stream wants a folder or a pattern; the braces let it take a single file as well.
     pattern = f"{data_dir}/{{{dataset.raw_table}.parquet}}"
-    return folders.arriving_files(spark, max_batch_bytes).schema(schema).parquet(pattern)
+    rows = folders.arriving_files(spark, max_batch_bytes).schema(declared).parquet(pattern)
+    kept = (F.col(name).alias(name, metadata={}) for name in rows.columns if name not in left_out)
+    return rows.where(_fits_or_fails(dataset, left_out)).select(*kept)
+
+
+def _fits_or_fails(dataset: Dataset, left_out: list[str]) -> Column:
+    """True for a row whose file has the stream's columns; otherwise an error naming the file."""
+    absent = {name: F.col(name) == _ABSENT for name in dataset.required}
+    added = {name: F.col(name).isNotNull() for name in left_out}
+
+    def refusal(faults: dict[str, Column], message: str) -> Column:
+        names = F.concat_ws(", ", *(F.when(fault, name) for name, fault in faults.items()))
+        text = F.format_string(message, F.lit(dataset.name), names, "_metadata.file_path")
+        return F.when(reduce(or_, faults.values(), F.lit(False)), F.raise_error(text).isNull())
+
+    return F.coalesce(
+        refusal(absent, "source %s lacks the columns %s in %s"),
+        refusal(added, "source %s has the new columns %s in %s; restart the stream to take them"),
+        F.lit(True),
+    )

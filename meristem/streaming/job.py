@@ -1,11 +1,14 @@
 """What all streaming jobs share: a folder, a checkpoint and exactly-once storing."""
 
+import re
 from abc import ABC, abstractmethod
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from meristem.actions import configured
+from meristem.sources.datasets import MissingColumnsError
 from meristem.sources.stored import AppendTable, KeyedTable
 
 # No job drops late rows, so state has no watermark to expire by and belongs on disk.
@@ -15,6 +18,8 @@ _STATE_ON_DISK = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# A task's refusal of a file comes back only as part of the text of the stream's failure.
+_MISSING_COLUMNS = re.compile(r"source \w+ lacks the columns [\w, ]+ in \S+")
 
 
 class StreamJob(ABC):
@@ -59,7 +64,12 @@ class StreamJob(ABC):
 
     def catch_up(self, *raw: DataFrame) -> DataFrame:
         """Take every file that has not been taken yet, stop, and return the result."""
-        self.start(*raw).awaitTermination()
+        try:
+            self.start(*raw).awaitTermination()
+        except StreamingQueryException as failure:
+            if refusal := _MISSING_COLUMNS.search(str(failure)):
+                raise MissingColumnsError(refusal[0]) from failure
+            raise
         return self.read()
 
     def take(self, batch: DataFrame, label: str) -> None:

@@ -151,6 +151,47 @@ def test_a_stream_without_a_required_column_is_refused(spark, awkward_dir, tmp_p
     assert not (tmp_path / "job").exists()
 
 
+def deliver_without(replay: Replay, column: str, lacking: set[int]) -> None:
+    """Deliver three files of orders, oldest first, of which some lack a column."""
+    for part in range(3):
+        replay.deliver(part)
+        file = replay.folder / "in" / "raw_orders.parquet" / f"{part}.parquet"
+        if part in lacking:
+            pq.write_table(pq.read_table(file).drop_columns(column), file)
+        os.utime(file, (1e9 + part, 1e9 + part))
+
+
+@pytest.mark.parametrize("column", ["amount", "order_status"])
+def test_a_middle_file_without_a_required_column_is_refused(spark, awkward_dir, tmp_path, column):
+    replay = Replay(spark, "stream_channel_revenue", awkward_dir, tmp_path)
+    deliver_without(replay, column, {1})
+    job = replay.new_job()
+    with pytest.raises(MissingColumnsError, match=f"{column} in .*/1.parquet"):
+        replay.run(job)
+    assert not job.revenue.steps()
+    replay.deliver(1)
+    assert_matches_sql(replay.run(job).read(), "stream_channel_revenue", awkward_dir)
+
+
+def test_a_later_file_without_a_required_column_is_refused(spark, awkward_dir, tmp_path):
+    replay = Replay(spark, "stream_customer_purchases", awkward_dir, tmp_path)
+    replay.deliver(0)
+    job, stream = replay.new_job(), stream_source(spark, str(tmp_path / "in"), ORDERS)
+    deliver_without(replay, "amount", {2})
+    with pytest.raises(MissingColumnsError, match="amount in .*/2.parquet"):
+        job.catch_up(stream)
+    assert not job.table.steps()
+
+
+def test_an_optional_column_of_a_middle_file_is_kept(spark, awkward_dir, tmp_path):
+    replay = Replay(spark, "stream_quality_monitor", awkward_dir, tmp_path)
+    deliver_without(replay, "row_no", {0, 2})
+    job = replay.run()
+    routed = job.accepted.read().select("row_no").union(job.quarantine.read().select("row_no"))
+    middle = spark.read.parquet(f"{tmp_path}/in/raw_orders.parquet/1.parquet")
+    assert sorted_rows(routed.dropna()) == sorted_rows(middle, "row_no")
+
+
 def test_micro_batches_do_not_read_the_raw_customers_again(spark, awkward_dir, tmp_path):
     revenue = Replay(spark, "stream_channel_revenue", awkward_dir, tmp_path).new_job()
     monitor = Replay(spark, "stream_quality_monitor", awkward_dir, tmp_path).new_job()
