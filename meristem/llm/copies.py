@@ -1,8 +1,8 @@
-"""Letting a group of equal or nearly equal texts count once in the statistics of a corpus.
+"""Letting a group of equal or nearly equal texts weigh as one text in the statistics of a corpus.
 
-Two texts of one language are alike if their MinHash signatures agree in a whole chunk. That is all
-but certain if they share 80% of their shingles, and has a chance of 88% at half and 2% at a tenth.
-Matches are not confirmed, so they serve to weigh texts and not to remove them.
+No text is left out: each distinct text of a group counts with an equal share. Two texts of one
+language are compared if their MinHash signatures agree in a whole chunk, which is all but certain
+if they share 80% of their shingles. They are alike if a third of the whole signatures agree.
 """
 
 import numpy as np
@@ -11,13 +11,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meristem.llm.arrays import lists_of
+from meristem.llm.components import connected_components
 from meristem.llm.rows import document_text
 from meristem.llm.signatures import SignatureLayout, shingle_sets
 from meristem.llm.tasks import column_function
-from meristem.sources.folders import materialize
+from meristem.operators.skew import spread_join
+from meristem.sources.folders import materialize, save, working_folder
+
+# The share of a text that is like no other. Shares are whole numbers, so that their sums are exact.
+WHOLE_SHARE = 2**20
 
 _SHINGLE_WORDS = 3
 _LAYOUT = SignatureLayout(chunks=16, chunk_symbols=3, chunk_errors=0)
+_MIN_AGREEING_SYMBOLS = _LAYOUT.length // 3
 
 
 def text_key() -> Column:
@@ -26,30 +32,60 @@ def text_key() -> Column:
 
 
 def find_copies(documents: DataFrame) -> DataFrame:
-    """The stored ``text_key`` of each text that is alike to one with a lower key.
-
-    No pairs are formed, and a group is reduced within each task before it is shuffled.
-    """
-    sign = column_function(documents.sparkSession, _signatures, "chunks array<long>")
+    """The stored ``text_key`` and ``share`` of each text that repeats or is alike to another."""
+    spark = documents.sparkSession
+    sign = column_function(spark, _signatures, "chunks array<long>")
     signed = documents.select(
         text_key(), F.col("lang").cast("string"), sign(document_text()).alias("signature")
     )
-    # Each text also gets a bucket of its own, so that it is the lowest in at least one.
-    buckets = F.posexplode(F.concat(F.array("text_key"), "signature.chunks"))
-    lowest = (
-        signed.select("text_key", "lang", buckets.alias("place", "chunk"))
-        .groupBy(F.xxhash64("lang", "place", "chunk"))
-        .agg(F.min("text_key").alias("text_key"))
-    )
-    copies = lowest.groupBy("text_key").count().where(F.col("count") <= _LAYOUT.chunks)
-    return materialize(copies.select("text_key"), "copies")
+    distinct = signed.groupBy("text_key", "lang", F.col("signature.chunks").alias("chunks"))
+    with working_folder(spark, "signatures") as folder:
+        texts = save(distinct.agg((F.count("*") > 1).alias("repeats")), f"{folder}/texts")
+        followers = connected_components(_links(texts, folder)).toDF("text_key", "group")
+        sizes = followers.groupBy("group").agg((F.count("*") + 1).alias("size"))
+        grouped = texts.join(followers, "text_key", "left").select(
+            "text_key", "repeats", F.coalesce("group", "text_key").alias("group")
+        )
+        sized = spread_join(grouped, sizes, ["group"], "left", salt_by=["text_key"])
+        share = F.ceil(WHOLE_SHARE / F.coalesce("size", F.lit(1))).alias("share")
+        return materialize(sized.where("repeats OR size > 1").select("text_key", share), "copies")
 
 
-def one_of_each_group(rows: DataFrame, copies: DataFrame) -> DataFrame:
-    """One row of each ``text_key`` but the ``copies``. Tasks drop their own repeats first."""
+def with_shares(rows: DataFrame, copies: DataFrame) -> DataFrame:
+    """Every distinct ``text_key``'s row with its ``share``. Tasks merge their own repeats first."""
     repeat = F.row_number().over(Window.partitionBy("text_key").orderBy("text_key"))
     distinct = rows.withColumn("repeat", repeat).where(F.col("repeat") == 1)
-    return distinct.join(copies, "text_key", "left_anti").drop("text_key", "repeat")
+    shared = distinct.join(copies, "text_key", "left")
+    return shared.fillna({"share": WHOLE_SHARE}).drop("text_key", "repeat")
+
+
+def _links(texts: DataFrame, folder: str) -> DataFrame:
+    """Each text as a ``node``, with the lowest alike ``other`` that leads one of its buckets.
+
+    A text is compared with one text for each chunk, however large its group is.
+    """
+    members = texts.select("*", F.posexplode("chunks").alias("place", "chunk")).select(
+        F.col("text_key").alias("node"), F.xxhash64("lang", "place", "chunk").alias("bucket")
+    )
+    buckets = members.groupBy("bucket").agg(F.min("node").alias("other"), F.count("*").alias("n"))
+    leaders = save(buckets.where("n > 1").drop("n"), f"{folder}/leaders")
+    met = spread_join(members, leaders, ["bucket"], salt_by=["node"]).where("node != other")
+    pairs = save(met.select("node", "other").distinct(), f"{folder}/pairs")
+
+    def add_agreeing(total: Column, difference: Column) -> Column:
+        masks = ((2**_LAYOUT.bits - 1) << _LAYOUT.bits * n for n in range(_LAYOUT.chunk_symbols))
+        return total + sum((difference.bitwiseAND(mask) == 0).cast("int") for mask in masks)
+
+    differences = F.zip_with("own", "its", lambda own, its: own.bitwiseXOR(its))
+    agreeing = F.aggregate(differences, F.lit(0), add_agreeing)
+    signatures = texts.select("text_key", "chunks")
+    return (
+        spread_join(pairs, signatures.toDF("other", "its"), ["other"], salt_by=["node"])
+        .join(signatures.toDF("node", "own"), "node")
+        .where(agreeing >= _MIN_AGREEING_SYMBOLS)
+        .groupBy("node")
+        .agg(F.min("other").alias("other"))
+    )
 
 
 def _signatures(texts: pa.Array) -> dict:

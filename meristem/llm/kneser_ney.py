@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from meristem.actions import configured, shuffle_partitions
 from meristem.llm import tasks
 from meristem.llm.arrays import bytes_of, factorize, hash_longs, lists_of, offsets_of, sums_between
-from meristem.llm.copies import find_copies, one_of_each_group, text_key
+from meristem.llm.copies import WHOLE_SHARE, find_copies, text_key, with_shares
 from meristem.llm.rows import document_text
 from meristem.operators.skew import look_up
 from meristem.sources.folders import materialize, save, working_folder
@@ -69,16 +69,16 @@ def train_ngram_model(
     """Count the n-grams of every whole ``text`` by ``lang``, and estimate the model.
 
     An n-gram seen less than ``min_count`` times gives its share to the shorter context, so that a
-    garbled text is not predicted by itself. A null text is empty. A group of equal or nearly equal
-    texts counts once, so that it is not learned by heart; ``copies`` takes the documents'
-    :func:`find_copies` if they are known already. ``array_length`` bounds the broadcast array and
-    the shards, whose number grows.
+    garbled text is not predicted by itself. A null text is empty. Equal and nearly equal texts are
+    all counted, but share the weight of one text, so that they are not learned by heart; ``copies``
+    takes the documents' :func:`find_copies` if they are known already. ``array_length`` bounds the
+    broadcast array and the shards, whose number grows.
     """
     if not 1 <= order <= 7:
         raise ValueError("the order must be from 1 to 7")
     spark = documents.sparkSession
     copies = find_copies(documents) if copies is None else copies
-    texts = one_of_each_group(documents.select(document_text(), language_key(), text_key()), copies)
+    texts = with_shares(documents.select(document_text(), language_key(), text_key()), copies)
     with configured(spark, _FREE_SHUFFLES_AT_ONCE), working_folder(spark, "ngrams") as folder:
         counts = save(_adjusted_counts(texts, order), f"{folder}/counts")
         grams = _interpolated(_discounted(counts, min_count), order)
@@ -129,15 +129,19 @@ def perplexities(documents: DataFrame, model: NgramModel, *carried: Column | str
 
 
 def _adjusted_counts(texts: DataFrame, order: int) -> DataFrame:
-    """Every n-gram's count. Below the top order, ``adjusted`` counts the bytes seen before it."""
+    """Every n-gram's count. Below the top order, ``adjusted`` counts the bytes seen before it.
+
+    Discounts need whole counts, so the sum of an n-gram's shares is rounded, but never to 0.
+    """
     longest = tasks.map_batches(
         texts, lambda batches: _count(batches, order), "language long, gram long, count long"
     )
     count, length = F.sum("count"), F.col("length")
+    rounded = F.greatest(F.round(count / WHOLE_SHARE).cast("long"), F.lit(1))
     bytes_before = F.count_distinct(_ending(F.least(length + 1, F.lit(order))))
     return (
         longest.groupBy("language", "gram")
-        .agg(count.alias("count"))
+        .agg(rounded.alias("count"))
         .withColumn("length", F.explode(F.sequence(F.lit(1), F.lit(order))))
         .groupBy("language", "length", _ending(length).alias("ending"))
         .agg(
@@ -253,7 +257,7 @@ def _by_language(languages: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
 
 
 def _count(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[dict]:
-    """Count a task's n-grams, so that the shuffle gets one row for each and not for each byte."""
+    """Sum the shares of a task's n-grams, so that the shuffle gets one row for each n-gram."""
     buffered: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {}
 
     def size() -> int:
@@ -261,9 +265,7 @@ def _count(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[dict]:
 
     def add_up() -> None:
         for parts in buffered.values():
-            grams, counts = map(np.concatenate, zip(*parts))
-            distinct, codes = factorize(grams)
-            parts[:] = [(distinct.to_numpy(), np.bincount(codes, counts).astype(np.int64))]
+            parts[:] = [_totals(*map(np.concatenate, zip(*parts)))]
 
     def send() -> Iterator[dict]:
         while buffered:
@@ -272,8 +274,9 @@ def _count(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[dict]:
 
     for slab in tasks.slabs(batches):
         for language, rows in _by_language(slab["language"]):
-            for stretch, _ in _grams_of(slab["text"].take(rows), order):
-                grams, counts = np.unique(stretch, return_counts=True)
+            shares = slab["share"].to_numpy()[rows].astype(np.float64)
+            for stretch, offsets in _grams_of(slab["text"].take(rows), order):
+                grams, counts = _totals(stretch, shares.repeat(np.diff(offsets)))
                 is_outcome = grams % 256 != BEGIN
                 buffered.setdefault(language, []).append((grams[is_outcome], counts[is_outcome]))
         if size() > _BUFFERED_COUNTS:
@@ -284,6 +287,11 @@ def _count(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[dict]:
     yield from send()
 
 
+def _totals(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    distinct, codes = factorize(grams)
+    return distinct.to_numpy(), np.bincount(codes, counts).astype(np.int64)
+
+
 def _weigh_frequent(
     texts: pa.Array, languages: pa.Array, order: int, frequent: tasks.Arrays
 ) -> dict:

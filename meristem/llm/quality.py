@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meristem.functions.columns import first_label
-from meristem.llm.copies import find_copies, one_of_each_group, text_key
+from meristem.llm.copies import find_copies, text_key, with_shares
 from meristem.llm.kneser_ney import NgramModel, language_key, perplexities, train_ngram_model
 from meristem.llm.rows import identified_rows, identity, unpack_row
 from meristem.llm.text_measures import MEASURES, text_measures
@@ -46,8 +46,8 @@ def assess_quality(
     It has ``doc_id``, the :func:`text_measures`, ``base_failed``, ``kept``, the ``reason`` if not,
     ``perplexity`` with ``min_perplexity`` and ``max_perplexity``, and the row's ``identity``.
     The model is trained on the documents themselves unless one is given. The bands come from all
-    documents that pass the base rules, and include their ends. A group of equal or nearly equal
-    texts counts once in the model and once in the bands, so its size moves neither.
+    documents that pass the base rules, and include their ends. Equal and nearly equal texts
+    share the weight of one text in the model and in the bands, so their number moves neither.
 
     A null or empty text has no words and fails. A null ``lang`` is a language of its own, and one
     that a given model lacks is judged by the base rules alone. Copies and repeated rows each
@@ -69,7 +69,7 @@ def assess_quality(
     passed = scored.where(~base_failed & perplexity.isNotNull()).select(
         "text_key", "language", "perplexity", "n_predicted"
     )
-    usual = _usual_perplexities(one_of_each_group(passed, copies))
+    usual = _usual_perplexities(with_shares(passed, copies))
 
     by_chance = F.sqrt(F.greatest(F.col("typical_length") / F.col("n_predicted"), F.lit(1)))
     spread = F.greatest("spread", F.lit(rules.min_spread)) * by_chance
@@ -112,14 +112,15 @@ def _usual_perplexities(scored: DataFrame) -> DataFrame:
         F.min(F.when(F.col("reached") >= share, F.col("bin"))) * _BIN_WIDTH
         for share in (0.25, 0.5, 0.75)
     )
+    predicted = F.sum(F.col("share").cast("decimal(10,0)") * F.col("n_predicted"))
     return (
         scored.groupBy("language", F.rint(F.log("perplexity") / _BIN_WIDTH).alias("bin"))
-        .agg(F.count("*").alias("count"), F.sum("n_predicted").alias("predicted"))
+        .agg(F.sum("share").alias("count"), predicted.alias("predicted"))
         .withColumn("reached", reached)
         .groupBy("language")
         .agg(
             second.alias("median"),
             ((third - first) / _QUARTILE_DISTANCE).alias("spread"),
-            (F.sum("predicted") / F.sum("count")).alias("typical_length"),
+            (F.sum("predicted").cast("double") / F.sum("count")).alias("typical_length"),
         )
     )

@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from meristem.llm import kneser_ney, queries
+from meristem.llm.copies import find_copies
 from meristem.llm.kneser_ney import BEGIN, END, perplexities, train_ngram_model
 from meristem.llm.quality import assess_quality
 from meristem.llm.text_measures import MEASURES, text_measures
@@ -117,6 +118,21 @@ def test_copies_count_once_in_the_model_of_each_language(spark):
     assert [row.perplexity for row in scored] == pytest.approx(expected, rel=1e-5)
 
 
+def test_every_near_copy_is_counted_with_its_share(spark):
+    # The odd endings are made up for the test. Each is in one text only.
+    endings = [word * 40 for word in (" zq", " xj", " kv")]
+    corpus = documents(spark, enumerate(prose(1, 150) + ending for ending in endings))
+    asked = documents(spark, enumerate([*endings, " bf" * 40]))
+    scored = dict(rows(perplexities(asked, train_ngram_model(corpus), "text").drop("n_predicted")))
+    assert [scored[ending] for ending in endings] == pytest.approx([scored[endings[0]]] * 3)
+    assert scored[endings[0]] < 2 < 20 < scored[" bf" * 40]
+
+
+def test_texts_that_only_share_a_passage_count_in_full(spark):
+    texts = [f"{prose(n, 150)} {prose(999, 30)}" for n in range(200)]
+    assert find_copies(documents(spark, enumerate(texts))).isEmpty()
+
+
 @pytest.mark.parametrize("changed_words", [0, 8])
 @pytest.mark.parametrize("share", [1 / 10, 1 / 3, 9 / 10])
 def test_a_group_of_copies_does_not_set_the_band(spark, share, changed_words):
