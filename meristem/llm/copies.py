@@ -15,6 +15,8 @@ from meristem.llm.components import connected_components
 from meristem.llm.rows import document_text
 from meristem.llm.signatures import SignatureLayout, shingle_sets
 from meristem.llm.tasks import column_function
+from meristem.operators.rows import union_all
+from meristem.operators.sieve import Sieve
 from meristem.operators.skew import spread_join
 from meristem.sources.folders import materialize, save, working_folder
 
@@ -52,11 +54,15 @@ def find_copies(documents: DataFrame) -> DataFrame:
 
 
 def with_shares(rows: DataFrame, copies: DataFrame) -> DataFrame:
-    """Every distinct ``text_key``'s row with its ``share``. Tasks merge their own repeats first."""
+    """Every distinct ``text_key``'s row with its ``share``.
+
+    Only rows that may be ``copies`` are shuffled, and tasks merge their own repeats first.
+    """
+    sieve = Sieve(copies.select("text_key"))
     repeat = F.row_number().over(Window.partitionBy("text_key").orderBy("text_key"))
-    distinct = rows.withColumn("repeat", repeat).where(F.col("repeat") == 1)
-    shared = distinct.join(copies, "text_key", "left")
-    return shared.fillna({"share": WHOLE_SHARE}).drop("text_key", "repeat")
+    distinct = sieve.candidates(rows, ["text_key"]).withColumn("repeat", repeat).where("repeat = 1")
+    parts = [distinct.join(copies, "text_key", "left"), sieve.others(rows, ["text_key"])]
+    return union_all(parts).fillna({"share": WHOLE_SHARE}).drop("text_key", "repeat")
 
 
 def _links(texts: DataFrame, folder: str) -> DataFrame:

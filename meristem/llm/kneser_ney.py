@@ -41,7 +41,7 @@ _UNITS_PER_NAT = 2**20
 _BUFFERED_COUNTS = 2**20
 # Counts are told apart in steps of about 6% when the frequent n-grams are chosen.
 _LEVELS_PER_NAT = 16
-# The shuffle that drops copies is as large as the texts, and of no use once they are counted.
+# The shuffle that weighs copies holds their texts, and is of no use once they are counted.
 _FREE_SHUFFLES_AT_ONCE = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 

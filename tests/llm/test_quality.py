@@ -6,12 +6,14 @@ from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from meristem.llm import kneser_ney, queries
-from meristem.llm.copies import find_copies
+from meristem.llm.copies import WHOLE_SHARE, find_copies, text_key, with_shares
 from meristem.llm.kneser_ney import BEGIN, END, perplexities, train_ngram_model
 from meristem.llm.quality import assess_quality
 from meristem.llm.text_measures import MEASURES, text_measures
+from meristem.sources.folders import save
 from tests.comparing import assert_matches_sql, rows, sorted_rows
 from tests.llm.building import ODD_RECORDS, SYLLABLES, documents, prose
 
@@ -133,6 +135,17 @@ def test_texts_that_only_share_a_passage_count_in_full(spark):
     assert find_copies(documents(spark, enumerate(texts))).isEmpty()
 
 
+def test_texts_without_copies_are_counted_where_they_lie(spark, tmp_path):
+    records = enumerate(prose(n, 40) for n in [*range(40), 0, 0])
+    corpus = save(documents(spark, records).repartition(4), str(tmp_path / "corpus"))
+    placed = corpus.select("text", text_key(), F.spark_partition_id().alias("origin"))
+    shared = with_shares(placed, find_copies(corpus))
+    expected = sorted((prose(n, 40), WHOLE_SHARE) for n in range(40))
+    assert sorted_rows(shared, "text", "share") == expected
+    moves = rows(shared.select("text", F.spark_partition_id() - F.col("origin")))
+    assert len({moved for text, moved in moves if text != prose(0, 40)}) == 1
+
+
 @pytest.mark.parametrize("changed_words", [0, 8])
 @pytest.mark.parametrize("share", [1 / 10, 1 / 3, 9 / 10])
 def test_a_group_of_copies_does_not_set_the_band(spark, share, changed_words):

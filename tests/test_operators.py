@@ -12,6 +12,7 @@ from meristem.operators import skew
 from meristem.operators.calendar import day_range, fill_gaps, interval, on_days
 from meristem.operators.frequent import frequent_values
 from meristem.operators.ranking import count_below
+from meristem.operators.sieve import MAX_SIEVE_BYTES, Sieve
 from meristem.operators.skew import Grouping, look_up, spread_join, with_group_values
 from meristem.operators.spells import merge_spells
 from meristem.operators.timelines import ordered_days
@@ -172,3 +173,14 @@ def test_a_span_inside_another_does_not_end_the_spell(spark):
         ("k", 1, date(2024, 1, 1), date(2024, 1, 22)),
         ("k", 2, date(2024, 1, 25), date(2024, 1, 26)),
     ]
+
+
+@pytest.mark.parametrize(("max_bytes", "most"), [(1, 1_001), (500, 200), (MAX_SIEVE_BYTES, 101)])
+def test_a_sieve_of_any_size_misses_no_key_and_loses_no_row(spark, max_bytes, most):
+    facts = spark.range(1_001).select(F.nullif("id", F.lit(1_000)).alias("key"))
+    wanted = facts.where("key % 10 = 0 OR key IS NULL").select(F.col("key").cast("int"))
+    sieve = Sieve(wanted, max_bytes)
+    candidates, others = sieve.candidates(facts, ["key"]), sieve.others(facts, ["key"])
+    assert set(sorted_rows(wanted)) <= set(sorted_rows(candidates))
+    assert candidates.count() <= most
+    assert sorted_rows(candidates.union(others)) == sorted_rows(facts)
