@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -39,6 +39,14 @@ def persisted(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def caching(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that makes rows :func:`persisted` until the block ends, in few partitions."""
+    merging = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+    with configured(spark, merging), ExitStack() as cached:
+        yield lambda rows: cached.enter_context(persisted(rows))
+
+
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for a block."""

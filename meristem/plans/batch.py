@@ -11,7 +11,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meristem.actions import concurrently
+from meristem.actions import caching, concurrently, configured
 from meristem.functions.measures import MONEY_TOTAL, money_total
 from meristem.marts.channels import channel_performance
 from meristem.marts.growth import daily_growth
@@ -31,7 +31,7 @@ from meristem.sources.csv_files import (
     require_replaceable,
 )
 from meristem.sources.datasets import CUSTOMERS, DATASETS, DELIVERY_COLUMNS, Dataset
-from meristem.sources.folders import exists, save, working_folder
+from meristem.sources.folders import COMPACT, exists, save, working_folder
 
 log = logging.getLogger(__name__)
 
@@ -59,10 +59,11 @@ def run_batch(
     Beside the six tables there is a ``quarantine_<source>`` table for each source.
     """
     sources = read_csv_sources(spark, source_dir, csv)
-    with working_folder(spark, "batch") as work_dir:
-        screened = concurrently(
-            spark, lambda d: screen(sources[d], d, f"{work_dir}/{d.name}"), DATASETS
-        )
+    with working_folder(spark, "batch") as work_dir, caching(spark) as cache:
+        with configured(spark, COMPACT):
+            screened = concurrently(
+                spark, lambda d: screen(sources[d], d, f"{work_dir}/{d.name}", cache), DATASETS
+            )
         kept = Staged(*(source.kept for source in screened))
         tables = build_tables(kept)
         gate.enforce(gate.publishing_report(*star_tables(kept).values()))

@@ -58,7 +58,8 @@ class IncrementalBatch:
             table = tables[dataset]
             with persisted(rows):
                 earlier = [table.matching(rows)] if table.steps() else []
-                table.upsert(screening.compare(union_all([rows, *earlier]), dataset), label)
+                compared = screening.compare(union_all([rows, *earlier]), dataset, lambda r: r)
+                table.upsert(compared, label)
             return table.written(label)
 
         changed = dict(zip(DATASETS, concurrently(self.spark, take, DATASETS)))

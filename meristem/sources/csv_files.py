@@ -137,16 +137,17 @@ class CsvInbox:
         return self.header or StructType.fromDDL(self.dataset.raw_schema).names
 
 
-def publish(table: DataFrame, folder: str, file_format: str = "csv") -> DataFrame:
+def publish(table: DataFrame, folder: str, file_format: str = "csv", **storage) -> DataFrame:
     """Write a table over its previous version, and return it as read back.
 
     Every CSV file has a header, and values survive unchanged except that empty text is read as
     null. A folder that holds anything but an earlier Spark output is refused, not overwritten.
+    ``storage`` takes options of Spark's writer, such as ``compression``.
     """
     spark = table.sparkSession
     require_replaceable(spark, folder)
     options = _PUBLISHED if file_format == "csv" else {}
-    table.write.format(file_format).options(**options).mode("overwrite").save(folder)
+    table.write.format(file_format).options(**options, **storage).mode("overwrite").save(folder)
     reader = spark.read.format(file_format).options(**options, multiLine=True)
     return reader.schema(table.schema).load(folder)
 

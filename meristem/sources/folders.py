@@ -14,6 +14,8 @@ from pyspark.sql.streaming import DataStreamReader
 
 # A stream that has fallen behind catches up in steps of this size, each with its own checkpoint.
 MAX_BATCH_BYTES = 256 * 2**30
+# The setting for storing whole copies of a source, whose ids the default codec hardly shrinks.
+COMPACT = {"spark.sql.parquet.compression.codec": "zstd"}
 
 _RUN = uuid.uuid4().hex[:12]
 

@@ -6,12 +6,14 @@ from pathlib import Path
 import pytest
 
 from meristem import cli
+from meristem.operators.skew import with_group_values
 from meristem.plans import batch
 from meristem.plans.screening import screen
 from meristem.quality.gate import GateFailure
 from meristem.sources import folders
-from meristem.sources.datasets import DATASETS, MissingColumnsError
+from meristem.sources.datasets import DATASETS, ORDERS, MissingColumnsError
 from meristem.sources.tables import read_source
+from tests.building import raw
 from tests.comparing import rows, sorted_rows
 
 CLEAN = {
@@ -124,6 +126,21 @@ def test_a_strict_run_stops_at_the_first_failure(spark, tmp_path, more_lines, ch
     assert not (tmp_path / "out").exists()
 
 
+def test_only_rows_of_repeated_ids_are_shuffled_for_comparison(spark, tmp_path, monkeypatch):
+    shuffled = []
+
+    def recording(rivals, key, *groupings):
+        shuffled.extend(sorted_rows(rivals, key))
+        return with_group_values(rivals, key, *groupings)
+
+    monkeypatch.setattr("meristem.plans.screening.with_group_values", recording)
+    ids = [(f"o{n}",) for n in range(50)] + [("o7",), (None,), (None,)]
+    screened = screen(raw(spark, ORDERS, ids), ORDERS, str(tmp_path / "work"))
+    assert shuffled == [(None,), (None,), ("o7",), ("o7",)]
+    assert sorted_rows(screened.quarantined, "order_id") == [(None,), ("o7",)]
+    assert screened.kept.count() == 51
+
+
 @pytest.mark.parametrize("dataset", DATASETS, ids=lambda dataset: dataset.name)
 def test_hot_ids_are_screened_like_ordinary_ones(spark, request, awkward_dir, tmp_path, dataset):
     source = read_source(spark, awkward_dir, dataset)
