@@ -11,6 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+ROWS_PER_TASK = 200_000
+# Spark sizes tasks by compressed bytes, and narrow rows take some thirty times as much in memory.
+_SMALL_TASKS = {
+    "spark.sql.files.maxPartitionBytes": "16m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
+}
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """Over how many tasks the session spreads a shuffle."""
@@ -61,3 +68,11 @@ def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+@contextmanager
+def bounded_tasks(spark: SparkSession, row_count: int = 0) -> Iterator[None]:
+    """Within a block that sorts or groups, let more rows make more tasks and not larger ones."""
+    partitions = max(shuffle_partitions(spark), row_count // ROWS_PER_TASK + 1)
+    with configured(spark, _SMALL_TASKS | {"spark.sql.shuffle.partitions": str(partitions)}):
+        yield

@@ -10,7 +10,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meristem.actions import concurrently, persisted
+from meristem.actions import bounded_tasks, caching, concurrently, configured
 from meristem.marts import growth
 from meristem.marts.channels import channel_performance
 from meristem.marts.repeat_purchase import repeat_purchase_rates
@@ -24,7 +24,7 @@ from meristem.plans.batch import read_csv_sources, star_tables
 from meristem.quality import gate
 from meristem.sources.csv_files import FILE_POSITION, CsvOptions
 from meristem.sources.datasets import CUSTOMERS, DATASETS, ORDERS, Dataset
-from meristem.sources.folders import materialize
+from meristem.sources.folders import COMPACT, materialize, save, working_folder
 from meristem.sources.stored import AppendTable, KeyedTable
 
 DAILY, CHANNELS, COHORTS = "mart_daily_growth", "mart_channel_performance", "mart_repeat_purchase"
@@ -52,17 +52,21 @@ class IncrementalBatch:
         delivered = read_csv_sources(self.spark, delivery_dir, csv)
         tables = self._sources([*published, label])
 
-        def take(dataset: Dataset) -> DataFrame:
+        def take(dataset: Dataset, cache: screening.Cache) -> DataFrame:
             place = F.struct(F.lit(number).alias("delivery"), FILE_POSITION)
             rows = screening.examine(delivered[dataset], dataset).withColumn(FILE_POSITION, place)
             table = tables[dataset]
-            with persisted(rows):
-                earlier = [table.matching(rows)] if table.steps() else []
-                compared = screening.compare(union_all([rows, *earlier]), dataset, lambda r: r)
-                table.upsert(compared, label)
+            with working_folder(self.spark, "delivery") as work_dir:
+                rows = save(rows, f"{work_dir}/delivered")
+                if table.steps():
+                    rows = union_all([rows, save(table.matching(rows), f"{work_dir}/earlier")])
+                was_stored = F.col(FILE_POSITION)["delivery"] != number
+                table.upsert(screening.compare(rows, dataset, cache), label, was_stored)
             return table.written(label)
 
-        changed = dict(zip(DATASETS, concurrently(self.spark, take, DATASETS)))
+        spark = self.spark
+        with bounded_tasks(spark), configured(spark, COMPACT), caching(spark) as cache:
+            changed = dict(zip(DATASETS, concurrently(spark, lambda d: take(d, cache), DATASETS)))
         gate.enforce(gate.publishing_report(*star_tables(_kept(changed)).values()))
         kept = _kept({dataset: table.read() for dataset, table in tables.items()})
         restaters = {DAILY: _restate_days, CHANNELS: _restate_channels, COHORTS: _restate_cohorts}

@@ -13,12 +13,13 @@ from itertools import groupby, takewhile
 from operator import and_
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from meristem.actions import persisted
 from meristem.operators.rows import union_all
+from meristem.operators.sieve import Sieve
 from meristem.sources import folders
 
 # The keys of a merge are broadcast only after they have been measured at no more than this.
@@ -26,7 +27,8 @@ MAX_BROADCAST_BYTES = 64 * 2**20
 
 _KEY_OVERHEAD_BYTES = 64
 _STEP_FOLDER = re.compile(r"(?P<number>\d+)-(?P<kind>whole|part)-(?P<label>\w+)-[0-9a-f]+")
-_STEP_COLUMN = "_step"
+_STEP_COLUMN, _REPLACES = "_step", "_replaces"
+_BOOKKEEPING = (_STEP_COLUMN, _REPLACES)
 
 
 class Step(NamedTuple):
@@ -119,8 +121,8 @@ class KeyedTable(_SteppedTable):
     """A table in which a write replaces all rows of the keys it holds. Null keys are equal.
 
     A write stores only its changes, sorted by key within files. A merge also scans the stored rows
-    in its range of keys, but shuffles only those that it changes, unless its keys are too many to
-    broadcast. After ``max_parts`` writes the table is written whole, which keeps reading cheap.
+    in its range of keys, but shuffles only those that it may change, and a reader only those that
+    may have been replaced. After ``max_parts`` writes the table is written whole.
     """
 
     def __init__(
@@ -137,36 +139,58 @@ class KeyedTable(_SteppedTable):
 
     def read(self) -> DataFrame:
         """The current rows. A column that only some writes had is null in the others' rows."""
-        return self._current(self._scan)
+        steps = self._live_steps()
+        rows = self._scan(steps)
+        if len(steps) == 1:
+            return rows
+        replacing = self._replacing(steps)
+        sieve = Sieve(replacing.select(*self.keys), MAX_BROADCAST_BYTES)
+        settled = sieve.others(rows, self.keys).drop(*_BOOKKEEPING)
+        return settled.unionByName(self._current(sieve.candidates(rows, self.keys), replacing))
 
     def matching(self, rows: DataFrame) -> DataFrame:
         """The current rows whose keys occur in ``rows``, which is read once to size them."""
-        keys, first_key = self._keys_of(rows), F.col(self.keys[0])
+        keys, first_key, steps = self._keys_of(rows), F.col(self.keys[0]), self._live_steps()
         size = F.sum(F.octet_length(F.concat_ws("", *keys.columns)) + _KEY_OVERHEAD_BYTES)
         lowest, highest, key_bytes = keys.agg(F.min(keys[0]), F.max(keys[0]), size).first()
-        wanted = F.broadcast(keys) if (key_bytes or 0) <= MAX_BROADCAST_BYTES else keys
         in_range = first_key.between(F.lit(lowest), F.lit(highest)) | first_key.isNull()
-        return self._current(
-            lambda steps: self._join(self._scan(steps).where(in_range), wanted, "left_semi")
-        )
+
+        def current(narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+            stored = narrow(self._scan(steps).where(in_range))
+            if len(steps) == 1:
+                return stored
+            return self._current(stored, narrow(self._replacing(steps).where(in_range)))
+
+        if (key_bytes or 0) <= MAX_BROADCAST_BYTES:
+            return current(lambda stored: self._join(stored, F.broadcast(keys), "left_semi"))
+        sieve = Sieve(keys, MAX_BROADCAST_BYTES)
+        candidates = current(lambda stored: sieve.candidates(stored, self.keys))
+        # Stored, so that not each of its readers builds the sieve and scans the table again.
+        return folders.materialize(self._join(candidates, keys, "left_semi"), "matching")
 
     def written(self, label: str) -> DataFrame:
         """The changes that were stored under a label."""
         first = next(step for step in self.steps() if step.label == label)
-        return self._scan([first]).drop(_STEP_COLUMN)
+        return self._scan([first]).drop(*_BOOKKEEPING)
 
     def read_with_replaced(self) -> DataFrame:
         """The current rows and some that they replaced. Unlike :meth:`read`, a plain scan."""
-        return self._scan(self._live_steps()).drop(_STEP_COLUMN)
+        return self._scan(self._live_steps()).drop(*_BOOKKEEPING)
 
-    def upsert(self, changes: DataFrame, label: str) -> None:
-        """Insert or replace the keys of ``changes``, unless this label has been applied."""
+    def upsert(self, changes: DataFrame, label: str, replaces: Column | None = None) -> None:
+        """Insert or replace the keys of ``changes``, unless this label has been applied.
+
+        ``replaces`` spares readers the search for earlier rows of new keys. If it is given, it
+        must hold for at least one row of each key that is stored already.
+        """
         if self.has(label):
             return
         number, changes = self._next_number(), changes.sortWithinPartitions(*self.keys)
         if number == 1:
             self._write(changes, number, label, is_whole=True)
             return
+        if replaces is not None:
+            changes = changes.withColumn(_REPLACES, replaces)
         self._write(changes.withColumn(_STEP_COLUMN, F.lit(number)), number, label)
         if len(self._live_steps()) > self.max_parts:
             whole = self.read().sortWithinPartitions(*self.keys)
@@ -200,21 +224,22 @@ class KeyedTable(_SteppedTable):
         start = max((at for at, step in enumerate(steps) if step.is_whole), default=0)
         return steps[start:]
 
-    def _current(self, scan: Callable[[Sequence[Step]], DataFrame]) -> DataFrame:
-        steps = self._live_steps()
-        whole = scan(steps[:1])
-        if len(steps) == 1:
-            return whole
-        changes = scan(steps[1:])
-        unchanged = self._join(whole, self._keys_of(changes), "left_anti")
-        if len(steps) > 2:
-            newest_first = Window.partitionBy(*self.keys).orderBy(F.desc(_STEP_COLUMN))
-            changes = changes.withColumn("_age", F.rank().over(newest_first)).where("_age = 1")
-        return union_all([unchanged, changes.drop(_STEP_COLUMN, "_age")])
+    def _replacing(self, steps: Sequence[Step]) -> DataFrame:
+        """The changes that may have taken the place of earlier rows."""
+        changes = self._scan(steps[1:])
+        if _REPLACES in changes.columns:
+            return changes.where(~F.col(_REPLACES).eqNullSafe(False))
+        return changes
+
+    def _current(self, rows: DataFrame, replacing: DataFrame) -> DataFrame:
+        keys = (F.col(key).alias(f"_{key}") for key in self.keys)
+        newest = replacing.groupBy(*keys).agg(F.max(_STEP_COLUMN).alias("_newest"))
+        is_older = F.zeroifnull(_STEP_COLUMN) < F.col("_newest")
+        return self._join(rows, newest, "left_anti", is_older).drop(*_BOOKKEEPING)
 
     def _keys_of(self, rows: DataFrame) -> DataFrame:
         return rows.select(*(F.col(key).alias(f"_{key}") for key in self.keys)).distinct()
 
-    def _join(self, rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-        same = reduce(and_, (F.col(key).eqNullSafe(F.col(f"_{key}")) for key in self.keys))
-        return rows.join(keys, same, how)
+    def _join(self, rows: DataFrame, keys: DataFrame, how: str, *more: Column) -> DataFrame:
+        same = (F.col(key).eqNullSafe(F.col(f"_{key}")) for key in self.keys)
+        return rows.join(keys, reduce(and_, [*same, *more]), how)

@@ -68,6 +68,43 @@ def test_a_small_merge_neither_shuffles_nor_reads_the_whole_table(
     assert sorted_rows(table.matching(delivery)) == [(None, 5), ("b", 6), ("d", 4)]
 
 
+def test_a_reader_does_not_shuffle_rows_that_nothing_replaced(spark, configure, tmp_path):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    table = KeyedTable(spark, str(tmp_path), ["id"])
+    table.upsert(spark.range(1_000, numPartitions=1), "one")
+    table.upsert(spark.range(0, 1_000, 100), "two")
+    placed = sorted_rows(table.read().withColumn("task", F.spark_partition_id()))
+    assert [key for key, _ in placed] == list(range(1_000))
+    assert len({task for key, task in placed if key % 100}) == 1
+
+
+def test_a_merge_with_too_many_keys_to_broadcast_joins_few_rows(spark, monkeypatch, tmp_path):
+    table, delivery = KeyedTable(spark, str(tmp_path), ["id"]), spark.range(0, 20_000, 200)
+    table.upsert(spark.range(20_000), "one")
+    join, joined = table._join, []
+
+    def counting(stored, *arguments):
+        joined.append(stored.count())
+        return join(stored, *arguments)
+
+    monkeypatch.setattr(table, "_join", counting)
+    monkeypatch.setattr("meristem.sources.stored.MAX_BROADCAST_BYTES", 3_200)
+    assert sorted_rows(table.matching(delivery)) == sorted_rows(delivery)
+    assert max(joined) < 200
+
+
+def test_new_keys_may_be_told_from_replaced_ones_in_any_write(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["key"])
+    table.upsert(pairs(spark, ("a", 1), ("b", 2), (None, 3)), "one")
+    table.upsert(pairs(spark, ("a", 4), ("a", 5), ("c", 6)), "two", replaces=F.col("n") == 4)
+    table.upsert(pairs(spark, (None, 7)), "three")
+    table.upsert(pairs(spark, ("c", 8), ("d", 9)), "four", replaces=F.col("key") == "c")
+    current = [(None, 7), ("a", 4), ("a", 5), ("b", 2), ("c", 8), ("d", 9)]
+    assert sorted_rows(table.read()) == current
+    assert sorted_rows(table.matching(pairs(spark, *current))) == current
+    assert sorted_rows(table.written("four")) == current[-2:]
+
+
 def test_a_failed_write_leaves_the_table_as_it_was_and_can_be_repeated(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["id"])
     table.upsert(spark.range(2), "one")
