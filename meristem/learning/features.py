@@ -3,9 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meristem.actions import bounded_tasks
 from meristem.definitions import ACTIVATION, COMPLETED, ENGAGEMENT_TYPES
 from meristem.functions.measures import money_total, or_zero
 from meristem.operators.rows import union_all
+from meristem.sources.folders import materialize
 
 PURCHASE = "purchase"
 LOST_ORDER = "lost_order"
@@ -77,6 +79,13 @@ def snapshots(
     )
 
 
+def store_summaries(summaries: DataFrame, *sources: DataFrame) -> DataFrame:
+    """Store rows that sum up the :func:`diary`, in tasks that do not grow with the ``sources``."""
+    row_count = union_all(source.select(F.lit(1)) for source in sources).count()
+    with bounded_tasks(summaries.sparkSession, row_count):
+        return materialize(summaries, "customer_summaries")
+
+
 def engagement_terms() -> dict[str, Column]:
     """Model terms on a snapshot's marketing history."""
     counts = {kind: F.log1p(f"{kind}_days") for kind in ENGAGEMENT_TYPES}

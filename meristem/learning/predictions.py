@@ -8,10 +8,9 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meristem.learning.features import engagement_terms, history_terms, snapshots
+from meristem.learning.features import engagement_terms, history_terms, snapshots, store_summaries
 from meristem.learning.regression import CUSTOMER_CATEGORIES, fit_amount, fit_chance
 from meristem.models.activity import cohort_members, dated_purchases, identified
-from meristem.sources.folders import materialize
 
 FIRST_WEEK_DAYS = 7
 _ATTRIBUTES = ("customer_id", "signup_date", *CUSTOMER_CATEGORIES)
@@ -40,7 +39,7 @@ def conversion_chances(
         .select(*_ATTRIBUTES, F.date_add(signup, last_day_of_week).alias("as_of"))
     )
     first_weeks = snapshots(customers, orders, events, within_days - last_day_of_week)
-    candidates = materialize(first_weeks.where("purchase_days = 0"), "first_weeks")
+    candidates = store_summaries(first_weeks.where("purchase_days = 0"), dimension, orders, events)
     score = fit_chance(candidates.where(is_training), F.col("buys_next"), engagement_terms())
     return candidates.where(is_scored).select(
         "customer_id", "signup_date", score.alias("score"), F.col("buys_next").alias("converted")
@@ -56,7 +55,7 @@ def churn_risks(
     buyers = dimension.join(recent.select("customer_id").distinct(), "customer_id", "left_semi")
     customers = _now_and_earlier(buyers, as_of, quiet_days)
     paying = snapshots(customers, orders, events, quiet_days).where("purchase_days_30 > 0")
-    paying, churned = materialize(paying, "paying_customers"), ~F.col("buys_next")
+    paying, churned = store_summaries(paying, dimension, orders, events), ~F.col("buys_next")
     terms = history_terms() | engagement_terms()
     score = fit_chance(paying.where(F.col("as_of") < as_of), churned, terms)
     return paying.where(F.col("as_of") == as_of).select(
@@ -70,8 +69,8 @@ def expected_values(
     """Predict the revenue in the days after ``as_of`` of everyone who had signed up by then."""
     customers = _now_and_earlier(identified(dimension), as_of, horizon_days)
     signed_up = snapshots(customers.where("signup_date <= as_of"), orders, events, horizon_days)
-    signed_up, revenue = materialize(signed_up, "customer_histories"), F.col("revenue_next")
-    terms = history_terms() | engagement_terms()
+    signed_up = store_summaries(signed_up, dimension, orders, events)
+    revenue, terms = F.col("revenue_next"), history_terms() | engagement_terms()
     predicted = fit_amount(signed_up.where(F.col("as_of") < as_of), revenue, terms)
     return signed_up.where(F.col("as_of") == as_of).select(
         "customer_id", predicted.alias("predicted_revenue"), revenue.alias("actual_revenue")

@@ -12,11 +12,10 @@ from pyspark.sql import functions as F
 from meristem.actions import concurrently
 from meristem.definitions import ACTIVATION, ENGAGEMENT_TYPES
 from meristem.functions.measures import money_total
-from meristem.learning.features import PURCHASE, diary, happened
+from meristem.learning.features import PURCHASE, diary, happened, store_summaries
 from meristem.learning.predictions import FIRST_WEEK_DAYS
 from meristem.learning.regression import CUSTOMER_CATEGORIES, fit_amount, fit_chance
 from meristem.models.activity import cohort_members, dated_purchases
-from meristem.sources.folders import materialize
 
 # Chances of activating are kept this far from 0 and 1, so that no customer outweighs the rest.
 _MIN_CHANCE = 0.02
@@ -32,7 +31,8 @@ def activation_effects(
     customers who have been on record that long. ``raw_difference`` is the unadjusted comparison;
     ``uplift`` is adjusted and comes with its standard error and 95% interval.
     """
-    subjects = materialize(_subjects(dimension, orders, events, horizon_days), "uplift_subjects")
+    sources = (dimension, orders, events)
+    subjects = store_summaries(_subjects(*sources, horizon_days), *sources)
     activated = F.col("activated")
     earlier_engagement = {kind: F.log1p(f"{kind}_days") for kind in ENGAGEMENT_TYPES}
     fitters = {"conversion": fit_chance, "revenue": fit_amount}

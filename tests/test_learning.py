@@ -284,3 +284,18 @@ def test_uplift_recovers_a_planted_effect_under_confounding(spark):
 def test_uplift_is_unknown_without_a_comparison_group(spark):
     data = staged(spark, [("c", "2024-01-01")], [("o", "c", "2025-01-01", "completed", "1")])
     assert set(rows(uplift.activation_effects(*data), "customers", "uplift")) == {(1, None)}
+
+
+def test_histories_are_summed_up_in_more_tasks_as_they_grow(spark, configure):
+    configure({"spark.sql.shuffle.partitions": "1", "spark.sql.adaptive.enabled": "false"})
+    ids = sorted(map(str, range(100)))
+    data = staged(spark, customers=[(name, "2024-01-01", "organic") for name in ids])
+    events = spark.range(600_000).select(
+        F.col("id").cast("string").alias("customer_id"),
+        F.lit(AS_OF).alias("event_date"),
+        F.lit("activation").alias("event_type"),
+    )
+    values = predictions.expected_values(data.dimension, data.orders, events, AS_OF)
+    assert sorted_rows(values) == [(name, 0, 0) for name in ids]
+    assert len(values.inputFiles()) == 4
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "1"
