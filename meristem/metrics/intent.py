@@ -22,7 +22,7 @@ from meristem.metrics.glossary import DECISIONS, NONE, UNSUPPORTED
 from meristem.metrics.requests import OK, OVERALL, REQUEST_COLUMNS, breakdown_of, request_status
 from meristem.metrics.vocabulary import familiar_spellings, unfamiliar_wordings
 from meristem.operators.skew import look_up
-from meristem.sources.folders import scratch_folder, write_new
+from meristem.sources.folders import materialize, scratch_folder, write_new
 
 log = logging.getLogger(__name__)
 
@@ -139,6 +139,8 @@ class IntentClassifier:
         return _spread(verdicts, questions).fillna({"status": EMPTY_QUESTION})
 
     def _decide(self, wordings: DataFrame) -> DataFrame:
+        """Spread over all partitions, since a wording takes much work for its few bytes."""
+        wordings = wordings.repartition(shuffle_partitions(wordings.sparkSession), "wording")
         chosen = {
             name: F.get(F.lit(choices), F.col(f"{name}_position").cast("int"))
             for name, choices in DECISIONS.items()
@@ -154,9 +156,8 @@ def _wording() -> Column:
 
 
 def _distinct_wordings(questions: DataFrame) -> DataFrame:
-    """Spread over all partitions, since a wording takes much work for its few bytes."""
-    wordings = questions.select(_wording()).distinct().dropna()
-    return wordings.repartition(shuffle_partitions(questions.sparkSession), "wording")
+    """Stored, so that the questions are folded once, however many steps read their wordings."""
+    return materialize(questions.select(_wording()).distinct(), "wordings").dropna()
 
 
 def _spread(verdicts: DataFrame, questions: DataFrame) -> DataFrame:

@@ -220,3 +220,16 @@ def test_every_question_is_answered_with_true_figures_or_declined(spark, sample_
     assert {row.status for row in off_topic} == {"not_understood"}
     labelled = {a.question_id: a.metric == a.label_metric for a in answers if a.label_metric}
     assert sum(labelled.values()) / len(labelled) > 0.95
+
+
+def test_the_steps_of_a_triage_share_one_reading_of_the_questions(spark, glossary_classifier):
+    readings = spark.sparkContext.accumulator(0)
+
+    def counted(question):
+        readings.add(1)
+        return (question,)
+
+    source = spark.sparkContext.parallelize(["revenue by channel"], 1).map(counted)
+    triaged = glossary_classifier.triage(spark.createDataFrame(source, "question STRING"))
+    assert readings.value == 1
+    assert rows(triaged, "status", "metric") == [("ok", "revenue_by_channel")]
